@@ -1,0 +1,15 @@
+"""Strict parsing of JSON text whose shape cannot be trusted."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_json(rows: DataFrame, text: str, parsed: str) -> DataFrame:
+    """Add column ``parsed``: the ``text`` as a variant, or null unless all of it is one valid JSON value.
+
+    Spark's parsers stop after the first value and ignore what follows. Parsing the text as the first item of
+    an array, with a marker as the second, shows whether anything did.
+    """
+    wrapped = rows.withColumn("_wrapped", F.expr(f"""try_parse_json('[' || {text} || ',"end of text"]')"""))
+    is_whole = "try_variant_get(_wrapped, '$[1]', 'string') = 'end of text'"
+    return wrapped.withColumn(parsed, F.expr(f"IF({is_whole}, variant_get(_wrapped, '$[0]'), NULL)")).drop("_wrapped")

@@ -74,6 +74,8 @@ def round_scaled(value: Column, decimals: int | Column) -> Column:
 
     2.675 gives 2.68 and 2.665 gives 2.66.
     """
+    if isinstance(decimals, int) and decimals < 0:
+        return F.rint(value / 10.0**-decimals) * 10.0**-decimals
     scale = 10.0**decimals
     return F.rint(value * scale) / scale
 

@@ -87,7 +87,8 @@ def fit_median_trend(
         "map_from_entries(_points) AS observed",
         "try_element_at(_points, -1).year AS anchor_year",
         "try_element_at(_points, -1).value AS anchor_value",
-        f"""CASE WHEN size(_points) > {MAX_POINTS} THEN raise_error('A series has over {MAX_POINTS} points')
+        f"""CASE WHEN size(_points) > {MAX_POINTS} OR size(_points) > size(array_distinct(_points.year))
+                 THEN raise_error('A series must have one value per year, for at most {MAX_POINTS} years')
                  WHEN _complete OR {allow_gaps} THEN _points END AS _points""",
     )
     lines = checked.selectExpr(

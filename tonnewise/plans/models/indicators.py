@@ -69,8 +69,10 @@ def consumption_gap_model(
         *SHARES.values(),
         f"{_mean_of_present(SHARES.values())} AS mean_share",
     )
-    scored = with_standard_scores(checkpointed(places), ["log_inhabitants", "mean_share", *SHARES.values()], IS_TRAIN)
-    for estimate, terms in {"plain": ["z_mean_share"], "full": [SHARE_LEAD, "z_log_inhabitants"]}.items():
+    places = checkpointed(places)
+    average = places.where(IS_TRAIN).selectExpr("coalesce(avg(mean_share), 0D)").first()[0]
+    scored = with_standard_scores(places, ["log_inhabitants", *SHARES.values()], IS_TRAIN)
+    for estimate, terms in {"plain": [f"mean_share - ({average}D)"], "full": [SHARE_LEAD, "z_log_inhabitants"]}.items():
         scored = scored.withColumn("features", feature_vector(terms))
         scored = with_linear_estimate(scored, scored.where(IS_TRAIN), estimate)
     estimates = scored.selectExpr("municipality", "subset", "label AS observed", "(plain + full) / 2 AS predicted", "plain")

@@ -22,8 +22,9 @@ MAX_EXACT_POWER_OF_TEN = 22
 
 
 def _finite(value: str) -> str:
-    # The remainder keeps a finite value and turns any other into NaN, reading the value only once.
-    return f"nanvl(({value}) % double('inf'), NULL)"
+    # Zero times an infinity is NaN. Spark evaluates a repeated expression once, in a method of its own, which
+    # keeps a stage that parses many columns small enough for the JIT compiler.
+    return f"nanvl({value} + 0D * {value}, NULL)"
 
 
 def finite(column: str) -> Column:

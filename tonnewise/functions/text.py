@@ -1,6 +1,6 @@
 """General text cleaning."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def quoted(column_name: str) -> str:
     return "`" + column_name.replace("`", "``") + "`"
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts, which keeps its type even if it is empty."""
+    return F.lit(list(texts)).cast("array<string>")
+
+
 def trim(text: Column | str) -> Column:
     """Remove Unicode white space from both ends. Spark's own ``trim`` removes only spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))

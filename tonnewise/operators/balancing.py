@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonnewise.operators.joins import look_up
-from tonnewise.operators.tasks import ship_with_tasks
+from tonnewise.operators.tasks import ROWS_PER_TASK, ship_with_tasks
 from tonnewise.sources.folders import checkpointed
 
 ship_with_tasks(__name__)
 
-ROWS_PER_TASK = 200_000
-
 
 def balance(rows: DataFrame, targets: DataFrame, key: str, sweeps: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Scale the rows and then the columns of each table toward their targets, ``sweeps`` times.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tonnewise.operators.frames import stacked
 from tonnewise.operators.joins import look_up
 from tonnewise.operators.picking import top_per_key
-from tonnewise.operators.tasks import ship_with_tasks
+from tonnewise.operators.tasks import ship_with_tasks, spread_by
 from tonnewise.sources.folders import checkpointed
 
 ship_with_tasks(__name__)
@@ -151,7 +151,7 @@ def _search(members: DataFrame, askers: DataFrame, wanted: int) -> DataFrame:
     rows = members.selectExpr("box", "false AS asks", "point", "vector", "0D AS radius").union(
         askers.selectExpr("box", "true", "point", "vector", "radius")
     )
-    in_order = rows.repartition("box").sortWithinPartitions("box", "asks", "point")
+    in_order = spread_by(rows, "box").sortWithinPartitions("box", "asks", "point")
     return in_order.mapInArrow(search_boxes, "point bigint, other bigint, squared double")
 
 

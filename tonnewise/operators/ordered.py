@@ -7,6 +7,7 @@ the others (a sum, a first or a last value) is computed from one summary row per
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,25 +15,51 @@ from pyspark.sql import functions as F
 from tonnewise.operators.joins import look_up
 from tonnewise.sources.folders import checkpointed
 
+# A key counts as large when this many of its rows turn up in a sample.
+SAMPLED_ROWS_OF_LARGE_KEY = 100
+
+
+def split_off_large_groups(rows: DataFrame, keys: Sequence[str], size: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups below roughly ``size`` rows, and those of all other groups if there are any.
+
+    A sample finds the large groups. It only decides the side of a group: every row is on exactly one.
+    """
+    fraction = min(SAMPLED_ROWS_OF_LARGE_KEY / size, 1.0)
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    large = checkpointed(counts.where(f"count >= {fraction * size}").drop("count"))
+    if large.isEmpty():
+        return rows, None
+    return look_up(rows, large, keys, "left_anti"), look_up(rows, large, keys, "left_semi")
+
 
 @dataclass(frozen=True)
 class Slices:
-    """Rows with a ``_slice`` number that never falls along ``order`` within a group. Keys are not null."""
+    """Ordered groups of rows. Rows are unique in ``keys`` and ``order``, and keys are not null.
+
+    ``stored`` is the checkpoint that the summaries are read from, so the expressions given to the methods
+    may only use its columns. It is ``None`` if every group is small enough to be a single slice.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    stored: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
-        """Slice rows that are unique in ``keys`` and ``order``."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Cut groups of any size into slices, numbered in ``_slice``."""
         ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
         # The range bounds come from a sample, so the slices are fixed before they are read twice.
-        return cls(checkpointed(ranged), keys, order)
+        stored = checkpointed(ranged)
+        return cls(stored, keys, order, stored)
+
+    @property
+    def _place(self) -> list[str]:
+        return list(self.keys) if self.stored is None else [*self.keys, "_slice"]
 
     @property
     def _inside(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        return Window.partitionBy(*self._place).orderBy(*self.order)
 
     @property
     def _across(self) -> WindowSpec:
@@ -40,15 +67,21 @@ class Slices:
 
     def _carry(self, summaries: Sequence[Column], carried: Mapping[str, Column]) -> DataFrame:
         """Give every row what ``carried`` derives for its slice from the summaries of its group's slices."""
-        place = [*self.keys, "_slice"]
-        per_slice = self.rows.groupBy(*place).agg(*summaries).withColumns(dict(carried)).select(*place, *carried)
-        return self.rows.join(per_slice.dropna("all", subset=list(carried)), place, "left")
+        if self.stored is None:
+            return self.rows.withColumns(dict.fromkeys(carried, F.lit(None)))
+        per_slice = self.stored.groupBy(*self._place).agg(*summaries).withColumns(dict(carried))
+        needed = per_slice.select(*self._place, *carried).dropna("all", subset=list(carried))
+        return self.rows.join(needed, self._place, "left")
 
-    def where(self, condition: Column | str) -> "Slices":
+    def where(self, condition: Column | str) -> Self:
         """Keep some rows; the slices stay valid."""
-        return replace(self, rows=self.rows.where(condition))
+        kept = self.rows.where(condition)
+        if self.stored is None:
+            return replace(self, rows=kept)
+        stored = checkpointed(kept)
+        return replace(self, rows=stored, stored=stored)
 
-    def with_running_sums(self, **sums: str) -> "Slices":
+    def with_running_sums(self, **sums: str) -> Self:
         """Add, under each keyword, the sum of a non-null SQL expression from the group's start to the row."""
         earlier = self._across.rowsBetween(Window.unboundedPreceding, -1)
         so_far = self._inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -60,13 +93,13 @@ class Slices:
         running = {name: total.over(so_far) + F.expr(f"coalesce(_before_{name}, 0)") for name, total in totals.items()}
         return replace(self, rows=rows.withColumns(running).drop(*[f"_before_{name}" for name in sums]))
 
-    def with_previous(self, column: str, name: str) -> "Slices":
+    def with_previous(self, column: str, name: str) -> Self:
         """Add the value of a non-null column in the group's previous row, or null in its first."""
         last = F.max_by(column, F.struct(*self.order)).alias("_edge")
         rows = self._carry([last], {name: F.lag("_edge").over(self._across)})
         return replace(self, rows=rows.withColumn(name, F.coalesce(F.lag(column).over(self._inside), name)))
 
-    def with_next(self, column: str, name: str) -> "Slices":
+    def with_next(self, column: str, name: str) -> Self:
         """Add the value of a non-null column in the group's next row, or null in its last."""
         first = F.min_by(column, F.struct(*self.order)).alias("_edge")
         rows = self._carry([first], {name: F.lead("_edge").over(self._across)})

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonnewise.operators.picking import first_per_key
+from tonnewise.operators.tasks import spread_by
 
 MAX_EDITS = 2
 LONG_NAME = 64
@@ -20,8 +21,8 @@ def closest_names(names: DataFrame, known: DataFrame) -> DataFrame:
 
     Both frames hold distinct values in the column ``name``. Case is ignored; ties go to the least known name.
     """
-    asked = names.selectExpr("name", "lower(name) AS text")
-    offered = known.selectExpr("name AS suggestion", "lower(name) AS text")
+    asked = spread_by(names, "name").selectExpr("name", "lower(name) AS text")
+    offered = spread_by(known, "name").selectExpr("name AS suggestion", "lower(name) AS text")
     asked_keys = _deletion_keys(asked.where(f"length(text) <= {LONG_NAME + MAX_EDITS}")).unionByName(
         _part_keys(asked.where(f"length(text) > {LONG_NAME - MAX_EDITS}"), slack=MAX_EDITS)
     )

@@ -1,10 +1,13 @@
-"""Support for the few steps that run Python inside tasks."""
+"""Getting work to the tasks: enough of them for an expensive step, and the Python code they need."""
 
 import sys
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# A group of up to this many rows may be left to one task.
+ROWS_PER_TASK = 200_000
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need no copy of this package."""
@@ -15,3 +18,11 @@ def spread(rows: DataFrame) -> DataFrame:
     """Use all cores for an expensive step when the input is only a few files. Larger input is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are small now but about to multiply, or to cost much more than their bytes suggest.
+
+    Adaptive execution would merge them into a few tasks; it leaves an explicit number of partitions alone.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

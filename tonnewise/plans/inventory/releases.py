@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.functions.instants import utc_quarter
-from tonnewise.operators.frames import labels
-from tonnewise.operators.ordered import Slices
+from tonnewise.operators.frames import labels, stacked
+from tonnewise.operators.ordered import Slices, split_off_large_groups
+from tonnewise.operators.tasks import ROWS_PER_TASK
 from tonnewise.plans.inventory.cube import (
     AT_LEVEL,
     HAS_LEVEL,
@@ -100,26 +101,47 @@ def inventory_release_upsert(
     )
 
 
-def version_history(inventory: DataFrame) -> DataFrame:
-    """Validity intervals per series: a publication opens a new version if it changes any number."""
-    publications = current_rows(inventory, ("published_at", *SERIES)).selectExpr(
-        *SERIES, "row_id", "edition", "published_at AS valid_from", f"struct({', '.join(TONNES.values())}) AS figures"
-    )
+def version_history(inventory: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Validity intervals per series: a publication opens a new version if it changes any number.
+
+    Ordinary series take one shuffle. One with more than ``rows_per_task`` rows is cut into slices of time.
+    """
+    keys = SERIES[::-1]
+    rows = inventory.selectExpr(*SERIES, *VERSION_COLUMNS, "edition", f"struct({', '.join(TONNES.values())}) AS figures")
+    small, large = split_off_large_groups(rows, keys, rows_per_task)
+    groups = [Slices(_publications(small.repartition(*keys)), keys, ["published_at"])]
+    if large is not None:
+        groups.append(Slices.of(_publications(large), keys, ["published_at"]))
+    return stacked(map(_versions, groups))
+
+
+def _publications(rows: DataFrame) -> DataFrame:
+    return current_rows(rows, ("published_at", *SERIES))
+
+
+def _versions(publications: Slices) -> DataFrame:
     versions = (
-        Slices.of(publications, SERIES[::-1], ["valid_from"])
-        .with_previous("figures", "earlier_figures")
+        publications.with_previous("figures", "earlier_figures")
         .where("figures IS DISTINCT FROM earlier_figures")
         .with_running_sums(version_no="1")
-        .with_next("valid_from", "valid_to")
+        .with_next("published_at", "valid_to")
     )
     return versions.rows.selectExpr(
-        *SERIES, "int(version_no) AS version_no", "row_id", "edition", "valid_from", "valid_to", "figures.*"
+        *SERIES,
+        "int(version_no) AS version_no",
+        "row_id",
+        "edition",
+        "published_at AS valid_from",
+        "valid_to",
+        "figures.*",
     )
 
 
-def inventory_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def inventory_version_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Store every version of every series with its values, so that any past publication can be reproduced."""
-    history = version_history(read_inventory(spark, data_dir))
+    history = version_history(read_inventory(spark, data_dir), rows_per_task)
     return write_table(history, output_folder(spark, output, "inventory_history")).drop(*TONNES.values())
 
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonnewise.functions.text import text_array
 from tonnewise.operators.joins import look_up
 from tonnewise.operators.learning import clipped, feature_vector, with_linear_estimate
 from tonnewise.operators.ordered import exact_medians
@@ -70,7 +71,7 @@ def next_year_emission_model(
     complete = current_rows(rows, ("sector", *PLACE)).dropna(subset=known)
     series = checkpointed(complete.selectExpr(*PLACE, "sector", *known, f"{tonnes_in(year)} AS actual"))
     sectors = sector_names(series)
-    series = series.withColumn("sector_no", F.array_position(F.lit(sectors).cast("array<string>"), F.col("sector")))
+    series = series.withColumn("sector_no", F.array_position(text_array(sectors), F.col("sector")))
 
     miss = clipped(f"try_divide({tonnes_in(year - 1)} - start, size)", MAX_CORRECTION)
     examples = _with_features(series, year - 1, base_year, len(sectors)).where("size > 0")

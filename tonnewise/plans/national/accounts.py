@@ -10,6 +10,7 @@ from tonnewise.functions.projection import TrendLine
 from tonnewise.functions.text import recode
 from tonnewise.operators.series import with_yearly_total, year_window
 from tonnewise.operators.sheets import sheet_records, year_headers
+from tonnewise.operators.tasks import spread_by
 from tonnewise.operators.trends import fit_median_trend, project
 from tonnewise.settings import HORIZON, Horizon
 from tonnewise.sources.datasets import write_table
@@ -62,7 +63,7 @@ def _category_rows(cells: DataFrame) -> DataFrame:
         .agg(F.expr("min(row_no) AS row_no"), F.expr(f"max(cell) FILTER (WHERE {is_e_commerce}) AS country"))
     )
     # A book has at most five rows left.
-    return rows.withColumn("country", F.expr("max(country) OVER (PARTITION BY book_id)"))
+    return spread_by(rows, "book_id").withColumn("country", F.expr("max(country) OVER (PARTITION BY book_id)"))
 
 
 def category_figures(cells: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Regenerating the six published datasets, or some of them, in one run."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,25 +11,38 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tonnewise.operators.frames import stacked
-from tonnewise.plans.inventory.cube import read_inventory, sector_names
+from tonnewise.plans.inventory.cube import (
+    HAS_LEVEL,
+    IS_SUBTOTAL,
+    IS_TOTAL,
+    LEVEL,
+    SERIES,
+    TONNES,
+    VERSION_COLUMNS,
+    read_inventory,
+    sector_names,
+)
 from tonnewise.plans.registry.hierarchy import Registry
 from tonnewise.plans.reports import national, sectors, territories
 from tonnewise.settings import HORIZON, LEVELS, MUNICIPAL, NAMING, NATIONAL, REGIONAL, Horizon, Naming
-from tonnewise.sources.datasets import write_documents
-from tonnewise.sources.folders import checkpointed, output_folder
+from tonnewise.sources.datasets import write_documents, write_table
+from tonnewise.sources.folders import checkpointed, output_folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
+# The field that names a document in each level's indicator report.
+NAME_FIELDS = {MUNICIPAL: "name", REGIONAL: "region", NATIONAL: "country"}
+
 
 @dataclass(frozen=True)
 class Dataset:
-    """One dataset to publish: where it goes, which field names a document, and how to build the documents."""
+    """One dataset to publish. ``documents`` builds it, with its usual decimals or the given ones."""
 
     name: str
     level: str
     folder: str
     name_field: str
-    documents: Callable[[], DataFrame]
+    documents: Callable[..., DataFrame]
 
 
 def publish_all_datasets(
@@ -57,20 +71,19 @@ def publish_all_datasets(
     root = output_folder(spark, output, "datasets")
     inventory, registry = read_inventory(spark, data_dir), Registry.read(spark, data_dir, naming)
 
-    def report(level: str) -> Dataset:
+    def report(level: str, totals: DataFrame) -> Dataset:
         name = f"{level}_report"
         folder = output_path or f"{root}/{name}"
-        if level == NATIONAL:
-            places = national.DECIMALS if decimals is None else decimals
-            return Dataset(name, level, folder, "country", partial(national.national_documents, spark, data_dir, folder, places))
-        places = territories.DECIMALS[level] if decimals is None else decimals
-        name_field, build = {
-            MUNICIPAL: ("name", territories.municipal_documents),
-            REGIONAL: ("region", territories.regional_documents),
-        }[level]
-        return Dataset(name, level, folder, name_field, partial(build, spark, data_dir, inventory, registry, horizon, places))
+        builders = {
+            MUNICIPAL: partial(territories.municipal_documents, spark, data_dir, totals, registry, horizon),
+            REGIONAL: partial(territories.regional_documents, spark, data_dir, totals, registry, horizon),
+            NATIONAL: partial(national.national_documents, spark, data_dir, folder),
+        }
+        return Dataset(name, level, folder, NAME_FIELDS[level], builders[level])
 
-    return _publish(spark, [*map(report, levels), *_sector_datasets(inventory, levels, decimals, root)])
+    with _published_rows(inventory, levels) as rows:
+        reports = [report(level, rows.where("is_total")) for level in levels]
+        return _publish(spark, reports + _sector_datasets(inventory, rows, levels, root), decimals)
 
 
 def publish_sector_datasets(
@@ -84,7 +97,9 @@ def publish_sector_datasets(
     """Publish the sector reports alone; they need nothing but the inventory. ``output_path`` redirects one."""
     levels = checked_levels(levels, output_path)
     root = output_folder(spark, output, "datasets")
-    return _publish(spark, _sector_datasets(read_inventory(spark, data_dir), levels, decimals, root, output_path))
+    inventory = read_inventory(spark, data_dir)
+    with _published_rows(inventory, levels) as rows:
+        return _publish(spark, _sector_datasets(inventory, rows, levels, root, output_path), decimals)
 
 
 def checked_levels(levels: Sequence[str], output_path: str | None) -> list[str]:
@@ -96,31 +111,44 @@ def checked_levels(levels: Sequence[str], output_path: str | None) -> list[str]:
     return [level for level in LEVELS if level in levels]
 
 
+@contextmanager
+def _published_rows(inventory: DataFrame, levels: Sequence[str]) -> Iterator[DataFrame]:
+    """The inventory's totals and sector subtotals, marked with ``level`` and ``is_total``.
+
+    For several levels the large table is parsed once and staged, so that each dataset reads only its own part.
+    """
+    rows = inventory.where(f"{IS_SUBTOTAL} AND {HAS_LEVEL}").selectExpr(
+        *SERIES, "edition", *VERSION_COLUMNS, *TONNES.values(), LEVEL, f"{IS_TOTAL} AS is_total"
+    )
+    with scratch_folder(inventory.sparkSession) as scratch:
+        yield write_table(rows, scratch, partition_by=["level", "is_total"]) if len(levels) > 1 else rows
+
+
 def _sector_datasets(
-    inventory: DataFrame, levels: Sequence[str], decimals: int | None, root: str, output_path: str | None = None
+    inventory: DataFrame, rows: DataFrame, levels: Sequence[str], root: str, output_path: str | None = None
 ) -> list[Dataset]:
-    build = partial(
-        sectors.sector_documents,
-        inventory,
-        sectors=sector_names(inventory),
-        decimals=sectors.DECIMALS if decimals is None else decimals,
-    )
-    names = {level: f"{level}_sector_report" for level in levels}
-    return [
-        Dataset(name, level, output_path or f"{root}/{name}", "name", partial(build, level))
-        for level, name in names.items()
-    ]
+    all_sectors = sector_names(inventory)
+
+    def report(level: str) -> Dataset:
+        name = f"{level}_sector_report"
+        build = partial(sectors.sector_documents, rows.where(f"level = '{level}' AND NOT is_total"), level, all_sectors)
+        return Dataset(name, level, output_path or f"{root}/{name}", "name", build)
+
+    return [report(level) for level in levels]
 
 
-def _publish(spark: SparkSession, datasets: Sequence[Dataset]) -> DataFrame:
+def _publish(spark: SparkSession, datasets: Sequence[Dataset], decimals: int | None) -> DataFrame:
     """Write the datasets side by side, so that the small ones use the cores that the large ones leave idle."""
     with ThreadPoolExecutor(len(datasets)) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(_write_and_check), dataset) for dataset in datasets]
+        writes = [
+            pool.submit(inheritable_thread_target(spark)(_write_and_check), dataset, decimals) for dataset in datasets
+        ]
         return stacked(write.result() for write in writes)
 
 
-def _write_and_check(dataset: Dataset) -> DataFrame:
-    written = write_documents(dataset.documents(), dataset.folder)
+def _write_and_check(dataset: Dataset, decimals: int | None) -> DataFrame:
+    documents = dataset.documents() if decimals is None else dataset.documents(decimals)
+    written = write_documents(documents, dataset.folder)
     # Reading fails on a missing folder and on any line that is not JSON.
     summary = checkpointed(
         written.selectExpr(

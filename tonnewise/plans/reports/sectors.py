@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.functions.numbers import round_exactly
+from tonnewise.functions.text import text_array
 from tonnewise.plans.inventory.cube import (
     AT_LEVEL,
     IS_SECTOR,
@@ -29,7 +30,7 @@ def sector_documents(inventory: DataFrame, level: str, sectors: Sequence[str], d
     years = ", ".join(f"'{year}', map_from_arrays(sector_names, by_sector.{tonnes})" for year, tonnes in TONNES.items())
     return (
         current_by_sector(rows, ["name"], sectors, figures)
-        .withColumn("sector_names", F.lit(list(sectors)).cast("array<string>"))
+        .withColumn("sector_names", text_array(sectors))
         .selectExpr("name", f"map({years}) AS sectors")
     )
 

@@ -134,7 +134,12 @@ def reported_municipalities(spark: SparkSession, data_dir: str, inventory: DataF
 
 
 def municipal_documents(
-    spark: SparkSession, data_dir: str, inventory: DataFrame, registry: Registry, horizon: Horizon, decimals: int
+    spark: SparkSession,
+    data_dir: str,
+    inventory: DataFrame,
+    registry: Registry,
+    horizon: Horizon,
+    decimals: int = DECIMALS[MUNICIPAL],
 ) -> DataFrame:
     """The documents of the municipal report, sorted by name."""
     policy = [read_plans(spark, data_dir, registry), first_listed(read_coalitions(spark, data_dir, registry))]
@@ -146,7 +151,12 @@ def municipal_documents(
 
 
 def regional_documents(
-    spark: SparkSession, data_dir: str, inventory: DataFrame, registry: Registry, horizon: Horizon, decimals: int
+    spark: SparkSession,
+    data_dir: str,
+    inventory: DataFrame,
+    registry: Registry,
+    horizon: Horizon,
+    decimals: int = DECIMALS[REGIONAL],
 ) -> DataFrame:
     """The documents of the regional report, sorted by region. The verdict is taken on the rounded totals."""
     regions = regional_totals(inventory).join(region_members(inventory), "region", "left")

@@ -6,8 +6,9 @@ Windows here run over the current rows of one territory, so the number of sector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonnewise.functions.text import quoted
-from tonnewise.operators.balancing import ROWS_PER_TASK, balance
+from tonnewise.functions.text import text_array
+from tonnewise.operators.balancing import balance
+from tonnewise.operators.tasks import ROWS_PER_TASK
 from tonnewise.plans.inventory.cube import (
     AT_LEVEL,
     HAS_LEVEL,
@@ -77,12 +78,14 @@ def wide_sector_table(inventory: DataFrame) -> DataFrame:
     """One row per territory with a column ``<year>_<sector>`` for every year and sector of the inventory."""
     sectors = sector_names(inventory)
     rows = inventory.where(f"{IS_SECTOR} AND {HAS_LEVEL}")
-    columns = [
-        f"by_sector[{position}].{tonnes} AS {quoted(f'{year}_{sector}')}"
+    columns = {
+        f"{year}_{sector}": f"by_sector[{position}].{tonnes}"
         for position, sector in enumerate(sectors)
         for year, tonnes in TONNES.items()
-    ]
-    return current_by_sector(rows, PLACE, sectors, F.struct(*TONNES.values())).selectExpr(LEVEL, *PLACE, *columns)
+    }
+    territories = current_by_sector(rows, PLACE, sectors, F.struct(*TONNES.values()))
+    # Sector names may hold any character, so they never pass through SQL text.
+    return territories.selectExpr(LEVEL, *PLACE, *columns.values()).toDF("level", *PLACE, *columns)
 
 
 def sector_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -90,10 +93,12 @@ def sector_matrix(spark: SparkSession, data_dir: str, output: str | None = None)
     matrix = wide_sector_table(read_inventory(spark, data_dir))
     written = write_table(matrix, output_folder(spark, output, "sector_matrix"))
     territory = ["level", *PLACE]
-    figures = [quoted(column) for column in written.columns if column not in territory]
-    if not figures:
-        return written.selectExpr(*territory, "string(NULL) AS column_name", "double(NULL) AS tonnes")
-    return written.unpivot(territory, figures, "column_name", "tonnes")
+    names = written.columns[len(territory) :]
+    figures = [f"figure_{position}" for position in range(len(names))]
+    cells = written.toDF(*territory, *figures).selectExpr(
+        *territory, f"posexplode(CAST(array({', '.join(figures)}) AS ARRAY<DOUBLE>)) AS (position, tonnes)"
+    )
+    return cells.select(*territory, F.get(text_array(names), "position").alias("column_name"), "tonnes")
 
 
 def sector_balancing(
@@ -116,5 +121,5 @@ def sector_balancing(
     cells = balance(rows, targets, "region", sweeps, rows_per_task).selectExpr(
         "*", "posexplode(cells) AS (position, tonnes)"
     )
-    sector = F.get(F.lit(sectors).cast("array<string>"), "position").alias("sector")
+    sector = F.get(text_array(sectors), "position").alias("sector")
     return cells.where("tonnes > 0").select(*PLACE, sector, "tonnes", F.expr("balanced[position] AS balanced_tonnes"))

@@ -13,6 +13,12 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Every executor would otherwise spend seconds building case tables before its first name.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Streams keep a row of state per series or request, more than a heap would hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # JSON may repeat a key; without this, such a response would count as unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the call site of each expression costs a dozen calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

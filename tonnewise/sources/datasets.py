@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tonnewise.sources.folders import subfolders
+from tonnewise.sources.folders import checkpointed, subfolders
 
 VERSION = re.compile(r"v(\d{6,})(?:-.*)?")
+CASE_SETTING = "spark.sql.caseSensitive"
 
 
 def _number(version: str) -> int:
@@ -44,8 +45,20 @@ def save_version(spark: SparkSession, writer: DataFrameWriter, folder: str, labe
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Parquet table and return it as written."""
     spark = rows.sparkSession
-    path = save_version(spark, rows.write.format("parquet").partitionBy(*partition_by), folder)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def write() -> DataFrame:
+        path = save_version(spark, rows.write.format("parquet").partitionBy(*partition_by), folder)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    if len({name.lower() for name in rows.columns}) == len(rows.columns):
+        return write()
+    # Names taken from the data may differ only in case, which Spark accepts only while this setting is on.
+    before = spark.conf.get(CASE_SETTING)
+    spark.conf.set(CASE_SETTING, True)
+    try:
+        return checkpointed(write())
+    finally:
+        spark.conf.set(CASE_SETTING, before)
 
 
 def read_written_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tests.support import at, cube_row
 
 _ids = count(1_000_000)
 REGION = "Provs län"
-ODD_SECTOR = "Övrigt `m.m.` 'x' \\ {y}_z"
+ODD_SECTOR = "Övrigt `m.m.` 'x' \\ ${y}_z"
 
 TOTALS = {
     "Flatby": [500] * 6,
@@ -64,6 +64,7 @@ ODD_ROWS = {
         *[_cube(name, figures, sector="Huspannor") for name, figures in TOTALS.items()],
         *[_cube("Flatby", [500] * 6, sector=sector) for sector in ("Maskinpark", "Fordonstrafik", ODD_SECTOR)],
         _cube("Flatby", [1] * 6, sector="Bara detaljer", subsector="Del"),
+        _cube("Flatby", [2] * 6, sector="HUSPANNOR"),
         *[_repeated] * 3,
         _cube("Tvillingby", [1, 2, 3, 4, 5, 6], region="Annat län"),
         _cube("Tvillingby", [1, 2, 3, 4, 5, 6], region="Annat län", sector="Huspannor"),

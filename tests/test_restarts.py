@@ -11,9 +11,9 @@ import pytest
 from tests.jobs import JOBS
 from tests.support import assert_same_rows, stated, tuples
 from tonnewise.plans.emblems.stored import emblem_store_upsert
-from tonnewise.plans.inventory.releases import inventory_release_upsert
+from tonnewise.plans.inventory.releases import inventory_release_upsert, inventory_version_history
 from tonnewise.plans.outlook.revisions import outlook_incremental_refresh
-from tonnewise.sources.datasets import finished_versions
+from tonnewise.sources.datasets import finished_versions, read_written_table
 from tonnewise.sources.keyed_table import KeyedTable
 
 STREAM_SOURCES = {
@@ -71,6 +71,13 @@ def test_deliveries_resume_after_a_stop_and_are_never_applied_twice(spark, odd_d
     assert finished_versions(spark, output) == versions
 
 
+def test_history_is_the_same_when_long_series_are_sliced_and_holds_their_values(spark, odd_data, tmp_path, many_slices):
+    history = inventory_version_history(spark, odd_data, str(tmp_path), rows_per_task=4)
+    assert_same_rows(history, stated(odd_data, "inventory_version_history"))
+    stored = read_written_table(spark, str(tmp_path)).where("municipality = 'Luckby'")
+    assert tuples(stored.select("version_no", "v2020")) == [(1, 2), (2, 8), (3, 4), (4, 8), (5, 8)]
+
+
 def test_a_refresh_writes_only_the_refitted_outlooks_and_only_once(spark, odd_data, tmp_path):
     outlook_incremental_refresh(spark, odd_data, str(tmp_path))
     again = outlook_incremental_refresh(spark, odd_data, str(tmp_path)).toArrow()

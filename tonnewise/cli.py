@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonnewise.plans.emblems.resolution import BASE_URL
 from tonnewise.plans.emblems.stored import coverage_counts, emblem_refresh
+from tonnewise.plans.originals import import_originals
 from tonnewise.plans.reports.publish import checked_levels, publish_all_datasets, publish_sector_datasets
 from tonnewise.session import build_session
-from tonnewise.settings import HORIZON, LEVELS, NAMING, SWEDISH_NAMING, Horizon
+from tonnewise.settings import EDITION_LAG, HORIZON, LEVELS, NAMING, SWEDISH_NAMING, Horizon
 
 NAMINGS = {"default": NAMING, "swedish": SWEDISH_NAMING}
 
@@ -30,6 +31,10 @@ def _refresh_emblems(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     return coverage_counts(emblem_refresh(spark, args.data, args.output, NAMINGS[args.naming], args.base_url))
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return import_originals(spark, args.files, args.data, args.edition)
+
+
 def _parser() -> argparse.ArgumentParser:
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("--data", required=True, help="folder of the source tables")
@@ -46,6 +51,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tonnewise", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
+    originals = commands.add_parser("import", help="turn the providers' files into source tables")
+    originals.add_argument("--files", required=True, help="folder with one subfolder per source")
+    originals.add_argument("--data", required=True, help="new folder for the source tables")
+    originals.add_argument("--edition", type=int, default=HORIZON.last_year + EDITION_LAG, help="of the inventory")
+    originals.set_defaults(run=_import)
+
     publish = commands.add_parser("publish", parents=[folders, datasets, names], help="write all reports")
     publish.add_argument("--current-year", type=int, default=HORIZON.current_year, help="first year of the budget")
     publish.add_argument("--end-year", type=int, default=HORIZON.end_year, help="last year of the budget")
@@ -62,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print its summary, which has a row per dataset or level."""
+    """Run one command and print its summary, which has a row per table, dataset or level."""
     parser = _parser()
     args = parser.parse_args(argv)
     if "levels" in args:

@@ -5,6 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonnewise.operators.picking import first_listed
+
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to a ``table`` with few rows per key.
@@ -23,6 +25,14 @@ def keep_known(rows: DataFrame, known: DataFrame) -> DataFrame:
     return look_up(rows, known.distinct(), known.columns, "left_semi")
 
 
+def join_by_name(sheet: DataFrame, table: DataFrame, first_only: bool, how: str = "left") -> DataFrame:
+    """Join a ``table`` with one row per ``name`` to every row of a sheet, or to the first row of each name.
+
+    Picking the first rows leaves no hot key and partitions them by name, so that join needs no further shuffle.
+    """
+    return first_listed(sheet).join(table, "name", how) if first_only else look_up(sheet, table, ["name"], how)
+
+
 def attach_all(territories: DataFrame, key: str, tables: Iterable[DataFrame]) -> DataFrame:
     """Left-join tables that all have one row per ``key``. The joins share a single partitioning."""
     for table in tables:

@@ -7,7 +7,7 @@ from tonnewise.functions.names import without_code_prefix
 from tonnewise.functions.numbers import number
 from tonnewise.functions.text import respell
 from tonnewise.operators.frames import stacked
-from tonnewise.operators.joins import attach_all, keep_known, look_up
+from tonnewise.operators.joins import attach_all, join_by_name, look_up
 from tonnewise.operators.picking import first_listed
 from tonnewise.plans.inventory.cube import LATEST_YEAR, TONNES, read_inventory
 from tonnewise.plans.outlook.territories import municipal_totals
@@ -39,38 +39,43 @@ def named_lanes(lanes: DataFrame, naming: Naming) -> DataFrame:
     return lanes.where(f"sheet_row >= {FIRST_LANE_ROW}").withColumn("name", respell("place", naming.old_spellings))
 
 
-def read_lanes_per_capita(spark: SparkSession, data_dir: str, naming: Naming = NAMING) -> DataFrame:
-    """Every data row of the bicycle lane sheet with its ``metres``, ``inhabitants`` and their ratio.
+def lane_lengths(lanes: DataFrame, naming: Naming) -> DataFrame:
+    """The named data rows of the bicycle lane sheet with their total ``metres``.
 
     Each owner's length is cut to whole metres before the sum. A dash is 0; anything else that is no
-    plausible number makes ``metres`` null.
+    plausible number makes the total null.
     """
-    lanes = named_lanes(read_table(spark, data_dir, "bicycle_lanes"), naming)
-    return look_up(_with_metres(lanes), read_inhabitants(spark, data_dir, naming), ["name"]).selectExpr(
-        "row_id", "name", "metres", "inhabitants", "try_divide(metres, inhabitants) AS metres_per_capita"
-    )
-
-
-def _with_metres(lanes: DataFrame) -> DataFrame:
     lengths = {f"_{cell}": number(cell, dash_is_zero=True) for cell in LANE_LENGTH_CELLS}
     metres = " + ".join(f"IF(abs({length}) <= {MAX_LANE_METRES}D, bigint({length}), NULL)" for length in lengths)
-    return lanes.withColumns(lengths).selectExpr(*lanes.columns, f"{metres} AS metres")
+    return named_lanes(lanes, naming).withColumns(lengths).selectExpr(*lanes.columns, "name", f"{metres} AS metres")
+
+
+def read_lanes_per_capita(spark: SparkSession, data_dir: str, naming: Naming, first_only: bool = False) -> DataFrame:
+    """The lane rows, or the first of each name, with ``metres``, ``inhabitants`` and ``metres_per_capita``."""
+    lanes = lane_lengths(read_table(spark, data_dir, "bicycle_lanes"), naming).select("row_id", "name", "metres")
+    joined = join_by_name(lanes, read_inhabitants(spark, data_dir, naming), first_only)
+    return joined.selectExpr("*", "try_divide(metres, inhabitants) AS metres_per_capita")
 
 
 def bike_lane_per_capita(
     spark: SparkSession, data_dir: str, output: str | None = None, naming: Naming = NAMING
 ) -> DataFrame:
     """Metres of bicycle lane per inhabitant. Sheet rows with an unreadable length are listed in ``output``."""
-    lanes = _with_metres(named_lanes(read_table(spark, data_dir, "bicycle_lanes"), naming))
+    lanes = lane_lengths(read_table(spark, data_dir, "bicycle_lanes"), naming)
     write_table(lanes.where("metres IS NULL").drop("metres"), output_folder(spark, output, "unreadable_lanes"))
-    return read_lanes_per_capita(spark, data_dir, naming)
+    return read_lanes_per_capita(spark, data_dir, naming).select(
+        "row_id", "name", "metres", "inhabitants", "metres_per_capita"
+    )
 
 
-def read_consumption(spark: SparkSession, data_dir: str, registry: Registry, level: str) -> DataFrame:
-    """The consumption sheet of one level as ``row_id, name, tonnes_per_capita``, for registered names only."""
+def read_consumption(
+    spark: SparkSession, data_dir: str, registry: Registry, level: str, first_only: bool = False
+) -> DataFrame:
+    """The consumption rows of one level's registered names, or the first of each, with ``tonnes_per_capita``."""
     tonnes = (number("cell") / KILOGRAMS_PER_TONNE).alias("tonnes_per_capita")
     rows = read_list(spark, data_dir, f"consumption_{level}").select("row_id", F.expr("place AS name"), tonnes)
-    return keep_known(rows, registry.municipality_names if level == MUNICIPAL else registry.region_names)
+    registered = registry.municipality_names if level == MUNICIPAL else registry.region_names
+    return join_by_name(rows, registered, first_only, "left_semi")
 
 
 def consumption_per_capita(spark: SparkSession, data_dir: str, naming: Naming = NAMING) -> DataFrame:
@@ -90,7 +95,7 @@ def emissions_per_capita(spark: SparkSession, data_dir: str, naming: Naming = NA
     totals = municipal_totals(read_inventory(spark, data_dir), registry).selectExpr(
         "municipality AS name", "region", f"{TONNES[LATEST_YEAR]} AS tonnes"
     )
-    consumption = first_listed(read_consumption(spark, data_dir, registry, MUNICIPAL))
+    consumption = read_consumption(spark, data_dir, registry, MUNICIPAL, first_only=True)
     joined = attach_all(totals, "name", [read_inhabitants(spark, data_dir, naming), consumption])
     places = checkpointed(joined.selectExpr("*", "IF(inhabitants > 0, try_divide(tonnes, inhabitants), NULL) AS own"))
     regions = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonnewise.functions.numbers import number
 from tonnewise.functions.text import blank_to_null, comma_separated_items, null_to_blank
-from tonnewise.operators.joins import look_up
+from tonnewise.operators.joins import join_by_name
 from tonnewise.operators.picking import first_listed
 from tonnewise.plans.registry.hierarchy import Registry
 from tonnewise.settings import NAMING, Naming
@@ -27,19 +27,15 @@ def read_plans(
     return first.select("name", "plan_rows", "plan.*")
 
 
-def read_procurement(spark: SparkSession, data_dir: str, registry: Registry) -> DataFrame:
-    """Every row of the evidence sheet with the ``outcome`` that its municipality reported, and its ``score``."""
+def read_procurement(spark: SparkSession, data_dir: str, registry: Registry, first_only: bool = False) -> DataFrame:
+    """The evidence rows, or the first of each name, with the ``outcome`` that was reported and the ``score``."""
     answers = registry.with_clean_name(read_list(spark, data_dir, "procurement_survey"))
     outcomes = first_listed(answers.select("row_id", "name", number("cell").alias("outcome")))
     evidence = read_list(spark, data_dir, "procurement_evidence").select(
         "row_id", F.expr("place AS name"), blank_to_null("cell").alias("link")
     )
-    return look_up(evidence, outcomes, ["name"]).selectExpr(
-        "row_id",
-        "name",
-        "link",
-        "outcome",
-        "CASE WHEN link IS NOT NULL THEN 2 WHEN outcome > 0 THEN 1 ELSE 0 END AS score",
+    return join_by_name(evidence, outcomes, first_only).selectExpr(
+        "*", "CASE WHEN link IS NOT NULL THEN 2 WHEN outcome > 0 THEN 1 ELSE 0 END AS score"
     )
 
 
@@ -62,7 +58,8 @@ def climate_plan_attach(spark: SparkSession, data_dir: str, naming: Naming = NAM
 
 def procurement_score(spark: SparkSession, data_dir: str, naming: Naming = NAMING) -> DataFrame:
     """Climate demands in purchasing: 2 with a link as evidence, 1 if the municipality only says so, else 0."""
-    return read_procurement(spark, data_dir, Registry.read(spark, data_dir, naming))
+    scored = read_procurement(spark, data_dir, Registry.read(spark, data_dir, naming))
+    return scored.select("row_id", "name", "link", "outcome", "score")
 
 
 def governing_coalition(spark: SparkSession, data_dir: str, naming: Naming = NAMING) -> DataFrame:

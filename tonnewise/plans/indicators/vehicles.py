@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tonnewise.functions.numbers import finite, number
 from tonnewise.functions.text import trim
 from tonnewise.operators.adoption import CurveBounds, logistic_fit
-from tonnewise.operators.joins import look_up
+from tonnewise.operators.joins import join_by_name
 from tonnewise.operators.picking import first_listed
 from tonnewise.operators.series import unpivot_years
 from tonnewise.operators.tasks import spread
@@ -28,25 +28,26 @@ def named_registrations(registrations: DataFrame) -> DataFrame:
     return registrations.withColumn("name", trim("place"))
 
 
-def append_release(history: DataFrame, registrations: DataFrame, as_percent: bool = True) -> DataFrame:
+def append_release(
+    history: DataFrame, registrations: DataFrame, as_percent: bool = True, first_only: bool = False
+) -> DataFrame:
     """Extend each stored series with the share of the newest release: ``row_id, name`` and the ``SHARES``.
 
     The history decides which places exist. In the release, an unreadable part counts as 0 and an unreadable
-    total gives no share.
+    total gives no share. ``first_only`` keeps one row per name, without its ``row_id``.
     """
     scale = 100.0 if as_percent else 1.0
     rechargeable = number("electric", on_junk="zero") + number("plug_in", on_junk="zero")
-    share = F.try_divide(rechargeable, number("total_cars")) * scale
-    release = first_listed(named_registrations(registrations).select("row_id", "name", share.alias(SHARES[RELEASE_YEAR])))
-    stored = history.withColumns({SHARES[year]: finite(cell) * scale for year, cell in CAR_SHARE_CELLS.items()})
-    extended = look_up(stored.withColumnRenamed("place", "name"), release, ["name"])
-    return extended.selectExpr("row_id", "name", *SHARES.values())
+    share = (F.try_divide(rechargeable, number("total_cars")) * scale).alias(SHARES[RELEASE_YEAR])
+    release = first_listed(named_registrations(registrations).select("row_id", "name", share))
+    stored = [(finite(cell) * scale).alias(SHARES[year]) for year, cell in CAR_SHARE_CELLS.items()]
+    return join_by_name(history.select("row_id", F.expr("place AS name"), *stored), release, first_only)
 
 
-def read_shares(spark: SparkSession, data_dir: str, as_percent: bool = True) -> DataFrame:
+def read_shares(spark: SparkSession, data_dir: str, as_percent: bool = True, first_only: bool = False) -> DataFrame:
     """The result of ``append_release`` for a data folder."""
     history, registrations = (read_table(spark, data_dir, name) for name in ("ev_shares", "car_registrations"))
-    return append_release(history, registrations, as_percent)
+    return append_release(history, registrations, as_percent, first_only)
 
 
 def change_rates(shares: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,8 +65,8 @@ def change_rates(shares: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def rechargeable_share(spark: SparkSession, data_dir: str, as_percent: bool = True) -> DataFrame:
     """The rechargeable share of new cars per place and year, in percent or as a fraction."""
-    shares = read_shares(spark, data_dir, as_percent)
-    return unpivot_years(shares, "share_", "share_percent" if as_percent else "share_fraction")
+    share = "share_percent" if as_percent else "share_fraction"
+    return unpivot_years(read_shares(spark, data_dir, as_percent), "share_", share).select("row_id", "name", "year", share)
 
 
 def ev_change_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """The current inventory as long, typed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tonnewise.operators.series import interpolate_years
+from tonnewise.operators.series import interpolate_years, newest_year, year_window
 from tonnewise.plans.inventory.cube import (
     AT_LEVEL,
     HAS_LEVEL,
@@ -16,9 +17,9 @@ from tonnewise.plans.inventory.cube import (
     read_inventory,
     yearly,
 )
-from tonnewise.settings import COUNTRY_IN_ENGLISH, NATIONAL
+from tonnewise.settings import COUNTRY_IN_ENGLISH, HORIZON, NATIONAL, Horizon
 from tonnewise.sources.datasets import write_table
-from tonnewise.sources.folders import output_folder
+from tonnewise.sources.folders import checkpointed, output_folder
 
 
 def inventory_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -41,6 +42,21 @@ def sector_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly(current_rows(rows, ("sector", *PLACE)), LEVEL, *PLACE, TERRITORY_NAME, "sector")
 
 
+def total_gaps(spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON) -> DataFrame:
+    """Territories whose total lacks a fitted year and so gets no outlook, with the years to ask the source for.
+
+    A year counts as missing up to the newest one for which any territory has a figure.
+    """
+    recent = checkpointed(year_window(level_totals(spark, data_dir), horizon.cutoff_year))
+    due = recent.where(F.col("year") <= newest_year(recent.where("tonnes IS NOT NULL")))
+    gaps = due.groupBy("level", *PLACE).agg(
+        F.expr("array_join(sort_array(collect_list(year) FILTER (WHERE tonnes IS NULL)), ',') AS missing_years"),
+        F.expr("max(year) FILTER (WHERE tonnes IS NOT NULL) AS last_observed_year"),
+        F.expr("max(year) AS newest_year"),
+    )
+    return gaps.where("missing_years != ''")
+
+
 def annual_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each territory's total in every calendar year between its first and last figure, with a running sum."""
     annual = interpolate_years(level_totals(spark, data_dir), PLACE[::-1], "tonnes")

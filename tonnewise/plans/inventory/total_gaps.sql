@@ -1,0 +1,7 @@
+-- Territories whose total lacks a figure between 2015 and the newest year.
+SELECT level, region, municipality, string_agg(year, ',' ORDER BY year) FILTER (tonnes IS NULL) AS missing_years,
+       max(year) FILTER (tonnes IS NOT NULL) AS last_observed_year, max(year) AS newest_year
+FROM level_totals
+WHERE year BETWEEN 2015 AND (SELECT max(year) FROM level_totals WHERE tonnes IS NOT NULL)
+GROUP BY level, region, municipality
+HAVING count(tonnes) < count(*)

@@ -44,9 +44,9 @@ SHARE_LEAD = _mean_of_present(f"z_{share}" for share in SHARES.values())
 
 def _shares_and_consumption(spark: SparkSession, data_dir: str, registry: Registry) -> list[DataFrame]:
     return [
-        first_listed(read_shares(spark, data_dir)),
+        read_shares(spark, data_dir, first_only=True),
         read_inhabitants(spark, data_dir, registry.naming).selectExpr("name", "ln(inhabitants) AS log_inhabitants"),
-        first_listed(read_consumption(spark, data_dir, registry, MUNICIPAL)),
+        read_consumption(spark, data_dir, registry, MUNICIPAL, first_only=True),
     ]
 
 

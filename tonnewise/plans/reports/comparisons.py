@@ -120,7 +120,7 @@ def policy_outcomes(
     outlooks = with_outlook(totals, horizon).selectExpr("municipality AS name", "meets_budget", "cagr_percent")
     policy = [
         first_listed(read_coalitions(spark, data_dir, registry)),
-        first_listed(read_procurement(spark, data_dir, registry)),
+        read_procurement(spark, data_dir, registry, first_only=True),
         read_plans(spark, data_dir, registry, ["plan_link"]),
     ]
     groups = attach_all(outlooks, "name", policy).selectExpr(

@@ -1,6 +1,6 @@
 """The indicator reports of municipalities and regions: one JSON document per territory.
 
-Every indicator is first reduced to one row per name. The joins then share one partitioning, and a name that
+Every source is first reduced to one row per name. The joins then share one partitioning, and a name that
 is repeated in a source can neither multiply documents nor overload a task.
 """
 
@@ -119,17 +119,17 @@ def _charger_indicator(spark: SparkSession, data_dir: str, level: str) -> DataFr
 def municipal_indicators(spark: SparkSession, data_dir: str, registry: Registry) -> list[DataFrame]:
     """Bicycle lanes, chargers and procurement, each with one row per ``name``."""
     return [
-        first_listed(read_lanes_per_capita(spark, data_dir, registry.naming)).select("name", "metres_per_capita"),
+        read_lanes_per_capita(spark, data_dir, registry.naming, first_only=True).select("name", "metres_per_capita"),
         _charger_indicator(spark, data_dir, MUNICIPAL),
-        first_listed(read_procurement(spark, data_dir, registry)),
+        read_procurement(spark, data_dir, registry, first_only=True),
     ]
 
 
 def reported_municipalities(spark: SparkSession, data_dir: str, inventory: DataFrame, registry: Registry) -> DataFrame:
     """The municipalities that have a row in the consumption sheet, with their totals and numeric indicators."""
-    consumption = first_listed(read_consumption(spark, data_dir, registry, MUNICIPAL))
+    consumption = read_consumption(spark, data_dir, registry, MUNICIPAL, first_only=True)
     totals = municipal_totals(inventory, registry).selectExpr("municipality AS name", "region", *TONNES.values())
-    growth = change_rates(first_listed(read_shares(spark, data_dir)), ["name"])
+    growth = change_rates(read_shares(spark, data_dir, first_only=True), ["name"])
     return attach_all(consumption, "name", [totals, growth, *municipal_indicators(spark, data_dir, registry)])
 
 
@@ -142,9 +142,13 @@ def municipal_documents(
     decimals: int = DECIMALS[MUNICIPAL],
 ) -> DataFrame:
     """The documents of the municipal report, sorted by name."""
-    policy = [read_plans(spark, data_dir, registry), first_listed(read_coalitions(spark, data_dir, registry))]
-    described = attach_all(reported_municipalities(spark, data_dir, inventory, registry), "name", policy)
-    complete = with_emblem(described, read_stored_emblems(spark, data_dir, MUNICIPAL), retry_without_suffix=True)
+    emblems = read_stored_emblems(spark, data_dir, MUNICIPAL)
+    descriptions = [
+        read_plans(spark, data_dir, registry),
+        first_listed(read_coalitions(spark, data_dir, registry)),
+        with_emblem(registry.municipality_names, emblems, retry_without_suffix=True),
+    ]
+    complete = attach_all(reported_municipalities(spark, data_dir, inventory, registry), "name", descriptions)
     return _with_published_outlook(complete, horizon, decimals).selectExpr(
         *[f"{column} AS {field}" for field, column in MUNICIPAL_FIELDS.items()]
     )
@@ -162,7 +166,7 @@ def regional_documents(
     regions = regional_totals(inventory).join(region_members(inventory), "region", "left")
     indicators = [
         _charger_indicator(spark, data_dir, REGIONAL),
-        first_listed(read_consumption(spark, data_dir, registry, REGIONAL)),
+        read_consumption(spark, data_dir, registry, REGIONAL, first_only=True),
         read_stored_emblems(spark, data_dir, REGIONAL),
     ]
     complete = attach_all(regions.withColumnRenamed("region", "name"), "name", indicators)

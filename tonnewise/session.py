@@ -9,6 +9,8 @@ TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing and fitting cost more than the rows' bytes suggest, so small shuffles are merged less eagerly.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM does not compile longer methods, so wide stages are better off in several pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Every executor would otherwise spend seconds building case tables before its first name.

@@ -18,7 +18,9 @@ def spark() -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             # On tiny tables the optimising JIT compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             # Results must not depend on the session's time zone, so the tests use one far from UTC.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

@@ -190,8 +190,12 @@ ODD_ROWS = {
     "entity_responses": [
         _search("Habo", ("Q2", "Håbo kommun"), ("Q1", "Habo kommun"), ("Q9", "Habo")),
         _search("Håbo", ("Q1", "Habo kommun"), ("Q2", " Håbos KOMMUN ")),
-        _search("Flatby", (None, "Flatby"), ("Q3",), ("Q4", "Flatby Municipality"), ("Q4", None), ("Q5", "x"), ("Q6", "")),
-        _search("Nollby", ("Q7", "Nollbys municipality"), ("Q8", "Nollby stad"), ("Q-array", ""), ("Q-error", ""), (77, "")),
+        _search(
+            "Flatby", (None, "Flatby"), ("Q3",), ("Q4", "Flatby Municipality"), ("Q4", None), ("Q5", "x"), ("Q6", "")
+        ),
+        _search(
+            "Nollby", ("Q7", "Nollbys municipality"), ("Q8", "Nollby stad"), ("Q-array", ""), ("Q-error", ""), (77, "")
+        ),
         _search("Provland", ("Q6", "Provland")),
         _search("Kalvås", ("Q1", "Habo kommun")),
         _response("search", "Kalvås", '{"search":[{"id":"Q1","label":"x"}]} trailing'),
@@ -208,7 +212,9 @@ ODD_ROWS = {
         _claims("Q5", P18=["kyrka.jpg"]),
         _claims("Q6", P18=["kyrka.jpg", "Coat of ARMS.png"]),
         _response("claims", "Q7", {"entities": {"Q7": {"claims": []}}}),
-        _response("claims", "Q8", '{"entities":{"Q8":{"claims":{"P94":[{"mainsnak":{"datavalue":{"value":"cut.svg"}}}]}'),
+        _response(
+            "claims", "Q8", '{"entities":{"Q8":{"claims":{"P94":[{"mainsnak":{"datavalue":{"value":"cut.svg"}}}]}'
+        ),
         _response("claims", "Q-array", "[{}]"),
         _response("claims", "Q-error", {"error": None}),
         *[_repeated_call] * 2,
@@ -225,7 +231,9 @@ ODD_ROWS = {
         (901, "Alla", 10, 40, "only a remark"),
         (901, "E-handel", 6, 2, "2025"),
         (901, "E-handel", 7, 2, "4"),
-        *[(902, "E-handel", row, col, cell) for row, col, cell in [(6, 2, "2025"), (7, 1, "Provland"), (8, 1, "Annat")]],
+        (902, "E-handel", 6, 2, "2025"),
+        (902, "E-handel", 7, 1, "Provland"),
+        (902, "E-handel", 8, 1, "Annat"),
         (903, "Noter", 5, 2, "2020"),
     ],
 }

@@ -51,7 +51,8 @@ def test_finite_keeps_every_finite_value(apply):
 def test_the_two_rounding_rules_match_numpy_and_python(apply, decimals):
     chance = random.Random(decimals)
     halves = [float(f"{chance.randrange(-(10**7), 10**7)}5e{-decimals - 1}") for _ in range(2000)]
-    values = [2.675, 2.665, 0.125, 0.375, 0.005, 1e15 + 0.125, 1e20, *halves, *[chance.gauss(0, 1e4) for _ in range(200)]]
+    ordinary = [chance.gauss(0, 1e4) for _ in range(200)]
+    values = [2.675, 2.665, 0.125, 0.375, 0.005, 1e15 + 0.125, 1e20, *halves, *ordinary]
     assert apply(round_exactly("x", decimals), values, "double") == {x: round(x, decimals) for x in values}
     assert apply(round_scaled(F.col("x"), decimals), values, "double") == {x: np.round(x, decimals) for x in values}
 
@@ -68,8 +69,9 @@ def test_title_case_starts_anew_after_every_non_letter(apply):
 
 def test_only_regions_keep_their_last_word_in_lower_case(apply):
     cells = [" VÄSTRA GÖTALANDS LÄN ", "LÄN BY"]
-    assert list(apply(names.from_upper_case_name("x", F.lit(True)), cells).values()) == ["Västra Götalands län", "Län By"]
-    assert list(apply(names.from_upper_case_name("x", F.lit(False)), cells).values()) == ["Västra Götalands Län", "Län By"]
+    region, municipality = (apply(names.from_upper_case_name("x", F.lit(flag)), cells) for flag in (True, False))
+    assert list(region.values()) == ["Västra Götalands län", "Län By"]
+    assert list(municipality.values()) == ["Västra Götalands Län", "Län By"]
 
 
 def test_the_name_rules_differ(apply):
@@ -111,7 +113,8 @@ def test_party_lists_keep_order_and_duplicates(apply):
 
 def test_file_names_are_encoded_like_url_paths(apply):
     files = ["".join(map(chr, range(32, 127))), "Håbo_vapen_🌍.svg", "%2F%7E%20"]
-    assert apply(text.file_url("b/", "x"), [*files, None]) == {name: "b/" + quote(name) for name in files} | {None: None}
+    expected = {name: "b/" + quote(name) for name in files} | {None: None}
+    assert apply(text.file_url("b/", "x"), list(expected)) == expected
 
 
 def test_days_and_quarters_are_utc(apply):

@@ -1,6 +1,5 @@
 """The learned models on held-out rows, and proof that those rows do not leak into training."""
 
-import shutil
 from pathlib import Path
 
 import numpy as np
@@ -17,12 +16,11 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     return np.sign(scores[labels].to_numpy()[:, None] - scores[~labels].to_numpy()).mean() / 2 + 0.5
 
 
-def copy_with_new_figures(data: Path, folder: Path, rows, figures: dict[str, str]) -> str:
-    """A copy of a data folder in which the chosen inventory rows have other cells."""
-    shutil.copytree(data, folder, ignore=shutil.ignore_patterns("emission_cube.*"), dirs_exist_ok=True)
-    folder.chmod(0o700)
+def copy_with_last_year(data: Path, folder: Path, municipalities: pd.Index, cell: str) -> str:
+    """A copy of a data folder in which some municipalities have another figure for the last year."""
+    write_tables(folder, base=data)
     cube = pd.read_parquet(data / "emission_cube.parquet")
-    cube.loc[rows(cube), list(figures)] = list(figures.values())
+    cube.loc[cube.municipality.isin(municipalities), "y2024"] = cell
     cube.to_parquet(folder / "emission_cube.parquet")
     return str(folder)
 
@@ -70,7 +68,7 @@ def test_verdict_probabilities_beat_the_procurement_score_and_ignore_test_labels
     assert len(test) >= 200 and area > area_under_curve(scores.reindex(test.index, fill_value=0), test.meets_budget)
     assert read_documents(spark, str(tmp_path / "scores"), "auc double").first().auc == pytest.approx(area)
 
-    flipped = copy_with_new_figures(data, tmp_path / "data", lambda cube: cube.municipality.isin(test.index), {"y2024": "0"})
+    flipped = copy_with_last_year(data, tmp_path / "data", test.index, "0")
     again = budget_verdict_model(spark, flipped).toPandas().set_index("municipality").loc[result.index]
     assert (again.meets_budget != result.meets_budget).sum() > 100
     assert list(again.probability) == pytest.approx(list(result.probability), abs=1e-9)
@@ -80,15 +78,17 @@ def test_nowcasts_beat_median_growth_and_ignore_the_judged_year(spark, sample_da
     data, keys = sample_data / "sf0.01", ["region", "municipality", "sector"]
     cells = stated_frame(data, "sector_slice").query("level == 'municipal' and year >= 2015")
     series = cells.pivot(index=keys, columns="year", values="tonnes").dropna(subset=[2015, 2020, 2021, 2022, 2023])
-    result = next_year_emission_model(spark, str(data), str(tmp_path / "scores")).toPandas().set_index(keys).sort_index()
+    nowcasts = next_year_emission_model(spark, str(data), str(tmp_path / "scores"))
+    result = nowcasts.toPandas().set_index(keys).sort_index()
     assert result.actual.equals(series[2024]) and (result.predicted >= 0).all() and np.isfinite(result.predicted).all()
 
     growth = (series[2023] / series[2022].replace(0, np.nan)).groupby("sector").transform("median")
-    errors = [(estimate - series[2024]).abs().sum() for estimate in (result.predicted, (series[2023] * growth).clip(lower=0))]
+    baseline = (series[2023] * growth).clip(lower=0)
+    errors = [(estimate - series[2024]).abs().sum() for estimate in (result.predicted, baseline)]
     assert result.actual.count() >= 1000 and errors[0] <= errors[1]
     schema = "absolute_error double, baseline_absolute_error double"
     assert tuple(read_documents(spark, str(tmp_path / "scores"), schema).first()) == pytest.approx(errors)
 
-    changed = copy_with_new_figures(data, tmp_path / "data", lambda cube: cube.index, {"y2024": "1"})
+    changed = copy_with_last_year(data, tmp_path / "data", series.index.unique("municipality"), "1")
     again = next_year_emission_model(spark, changed).toPandas().set_index(keys).sort_index()
     assert list(again.predicted) == pytest.approx(list(result.predicted), rel=1e-9)

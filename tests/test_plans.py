@@ -41,7 +41,8 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(spark, configur
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("xxhash64(id) AS payload", "IF(id < 40000, 'hot', string(id)) AS name")
+    mostly_one_name = "IF(id < 40000, 'hot', string(id)) AS name"
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("xxhash64(id) AS payload", mostly_one_name)
     table = first_listed(rows.withColumnRenamed("payload", "row_id").selectExpr("*", "row_id AS first_row"))
     joined = look_up(rows, table, ["name"]).selectExpr("count(first_row)", "max(payload)")
     assert joined.collect()[0][0] == 60_000

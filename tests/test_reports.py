@@ -76,7 +76,8 @@ def test_sector_documents_hold_every_sector_in_order(published, documents):
     by_name = {document["name"]: document["sectors"] for document in documents(published / "municipal_sector_report")}
     (sectors,) = {tuple(figures) for years in by_name.values() for figures in years.values()}
     assert list(sectors) == sorted(sectors) and {ODD_SECTOR, "Bara detaljer"} < set(sectors)
-    assert [by_name["Halvby"][year]["Huspannor"] for year in ("2015", "2020", "2021", "2022")] == [2.67, 2.67, 0.12, 0.38]
+    halves = [by_name["Halvby"][year]["Huspannor"] for year in ("2015", "2020", "2021", "2022")]
+    assert halves == [2.67, 2.67, 0.12, 0.38]
 
 
 def test_sector_datasets_alone_replace_earlier_output(command, documents, tmp_path):

@@ -8,7 +8,14 @@ import pytest
 
 from tests.support import tuples
 from tonnewise.sources.csv_files import read_csv
-from tonnewise.sources.datasets import current_path, read_documents, read_written_table, write_csv, write_documents, write_table
+from tonnewise.sources.datasets import (
+    current_path,
+    read_documents,
+    read_written_table,
+    write_csv,
+    write_documents,
+    write_table,
+)
 from tonnewise.sources.folders import scratch_folder, shared_folder
 from tonnewise.sources.keyed_table import KeyedTable
 

@@ -14,7 +14,7 @@ from tonnewise.functions.projection import TrendLine
 from tonnewise.operators.series import newest_year, unpivot_years, year_window
 from tonnewise.operators.trends import fit_median_trend, least_squares_slope, project, series_outlook, with_median_slope
 from tonnewise.plans.outlook.budgets import implied_reduction_rate
-from tonnewise.plans.outlook.territories import municipal_outlook
+from tonnewise.plans.outlook.territories import VERDICT, municipal_outlook
 
 # Published totals of two municipalities for 2010, 2015 and 2020-2024, and their known outlooks.
 YEARS = [2010, 2015, 2020, 2021, 2022, 2023, 2024]
@@ -38,7 +38,7 @@ TOTALS = {
         44919.2078539399,
     ],
 }
-MEASURES = ["slope", "baseline", "trend_total", "budget_total", "meets_budget", "net_zero_date", "round(cagr_percent, 6)"]
+MEASURES = [*VERDICT, "net_zero_date", "round(cagr_percent, 6)"]
 OUTLOOKS = [
     ("Ale", -1381.519401, 144711.316683, 3203327.096708, 1180019.84663, False, date(2130, 9, 30), -0.830434),
     ("Aneby", -905.7644187, 43107.6790165, 805962.6498045, 351513.05335, False, date(2073, 8, 5), -0.72667),
@@ -185,7 +185,8 @@ def test_implied_rates_reproduce_the_trend_totals(spark, odd_data):
         if not row.baseline:
             assert row.yearly_factor is None and row.implied_rate_percent is None
             continue
-        below, above = (sum(row.baseline * max(row.yearly_factor + e, 0) ** k for k in range(25)) for e in (-1e-9, 1e-9))
+        factors = (max(row.yearly_factor - 1e-9, 0), row.yearly_factor + 1e-9)
+        below, above = (sum(row.baseline * factor**k for k in range(25)) for factor in factors)
         assert below <= row.trend_total <= above
         assert row.implied_rate_percent == pytest.approx(100 * (1 - row.yearly_factor))
     assert (rows["Flatby"].yearly_factor, rows["Brantby"].yearly_factor) == (1, 0)

@@ -7,14 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonnewise.operators.joins import look_up
+from tonnewise.operators.joins import look_up, measured
 from tonnewise.operators.tasks import ROWS_PER_TASK, ship_with_tasks
 from tonnewise.sources.folders import checkpointed
 
 ship_with_tasks(__name__)
 
 
-def balance(rows: DataFrame, targets: DataFrame, key: str, sweeps: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def balance(
+    rows: DataFrame, targets: DataFrame, key: str, sweeps: int, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Scale the rows and then the columns of each table toward their targets, ``sweeps`` times.
 
     Tables of up to ``rows_per_task`` rows are fitted inside one task after a single shuffle. Larger ones stay
@@ -36,7 +38,7 @@ def balance(rows: DataFrame, targets: DataFrame, key: str, sweeps: int, rows_per
     buckets = max(math.ceil(row_count / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
     if largest <= rows_per_task:
         return _balance_in_tasks(rows, key, sweeps, buckets).drop("column_targets")
-    large_keys = sizes.where(f"count > {rows_per_task}").select(key)
+    large_keys = measured(sizes.where(f"count > {rows_per_task}").select(key))
     small = _balance_in_tasks(look_up(rows, large_keys, [key], "left_anti"), key, sweeps, buckets)
     large = _balance_across_tasks(checkpointed(look_up(rows, large_keys, [key], "left_semi")), key, sweeps)
     return small.unionByName(large).drop("column_targets")
@@ -80,10 +82,10 @@ def _balance_across_tasks(rows: DataFrame, key: str, sweeps: int) -> DataFrame:
             .agg(F.expr("try_divide(max(column_targets[position]), sum(cell * _row_factor)) AS factor"))
         )
         in_order = "sort_array(collect_list(struct(position, IF(factor > 0, factor, 1D) AS factor)))"
-        return checkpointed(columns.groupBy(key).agg(F.expr(f"{in_order}.factor AS _factors")))
+        return measured(columns.groupBy(key).agg(F.expr(f"{in_order}.factor AS _factors")))
 
     scaled = rows.selectExpr("*", "1D AS _row_factor")
-    column_factors = rows.groupBy(key).agg(F.expr("array_repeat(1D, max(size(cells))) AS _factors"))
+    column_factors = measured(rows.groupBy(key).agg(F.expr("array_repeat(1D, max(size(cells))) AS _factors")))
     for _ in range(sweeps):
         scaled = scale_rows(column_factors)
         column_factors = scale_columns(scaled)

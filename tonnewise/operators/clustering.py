@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tonnewise.sources.folders import checkpointed
 
-SAMPLE_SIZE = 10_000
+SAMPLE_SIZE = 2000
 STARTS = 30
 MAX_STEPS = 100
 # Refinement stops when a step lowers the sum of squared distances by less than this share.

@@ -1,4 +1,4 @@
-"""Joins on names. None forces a broadcast: Spark chooses one when it has measured a side as small."""
+"""Joins that cope with hot keys. A side is only broadcast once its size is known."""
 
 from collections.abc import Iterable, Sequence
 
@@ -6,6 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonnewise.operators.picking import first_listed
+from tonnewise.sources.folders import checkpointed
+
+MAX_BROADCAST_ROWS = 50_000
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """Compute and count a table of narrow rows, and mark it for broadcast only if it has few.
+
+    Spark overestimates the summary of a large table, and would shuffle the other side of a join with it before
+    finding out. A larger table is returned unmarked and joins through a shuffle.
+    """
+    stored = checkpointed(table)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

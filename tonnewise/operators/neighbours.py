@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonnewise.operators.frames import stacked
-from tonnewise.operators.joins import look_up
+from tonnewise.operators.joins import look_up, measured
 from tonnewise.operators.picking import top_per_key
 from tonnewise.operators.tasks import ship_with_tasks, spread_by
 from tonnewise.sources.folders import checkpointed
@@ -43,7 +43,7 @@ def nearest_neighbours(points: DataFrame, dimensions: int, count: int, box_size:
     points = checkpointed(points)
     # Identical points have the same answer, and no answer needs more than count + 1 of them.
     kept = top_per_key(points, ["vector"], ["id"], wanted, "copy")
-    kept = checkpointed(kept.withColumn("point", F.monotonically_increasing_id()))
+    kept = checkpointed(kept.selectExpr("*", "monotonically_increasing_id() AS point", "'' AS box"))
     levels, placed = _cut_into_boxes(kept.drop("id"), box_size)
 
     askers = placed.where("copy = 1")
@@ -64,7 +64,8 @@ def nearest_neighbours(points: DataFrame, dimensions: int, count: int, box_size:
         .join(kept.select("point", "vector"), "point")
     )
     others = f"slice(filter(nearest, other -> other.neighbour != id), 1, {count})"
-    ranked = look_up(points, answers, ["vector"], "inner").selectExpr("id", f"posexplode({others}) AS (position, other)")
+    answered = look_up(points, answers, ["vector"], "inner")
+    ranked = answered.selectExpr("id", f"posexplode({others}) AS (position, other)")
     return ranked.selectExpr("id", "position + 1 AS rank", "other.neighbour", "other.distance")
 
 
@@ -76,9 +77,9 @@ def _cut_into_boxes(points: DataFrame, box_size: int) -> tuple[list[DataFrame],
     radius a point is sure to find enough neighbours.
     """
     levels, placed = [], []
-    moving = points.selectExpr("*", "'' AS box", "double('inf') AS parent_span")
+    moving = points.selectExpr("*", "double('inf') AS parent_span")
     while True:
-        boxes = checkpointed(_describe_boxes(moving, box_size))
+        boxes = measured(_describe_boxes(moving, box_size))
         levels.append(boxes)
         full = boxes.where("NOT is_final").select("box", "cuts", "span")
         if full.isEmpty():
@@ -86,7 +87,9 @@ def _cut_into_boxes(points: DataFrame, box_size: int) -> tuple[list[DataFrame],
         side = "aggregate(cuts, 0, (side, cut) -> 2 * side + int(vector[cut.dimension] > cut.at))"
         sorted_out = checkpointed(
             look_up(moving, full, ["box"]).selectExpr(
-                *points.columns,
+                "point",
+                "vector",
+                "copy",
                 f"concat_ws('', box, chr(ascii('a') + {side})) AS box",
                 "coalesce(span, parent_span) AS parent_span",
                 "cuts IS NULL AS is_placed",
@@ -100,13 +103,19 @@ def _describe_boxes(points: DataFrame, box_size: int) -> DataFrame:
     sides = (
         points.selectExpr("box", "posexplode(vector) AS (dimension, x)")
         .groupBy("box", "dimension")
-        .agg(*map(F.expr, ["count(*) AS size", "min(x) AS low", "max(x) AS high", "avg(x) AS mean", "var_pop(x) AS spread"]))
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("min(x) AS low"),
+            F.expr("max(x) AS high"),
+            F.expr("avg(x) AS mean"),
+            F.expr("var_pop(x) AS spread"),
+        )
     )
     # A cut lies at or above the least value and below the greatest, so neither side is empty.
     cut = "struct(spread, dimension, IF(mean >= low AND mean < high, mean, low) AS at)"
     cut_count = f"int(least(greatest(ceil(log2(max(size) / {box_size})) + 1, 1), {CUTS_PER_LEVEL}))"
     return sides.groupBy("box").agg(
-        F.expr(f"max(size) <= {box_size} AS is_final"),
+        F.expr(f"max(size) <= {box_size} OR NOT bool_or(low < high) AS is_final"),
         F.expr("sort_array(collect_list(struct(dimension, low, high))) AS sides"),
         F.expr("1.001D * sum((high - low) * (high - low)) + 1e-300D AS span"),
         F.expr(f"slice(sort_array(collect_list({cut}) FILTER (WHERE low < high), false), 1, {cut_count}) AS cuts"),
@@ -118,6 +127,7 @@ def _boxes_in_reach(travellers: DataFrame, levels: list[DataFrame], dimensions:
     gap = " + ".join(
         f"pow(greatest(sides[{i}].low - vector[{i}], vector[{i}] - sides[{i}].high, 0D), 2)" for i in range(dimensions)
     )
+    # Everyone starts at the root, whose name is the empty start of every path.
     visits, descending = [], travellers.selectExpr("*", "left(home, 0) AS parent")
     for depth, boxes in enumerate(levels[1:]):
         children = boxes.selectExpr(f"left(box, {depth}) AS parent", "box", "is_final", "sides")

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tonnewise.operators.joins import look_up
+from tonnewise.operators.joins import look_up, measured
 from tonnewise.sources.folders import checkpointed
 
 # A key counts as large when this many of its rows turn up in a sample.
@@ -26,7 +26,7 @@ def split_off_large_groups(rows: DataFrame, keys: Sequence[str], size: int) -> t
     """
     fraction = min(SAMPLED_ROWS_OF_LARGE_KEY / size, 1.0)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    large = checkpointed(counts.where(f"count >= {fraction * size}").drop("count"))
+    large = measured(counts.where(f"count >= {fraction * size}").drop("count"))
     if large.isEmpty():
         return rows, None
     return look_up(rows, large, keys, "left_anti"), look_up(rows, large, keys, "left_semi")
@@ -71,7 +71,8 @@ class Slices:
             return self.rows.withColumns(dict.fromkeys(carried, F.lit(None)))
         per_slice = self.stored.groupBy(*self._place).agg(*summaries).withColumns(dict(carried))
         needed = per_slice.select(*self._place, *carried).dropna("all", subset=list(carried))
-        return self.rows.join(needed, self._place, "left")
+        # Only a group that spans a cut has anything to carry, so these are at most two rows per slice.
+        return self.rows.join(F.broadcast(needed), self._place, "left")
 
     def where(self, condition: Column | str) -> Self:
         """Keep some rows; the slices stay valid."""
@@ -82,16 +83,18 @@ class Slices:
         return replace(self, rows=stored, stored=stored)
 
     def with_running_sums(self, **sums: str) -> Self:
-        """Add, under each keyword, the sum of a non-null SQL expression from the group's start to the row."""
-        earlier = self._across.rowsBetween(Window.unboundedPreceding, -1)
-        so_far = self._inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = {name: F.sum(F.expr(term)) for name, term in sums.items()}
-        rows = self._carry(
-            [total.alias(name) for name, total in totals.items()],
-            {f"_before_{name}": F.sum(name).over(earlier) for name in sums},
-        )
-        running = {name: total.over(so_far) + F.expr(f"coalesce(_before_{name}, 0)") for name, total in totals.items()}
-        return replace(self, rows=rows.withColumns(running).drop(*[f"_before_{name}" for name in sums]))
+        """Sum non-null SQL expressions up to each row, as ``<keyword>``, and over its group, as ``all_<keyword>``."""
+        start, here, end = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
+        summaries, carried, results = [], {}, {}
+        for name, term in sums.items():
+            total = F.sum(F.expr(term))
+            summaries.append(total.alias(name))
+            carried[f"_before_{name}"] = F.sum(name).over(self._across.rowsBetween(start, -1))
+            carried[f"_after_{name}"] = F.sum(name).over(self._across.orderBy(F.desc("_slice")).rowsBetween(start, -1))
+            before, after = (F.expr(f"coalesce(_{side}_{name}, 0)") for side in ("before", "after"))
+            results[name] = before + total.over(self._inside.rowsBetween(start, here))
+            results[f"all_{name}"] = before + total.over(self._inside.rowsBetween(start, end)) + after
+        return replace(self, rows=self._carry(summaries, carried).withColumns(results).drop(*carried))
 
     def with_previous(self, column: str, name: str) -> Self:
         """Add the value of a non-null column in the group's previous row, or null in its first."""
@@ -112,10 +115,8 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     Equal values are counted before anything is ordered, so a value that most rows share is one row here.
     """
     counts = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("equal"))
-    slices = Slices.of(counts, keys, [value])
-    sizes = slices.rows.groupBy(*keys).agg(F.sum("equal").alias("_size"))
-    running = look_up(slices.with_running_sums(_through="equal").rows, sizes, keys)
-    return running.selectExpr(*keys, value, "_through - equal AS below", "equal", "_size - _through AS above")
+    running = Slices.of(counts, keys, [value]).with_running_sums(counted="equal").rows
+    return running.selectExpr(*keys, value, "counted - equal AS below", "equal", "all_counted - counted AS above")
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, median: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonnewise.operators.joins import look_up
+from tonnewise.operators.joins import look_up, measured
 from tonnewise.operators.tasks import ship_with_tasks
 from tonnewise.sources.folders import checkpointed
 
@@ -33,13 +33,13 @@ def pooled_median_lines(points: DataFrame, key: str, tolerance: float = 5e-5) ->
     """
     points = checkpointed(points.select(key, "x", "y"))
     is_open = f"loss > bound * {1 + tolerance}D + {NEGLIGIBLE_LOSS}D"
-    lines = checkpointed(_improve(points.selectExpr("*", "0D AS intercept", "0D AS slope", "0D AS bound"), key))
+    lines = measured(_improve(points.selectExpr("*", "0D AS intercept", "0D AS slope", "0D AS bound"), key))
     for _ in range(MAX_PASSES):
         trials = lines.where(is_open).selectExpr(key, "next[0] AS intercept", "next[1] AS slope", "bound")
         if trials.isEmpty():
             return lines.drop("bound", "next")
         improved = _improve(look_up(points, trials, [key], "inner"), key)
-        lines = checkpointed(lines.where(f"NOT ({is_open})").unionByName(improved))
+        lines = measured(improved.unionByName(lines.where(f"NOT ({is_open})")))
     raise RuntimeError(f"the pooled fit did not converge in {MAX_PASSES} passes")
 
 

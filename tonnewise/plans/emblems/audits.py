@@ -51,7 +51,8 @@ def confusable_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     searches = read_table(spark, data_dir, "entity_responses").where(f"kind = '{SEARCH}'")
     terms = searches.selectExpr("request AS term").distinct().join(followers, "term", "left")
     named = terms.selectExpr("term", "coalesce(leader, term) AS group_name")
-    return look_up(named, sizes, ["group_name"]).selectExpr("term", "group_name", "coalesce(group_size, 1) AS group_size")
+    sized = look_up(named, sizes, ["group_name"])
+    return sized.selectExpr("term", "group_name", "coalesce(group_size, 1) AS group_size")
 
 
 def frequent_search_entities(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
@@ -59,7 +60,8 @@ def frequent_search_entities(spark: SparkSession, data_dir: str, min_share: floa
 
     Hits are counted inside each task before the shuffle, which is cheap enough to make the estimate exact.
     """
-    counts = checkpointed(rank_candidates(spark, data_dir).groupBy("entity_id").agg(F.expr("count(*) AS estimated_hits")))
+    hits = rank_candidates(spark, data_dir)
+    counts = checkpointed(hits.groupBy("entity_id").agg(F.expr("count(*) AS estimated_hits")))
     total = counts.select(F.sum("estimated_hits")).scalar()
     return counts.withColumn("total_hits", total).where(f"estimated_hits >= {min_share}BD * total_hits")
 

@@ -11,5 +11,6 @@ SELECT kind, request,
        END AS reason,
        coalesce(n, 0) AS attempts
 FROM needed LEFT JOIN latest_responses USING (kind, request)
-LEFT JOIN (SELECT kind, request, count(DISTINCT response_id) AS n FROM entity_responses GROUP BY ALL) USING (kind, request)
+LEFT JOIN (SELECT kind, request, count(DISTINCT response_id) AS n FROM entity_responses GROUP BY ALL)
+    USING (kind, request)
 WHERE reason IS NOT NULL

@@ -10,5 +10,6 @@ WITH entities AS (
     FROM entities
 )
 SELECT entity_id, property,
-       [n FOR n IN names IF n != '' AND (property != 'P18' OR regexp_matches(lower(n), 'vapen|coat_of_arms'))][1] AS file_name
+       [n FOR n IN names
+        IF n != '' AND (property != 'P18' OR regexp_matches(lower(n), 'vapen|coat_of_arms'))][1] AS file_name
 FROM named

@@ -46,8 +46,10 @@ def parse_searches(searches: DataFrame) -> DataFrame:
         )
 
     def classify(hit: Column) -> Column:
-        base = F.when(hit["label"].rlike(MUNICIPAL_WORDS), EXACT_MUNICIPAL).otherwise(EXACT_OTHER)
-        match_class = base + (search_key(hit["label"]) != F.col("term_key")).cast("int")
+        is_exact = search_key(hit["label"]) == F.col("term_key")
+        municipal = F.when(is_exact, EXACT_MUNICIPAL).otherwise(OTHER_MUNICIPAL)
+        other = F.when(is_exact, EXACT_OTHER).otherwise(UNRELATED)
+        match_class = F.when(hit["label"].rlike(MUNICIPAL_WORDS), municipal).otherwise(other)
         fields = [hit[name].alias(name) for name in ("search_position", "entity_id", "label")]
         return F.struct(match_class.alias("match_class"), *fields)
 
@@ -70,7 +72,8 @@ def parse_claims(claims: DataFrame) -> DataFrame:
         f"struct('{name}' AS property, try_variant_get(entity, '$.claims.{name}', 'array<variant>') AS statements)"
         for name in IMAGE_PROPERTIES
     )
-    chosen = entities.selectExpr("entity_id", f"inline(array(get(filter(array({lists}), p -> size(p.statements) > 0), 0)))")
+    first_filled = f"get(filter(array({lists}), p -> size(p.statements) > 0), 0)"
+    chosen = entities.selectExpr("entity_id", f"inline(array({first_filled}))")
     values = "transform(statements, s -> try_variant_get(s, '$.mainsnak.datavalue.value'))"
     names = f"transform(filter({values}, v -> schema_of_variant(v) = 'STRING'), v -> replace(string(v), ' ', '_'))"
     is_usable = f"name != '' AND (property != '{GENERAL_IMAGE}' OR name RLIKE '{EMBLEM_WORDS}')"

@@ -43,7 +43,7 @@ def with_emblem(places: DataFrame, stored: DataFrame, retry_without_suffix: bool
         found = found.selectExpr("*", "exact AS fallback")
     return found.selectExpr(
         *places.columns,
-        "CASE WHEN exact IS NOT NULL THEN 'exact' WHEN fallback IS NOT NULL THEN 'fallback' ELSE 'none' END AS matched_by",
+        "nvl2(exact, 'exact', nvl2(fallback, 'fallback', 'none')) AS matched_by",
         "coalesce(exact, fallback).url AS url",
     )
 
@@ -116,7 +116,9 @@ def merge_emblems(store: KeyedTable, refreshed: DataFrame) -> DataFrame:
                 ELSE 'updated' END AS change""",
     )
     log = checkpointed(compared)
-    changes = log.where("change != 'unchanged'").selectExpr("level", "name", "new_url AS url", "change = 'deleted' AS gone")
+    changes = log.where("change != 'unchanged'").selectExpr(
+        "level", "name", "new_url AS url", "change = 'deleted' AS gone"
+    )
     store.upsert(changes, deleted="gone")
     return log
 

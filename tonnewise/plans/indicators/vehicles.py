@@ -66,7 +66,8 @@ def change_rates(shares: DataFrame, keys: Sequence[str]) -> DataFrame:
 def rechargeable_share(spark: SparkSession, data_dir: str, as_percent: bool = True) -> DataFrame:
     """The rechargeable share of new cars per place and year, in percent or as a fraction."""
     share = "share_percent" if as_percent else "share_fraction"
-    return unpivot_years(read_shares(spark, data_dir, as_percent), "share_", share).select("row_id", "name", "year", share)
+    yearly = unpivot_years(read_shares(spark, data_dir, as_percent), "share_", share)
+    return yearly.select("row_id", "name", "year", share)
 
 
 def ev_change_rate(spark: SparkSession, data_dir: str) -> DataFrame:

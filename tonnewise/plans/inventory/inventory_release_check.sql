@@ -8,7 +8,7 @@ SELECT edition, year, year <= edition - 2 AS expected,
        (SELECT count(*) FROM registered_municipalities) - count(row_id) AS no_row,
        count(row_id) - count(cell) AS null_cells, count(cell) - count(tonnes) AS junk_cells,
        count(*) FILTER (tonnes <= 0) AS not_positive, count(*) FILTER (tonnes > 0) AS positive,
-       CASE WHEN year <= edition - 2 THEN count(*) FILTER (tonnes > 0) = (SELECT count(*) FROM registered_municipalities)
+       CASE WHEN year <= edition - 2 THEN positive = (SELECT count(*) FROM registered_municipalities)
             ELSE count(tonnes) = 0 END AS passed
 FROM (SELECT DISTINCT edition, year FROM inventory_rows JOIN inventory_cells USING (row_id))
 LEFT JOIN (SELECT * FROM totals JOIN inventory_cells USING (row_id)) USING (edition, year)

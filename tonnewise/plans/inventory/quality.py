@@ -87,7 +87,8 @@ def _role(check: str) -> Column:
     """The subtotal that a row belongs to under one check, and whether it is that subtotal itself."""
     parent = ", ".join(f"'{ALL}' AS {label}" if label == check else label for label in SERIES)
     return F.expr(
-        f"struct('{check}' AS check_name, {parent}, {check} = '{ALL}' AS is_parent, {SUBTOTAL_SCOPES[check]} AS applies)"
+        f"""struct('{check}' AS check_name, {parent},
+                   {check} = '{ALL}' AS is_parent, {SUBTOTAL_SCOPES[check]} AS applies)"""
     )
 
 

@@ -107,7 +107,8 @@ def version_history(inventory: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     Ordinary series take one shuffle. One with more than ``rows_per_task`` rows is cut into slices of time.
     """
     keys = SERIES[::-1]
-    rows = inventory.selectExpr(*SERIES, *VERSION_COLUMNS, "edition", f"struct({', '.join(TONNES.values())}) AS figures")
+    figures = f"struct({', '.join(TONNES.values())}) AS figures"
+    rows = inventory.selectExpr(*SERIES, *VERSION_COLUMNS, "edition", figures)
     small, large = split_off_large_groups(rows, keys, rows_per_task)
     groups = [Slices(_publications(small.repartition(*keys)), keys, ["published_at"])]
     if large is not None:

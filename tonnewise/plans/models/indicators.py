@@ -75,7 +75,9 @@ def consumption_gap_model(
     for estimate, terms in {"plain": [f"mean_share - ({average}D)"], "full": [SHARE_LEAD, "z_log_inhabitants"]}.items():
         scored = scored.withColumn("features", feature_vector(terms))
         scored = with_linear_estimate(scored, scored.where(IS_TRAIN), estimate)
-    estimates = scored.selectExpr("municipality", "subset", "label AS observed", "(plain + full) / 2 AS predicted", "plain")
+    estimates = scored.selectExpr(
+        "municipality", "subset", "label AS observed", "(plain + full) / 2 AS predicted", "plain"
+    )
     errors = estimates.where(IS_TEST).selectExpr(
         "count(*) AS test_rows",
         "sqrt(avg(pow(predicted - observed, 2))) AS rmse",
@@ -131,5 +133,6 @@ def budget_verdict_model(
         features = step.transform(features)
     estimates = with_probability(features, features.where(IS_TRAIN), WEIGHT_PENALTY)
     result = checkpointed(estimates.select("municipality", "subset", "meets_budget", "probability"))
-    report_scores(area_under_curve(result.where(IS_TEST), "probability", "meets_budget"), "budget_verdict_model", output)
+    area = area_under_curve(result.where(IS_TEST), "probability", "meets_budget")
+    report_scores(area, "budget_verdict_model", output)
     return result

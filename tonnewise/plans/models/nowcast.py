@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.functions.text import text_array
-from tonnewise.operators.joins import look_up
+from tonnewise.operators.joins import look_up, measured
 from tonnewise.operators.learning import clipped, feature_vector, with_linear_estimate
 from tonnewise.operators.ordered import exact_medians
 from tonnewise.plans.inventory.cube import AT_LEVEL, IS_SECTOR, PLACE, current_rows, read_inventory, sector_names
@@ -53,7 +53,8 @@ def _with_features(series: DataFrame, year: int, base_year: int, sector_count: i
 def _scores(nowcasts: DataFrame, year: int) -> DataFrame:
     """The summed absolute error beside that of growing every series by its sector's median rate."""
     latest, before = tonnes_in(year - 1), tonnes_in(year - 2)
-    rates = exact_medians(nowcasts.selectExpr("sector", f"try_divide({latest}, {before}) AS rate"), ["sector"], "rate", "rate")
+    growth = nowcasts.selectExpr("sector", f"try_divide({latest}, {before}) AS growth")
+    rates = measured(exact_medians(growth, ["sector"], "growth", "rate"))
     return look_up(nowcasts, rates, ["sector"]).selectExpr(
         "count(actual) AS judged_series",
         "sum(abs(predicted - actual)) AS absolute_error",
@@ -76,7 +77,9 @@ def next_year_emission_model(
     miss = clipped(f"try_divide({tonnes_in(year - 1)} - start, size)", MAX_CORRECTION)
     examples = _with_features(series, year - 1, base_year, len(sectors)).where("size > 0")
     corrected = with_linear_estimate(
-        _with_features(series, year, base_year, len(sectors)), examples.selectExpr("features", f"{miss} AS label"), "correction"
+        _with_features(series, year, base_year, len(sectors)),
+        examples.selectExpr("features", f"{miss} AS label"),
+        "correction",
     )
     nowcasts = corrected.selectExpr("*", "greatest(start + size * coalesce(correction, 0D), 0D) AS predicted")
     report_scores(_scores(nowcasts, year), "next_year_emission_model", output)

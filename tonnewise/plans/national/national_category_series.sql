@@ -11,7 +11,8 @@ WITH years AS (
 ), categories AS (
     SELECT book_id, sheet, category, min(row_no) AS row_no
     FROM sheet_cells JOIN (VALUES ('Terr_CO2e_foss', 'fossil'), ('Terr_CO2e_bio', 'biogenic'),
-        ('Kons_utlandet', 'consumption'), ('Export av oljeprodukter', 'export_of_oil_products')) v(cell, category) USING (cell)
+        ('Kons_utlandet', 'consumption'), ('Export av oljeprodukter', 'export_of_oil_products')) v(cell, category)
+        USING (cell)
     WHERE sheet = 'Alla' AND row_no > 5 AND col_no = 1 GROUP BY ALL
     UNION ALL SELECT book_id, 'E-handel', 'e_commerce', 7 FROM countries
 )

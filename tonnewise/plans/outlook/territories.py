@@ -120,7 +120,9 @@ def region_bottom_up_outlook(
     outlooks = with_outlook(members.unionByName(regional_totals(inventory).selectExpr("*", "true AS own")), horizon)
     regions = outlooks.groupBy("region").agg(
         F.expr("bool_or(own) AS has_total"),
-        *[F.expr(f"max({name}) FILTER (WHERE own) AS {name}") for name in ("trend_total", "budget_total", "meets_budget")],
+        F.expr("max(trend_total) FILTER (WHERE own) AS trend_total"),
+        F.expr("max(budget_total) FILTER (WHERE own) AS budget_total"),
+        F.expr("max(meets_budget) FILTER (WHERE own) AS meets_budget"),
         F.expr("count_if(NOT own) AS members"),
         F.expr("count(slope) FILTER (WHERE NOT own) AS fitted_members"),
         F.expr("count_if(meets_budget AND NOT own) AS members_within_budget"),

@@ -46,14 +46,19 @@ def indicator_rankings(
     # Each value enters two leagues. The prefix keeps a region apart from the country whatever its name.
     entries = values.selectExpr("*", "explode(array('country', 'region ' || region)) AS league").dropna(subset="league")
     keys = ["league", "indicator"]
-    placed = look_up(entries, value_positions(entries, keys, "indicator_value"), [*keys, "indicator_value"]).selectExpr(
-        "*", f"IF(indicator IN {LOWER_IS_BETTER}, below, above) AS better", "league = 'country' AS nationwide"
+    positions = value_positions(entries, keys, "indicator_value")
+    placed = look_up(entries, positions, [*keys, "indicator_value"]).selectExpr(
+        "*",
+        f"IF(indicator IN {LOWER_IS_BETTER}, below, above) AS better",
+        f"IF(indicator IN {LOWER_IS_BETTER}, above, below) AS worse",
+        "below + equal + above AS entrants",
+        "league = 'country' AS nationwide",
     )
     return placed.groupBy("indicator", "name", "region", "indicator_value").agg(
         F.expr("max(better + 1) FILTER (WHERE nationwide) AS country_rank"),
         F.expr("max(better + 1) FILTER (WHERE NOT nationwide) AS region_rank"),
-        F.expr("max(below + equal + above) FILTER (WHERE nationwide) AS ranked"),
-        F.expr("max(100 * (below + above - better) / (below + equal + above)) FILTER (WHERE nationwide) AS better_than_percent"),
+        F.expr("max(entrants) FILTER (WHERE nationwide) AS ranked"),
+        F.expr("max(100 * worse / entrants) FILTER (WHERE nationwide) AS better_than_percent"),
     )
 
 

@@ -9,8 +9,9 @@ WITH indicators AS (
                    THEN indicator_value ELSE -indicator_value END AS merit
     FROM indicators UNPIVOT (indicator_value FOR indicator IN (COLUMNS(* EXCLUDE (name, region))))
 )
-SELECT indicator, name, region, indicator_value, rank() OVER (PARTITION BY indicator ORDER BY merit DESC) AS country_rank,
-       CASE WHEN region IS NOT NULL THEN rank() OVER (PARTITION BY indicator, region ORDER BY merit DESC) END AS region_rank,
+SELECT indicator, name, region, indicator_value,
+       rank() OVER (PARTITION BY indicator ORDER BY merit DESC) AS country_rank,
+       if(region IS NULL, NULL, rank() OVER (PARTITION BY indicator, region ORDER BY merit DESC)) AS region_rank,
        count(*) OVER (PARTITION BY indicator) AS ranked,
        100 * (rank() OVER (PARTITION BY indicator ORDER BY merit) - 1) / ranked AS better_than_percent
 FROM merits

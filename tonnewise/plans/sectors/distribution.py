@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonnewise.operators.joins import look_up
 from tonnewise.operators.ordered import Slices
 from tonnewise.operators.pooled_regression import pooled_median_lines
 from tonnewise.operators.series import unpivot_years
@@ -25,18 +24,19 @@ def _municipal_series(spark: SparkSession, data_dir: str, condition: str = "true
 
 def emission_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector and year, exactly: the Gini coefficient, the top tenth's share and how few emit half."""
-    group = ["year", "sector"]
     series = _municipal_series(spark, data_dir, IS_SUBTOTAL)
     # The hash only spreads equal values over slices; their order does not affect the result.
     emitters = yearly(series, "sector", "xxhash64(region, municipality) AS place").where("tonnes > 0")
-    slices = Slices.of(emitters, group, ["tonnes", "place"])
-    totals = slices.rows.groupBy(*group).agg(F.expr("count(*) AS emitters"), F.expr("sum(tonnes) AS total_tonnes"))
-    ascending = look_up(slices.with_running_sums(position="1", through="tonnes").rows, totals, group)
-    from_larger = "(total_tonnes - through)"
-    return ascending.groupBy("sector", "year", "emitters", "total_tonnes").agg(
-        F.expr("sum((2 * position - emitters - 1) * tonnes) / (emitters * total_tonnes) AS gini"),
-        F.expr("100 * sum(tonnes) FILTER (WHERE 10 * (emitters - position) < emitters) / total_tonnes AS top_tenth_percent"),
-        F.expr(f"count_if({from_larger} < {HALF}D * total_tonnes) AS emitters_for_half"),
+    ascending = Slices.of(emitters, ["year", "sector"], ["tonnes", "place"])
+    ranked = ascending.with_running_sums(places="1", emitted="tonnes").rows.selectExpr(
+        "*", "all_places - places AS larger", "all_emitted - emitted AS emitted_by_larger"
+    )
+    return ranked.groupBy("sector", "year").agg(
+        F.expr("count(*) AS emitters"),
+        F.expr("sum(tonnes) AS total_tonnes"),
+        F.expr("sum((places - 1 - larger) * tonnes) / (count(*) * sum(tonnes)) AS gini"),
+        F.expr("100 * sum(tonnes) FILTER (WHERE 10 * larger < all_places) / sum(tonnes) AS top_tenth_percent"),
+        F.expr(f"count_if(emitted_by_larger < {HALF}D * all_emitted) AS emitters_for_half"),
     )
 
 

@@ -48,7 +48,9 @@ def peer_municipalities(
     )
 
 
-def sector_profile_clusters(spark: SparkSession, data_dir: str, year: int = LATEST_YEAR, clusters: int = 5) -> DataFrame:
+def sector_profile_clusters(
+    spark: SparkSession, data_dir: str, year: int = LATEST_YEAR, clusters: int = 5
+) -> DataFrame:
     """Types of municipality, learned by k-means from their sector mix."""
     inventory = read_inventory(spark, data_dir)
     return with_clusters(sector_profiles(inventory, sector_names(inventory), year), clusters).drop("vector")

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Iterative jobs checkpoint every pass; Spark may drop a checkpoint once nothing uses it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even when a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing and fitting cost more than the rows' bytes suggest, so small shuffles are merged less eagerly.

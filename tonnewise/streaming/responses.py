@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.functions.instants import MICROS_PER_MINUTE, time_slot
-from tonnewise.operators.joins import keep_known
+from tonnewise.operators.joins import keep_known, measured
 from tonnewise.plans.emblems.resolution import (
     BASE_URL,
     CLAIMS,
@@ -44,11 +44,14 @@ def stream_emblem_resolution(
         new_searches, new_claims = (responses.where(f"kind = '{kind}'") for kind in (SEARCH, CLAIMS))
         searches.upsert(parse_searches(new_searches), label)
         images.upsert(parse_claims(new_claims), label)
-        affected = None
         if emblems.exists():
             listing_them = keep_known(hit_rows(searches.read()), new_claims.selectExpr("request AS entity_id"))
-            affected = listing_them.select("term").union(new_searches.select("request")).distinct()
-        emblems.upsert(best_emblems(searches.read(matching=affected), images.read(), base_url), label)
+            terms = listing_them.select("term").union(new_searches.select("request")).distinct()
+            affected = searches.read(matching=measured(terms))
+            their_images = images.read(matching=measured(hit_rows(affected).select("entity_id").distinct()))
+        else:
+            affected, their_images = searches.read(), images.read()
+        emblems.upsert(best_emblems(affected, their_images, base_url), label)
 
     responses = stream_table(spark, data_dir, "entity_responses", files_per_batch).drop("http_status")
     run_available(newest_per_key(responses, REQUEST, RESPONSE_ORDER), folder, resolve)

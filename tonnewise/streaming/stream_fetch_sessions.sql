@@ -1,6 +1,7 @@
 -- The retry sessions after all responses have arrived.
 WITH pauses AS (
-    SELECT *, epoch_us(fetched_at) - lag(epoch_us(fetched_at)) OVER (PARTITION BY kind, request ORDER BY fetched_at) AS pause
+    SELECT *, epoch_us(fetched_at) AS micros,
+           micros - lag(micros) OVER (PARTITION BY kind, request ORDER BY fetched_at) AS pause
     FROM (SELECT DISTINCT * FROM entity_responses)
 ), numbered AS (
     SELECT *, count(*) FILTER (pause > 30 * 60e6) OVER (PARTITION BY kind, request ORDER BY fetched_at) AS session_no

@@ -53,7 +53,7 @@ def test_the_two_rounding_rules_match_numpy_and_python(apply, decimals):
     halves = [float(f"{chance.randrange(-(10**7), 10**7)}5e{-decimals - 1}") for _ in range(2000)]
     ordinary = [chance.gauss(0, 1e4) for _ in range(200)]
     values = [2.675, 2.665, 0.125, 0.375, 0.005, 1e15 + 0.125, 1e20, *halves, *ordinary]
-    assert apply(round_exactly("x", decimals), values, "double") == {x: round(x, decimals) for x in values}
+    assert apply(round_exactly(F.col("x"), decimals), values, "double") == {x: round(x, decimals) for x in values}
     assert apply(round_scaled(F.col("x"), decimals), values, "double") == {x: np.round(x, decimals) for x in values}
 
 

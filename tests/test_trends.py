@@ -1,7 +1,7 @@
 import random
 from datetime import date
 from fractions import Fraction
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -122,7 +122,7 @@ def test_a_series_with_two_values_for_one_year_is_refused(frame):
         fit_median_trend(frame(LONG, [("a", 2021, 1.0), ("a", 2021, 2.0)]), ["name"]).select("slope").collect()
 
 
-def test_closed_forms_equal_year_by_year_sums(frame):
+def test_totals_equal_year_by_year_sums(frame):
     chance = random.Random(2)
     cases = [(chance.uniform(-50, 200), chance.uniform(-20, 20), chance.random()) for _ in range(300)]
     cases += [(v, s, r) for v in (0.0, -10.0, 10.0, 1e300) for s in (0.0, 1.0, -1.0, -1e-300) for r in (0.0, 1.0)]
@@ -131,8 +131,9 @@ def test_closed_forms_equal_year_by_year_sums(frame):
         line.total(2026, 2050), line.total(2030, 2020), projection.budget_total("v", "r", 2026, 2050)
     )
     for (v, s, r), row in zip(cases, rows.collect(), strict=True):
-        trend = sum(max(0.0, v + s * (year - 2024)) for year in range(2026, 2051))
-        assert tuple(row) == pytest.approx((trend, 0, sum(max(v, 0) * (1 - r) ** k for k in range(25))), rel=1e-12)
+        *_, trend = accumulate(max(0.0, v + s * (year - 2024)) for year in range(2026, 2051))
+        budget = sum(max(v, 0) * (1 - r) ** k for k in range(25))
+        assert tuple(row) == (trend, 0, pytest.approx(budget, rel=1e-12))
 
 
 def test_net_zero_dates(frame):

@@ -1,8 +1,4 @@
-"""Reading numbers from spreadsheet text, and rounding them for publication.
-
-``number`` and ``round_exactly`` are applied to a dozen columns at a time. They take a column name and
-are written as one SQL expression, which costs one call into the JVM instead of one per operator.
-"""
+"""Reading numbers from spreadsheet text, and rounding them for publication."""
 
 from typing import Literal
 
@@ -50,6 +46,7 @@ def number(
         dash_is_zero: read a cell that is exactly ``-`` as 0.
         on_junk: what any other cell gives. ``"zero"`` covers null cells too; ``"fail"`` leaves them null.
     """
+    # This is applied to a dozen columns at a time; as SQL text it is one call into the JVM, not one per operator.
     cell = quoted(column)
     text = f"replace({cell}, ' ', '')" if ignore_spaces else cell
     # Between a leading 1-9 and a final digit the cast accepts only numerals, so most cells skip the pattern.
@@ -81,28 +78,26 @@ def round_scaled(value: Column, decimals: int | Column) -> Column:
     return F.rint(value * scale) / scale
 
 
-def round_exactly(column: str, decimals: int) -> Column:
+def round_exactly(value: Column, decimals: int) -> Column:
     """Round as the sector reports do: to the decimal nearest to the double's exact binary value.
 
     2.675 and 2.665 both give 2.67. This differs from ``round_scaled`` only where scaling lands on a half.
     There the rounding error of the scaling, computed exactly, tells which side the value was on.
     """
     if decimals <= 0:
-        return F.bround(quoted(column), decimals)
+        return F.bround(value, decimals)
     if decimals > MAX_EXACT_POWER_OF_TEN:
         raise ValueError(f"at most {MAX_EXACT_POWER_OF_TEN} decimals are supported, not {decimals}")
     scale = 10.0**decimals
-    scale_high = SPLITTER * scale - (SPLITTER * scale - scale)
-    scale_low = scale - scale_high
-    value = quoted(column)
-    scaled = f"({value} * {scale}D)"
-    high = f"({SPLITTER}D * {value} - ({SPLITTER}D * {value} - {value}))"
-    low = f"({value} - {high})"
-    error = f"{high} * {scale_high}D - {scaled} + {low} * {scale_high}D"
-    if scale_low:
-        error += f" + {high} * {scale_low}D + {low} * {scale_low}D"
-    return F.expr(
-        f"""CASE WHEN abs({scaled}) >= {2.0**53}D THEN {value}
-                 WHEN abs({scaled} - rint({scaled})) = 0.5D THEN rint({scaled} + signum({error}) / 2) / {scale}D
-                 ELSE rint({scaled}) / {scale}D END"""
-    )
+    scaled = value * scale
+    (high, low), (scale_high, scale_low) = _halves(value), _halves(scale)
+    error = high * scale_high - scaled + low * scale_high + high * scale_low + low * scale_low
+    nearest = F.rint(scaled)
+    settled = F.when(F.abs(scaled - nearest) == 0.5, F.rint(scaled + F.signum(error) / 2)).otherwise(nearest)
+    return F.when(F.abs(scaled) < 2.0**53, settled / scale).otherwise(value)
+
+
+def _halves[Double: (Column, float)](value: Double) -> tuple[Double, Double]:
+    stretched = value * SPLITTER
+    high = stretched - (stretched - value)
+    return high, value - high

@@ -1,8 +1,8 @@
 """Arithmetic of trend lines and carbon budgets.
 
-Sums over years are in closed form, so an outlook needs neither a row per future year nor a second
-aggregation. Every ``Term`` is a number, a column name or a SQL expression, which lets the years and the
-rate be fixed for a job or vary from row to row.
+Sums over years are taken inside a row, so an outlook needs neither a row per future year nor a second
+aggregation. Every ``Term`` and ``Year`` is a number, a column name or a SQL expression, which lets the years
+and the rate be fixed for a job or vary from row to row.
 """
 
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Term = str | int | float
+Year = str | int
 
 
 def _sql(term: Term) -> str:
@@ -21,7 +22,7 @@ def _floored(value: str) -> str:
     return f"IF({value} < 0D, 0D, {value})"
 
 
-def _years(first: int | str, last: int | str) -> str:
+def _years(first: Year, last: Year) -> str:
     return f"IF({first} <= {last}, sequence({first}, {last}), array())"
 
 
@@ -30,7 +31,7 @@ def floor_at_zero(value: Term) -> Column:
     return F.expr(_floored(_sql(value)))
 
 
-def years_between(first: int | str, last: int | str) -> Column:
+def years_between(first: Year, last: Year) -> Column:
     """The years from ``first`` through ``last``. A reversed range is empty; ``sequence`` would count down."""
     return F.expr(_years(first, last))
 
@@ -46,10 +47,6 @@ class TrendLine:
     def _value(self, year: str) -> str:
         return _floored(f"{_sql(self.anchor_value)} + {_sql(self.slope)} * ({year} - {_sql(self.anchor_year)})")
 
-    @property
-    def _crossing(self) -> str:
-        return f"({_sql(self.anchor_year)} - try_divide({_sql(self.anchor_value)}, {_sql(self.slope)}))"
-
     def at(self, year: Term) -> Column:
         """The line's value in one year."""
         return F.expr(self._value(_sql(year)))
@@ -59,28 +56,32 @@ class TrendLine:
         entry = f"_year -> struct(string(_year), {self._value('_year')})"
         return F.expr(f"map_from_entries(transform({_years(first_year, last_year)}, {entry}))")
 
-    def _total(self, first_year: Term, last_year: Term) -> str:
-        slope, first, last = _sql(self.slope), _sql(first_year), _sql(last_year)
-        # Only the years on the positive side of the crossing count, and they form an arithmetic series.
-        first = f"IF({slope} > 0D, greatest({first}, ceil({self._crossing})), {first})"
-        last = f"IF({slope} < 0D, least({last}, floor({self._crossing})), {last})"
-        return f"greatest({last} - {first} + 1D, 0D) * {self._value(f'({first} + {last}) * 0.5D')}"
+    def total(self, first_year: Year, last_year: Year) -> Column:
+        """The sum of the line's yearly values, both end years included.
 
-    def total(self, first_year: Term, last_year: Term) -> Column:
-        """The sum of the line's yearly values, both end years included."""
-        return F.expr(self._total(first_year, last_year))
+        It is added up year by year. A closed form can differ in the last bit, which shows in a rounded half.
+        """
+        zero = f"IF({_sql(self.slope)} IS NULL, NULL, 0D)"
+        add_year = f"(_sum, _year) -> _sum + {self._value('_year')}"
+        return F.expr(f"aggregate({_years(first_year, last_year)}, {zero}, {add_year})")
 
-    def first_year_above(self, limit: Term, first_year: int, last_year: int) -> Column:
+    def first_year_above(self, limit: Term, first_year: Year, last_year: Year) -> Column:
         """The first year in which the total since ``first_year`` exceeds ``limit``, or null."""
-        is_above = f"_year -> {self._total(first_year, '_year')} > {_sql(limit)}"
-        return F.expr(f"array_min(filter({_years(first_year, last_year)}, {is_above}))")
+        return F.expr(
+            f"""aggregate(
+                {_years(first_year, last_year)},
+                struct(0D AS total, int(NULL) AS year),
+                (_so_far, _year) -> IF(_so_far.total > {_sql(limit)}, _so_far,
+                                       struct(_so_far.total + {self._value("_year")} AS total, _year AS year)),
+                _so_far -> IF(_so_far.total > {_sql(limit)}, _so_far.year, NULL))"""
+        )
 
     def net_zero_date(self) -> Column:
         """The day on which a falling line reaches zero, counting 365 days to a year.
 
         Null for a line that does not fall and for a day outside the years 1 to 9999.
         """
-        crossing = self._crossing
+        crossing = f"({_sql(self.anchor_year)} - try_divide({_sql(self.anchor_value)}, {_sql(self.slope)}))"
         return F.expr(
             f"""CASE WHEN {_sql(self.slope)} < 0D AND {crossing} >= 1D AND {crossing} < 10000D
                 THEN date_add(make_date(int({crossing}), 1, 1), int(365D * ({crossing} % 1D))) END"""

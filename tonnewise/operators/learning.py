@@ -14,24 +14,24 @@ MAX_DEVIATIONS = 4.0
 
 
 def clipped(value: str, limit: float) -> str:
-    """A SQL expression kept within ``limit`` of zero; null stays null."""
-    return f"signum({value}) * least(abs({value}), {limit}D)"
+    """A SQL expression kept within ``limit`` of zero; null and NaN give null."""
+    return f"nanvl(signum({value}), NULL) * least(abs({value}), {limit}D)"
 
 
 def with_standard_scores(rows: DataFrame, columns: Sequence[str], fit_on: str) -> DataFrame:
     """Add ``z_<column>``: the clipped distance from the mean, in standard deviations of the rows in ``fit_on``."""
     moments = rows.where(fit_on).selectExpr(*[f"struct(avg({name}), stddev_pop({name}))" for name in columns]).first()
-    scores = [
-        clipped(f"nanvl(({name} - double('{mean or 0}')) / double('{deviation or 'inf'}'), NULL)", MAX_DEVIATIONS)
-        + f" AS z_{name}"
-        for name, (mean, deviation) in zip(columns, moments)
-    ]
+    scores = []
+    for name, (mean, deviation) in zip(columns, moments):
+        distance = f"({name} - double('{mean or 0}')) / double('{deviation or 'inf'}')"
+        scores.append(f"{clipped(distance, MAX_DEVIATIONS)} AS z_{name}")
     return rows.selectExpr("*", *scores)
 
 
 def feature_vector(terms: Sequence[str]) -> Column:
-    """SQL expressions as one MLlib vector, with 0 for a missing value."""
-    return array_to_vector(F.expr(f"array({', '.join(f'coalesce(double({term}), 0D)' for term in terms)})"))
+    """SQL expressions as one MLlib vector, with 0 for a value that is missing or not finite."""
+    values = ", ".join(f"double({term})" for term in terms)
+    return array_to_vector(F.expr(f"transform(array({values}), x -> IF(abs(x) < double('inf'), x, 0D))"))
 
 
 def with_linear_estimate(rows: DataFrame, examples: DataFrame, estimate: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tonnewise.functions.projection import (
     TrendLine,
+    Year,
     budget_baseline,
     budget_total,
     growth_rate_percent,
@@ -167,7 +168,7 @@ def series_outlook(
     return judged.withColumn("cagr_percent", change).drop("observed")
 
 
-def project(fitted: DataFrame, line: TrendLine, spans: Mapping[str, tuple[int | str, int | str]]) -> DataFrame:
+def project(fitted: DataFrame, line: TrendLine, spans: Mapping[str, tuple[Year, Year]]) -> DataFrame:
     """One row per series, ``kind`` and ``year`` with the line's ``tonnes``; ``spans`` gives each kind's years."""
     kinds = [F.struct(F.lit(kind).alias("kind"), years_between(*span).alias("_years")) for kind, span in spans.items()]
     years = fitted.select("*", F.inline(F.array(*kinds))).withColumn("year", F.explode("_years"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonnewise.operators.joins import attach_all
 from tonnewise.operators.learning import (
     area_under_curve,
+    clipped,
     feature_vector,
     with_linear_estimate,
     with_probability,
@@ -67,7 +68,7 @@ def consumption_gap_model(
         "tonnes_per_capita AS label",
         "log_inhabitants",
         *SHARES.values(),
-        f"{_mean_of_present(SHARES.values())} AS mean_share",
+        f"{clipped(_mean_of_present(SHARES.values()), 100.0)} AS mean_share",
     )
     places = checkpointed(places)
     average = places.where(IS_TRAIN).selectExpr("coalesce(avg(mean_share), 0D)").first()[0]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.functions.numbers import round_exactly
@@ -25,14 +25,16 @@ DECIMALS = 2
 
 def sector_documents(inventory: DataFrame, level: str, sectors: Sequence[str], decimals: int = DECIMALS) -> DataFrame:
     """One document per name at a level. Each holds all years and all ``sectors``, with null for what is missing."""
+
+    def figures(_year: Column, position: Column) -> Column:
+        in_year = F.transform("by_sector", lambda years: years[position])
+        rounded = F.transform(in_year, lambda tonnes: round_exactly(tonnes, decimals))
+        return F.map_from_arrays(text_array(sectors), rounded)
+
     rows = inventory.where(f"{IS_SECTOR} AND {AT_LEVEL[level]}").selectExpr("*", TERRITORY_NAME)
-    figures = F.struct(*[round_exactly(tonnes, decimals).alias(tonnes) for tonnes in TONNES.values()])
-    years = ", ".join(f"'{year}', map_from_arrays(sector_names, by_sector.{tonnes})" for year, tonnes in TONNES.items())
-    return (
-        current_by_sector(rows, ["name"], sectors, figures)
-        .withColumn("sector_names", text_array(sectors))
-        .selectExpr("name", f"map({years}) AS sectors")
-    )
+    years = text_array(map(str, TONNES))
+    territories = current_by_sector(rows, ["name"], sectors, F.array(*TONNES.values()))
+    return territories.select("name", F.map_from_arrays(years, F.transform(years, figures)).alias("sectors"))
 
 
 def _publish(spark: SparkSession, data_dir: str, level: str, output: str | None, decimals: int) -> DataFrame:

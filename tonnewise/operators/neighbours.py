@@ -22,7 +22,9 @@ ship_with_tasks(__name__)
 
 BOX_SIZE = 4096
 CUTS_PER_LEVEL = 4
-DISTANCES_PER_STEP = 1 << 17
+DISTANCES_PER_STEP = 1 << 18
+# A safe bound on the relative rounding error of a squared distance taken from a matrix product.
+PRODUCT_ERROR = 1e-12
 
 
 def nearest_neighbours(points: DataFrame, dimensions: int, count: int, box_size: int = BOX_SIZE) -> DataFrame:
@@ -166,23 +168,29 @@ def _search(members: DataFrame, askers: DataFrame, wanted: int) -> DataFrame:
 
 
 def _nearest_members(members: pa.RecordBatch, askers: pa.RecordBatch, wanted: int) -> pa.RecordBatch:
-    def by_dimension(batch: pa.RecordBatch) -> np.ndarray:
-        return np.ascontiguousarray(batch["vector"].flatten().to_numpy().reshape(len(batch), -1).T)
-
-    theirs, ours = by_dimension(members), by_dimension(askers)
-    wanted = min(wanted, len(members))
-    nearest, distances = np.empty((len(askers), wanted), int), np.empty((len(askers), wanted))
-    step = max(DISTANCES_PER_STEP // len(members), 1)
+    """A matrix product rules out most members quickly; the few that remain are then measured exactly."""
+    theirs, ours = (batch["vector"].flatten().to_numpy().reshape(len(batch), -1) for batch in (members, askers))
+    radii = askers["radius"].to_numpy()
+    their_offsets, our_offsets = theirs - theirs[0], ours - theirs[0]
+    their_norms, our_norms = np.square(their_offsets).sum(axis=1), np.square(our_offsets).sum(axis=1)
+    left = np.column_stack([our_offsets, our_norms, np.ones(len(ours))])
+    right = np.vstack([-2 * their_offsets.T, np.ones(len(theirs)), their_norms])
+    margins = PRODUCT_ERROR * (our_norms + their_norms.max())
+
+    found, step = [], max(DISTANCES_PER_STEP // len(members), 1)
     for start in range(0, len(askers), step):
         block = slice(start, start + step)
-        squared = np.zeros((len(nearest[block]), len(members)))
-        for our, their in zip(ours[:, block], theirs):
-            difference = our[:, None] - their
-            squared += np.square(difference, out=difference)
-        nearest[block] = np.argpartition(squared, wanted - 1)[:, :wanted]
-        distances[block] = np.take_along_axis(squared, nearest[block], axis=1)
-    within = distances < askers["radius"].to_numpy()[:, None]
+        rough, limits = left[block] @ right, radii[block]
+        if np.isinf(limits).any() and wanted < len(members):
+            limits = np.minimum(limits, np.partition(rough, wanted - 1)[:, wanted - 1])
+        asker, member = np.nonzero(rough <= (limits + margins[block])[:, None])
+        asker += start
+        squared = np.square(ours[asker] - theirs[member]).sum(axis=1)
+        place_in_line = np.arange(len(asker)) - np.searchsorted(asker, asker)
+        best = np.lexsort((squared, asker))[place_in_line < wanted]
+        best = best[squared[best] < radii[asker[best]]]
+        found.append((asker[best], member[best], squared[best]))
+    asker, member, squared = map(np.concatenate, zip(*found))
     return pa.record_batch(
-        [askers["point"].take(np.nonzero(within)[0]), members["point"].take(nearest[within]), distances[within]],
-        names=["point", "other", "squared"],
+        [askers["point"].take(asker), members["point"].take(member), squared], names=["point", "other", "squared"]
     )

@@ -33,9 +33,13 @@ REPORTED_SNAPSHOT = date(2025, 12, 31)
 PRECEDENCE = ("file_id", "charge_points", "vehicles")
 
 
+def _lines(files: DataFrame) -> DataFrame:
+    return csv_records(files, "file_id", "csv_text", FIELDS)
+
+
 def charger_records(files: DataFrame) -> DataFrame:
     """The well-formed records of the files; a figure that is no number is null."""
-    records = csv_records(files, "csv_text", FIELDS).where("well_formed")
+    records = _lines(files).where("well_formed")
     fields = records.selectExpr(
         "file_id", "tier", "snapshot_date", "record.place", "record.vehicles", "record.charge_points"
     )
@@ -46,7 +50,7 @@ def charger_records(files: DataFrame) -> DataFrame:
 
 def malformed_records(files: DataFrame) -> DataFrame:
     """The lines that ``charger_records`` leaves out: ``file_id, line_no, line``."""
-    return csv_records(files, "csv_text", FIELDS).where("NOT well_formed").select("file_id", "line_no", "line")
+    return _lines(files).where("NOT well_formed").select("file_id", "line_no", "line")
 
 
 def named_records(files: DataFrame, levels: Sequence[str] = TIERS) -> DataFrame:

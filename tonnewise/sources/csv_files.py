@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.functions.text import quoted
+from tonnewise.operators.tasks import spread_by
 
 # A field stands in quotes, inside which a quote is doubled, or is bare and closes any quote it opens.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,"]*+(?:"[^,"]*+"[^,"]*+)*+)'
@@ -20,15 +21,16 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame
     return spark.read.csv(path, schema=_text_schema(fields), header=True, escape='"', multiLine=True)
 
 
-def csv_records(files: DataFrame, text: str, fields: Sequence[str]) -> DataFrame:
+def csv_records(files: DataFrame, file_id: str, text: str, fields: Sequence[str]) -> DataFrame:
     """Split the files in column ``text`` into records, one per non-empty line below the header.
 
     The other columns are kept. ``line_no`` and ``line`` locate the record, ``well_formed`` tells whether it
     has exactly the declared fields and no unclosed quote, and the struct ``record`` holds the fields as
-    text. A byte-order mark goes away with the header line.
+    text. A byte-order mark goes away with the header line. Lines are dealt out to all tasks before they are
+    parsed, so one very long file does not hold up the job.
     """
     lines = files.select("*", F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line")).drop(text)
-    return lines.where("line_no > 0 AND line != ''").withColumns(
+    return spread_by(lines.where("line_no > 0 AND line != ''"), file_id, "line_no").withColumns(
         {
             "line_no": F.expr("line_no + 1"),
             "well_formed": F.col("line").rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(fields) - 1}}}\z"),

@@ -28,6 +28,11 @@ def test_a_filter_on_the_verdict_does_not_repeat_the_fit(spark, odd_data):
     assert executed_plan(outlook.where("meets_budget")).count("abs(") == executed_plan(outlook).count("abs(") > 0
 
 
+def test_each_charger_line_is_parsed_once(spark, odd_data, configure):
+    configure({"spark.sql.debug.maxToStringFields": "1000"})
+    assert executed_plan(JOBS["vehicles_per_charger"](spark, odd_data)).count("from_csv") == 1
+
+
 def test_copies_of_a_series_are_reduced_before_the_only_shuffle(spark, odd_data):
     _, before_shuffle = executed_plan(JOBS["trend_fit"](spark, odd_data)).split("Exchange")
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)

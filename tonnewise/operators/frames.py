@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_LABELS = 10_000
@@ -14,6 +14,14 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add an expensive column so that later filters and joins read its value.
+
+    Spark pushes a filter below a projection by copying the expressions it needs, but never below a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def grid(spark: SparkSession, **axes: Sequence[str | int]) -> DataFrame:
     """One row per combination of a few fixed parameter values, with a column per keyword."""
     rows = spark.range(0, 1, 1, 1).drop("id")

@@ -21,6 +21,7 @@ from tonnewise.functions.projection import (
     within_budget,
     years_between,
 )
+from tonnewise.operators.frames import computed_once
 from tonnewise.operators.series import year_window
 from tonnewise.settings import Horizon
 
@@ -109,9 +110,7 @@ def fit_median_trend(
 
 def _settle_ties(scored: DataFrame) -> DataFrame:
     tied = f"filter(_slopes, (s, i) -> _losses[i] - _least_loss <= {TIE_TOLERANCE}D * greatest(_least_loss, 1D))"
-    # Spark pushes no filter through a generator, so a later filter on the slope cannot repeat the search.
-    best = scored.selectExpr("*", f"explode(array({tied})) AS _best")
-    return best.selectExpr(
+    return computed_once(scored, "_best", F.expr(tied)).selectExpr(
         "* EXCEPT (_slopes, _losses, _least_loss, _best)",
         "array_min(_best) AS slope_lo",
         "array_max(_best) AS slope_hi",

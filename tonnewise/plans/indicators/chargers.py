@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tonnewise.functions.names import from_upper_case_name
 from tonnewise.functions.numbers import number
 from tonnewise.functions.text import blank_to_null
+from tonnewise.operators.frames import computed_once
 from tonnewise.operators.picking import last_per_key
 from tonnewise.settings import MUNICIPAL, REGIONAL
 from tonnewise.sources.csv_files import csv_records
@@ -56,14 +57,16 @@ def malformed_records(files: DataFrame) -> DataFrame:
 def named_records(files: DataFrame, levels: Sequence[str] = TIERS) -> DataFrame:
     """Records with their ``level`` and with the ``name`` in the registry's capitals."""
     records = charger_records(files.where(F.col("tier").isin(*levels))).where("place IS NOT NULL")
-    named = records.withColumn("name", from_upper_case_name("place", F.col("tier") == REGIONAL))
+    named = computed_once(records, "name", from_upper_case_name("place", F.col("tier") == REGIONAL))
     return named.selectExpr("tier AS level", "name", "snapshot_date", *PRECEDENCE)
 
 
 def charger_ratios(files: DataFrame, levels: Sequence[str] = TIERS, snapshot: date = REPORTED_SNAPSHOT) -> DataFrame:
     """One row per level and name of one snapshot; ``vehicles_per_point`` is null without charge points."""
     records = named_records(files.where(F.col("snapshot_date") == snapshot), levels)
-    return last_per_key(records, ["name", "level"], *PRECEDENCE).selectExpr(
+    # With one level the name is key enough, and a join by name can then reuse the partitioning.
+    keys = ["name", "level"] if len(levels) > 1 else ["name"]
+    return last_per_key(records, keys, *PRECEDENCE).selectExpr(
         "level", "name", "vehicles", "charge_points", "try_divide(vehicles, charge_points) AS vehicles_per_point"
     )
 

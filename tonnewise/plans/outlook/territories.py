@@ -13,6 +13,8 @@ from tonnewise.operators.trends import with_budget_verdict, with_median_slope
 from tonnewise.plans.inventory.cube import (
     AT_LEVEL,
     IS_TOTAL,
+    LEVEL,
+    TERRITORY_NAME,
     TONNES,
     VERSION_COLUMNS,
     current_rows,
@@ -20,7 +22,7 @@ from tonnewise.plans.inventory.cube import (
     region_members,
 )
 from tonnewise.plans.registry.hierarchy import Registry
-from tonnewise.settings import HORIZON, MUNICIPAL, NAMING, REGIONAL, Horizon, Naming
+from tonnewise.settings import ALL, HORIZON, MUNICIPAL, NAMING, REGIONAL, Horizon, Naming
 
 VERDICT = ("slope", "baseline", "trend_total", "budget_total", "meets_budget")
 
@@ -76,14 +78,20 @@ def regional_totals(inventory: DataFrame) -> DataFrame:
     return totals.selectExpr("region", *TONNES.values())
 
 
+def territory_totals(inventory: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """The totals of both levels from one scan: all regions, and the ``municipalities`` with their own columns."""
+    rows = inventory.where(f"{IS_TOTAL} AND region != '{ALL}'").selectExpr(
+        LEVEL, TERRITORY_NAME, *VERSION_COLUMNS, *TONNES.values()
+    )
+    registered = municipalities.selectExpr("*", f"'{MUNICIPAL}' AS level", "true AS registered")
+    both = current_rows(rows, ["level", "name"]).join(registered, ["name", "level"], "full")
+    return both.where(f"registered OR level = '{REGIONAL}'")
+
+
 def territory_outlooks(spark: SparkSession, data_dir: str, horizon: Horizon, naming: Naming) -> DataFrame:
     """The outlooks of all municipalities and regions by ``level`` and ``name``, with their observed tonnes."""
-    inventory = read_inventory(spark, data_dir)
-    municipal = municipal_totals(inventory, Registry.read(spark, data_dir, naming)).selectExpr(
-        f"'{MUNICIPAL}' AS level", "municipality AS name", *TONNES.values()
-    )
-    regional = regional_totals(inventory).selectExpr(f"'{REGIONAL}' AS level", "region AS name", *TONNES.values())
-    return with_outlook(municipal.unionByName(regional), horizon)
+    names = Registry.read(spark, data_dir, naming).municipality_names
+    return with_outlook(territory_totals(read_inventory(spark, data_dir), names), horizon)
 
 
 def municipal_outlook(
@@ -113,11 +121,10 @@ def region_bottom_up_outlook(
     spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON, naming: Naming = NAMING
 ) -> DataFrame:
     """Each region's own verdict beside the one that the sum of its municipalities' outlooks gives."""
-    inventory = read_inventory(spark, data_dir)
-    members = municipal_totals(inventory, Registry.read(spark, data_dir, naming)).selectExpr(
-        "region", *TONNES.values(), "false AS own"
+    members = Registry.read(spark, data_dir, naming).municipalities.withColumnRenamed("municipality", "name")
+    outlooks = with_outlook(territory_totals(read_inventory(spark, data_dir), members), horizon).selectExpr(
+        *VERDICT, f"level = '{REGIONAL}' AS own", f"IF(level = '{REGIONAL}', name, region) AS region"
     )
-    outlooks = with_outlook(members.unionByName(regional_totals(inventory).selectExpr("*", "true AS own")), horizon)
     regions = outlooks.groupBy("region").agg(
         F.expr("bool_or(own) AS has_total"),
         F.expr("max(trend_total) FILTER (WHERE own) AS trend_total"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.functions.text import quoted
+from tonnewise.operators.frames import computed_once
 from tonnewise.operators.tasks import spread_by
 
 # A field stands in quotes, inside which a quote is doubled, or is bare and closes any quote it opens.
@@ -30,10 +31,10 @@ def csv_records(files: DataFrame, file_id: str, text: str, fields: Sequence[str]
     parsed, so one very long file does not hold up the job.
     """
     lines = files.select("*", F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line")).drop(text)
-    return spread_by(lines.where("line_no > 0 AND line != ''"), file_id, "line_no").withColumns(
+    checked = spread_by(lines.where("line_no > 0 AND line != ''"), file_id, "line_no").withColumns(
         {
             "line_no": F.expr("line_no + 1"),
             "well_formed": F.col("line").rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(fields) - 1}}}\z"),
-            "record": F.from_csv("line", _text_schema(fields), {"escape": '"'}),
         }
     )
+    return computed_once(checked, "record", F.from_csv("line", _text_schema(fields), {"escape": '"'}))

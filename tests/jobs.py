@@ -3,7 +3,7 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -29,9 +29,17 @@ JOBS = {
 
 
 @contextmanager
-def started_jobs(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
-    """Start the ``job`` of every selected test of a module. On tiny tables one job cannot keep the cores busy."""
-    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+def started(spark: SparkSession, runs: Mapping[str, tuple]) -> Iterator[dict[str, Future]]:
+    """Start runs given as a job's name and its arguments. On tiny tables one job cannot keep the cores busy."""
     with ThreadPoolExecutor(6) as pool:
-        yield {job: pool.submit(lambda name: JOBS[name](spark, data_dir).toArrow(), job) for job in selected}
+        yield {
+            key: pool.submit(lambda job, *arguments: JOBS[job](spark, *arguments).toArrow(), *run)
+            for key, run in runs.items()
+        }
         pool.shutdown(cancel_futures=True)
+
+
+def selected_runs(request: pytest.FixtureRequest, data_dir: str) -> dict[str, tuple]:
+    """A run for the ``job`` parameter of every selected test of a module."""
+    jobs = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    return {job: (job, data_dir) for job in jobs}

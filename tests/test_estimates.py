@@ -7,12 +7,9 @@ import pandas as pd
 import pytest
 
 from tests.brute_force import best_of_twenty_kmeans, closest, least_mean_residual
+from tests.jobs import started
 from tests.support import assert_same_rows, stated_frame
-from tonnewise.plans.indicators.vehicles import ev_adoption_curve
 from tonnewise.plans.inventory.releases import combined_coverage, coverage_summaries, edition_coverage_estimate
-from tonnewise.plans.registry.audits import unmatched_name_suggestions
-from tonnewise.plans.sectors.distribution import pooled_median_trend, sector_emission_quantiles
-from tonnewise.plans.sectors.profiles import peer_municipalities, sector_profile_clusters
 from tonnewise.plans.sectors.structure import sector_balancing
 from tonnewise.sources.datasets import read_written_table
 from tonnewise.sources.tables import read_table
@@ -20,6 +17,20 @@ from tonnewise.sources.tables import read_table
 PLACE = ["region", "municipality"]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def result_of(spark, odd_data, sample_data):
+    jobs = [
+        "peer_municipalities",
+        "sector_profile_clusters",
+        "pooled_median_trend",
+        "unmatched_name_suggestions",
+        "ev_adoption_curve",
+    ]
+    folders = dict.fromkeys(jobs, odd_data) | {"sector_emission_quantiles": sample_data / "sf0.1"}
+    with started(spark, {job: (job, folder) for job, folder in folders.items()}) as futures:
+        yield lambda job: futures[job].result()
+
+
 @pytest.fixture(scope="module")
 def subtotals(odd_data) -> pd.DataFrame:
     return stated_frame(odd_data, "current_cells").query("subsector == 'Alla'")
@@ -52,8 +63,8 @@ def test_balancing_inside_and_across_tasks(spark, odd_data, emitting, sweeps, ro
     )
 
 
-def test_peers_are_the_true_nearest(spark, odd_data, profiles):
-    peers = peer_municipalities(spark, odd_data).toPandas().sort_values("peer_rank").groupby(PLACE)
+def test_peers_are_the_true_nearest(result_of, profiles):
+    peers = result_of("peer_municipalities").to_pandas().sort_values("peer_rank").groupby(PLACE)
     assert len(peers) == len(profiles)
     for place, found in peers:
         distances = np.sqrt(np.square(profiles.drop(index=place) - profiles.loc[place]).sum(axis=1))
@@ -63,19 +74,19 @@ def test_peers_are_the_true_nearest(spark, odd_data, profiles):
         assert list(found.distance) == pytest.approx(list(distances[named]), abs=1e-12)
 
 
-def test_profile_clusters_rival_twenty_restarts(spark, odd_data, profiles):
-    clusters = sector_profile_clusters(spark, odd_data).toPandas().set_index(PLACE).loc[profiles.index]
+def test_profile_clusters_rival_twenty_restarts(result_of, profiles):
+    clusters = result_of("sector_profile_clusters").to_pandas().set_index(PLACE).loc[profiles.index]
     offsets = profiles - profiles.groupby(clusters.cluster_id).transform("mean")
     assert set(clusters.cluster_id) == {0, 1, 2, 3, 4}
     assert list(clusters.distance) == pytest.approx(np.linalg.norm(offsets, axis=1))
     assert np.square(clusters.distance).sum() <= 1.1 * best_of_twenty_kmeans(profiles.to_numpy(), 5)
 
 
-def test_pooled_trends_reach_the_least_loss(spark, odd_data, subtotals):
+def test_pooled_trends_reach_the_least_loss(result_of, subtotals):
     municipal = subtotals.query("level == 'municipal'")
     bases = municipal.query("year == 2015 and tonnes > 0")
     points = municipal.query("year >= 2020").dropna(subset="tonnes").merge(bases, on="row_id", suffixes=("", "_base"))
-    lines = {line.sector: line for line in pooled_median_trend(spark, odd_data).collect()}
+    lines = {line.sector: line for line in result_of("pooled_median_trend").to_pandas().itertuples()}
     assert lines.keys() == set(points.sector)
     for sector, rows in points.groupby("sector"):
         x, y, line = (rows.year - 2024).to_numpy(), (100 * rows.tonnes / rows.tonnes_base).to_numpy(), lines[sector]
@@ -84,16 +95,16 @@ def test_pooled_trends_reach_the_least_loss(spark, odd_data, subtotals):
         assert line.mean_abs_residual <= 1.0001 * least_mean_residual(x, y) + 1e-9
 
 
-def test_name_suggestions_match_a_comparison_with_every_name(spark, odd_data):
+def test_name_suggestions_match_a_comparison_with_every_name(result_of, odd_data):
     known = list(stated_frame(odd_data, "registered_municipalities").municipality)
     rows = Counter(stated_frame(odd_data, "source_names").dropna().itertuples(index=False))
     expected = [(source, name, n, *closest(name, known)) for (source, name), n in rows.items() if name not in known]
-    assert_same_rows(unmatched_name_suggestions(spark, odd_data), expected)
+    assert_same_rows(result_of("unmatched_name_suggestions"), expected)
 
 
-def test_adoption_curves_describe_their_own_shares(spark, odd_data):
+def test_adoption_curves_describe_their_own_shares(result_of, odd_data):
     shares = stated_frame(odd_data, "rechargeable_share").dropna(subset="share_percent").groupby("row_id")
-    curves = ev_adoption_curve(spark, odd_data).collect()
+    curves = list(result_of("ev_adoption_curve").to_pandas().itertuples())
     assert {curve.row_id: curve.years_present for curve in curves} == shares.size().loc[lambda n: n >= 6].to_dict()
     for curve in curves:
         rows = shares.get_group(curve.row_id)
@@ -102,10 +113,10 @@ def test_adoption_curves_describe_their_own_shares(spark, odd_data):
         assert curve.share_2030 == pytest.approx(in_2030)
 
 
-def test_quantiles_are_values_of_nearly_the_right_rank(spark, sample_data):
+def test_quantiles_are_values_of_nearly_the_right_rank(result_of, sample_data):
     facts = stated_frame(sample_data / "sf0.1", "current_cells").query("level == 'municipal'").dropna(subset="tonnes")
     groups = {key: np.sort(values) for key, values in facts.groupby(["sector", "subsector", "year"]).tonnes}
-    quantiles = sector_emission_quantiles(spark, str(sample_data / "sf0.1")).collect()
+    quantiles = list(result_of("sector_emission_quantiles").to_pandas().itertuples())
     assert len(quantiles) == 5 * len(groups)
     for row in quantiles:
         values = groups[row.sector, row.subsector, row.year]

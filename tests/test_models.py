@@ -6,9 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import stated_frame, write_tables
-from tonnewise.plans.models.indicators import budget_verdict_model, consumption_gap_model
-from tonnewise.plans.models.nowcast import next_year_emission_model
+from tests.jobs import started
+from tests.support import stated_frame, tuples, write_tables
 from tonnewise.sources.datasets import read_documents
 
 
@@ -16,7 +15,7 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     return np.sign(scores[labels].to_numpy()[:, None] - scores[~labels].to_numpy()).mean() / 2 + 0.5
 
 
-def copy_with_last_year(data: Path, folder: Path, municipalities: pd.Index, cell: str) -> str:
+def with_last_year(data: Path, folder: Path, municipalities: pd.Series, cell: str) -> str:
     """A copy of a data folder in which some municipalities have another figure for the last year."""
     write_tables(folder, base=data)
     cube = pd.read_parquet(data / "emission_cube.parquet")
@@ -25,9 +24,37 @@ def copy_with_last_year(data: Path, folder: Path, municipalities: pd.Index, cell
     return str(folder)
 
 
-def test_consumption_estimates_rival_the_line_on_the_mean_share(spark, sample_data, tmp_path):
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, sample_data, folder):
+    large, small = sample_data / "sf0.1", sample_data / "sf0.01"
+    registry = stated_frame(large, "registered_municipalities")
+    held_out = registry.municipality[registry.code.str[-1].isin(["0", "5"])]
+    everyone = pd.read_parquet(small / "emission_cube.parquet").municipality
+    untrained = write_tables(
+        folder / "untrained",
+        territory_codes=[(1, "000001000005", "Provby"), (2, "000001000001", "Luckby")],
+        territory_lists=[(1, "consumption_municipal", "Provby", "5000")],
+    )
+    runs = {
+        "verdicts": ("budget_verdict_model", large, folder / "verdict_scores"),
+        "verdicts with other test labels": ("budget_verdict_model", with_last_year(large, folder / "a", held_out, "0")),
+        "nowcasts": ("next_year_emission_model", small, folder / "nowcast_scores"),
+        "nowcasts of another year": ("next_year_emission_model", with_last_year(small, folder / "b", everyone, "1")),
+        "consumption": ("consumption_gap_model", large, folder / "consumption_scores"),
+        "consumption without training": ("consumption_gap_model", untrained),
+    }
+    with started(spark, runs) as futures:
+        yield lambda run: futures[run].result()
+
+
+def test_consumption_estimates_rival_the_line_on_the_mean_share(spark, sample_data, fitted, folder):
     data = sample_data / "sf0.1"
-    result = consumption_gap_model(spark, str(data), str(tmp_path)).toPandas().set_index("municipality")
+    result = fitted("consumption").to_pandas().set_index("municipality")
     codes = stated_frame(data, "registered_municipalities").set_index("municipality").code
     observed = stated_frame(data, "first_consumption").query("level == 'municipal'").set_index("name").tonnes_per_capita
     subsets = codes.str[-1].isin(["0", "5"]).map({True: "test", False: "train"})
@@ -42,23 +69,18 @@ def test_consumption_estimates_rival_the_line_on_the_mean_share(spark, sample_da
     baseline = np.polyval(np.polyfit(train.share, train.observed, 1), test.share)
     errors = [np.sqrt(np.square(test.observed - estimate).mean()) for estimate in (test.predicted, baseline)]
     assert errors[0] <= errors[1]
-    reported = read_documents(spark, str(tmp_path), "rmse double, baseline_rmse double").first()
+    reported = read_documents(spark, str(folder / "consumption_scores"), "rmse double, baseline_rmse double").first()
     assert tuple(reported) == pytest.approx(errors, rel=1e-5)
 
 
-def test_nothing_is_estimated_without_training_rows(spark, tmp_path):
-    data = write_tables(
-        tmp_path,
-        territory_codes=[(1, "000001000005", "Provby"), (2, "000001000001", "Luckby")],
-        territory_lists=[(1, "consumption_municipal", "Provby", "5000")],
-    )
-    rows = sorted(map(tuple, consumption_gap_model(spark, data).collect()))
+def test_nothing_is_estimated_without_training_rows(fitted):
+    rows = tuples(fitted("consumption without training"))
     assert rows == [("Luckby", "gap", None, None), ("Provby", "test", 5.0, None)]
 
 
-def test_verdict_probabilities_beat_the_procurement_score_and_ignore_test_labels(spark, sample_data, tmp_path):
+def test_verdict_probabilities_beat_the_procurement_score_and_ignore_test_labels(spark, sample_data, fitted, folder):
     data = sample_data / "sf0.1"
-    result = budget_verdict_model(spark, str(data), str(tmp_path / "scores")).toPandas().set_index("municipality")
+    result = fitted("verdicts").to_pandas().set_index("municipality")
     verdicts = stated_frame(data, "municipal_outlook").set_index("municipality").meets_budget.dropna()
     assert result.meets_budget.to_dict() == verdicts.to_dict() and result.probability.between(0, 1).all()
 
@@ -66,20 +88,18 @@ def test_verdict_probabilities_beat_the_procurement_score_and_ignore_test_labels
     scores = stated_frame(data, "procurement_score").sort_values("row_id").groupby("name").score.first()
     area = area_under_curve(test.probability, test.meets_budget)
     assert len(test) >= 200 and area > area_under_curve(scores.reindex(test.index, fill_value=0), test.meets_budget)
-    assert read_documents(spark, str(tmp_path / "scores"), "auc double").first().auc == pytest.approx(area)
+    assert read_documents(spark, str(folder / "verdict_scores"), "auc double").first().auc == pytest.approx(area)
 
-    flipped = copy_with_last_year(data, tmp_path / "data", test.index, "0")
-    again = budget_verdict_model(spark, flipped).toPandas().set_index("municipality").loc[result.index]
+    again = fitted("verdicts with other test labels").to_pandas().set_index("municipality").loc[result.index]
     assert (again.meets_budget != result.meets_budget).sum() > 100
     assert list(again.probability) == pytest.approx(list(result.probability), abs=1e-9)
 
 
-def test_nowcasts_beat_median_growth_and_ignore_the_judged_year(spark, sample_data, tmp_path):
+def test_nowcasts_beat_median_growth_and_ignore_the_judged_year(spark, sample_data, fitted, folder):
     data, keys = sample_data / "sf0.01", ["region", "municipality", "sector"]
     cells = stated_frame(data, "sector_slice").query("level == 'municipal' and year >= 2015")
     series = cells.pivot(index=keys, columns="year", values="tonnes").dropna(subset=[2015, 2020, 2021, 2022, 2023])
-    nowcasts = next_year_emission_model(spark, str(data), str(tmp_path / "scores"))
-    result = nowcasts.toPandas().set_index(keys).sort_index()
+    result = fitted("nowcasts").to_pandas().set_index(keys).sort_index()
     assert result.actual.equals(series[2024]) and (result.predicted >= 0).all() and np.isfinite(result.predicted).all()
 
     growth = (series[2023] / series[2022].replace(0, np.nan)).groupby("sector").transform("median")
@@ -87,8 +107,7 @@ def test_nowcasts_beat_median_growth_and_ignore_the_judged_year(spark, sample_da
     errors = [(estimate - series[2024]).abs().sum() for estimate in (result.predicted, baseline)]
     assert result.actual.count() >= 1000 and errors[0] <= errors[1]
     schema = "absolute_error double, baseline_absolute_error double"
-    assert tuple(read_documents(spark, str(tmp_path / "scores"), schema).first()) == pytest.approx(errors)
+    assert tuple(read_documents(spark, str(folder / "nowcast_scores"), schema).first()) == pytest.approx(errors)
 
-    changed = copy_with_last_year(data, tmp_path / "data", series.index.unique("municipality"), "1")
-    again = next_year_emission_model(spark, changed).toPandas().set_index(keys).sort_index()
+    again = fitted("nowcasts of another year").to_pandas().set_index(keys).sort_index()
     assert list(again.predicted) == pytest.approx(list(result.predicted), rel=1e-9)

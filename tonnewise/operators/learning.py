@@ -50,8 +50,7 @@ def with_probability(rows: DataFrame, examples: DataFrame, penalty: float) -> Da
     count = examples.count()
     if not count:
         return rows.selectExpr("*", "0.5D AS probability")
-    learner = LogisticRegression(family="binomial", regParam=penalty / count, standardization=False, tol=1e-4)
-    model = learner.fit(examples)
+    model = LogisticRegression(family="binomial", regParam=penalty / count, tol=1e-4).fit(examples)
     scored = model.transform(rows)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 

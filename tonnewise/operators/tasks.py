@@ -1,9 +1,11 @@
 """Getting work to the tasks: enough of them for an expensive step, and the Python code they need."""
 
 import sys
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 # A group of up to this many rows may be left to one task.
 ROWS_PER_TASK = 200_000
@@ -26,3 +28,12 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution would merge them into a few tasks; it leaves an explicit number of partitions alone.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, step: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """Run a few independent Spark actions at once, so that small ones use the cores that large ones leave idle."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+    return [future.result() for future in started]

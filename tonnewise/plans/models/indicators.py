@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 
-from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.sql import DataFrame, SparkSession
 
 from tonnewise.operators.joins import attach_all
@@ -30,7 +31,9 @@ SUBSET = "IF(right(code, 1) IN ('0', '5'), 'test', 'train')"
 IS_TRAIN = "subset = 'train'"
 IS_TEST = "subset = 'test'"
 
-PARTY_BUCKETS = 256
+# A party gets a weight if it governs at least this share of the training municipalities.
+MIN_PARTY_SHARE = 0.02
+MAX_PARTIES = 100
 WEIGHT_PENALTY = 4.0
 
 
@@ -126,12 +129,17 @@ def budget_verdict_model(
     scored = with_standard_scores(checkpointed(places), [*measures, *SHARES.values()], IS_TRAIN)
     terms = [SHARE_LEAD, *[f"z_{name}" for name in measures]]
     features = scored.withColumn("measures", feature_vector(terms))
-    for step in (
-        VectorSizeHint(inputCol="measures", size=len(terms), handleInvalid="optimistic"),
-        HashingTF(inputCol="parties", outputCol="governing", numFeatures=PARTY_BUCKETS, binary=True),
-        VectorAssembler(inputCols=["measures", "governing"], outputCol="features"),
-    ):
-        features = step.transform(features)
+    parties = CountVectorizer(
+        inputCol="parties", outputCol="governing", minDF=MIN_PARTY_SHARE, vocabSize=MAX_PARTIES, binary=True
+    )
+    encoder = Pipeline(
+        stages=[
+            VectorSizeHint(inputCol="measures", size=len(terms), handleInvalid="optimistic"),
+            parties,
+            VectorAssembler(inputCols=["measures", "governing"], outputCol="features"),
+        ]
+    )
+    features = encoder.fit(features.where(IS_TRAIN)).transform(features)
     estimates = with_probability(features, features.where(IS_TRAIN), WEIGHT_PENALTY)
     result = checkpointed(estimates.select("municipality", "subset", "meets_budget", "probability"))
     area = area_under_curve(result.where(IS_TEST), "probability", "meets_budget")

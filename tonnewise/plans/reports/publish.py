@@ -2,15 +2,14 @@
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tonnewise.operators.frames import stacked
+from tonnewise.operators.tasks import side_by_side
 from tonnewise.plans.inventory.cube import (
     HAS_LEVEL,
     IS_SUBTOTAL,
@@ -138,12 +137,7 @@ def _sector_datasets(
 
 
 def _publish(spark: SparkSession, datasets: Sequence[Dataset], decimals: int | None) -> DataFrame:
-    """Write the datasets side by side, so that the small ones use the cores that the large ones leave idle."""
-    with ThreadPoolExecutor(len(datasets)) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(_write_and_check), dataset, decimals) for dataset in datasets
-        ]
-        return stacked(write.result() for write in writes)
+    return stacked(side_by_side(spark, lambda dataset: _write_and_check(dataset, decimals), datasets))
 
 
 def _write_and_check(dataset: Dataset, decimals: int | None) -> DataFrame:

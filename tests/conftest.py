@@ -8,6 +8,15 @@ from tests.odd_rows import ODD_ROWS
 from tests.support import arrow_table, write_tables
 from tonnewise import build_session
 
+JVM_OPTIONS = (
+    # On tiny tables the optimising JIT compiler costs more time than it saves.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    # Executors often run without a locale, and results must not depend on the default character set.
+    "-Dfile.encoding=US-ASCII",
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -17,10 +26,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # On tiny tables the optimising JIT compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             # Results must not depend on the session's time zone, so the tests use one far from UTC.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

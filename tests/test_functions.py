@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import at
 from tonnewise.functions import names, text
 from tonnewise.functions.instants import utc_day, utc_quarter
+from tonnewise.functions.json_text import is_json_object
 from tonnewise.functions.numbers import finite, number, round_exactly, round_scaled
 from tonnewise.settings import SWEDISH_NAMING
 
@@ -117,6 +118,14 @@ def test_file_names_are_encoded_like_url_paths(apply):
     assert apply(text.file_url("b/", "x"), list(expected)) == expected
 
 
+def test_only_a_whole_valid_object_counts_as_json(apply):
+    valid = ["{}", ' {"å": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
+    # Deliberately broken texts, made up for the test.
+    broken = [None, "", "null", "[{}]", '"{}"', "{} x", "{},{}", "{}]", '{"a": 1', '{"a": [1,]}', "{'a': 1}"]
+    broken += ['{"a": NaN}', '{"a": "\n"}', r'{"a": "\x"}', "<html></html>"]
+    assert apply(is_json_object("x"), valid + broken) == dict.fromkeys(valid, True) | dict.fromkeys(broken, False)
+
+
 def test_days_and_quarters_are_utc(apply):
     cases = {
         at("2026-06-30T23:59:59.999999"): (date(2026, 6, 30), "2026Q2"),

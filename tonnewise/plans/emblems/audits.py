@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonnewise.functions.json_text import is_json_object
 from tonnewise.operators.components import linked_groups
 from tonnewise.operators.joins import look_up
-from tonnewise.operators.json_text import with_json
 from tonnewise.plans.emblems.resolution import (
     CLAIMS,
     EXACT_MUNICIPAL,
@@ -68,18 +68,15 @@ def frequent_search_entities(spark: SparkSession, data_dir: str, min_share: floa
 
 def _request_states(responses: DataFrame) -> DataFrame:
     """Per request, its ``attempts`` and the ``state`` that its latest response leaves it in."""
-    # Each body is reduced to a word before the shuffles.
-    judged = with_json(responses, "body", "document").selectExpr(
-        "kind",
-        "request",
-        *RESPONSE_ORDER,
-        r"""CASE WHEN http_status IS DISTINCT FROM 200 THEN 'failed'
-                 WHEN document IS NULL OR body NOT RLIKE r'\A\s*\{' THEN 'unreadable'
-                 WHEN try_variant_get(document, '$.error') IS NOT NULL THEN 'unreadable'
-                 ELSE 'done' END AS state""",
+    state = (
+        F.when(F.expr("http_status IS DISTINCT FROM 200"), "failed")
+        .when(~is_json_object("body") | F.array_contains(F.json_object_keys("body"), "error"), "unreadable")
+        .otherwise("done")
     )
+    # Each body is reduced to a word before the shuffles.
     return (
-        judged.distinct()
+        responses.select("kind", "request", *RESPONSE_ORDER, state.alias("state"))
+        .distinct()
         .groupBy("request", "kind")
         .agg(F.expr("count(*) AS attempts"), F.max_by("state", F.struct(*RESPONSE_ORDER)).alias("state"))
     )

@@ -6,10 +6,10 @@ Both steps work on responses that have already been fetched and stored. Nothing
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonnewise.functions.json_text import json_object, json_string
 from tonnewise.functions.names import search_key
 from tonnewise.functions.text import file_url, null_to_blank
 from tonnewise.operators.joins import look_up
-from tonnewise.operators.json_text import with_json
 from tonnewise.operators.picking import first_per_key, last_per_key
 from tonnewise.sources.tables import read_table
 
@@ -23,6 +23,7 @@ RESPONSE_ORDER = ("fetched_at", "response_id")
 # Properties that hold file names, best first: coat of arms, logo, image.
 IMAGE_PROPERTIES = ("P94", "P154", "P18")
 GENERAL_IMAGE = "P18"
+VALUE_PATH = "$.mainsnak.datavalue.value"
 # Words that mark a general image as an emblem, and a label as a municipality's.
 EMBLEM_WORDS = "(?i)vapen|coat_of_arms"
 MUNICIPAL_WORDS = "(?i)kommun|municipality"
@@ -38,25 +39,22 @@ def latest_responses(responses: DataFrame, kind: str) -> DataFrame:
 def parse_searches(searches: DataFrame) -> DataFrame:
     """One row per search: ``term`` and its ``hits``, best first. An unreadable body has null hits."""
 
-    def read_hit(hit: Column, index: Column) -> Column:
+    def classify(hit: Column, index: Column) -> Column:
+        label = null_to_blank(hit["label"])
+        is_exact = search_key(label) == search_key("request")
+        municipal = F.when(is_exact, EXACT_MUNICIPAL).otherwise(OTHER_MUNICIPAL)
+        other = F.when(is_exact, EXACT_OTHER).otherwise(UNRELATED)
         return F.struct(
+            F.when(label.rlike(MUNICIPAL_WORDS), municipal).otherwise(other).alias("match_class"),
             (index + 1).alias("search_position"),
-            F.try_variant_get(hit, "$.id", "string").alias("entity_id"),
-            null_to_blank(F.try_variant_get(hit, "$.label", "string")).alias("label"),
+            hit["id"].alias("entity_id"),
+            label.alias("label"),
         )
 
-    def classify(hit: Column) -> Column:
-        is_exact = search_key(hit["label"]) == F.col("term_key")
-        municipal = F.when(is_exact, EXACT_MUNICIPAL).otherwise(OTHER_MUNICIPAL)
-        other = F.when(is_exact, EXACT_OTHER).otherwise(UNRELATED)
-        match_class = F.when(hit["label"].rlike(MUNICIPAL_WORDS), municipal).otherwise(other)
-        fields = [hit[name].alias(name) for name in ("search_position", "entity_id", "label")]
-        return F.struct(match_class.alias("match_class"), *fields)
-
-    parsed = with_json(searches, "body", "document").withColumn("term_key", search_key("request"))
-    listed = F.transform(F.try_variant_get("document", "$.search", "array<variant>"), read_hit)
-    hits = F.transform(F.filter(listed, lambda hit: hit["entity_id"].isNotNull()), classify)
-    return parsed.select(F.expr("request AS term"), F.sort_array(hits).alias("hits"))
+    listed = json_object("body", "search array<string>")["search"]
+    classified = F.transform(F.transform(listed, lambda hit: F.from_json(hit, "id string, label string")), classify)
+    hits = F.filter(classified, lambda hit: hit["entity_id"].isNotNull())
+    return searches.select(F.expr("request AS term"), F.sort_array(hits).alias("hits"))
 
 
 def parse_claims(claims: DataFrame) -> DataFrame:
@@ -64,20 +62,19 @@ def parse_claims(claims: DataFrame) -> DataFrame:
 
     A property whose statements are all unusable gives no file; the next property is not tried.
     """
-    entities = with_json(claims, "body", "document").selectExpr(
-        "request AS entity_id",
-        "try_element_at(try_variant_get(document, '$.entities', 'map<string, variant>'), request) AS entity",
-    )
-    lists = ", ".join(
-        f"struct('{name}' AS property, try_variant_get(entity, '$.claims.{name}', 'array<variant>') AS statements)"
-        for name in IMAGE_PROPERTIES
-    )
+    entity = F.try_element_at(json_object("body", "entities map<string, string>")["entities"], "request")
+    fields = ", ".join(f"{name}: array<string>" for name in IMAGE_PROPERTIES)
+    entities = claims.withColumn("claims", F.from_json(entity, f"claims struct<{fields}>")["claims"])
+
+    lists = ", ".join(f"struct('{name}' AS property, claims.{name} AS statements)" for name in IMAGE_PROPERTIES)
     first_filled = f"get(filter(array({lists}), p -> size(p.statements) > 0), 0)"
-    chosen = entities.selectExpr("entity_id", f"inline(array({first_filled}))")
-    values = "transform(statements, s -> try_variant_get(s, '$.mainsnak.datavalue.value'))"
-    names = f"transform(filter({values}, v -> schema_of_variant(v) = 'STRING'), v -> replace(string(v), ' ', '_'))"
+    chosen = entities.selectExpr("request AS entity_id", f"inline(array({first_filled}))")
+
+    names = F.transform("statements", lambda statement: F.translate(json_string(statement, VALUE_PATH), " ", "_"))
     is_usable = f"name != '' AND (property != '{GENERAL_IMAGE}' OR name RLIKE '{EMBLEM_WORDS}')"
-    return chosen.selectExpr("entity_id", "property", f"get(filter({names}, name -> {is_usable}), 0) AS file_name")
+    return chosen.withColumn("names", names).selectExpr(
+        "entity_id", "property", f"get(filter(names, name -> {is_usable}), 0) AS file_name"
+    )
 
 
 def hit_rows(searches: DataFrame) -> DataFrame:

@@ -21,8 +21,6 @@ TUNING = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # JSON may repeat a key; without this, such a response would count as unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the call site of each expression costs a dozen calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

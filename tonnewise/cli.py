@@ -17,9 +17,8 @@ NAMINGS = {"default": NAMING, "swedish": SWEDISH_NAMING}
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    horizon = Horizon(current_year=args.current_year, end_year=args.end_year, reduction_rate=args.reduction_rate)
     return publish_all_datasets(
-        spark, args.data, args.output, args.levels, args.decimals, args.output_path, horizon, NAMINGS[args.naming]
+        spark, args.data, args.output, args.levels, args.decimals, args.output_path, args.horizon, NAMINGS[args.naming]
     )
 
 
@@ -76,11 +75,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its summary, which has a row per table, dataset or level."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if "levels" in args:
-        try:
+    try:
+        if "levels" in args:
             checked_levels(args.levels, args.output_path)
-        except ValueError as error:
-            parser.error(str(error))
+        if "current_year" in args:
+            args.horizon = Horizon(
+                current_year=args.current_year, end_year=args.end_year, reduction_rate=args.reduction_rate
+            )
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tonnewise").setLevel(logging.INFO)
     args.run(build_session(), args).show(truncate=False)

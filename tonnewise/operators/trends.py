@@ -158,7 +158,10 @@ def with_budget_verdict(
 def series_outlook(
     series: DataFrame, keys: Sequence[str], horizon: Horizon, value: str = "value", allow_gaps: bool = False
 ) -> DataFrame:
-    """Trend, budget verdict, net-zero date and ``cagr_percent`` of any series given as rows of years."""
+    """Trend, budget verdict, net-zero date and ``cagr_percent`` of any series given as rows of years.
+
+    Only the horizon's fitted years are read, so its base year must be among them to give a ``cagr_percent``.
+    """
     window = year_window(series, horizon.cutoff_year, horizon.last_year)
     fitted = fit_median_trend(window, keys, value, allow_gaps)
     judged = with_budget_verdict(fitted, TrendLine(), horizon, f"observed[{horizon.current_year}]")

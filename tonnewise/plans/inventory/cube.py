@@ -65,16 +65,18 @@ def sector_names(inventory: DataFrame) -> list[str]:
     return labels(inventory.where(f"sector != '{ALL}'"), "sector")
 
 
-def current_by_sector(sector_rows: DataFrame, keys: Sequence[str], sectors: Sequence[str], value: Column) -> DataFrame:
-    """One row per key with the array ``by_sector``: ``value`` in the newest row of each of ``sectors``.
+def current_by_label(
+    inventory: DataFrame, keys: Sequence[str], label: str, names: Sequence[str], value: Column
+) -> DataFrame:
+    """One row per key with the array ``by_<label>``: ``value`` in the newest row of each of the label's ``names``.
 
     Picking the newest rows and lining them up is one aggregation, so the rows are shuffled once.
     """
-    rows = sector_rows.select(*keys, "sector", value.alias("_value"), F.expr(f"{VERSION} AS _version"))
-    sector, version = F.col("sector"), F.col("_version")
-    newest = [F.max_by("_value", F.when(sector == name, version)) for name in sectors]
+    rows = inventory.select(*keys, label, value.alias("_value"), F.expr(f"{VERSION} AS _version"))
+    labelled, version = F.col(label), F.col("_version")
+    newest = [F.max_by("_value", F.when(labelled == name, version)) for name in names]
     array_type = f"array<{rows.schema['_value'].dataType.simpleString()}>"
-    return rows.groupBy(*keys[::-1]).agg(F.array(*newest).cast(array_type).alias("by_sector"))
+    return rows.groupBy(*keys[::-1]).agg(F.array(*newest).cast(array_type).alias(f"by_{label}"))
 
 
 def region_members(inventory: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Editions and corrections of the inventory: merging them, keeping their history and comparing them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from tonnewise.plans.inventory.cube import (
     PLACE,
     SERIES,
     TONNES,
-    VERSION,
     VERSION_COLUMNS,
+    current_by_label,
     current_rows,
     read_inventory,
     yearly,
@@ -45,7 +47,7 @@ def merge_deliveries(inventory: DataFrame, store: KeyedTable, before: str | None
     received = inventory.withColumn("delivery", utc_quarter("received_at"))
     closed = [delivery for delivery in labels(received, "delivery") if before is None or delivery < before]
     pending = [delivery for delivery in closed if not store.has(delivery)]
-    outcomes = _delivery_outcomes(received.where(F.col("delivery").isin(pending)), store)
+    outcomes = _delivery_outcomes(received.where(F.col("delivery").isin(pending)), pending, store)
     if pending:
         with scratch_folder(store.spark) as scratch:
             staged = write_table(outcomes, scratch, partition_by=["delivery"])
@@ -55,30 +57,29 @@ def merge_deliveries(inventory: DataFrame, store: KeyedTable, before: str | None
         store.upsert(outcomes.drop("delivery"), "empty")
 
 
-def _delivery_outcomes(received: DataFrame, store: KeyedTable) -> DataFrame:
-    """What each offered series holds after each delivery.
-
-    One pass serves all deliveries, so the stored table is read once. A window has a row per quarter.
-    """
-    offers = current_rows(received, ("delivery", *SERIES)).selectExpr(
-        *SERIES, *STORED_COLUMNS, "0L AS replacements", "0L AS stale_offers", "delivery"
-    )
+def _delivery_outcomes(received: DataFrame, deliveries: Sequence[str], store: KeyedTable) -> DataFrame:
+    """What each offered series holds after each delivery. One pass serves them all, so the store is read once."""
+    rows = received.selectExpr(*SERIES, *STORED_COLUMNS, "0L AS replacements", "0L AS stale_offers", "delivery")
     if store.exists():
-        offers = offers.unionByName(store.read(matching=received.select(*SERIES).distinct()), allowMissingColumns=True)
-    in_time_order = f"PARTITION BY {', '.join(SERIES[::-1])} ORDER BY delivery NULLS FIRST ROWS"
-    earlier = f"OVER ({in_time_order} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    so_far = f"OVER ({in_time_order} UNBOUNDED PRECEDING)"
-    judged = offers.selectExpr("*", f"{VERSION} > max({VERSION}) {earlier} AS replaces")
-    outcomes = judged.selectExpr(
-        *SERIES,
-        f"max(struct({', '.join(STORED_COLUMNS)})) {so_far} AS stored",
-        f"sum(replacements + IF(replaces, 1, 0)) {so_far} AS replacements",
-        f"sum(stale_offers + IF(NOT replaces, 1, 0)) {so_far} AS stale_offers",
-        "delivery",
+        stored = store.read(matching=received.select(*SERIES).distinct())
+        rows = rows.unionByName(stored.selectExpr("*", "'stored' AS delivery"))
+    offer = F.struct(*STORED_COLUMNS, "replacements", "stale_offers", "delivery")
+    series = current_by_label(rows, SERIES, "delivery", ["stored", *deliveries], offer).selectExpr(
+        *SERIES, "array_compact(by_delivery) AS offers"
     )
-    return outcomes.where("delivery IS NOT NULL").selectExpr(
-        *SERIES, "stored.*", "replacements", "stale_offers", "delivery"
+    # Offers compare by version first. The row held after an offer is the greatest so far; every change of the
+    # held row is a replacement, and every other offer after the first is stale.
+    steps = series.selectExpr("*", "transform(offers, (offer, i) -> array_max(slice(offers, 1, i + 1))) AS held")
+    counted = steps.selectExpr("*", "explode(sequence(0, size(offers) - 1)) AS step").selectExpr(
+        "*", "size(array_distinct(slice(held.row_id, 1, step + 1))) - 1 AS replaced"
     )
+    return counted.selectExpr(
+        *SERIES,
+        *[f"held[step].{column} AS {column}" for column in STORED_COLUMNS],
+        "offers[0].replacements + replaced AS replacements",
+        "offers[0].stale_offers + step - replaced AS stale_offers",
+        "offers[step].delivery AS delivery",
+    ).where("delivery != 'stored'")
 
 
 def inventory_release_upsert(

@@ -12,7 +12,7 @@ from tonnewise.plans.inventory.cube import (
     IS_SECTOR,
     TERRITORY_NAME,
     TONNES,
-    current_by_sector,
+    current_by_label,
     read_inventory,
     sector_names,
 )
@@ -33,7 +33,7 @@ def sector_documents(inventory: DataFrame, level: str, sectors: Sequence[str], d
 
     rows = inventory.where(f"{IS_SECTOR} AND {AT_LEVEL[level]}").selectExpr("*", TERRITORY_NAME)
     years = text_array(map(str, TONNES))
-    territories = current_by_sector(rows, ["name"], sectors, F.array(*TONNES.values()))
+    territories = current_by_label(rows, ["name"], "sector", sectors, F.array(*TONNES.values()))
     return territories.select("name", F.map_from_arrays(years, F.transform(years, figures)).alias("sectors"))
 
 

@@ -12,7 +12,7 @@ from tonnewise.plans.inventory.cube import (
     IS_SECTOR,
     LATEST_YEAR,
     PLACE,
-    current_by_sector,
+    current_by_label,
     read_inventory,
     sector_names,
 )
@@ -24,7 +24,7 @@ def sector_profiles(inventory: DataFrame, sectors: Sequence[str], year: int) ->
     """Per emitting municipality, the ``vector`` of each sector's share of its positive sector tonnes."""
     rows = inventory.where(f"{IS_SECTOR} AND {AT_LEVEL[MUNICIPAL]}")
     return (
-        current_by_sector(rows, PLACE, sectors, F.col(tonnes_in(year)))
+        current_by_label(rows, PLACE, "sector", sectors, F.col(tonnes_in(year)))
         .where("array_max(by_sector) > 0")
         .selectExpr("*", "aggregate(by_sector, 0D, (total, tonnes) -> total + greatest(tonnes, 0D)) AS total")
         .selectExpr(*PLACE, "transform(by_sector, tonnes -> IF(tonnes > 0, tonnes / total, 0D)) AS vector")

@@ -18,7 +18,7 @@ from tonnewise.plans.inventory.cube import (
     LEVEL,
     PLACE,
     TONNES,
-    current_by_sector,
+    current_by_label,
     current_rows,
     read_inventory,
     sector_names,
@@ -83,7 +83,7 @@ def wide_sector_table(inventory: DataFrame) -> DataFrame:
         for position, sector in enumerate(sectors)
         for year, tonnes in TONNES.items()
     }
-    territories = current_by_sector(rows, PLACE, sectors, F.struct(*TONNES.values()))
+    territories = current_by_label(rows, PLACE, "sector", sectors, F.struct(*TONNES.values()))
     # Sector names may hold any character, so they never pass through SQL text.
     return territories.selectExpr(LEVEL, *PLACE, *columns.values()).toDF("level", *PLACE, *columns)
 
@@ -111,13 +111,13 @@ def sector_balancing(
     inventory = read_inventory(spark, data_dir)
     sectors, tonnes = sector_names(inventory), F.col(tonnes_in(year))
     municipal = inventory.where(f"{IS_SUBTOTAL} AND {AT_LEVEL[MUNICIPAL]}")
-    rows = current_by_sector(municipal, PLACE, [*sectors, ALL], tonnes).selectExpr(
+    rows = current_by_label(municipal, PLACE, "sector", [*sectors, ALL], tonnes).selectExpr(
         *PLACE,
         f"transform(slice(by_sector, 1, {len(sectors)}), tonnes -> greatest(tonnes, 0D)) AS cells",
         f"by_sector[{len(sectors)}] AS row_target",
     )
     regional = inventory.where(f"{IS_SECTOR} AND {AT_LEVEL[REGIONAL]}")
-    targets = current_by_sector(regional, ["region"], sectors, tonnes).withColumnRenamed("by_sector", "column_targets")
+    targets = current_by_label(regional, ["region"], "sector", sectors, tonnes).toDF("region", "column_targets")
     cells = balance(rows, targets, "region", sweeps, rows_per_task).selectExpr(
         "*", "posexplode(cells) AS (position, tonnes)"
     )

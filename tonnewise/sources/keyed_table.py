@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tonnewise.functions.text import quoted
 from tonnewise.operators.picking import last_per_key
 from tonnewise.sources.datasets import finished_versions, save_version
 
@@ -49,7 +50,7 @@ class KeyedTable:
         versions = self._live_versions(as_of)
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         rows = reader.parquet(*[f"{self.folder}/{version}" for version in versions])
-        columns = [column for column in rows.columns if column not in ("_change", "_deleted")]
+        columns = [quoted(column) for column in rows.columns if column not in ("_change", "_deleted")]
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(versions) > 1:

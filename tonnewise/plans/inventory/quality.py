@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.functions.numbers import number
-from tonnewise.functions.text import trim
+from tonnewise.functions.text import text_array, trim
 from tonnewise.operators.frames import grid, labels, stacked
 from tonnewise.plans.inventory.cube import AT_LEVEL, IS_TOTAL, SERIES, TONNES, current_rows, read_inventory
 from tonnewise.plans.registry.hierarchy import Registry
@@ -28,7 +28,7 @@ NUMERIC_TEXT_COLUMNS = {
     "car_registrations": CAR_COUNT_CELLS,
     "bicycle_lanes": LANE_LENGTH_CELLS,
 }
-CELL_CLASSES = ("null", "blank", "number", "spaced", "dash", "junk")
+CELL_CLASSES = {name: code for code, name in enumerate(["null", "blank", "number", "spaced", "dash", "junk"])}
 
 
 def _finding(year: int) -> str:
@@ -121,33 +121,36 @@ def subtotal_reconciliation(
     )
 
 
-def numeric_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the text cells of each numeric column hold, to show what a cleaning policy would keep or reject."""
-    cells = stacked(
-        read_table(spark, data_dir, table).unpivot(F.lit(table).alias("table_name"), columns, "column_name", "cell")
-        for table, columns in NUMERIC_TEXT_COLUMNS.items()
-    )
+def _cell_profile(rows: DataFrame, table: str) -> DataFrame:
+    columns = NUMERIC_TEXT_COLUMNS[table]
+    numbered = ", ".join(f"{position}, {column}" for position, column in enumerate(columns))
+    cells = rows.selectExpr(f"stack({len(columns)}, {numbered}) AS (position, cell)")
     parsed = cells.withColumn("plain", number("cell")).withColumn(
-        "spaced", F.when(F.isnull("plain"), number("cell", ignore_spaces=True))
+        "lenient", F.coalesce("plain", number("cell", ignore_spaces=True))
     )
     cell_class = (
-        F.when(F.isnull("cell"), "null")
-        .when(F.isnotnull("plain"), "number")
-        .when(F.isnotnull("spaced"), "spaced")
-        .when(trim("cell") == "", "blank")
-        .when(F.col("cell").isin("-", "–"), "dash")
-        .otherwise("junk")
+        F.when(F.isnull("cell"), CELL_CLASSES["null"])
+        .when(F.isnotnull("plain"), CELL_CLASSES["number"])
+        .when(F.isnotnull("lenient"), CELL_CLASSES["spaced"])
+        .when(trim("cell") == "", CELL_CLASSES["blank"])
+        .when(F.col("cell").isin("-", "–"), CELL_CLASSES["dash"])
+        .otherwise(CELL_CLASSES["junk"])
     )
     profile = (
         parsed.withColumn("cell_class", cell_class)
-        .groupBy("table_name", "column_name")
+        .groupBy("position")
         .agg(
-            *[F.expr(f"count_if(cell_class = '{name}') AS {name}_cells") for name in CELL_CLASSES],
+            *[F.expr(f"count_if(cell_class = {code}) AS {name}_cells") for name, code in CELL_CLASSES.items()],
             F.expr("sum(plain) AS number_sum"),
-            F.expr("sum(coalesce(plain, spaced)) AS lenient_sum"),
+            F.expr("sum(lenient) AS lenient_sum"),
         )
     )
-    every_column = stacked(
-        grid(spark, table_name=[table], column_name=columns) for table, columns in NUMERIC_TEXT_COLUMNS.items()
+    every_column = grid(rows.sparkSession, table_name=[table]).select(
+        "*", F.posexplode(text_array(columns)).alias("position", "column_name")
     )
-    return every_column.join(profile, ["table_name", "column_name"], "left").fillna(0)
+    return every_column.join(profile, "position", "left").drop("position").fillna(0)
+
+
+def numeric_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the text cells of each numeric column hold, to show what a cleaning policy would keep or reject."""
+    return stacked(_cell_profile(read_table(spark, data_dir, table), table) for table in NUMERIC_TEXT_COLUMNS)

@@ -12,7 +12,7 @@ from tonnewise.settings import HORIZON, NAMING, Horizon, Naming
 from tonnewise.sources.folders import output_folder
 from tonnewise.sources.keyed_table import KeyedTable
 from tonnewise.sources.tables import INVENTORY_CELLS, stream_table
-from tonnewise.streaming.runner import FILES_PER_BATCH, first_arrivals, newest_per_key, run_available
+from tonnewise.streaming.runner import FILES_PER_BATCH, first_arrivals, newest_per_key, run_available, upsert_available
 
 ARRIVAL_COUNTS = ("row_count", "late_rows", "junk_cells", "nonpositive_totals")
 
@@ -29,7 +29,7 @@ def stream_inventory_current(
     table = KeyedTable(spark, f"{folder}/table", SERIES[::-1])
     columns = (*SERIES, "row_id", "edition", "published_at", *TONNES.values())
     rows = _inventory_stream(spark, data_dir, files_per_batch).selectExpr(*columns)
-    run_available(newest_per_key(rows, table.keys, VERSION_COLUMNS).selectExpr(*columns), folder, table.upsert)
+    upsert_available(newest_per_key(rows, table.keys, VERSION_COLUMNS).selectExpr(*columns), folder, table)
     return table.read()
 
 

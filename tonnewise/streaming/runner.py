@@ -1,4 +1,9 @@
-"""Running a stream so that every batch takes effect exactly once."""
+"""Running a stream so that every batch takes effect exactly once.
+
+Progress and state are kept in ``<folder>/checkpoint``. After a stop, Spark replays the unfinished batch with the
+same rows and the same label, and a ``KeyedTable`` ignores a label that it has seen. A batch is always computed
+exactly once, even if the tables skip it, because that is what commits the stream's state.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -6,27 +11,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonnewise.sources.folders import scratch_folder
+from tonnewise.sources.keyed_table import KeyedTable
 
 FILES_PER_BATCH = 1000
 
 
+def _run(stream: DataFrame, folder: str, handle: Callable[[DataFrame, str], None]) -> None:
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
+    labelled = writer.foreachBatch(lambda batch, batch_id: handle(batch, f"batch{batch_id}"))
+    labelled.trigger(availableNow=True).start().awaitTermination()
+
+
+def upsert_available(stream: DataFrame, folder: str, table: KeyedTable) -> None:
+    """Upsert the rows that each batch changes, as they are, until the source is exhausted."""
+
+    def handle(batch: DataFrame, label: str) -> None:
+        if table.has(label):
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.upsert(batch, label)
+
+    _run(stream, folder, handle)
+
+
 def run_available(stream: DataFrame, folder: str, apply_batch: Callable[[DataFrame, str], None]) -> None:
     """Call ``apply_batch(rows, label)`` with the rows that each batch changes, until the source is exhausted.
 
-    Progress and state are kept in ``<folder>/checkpoint``. After a stop, Spark replays the unfinished batch
-    with the same rows and the same label, and a ``KeyedTable`` ignores a label that it has seen.
+    The rows are staged and read back in the main session, so they can be used several times and their joins get
+    adaptive execution.
     """
     spark = stream.sparkSession
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # The state is committed by running the batch, so that happens once, even if the tables skip it.
-        # Reading it back in the main session also gives the later joins adaptive execution.
+    def handle(batch: DataFrame, label: str) -> None:
         with scratch_folder(spark) as scratch:
             batch.write.parquet(f"{scratch}/batch")
-            apply_batch(spark.read.schema(batch.schema).parquet(f"{scratch}/batch"), f"batch{batch_id}")
+            apply_batch(spark.read.schema(batch.schema).parquet(f"{scratch}/batch"), label)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()
+    _run(stream, folder, handle)
 
 
 def newest_per_key(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

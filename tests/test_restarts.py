@@ -91,3 +91,14 @@ def test_the_emblem_store_equals_the_refresh_and_a_second_merge_changes_nothing(
     assert tuples(emblem_store_upsert(spark, odd_data, str(tmp_path)).select("change").distinct()) == [("unchanged",)]
     stored = KeyedTable(spark, str(tmp_path), ["name", "level"]).read()
     assert_same_rows(stored, stated(odd_data, "emblem_refresh").select(stored.columns))
+
+
+@pytest.mark.parametrize("job", ["confusable_name_groups", "emission_concentration"])
+def test_a_result_survives_the_loss_of_all_that_an_executor_holds(spark, odd_data, many_slices, job):
+    result = JOBS[job](spark, odd_data)
+    result.collect()
+    executor = spark._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result.collect(), stated(odd_data, job))

@@ -48,6 +48,7 @@ def nearest_neighbours(points: DataFrame, dimensions: int, count: int, box_size:
     kept = checkpointed(kept.selectExpr("*", "monotonically_increasing_id() AS point", "'' AS box"))
     levels, placed = _cut_into_boxes(kept.drop("id"), box_size)
 
+    # Radii and distances are squared until the very end.
     askers = placed.where("copy = 1")
     found = _search(placed, askers.selectExpr("*", "double('inf') AS radius"), wanted)
     if len(levels) > 1:
@@ -119,6 +120,7 @@ def _describe_boxes(points: DataFrame, box_size: int) -> DataFrame:
     return sides.groupBy("box").agg(
         F.expr(f"max(size) <= {box_size} OR NOT bool_or(low < high) AS is_final"),
         F.expr("sort_array(collect_list(struct(dimension, low, high))) AS sides"),
+        # Radii are exclusive, so the span is made a little greater than the squared diagonal.
         F.expr("1.001D * sum((high - low) * (high - low)) + 1e-300D AS span"),
         F.expr(f"slice(sort_array(collect_list({cut}) FILTER (WHERE low < high), false), 1, {cut_count}) AS cuts"),
     )

@@ -6,26 +6,25 @@ limit and applies it in every task before the shuffle, so a task sends at most `
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tonnewise.functions.text import quoted
 
-def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
-) -> DataFrame:
-    """The first ``count`` rows of each key, numbered from 1 in the new column ``rank``."""
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(f"{rank} <= {count}")
 
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str) -> DataFrame:
+    """The first ``count`` rows of each key by the SQL sort terms ``order``, numbered from 1 in column ``rank``."""
+    window = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {', '.join(order)}"
+    return rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {count}")
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """The whole row of each key that comes first in ``order``."""
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """The whole row of each key with the greatest values in ``order``; null counts as least."""
-    return first_per_key(rows, keys, *[F.desc(column) for column in order])
+    return first_per_key(rows, keys, *[f"{term} DESC" for term in order])
 
 
 def first_listed(rows: DataFrame, name: str = "name") -> DataFrame:

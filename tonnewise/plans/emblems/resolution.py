@@ -88,7 +88,7 @@ def hit_rows(searches: DataFrame) -> DataFrame:
 def best_emblems(searches: DataFrame, images: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     """Per term of the parsed searches, its best-ranked hit that has a file, or nulls."""
     hits = look_up(hit_rows(searches), images.select("entity_id", "file_name"), ["entity_id"])
-    best = first_per_key(hits, ["term"], F.isnull("file_name"), "hit_rank")
+    best = first_per_key(hits, ["term"], "file_name IS NULL", "hit_rank")
     winner = [f"nvl2(file_name, {name}, NULL) AS {name}" for name in ("entity_id", "hit_rank", "match_class")]
     return best.selectExpr("term", *winner, "file_name").withColumn("url", file_url(base_url, "file_name"))
 

@@ -30,7 +30,7 @@ def stream_charger_snapshots(
             stored = table.read(matching=records.select(*table.keys).distinct())
             records = records.unionByName(stored.selectExpr(*table.keys, "inline(snapshots)"))
         per_snapshot = last_per_key(records, [*table.keys, "snapshot_date"], *PRECEDENCE)
-        latest_two = top_per_key(per_snapshot, table.keys, [F.desc("snapshot_date")], 2, "age")
+        latest_two = top_per_key(per_snapshot, table.keys, ["snapshot_date DESC"], 2, "age")
         snapshots = F.sort_array(F.collect_list(F.struct("snapshot_date", *PRECEDENCE)), asc=False)
         table.upsert(latest_two.groupBy(*table.keys).agg(snapshots.alias("snapshots")), label)
 

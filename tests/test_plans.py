@@ -6,7 +6,8 @@ import pytest
 
 from tests.jobs import JOBS
 from tests.support import executed_plan
-from tonnewise.operators.joins import look_up
+from tonnewise.operators import joins
+from tonnewise.operators.joins import keep_known, look_up
 from tonnewise.operators.picking import first_listed
 
 
@@ -52,3 +53,12 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(spark, configur
     joined = look_up(rows, table, ["name"]).selectExpr("count(first_row)", "max(payload)")
     assert joined.collect()[0][0] == 60_000
     assert "skew=true" in executed_plan(joined)
+
+
+@pytest.mark.parametrize(("known_count", "is_broadcast"), [(10, True), (11, False)])
+def test_known_values_are_broadcast_only_up_to_the_limit(spark, configure, monkeypatch, known_count, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    kept = keep_known(spark.range(100), spark.range(known_count))
+    assert len(kept.collect()) == known_count
+    assert ("Broadcast" in executed_plan(kept)) == is_broadcast

@@ -34,8 +34,11 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
 
 def keep_known(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows whose values occur in ``known``, compared on all of its columns. No row is doubled."""
-    return look_up(rows, known.distinct(), known.columns, "left_semi")
+    """The rows whose values occur in ``known``, compared on all of its columns. No row is doubled.
+
+    The known values are counted first: if they are few, ``rows`` is filtered where it lies and never shuffled.
+    """
+    return look_up(rows, measured(known.distinct()), known.columns, "left_semi")
 
 
 def join_by_name(sheet: DataFrame, table: DataFrame, first_only: bool, how: str = "left") -> DataFrame:

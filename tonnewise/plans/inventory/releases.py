@@ -61,7 +61,7 @@ def _delivery_outcomes(received: DataFrame, deliveries: Sequence[str], store: Ke
     """What each offered series holds after each delivery. One pass serves them all, so the store is read once."""
     rows = received.selectExpr(*SERIES, *STORED_COLUMNS, "0L AS replacements", "0L AS stale_offers", "delivery")
     if store.exists():
-        stored = store.read(matching=received.select(*SERIES).distinct())
+        stored = store.read(matching=received.select(*SERIES))
         rows = rows.unionByName(stored.selectExpr("*", "'stored' AS delivery"))
     offer = F.struct(*STORED_COLUMNS, "replacements", "stale_offers", "delivery")
     series = current_by_label(rows, SERIES, "delivery", ["stored", *deliveries], offer).selectExpr(

@@ -17,7 +17,7 @@ from tonnewise.plans.outlook.territories import (
 )
 from tonnewise.plans.registry.hierarchy import Registry
 from tonnewise.settings import EDITION_LAG, HORIZON, NAMING, Horizon, Naming
-from tonnewise.sources.folders import output_folder
+from tonnewise.sources.folders import checkpointed, output_folder
 from tonnewise.sources.keyed_table import KeyedTable
 
 FIRST_LOAD = "first"
@@ -33,8 +33,10 @@ def stored_outlooks(totals: DataFrame, horizon: Horizon) -> DataFrame:
 
 def refresh_outlooks(arrivals: DataFrame, store: KeyedTable, horizon: Horizon = HORIZON) -> None:
     """Refit the stored municipalities for which ``arrivals`` hold a newer total; all others are left alone."""
-    offers = current_rows(municipal_total_rows(arrivals), ["municipality"])
-    stored = store.read().selectExpr("municipality", "code", "region", f"{VERSION} AS stored_version")
+    offers = checkpointed(current_rows(municipal_total_rows(arrivals), ["municipality"]))
+    stored = store.read(matching=offers.select("municipality")).selectExpr(
+        "municipality", "code", "region", f"{VERSION} AS stored_version"
+    )
     # A municipality without a total has a version of nulls, which sorts before every other.
     newer = offers.join(stored, "municipality").where(f"{VERSION} > stored_version")
     store.upsert(stored_outlooks(newer, horizon))

@@ -31,7 +31,7 @@ from tonnewise.plans.outlook.territories import (
 from tonnewise.plans.registry.hierarchy import Registry
 from tonnewise.settings import HORIZON, MUNICIPAL, NAMING, REGIONAL, Horizon, Naming
 from tonnewise.sources.datasets import write_documents
-from tonnewise.sources.folders import output_folder
+from tonnewise.sources.folders import checkpointed, output_folder
 from tonnewise.sources.tables import read_table
 
 DECIMALS = {MUNICIPAL: 3, REGIONAL: 2}
@@ -107,8 +107,9 @@ def rounded(rows: DataFrame, columns: Iterable[str], decimals: int) -> DataFrame
 
 
 def _with_published_outlook(territories: DataFrame, horizon: Horizon, decimals: int) -> DataFrame:
-    # Sorting first keeps the maps out of the shuffle, and the fit out of the pass that samples the sort key.
-    outlooks = with_outlook(territories.orderBy("name"), horizon)
+    # A sort reads its input twice, first to sample the key, so the joins are checkpointed. Fitting afterwards
+    # keeps the year maps out of the shuffle.
+    outlooks = with_outlook(checkpointed(territories).orderBy("name"), horizon)
     return rounded(outlooks.withColumns(year_maps(horizon, decimals)), ROUNDED, decimals)
 
 

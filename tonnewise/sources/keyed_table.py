@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tonnewise.functions.text import quoted
+from tonnewise.operators.joins import keep_known
 from tonnewise.operators.picking import last_per_key
 from tonnewise.sources.datasets import finished_versions, save_version
 
@@ -44,7 +45,7 @@ class KeyedTable:
         """The table's rows; later changes do not affect the result.
 
         Args:
-            matching: values of some or all key columns. Other rows are dropped before they are shuffled.
+            matching: values of some or all key columns. If they are few, other rows are never shuffled.
             as_of: label of the last change to take into account.
         """
         versions = self._live_versions(as_of)
@@ -52,7 +53,7 @@ class KeyedTable:
         rows = reader.parquet(*[f"{self.folder}/{version}" for version in versions])
         columns = [quoted(column) for column in rows.columns if column not in ("_change", "_deleted")]
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = keep_known(rows, matching)
         if len(versions) > 1:
             rows = last_per_key(rows, self.keys, "_change")
         return rows.where("NOT _deleted").selectExpr(*columns)

@@ -27,7 +27,7 @@ def stream_charger_snapshots(
         quarantine.upsert(malformed_records(files), label)
         records = named_records(files)
         if table.exists():
-            stored = table.read(matching=records.select(*table.keys).distinct())
+            stored = table.read(matching=records.select(*table.keys))
             records = records.unionByName(stored.selectExpr(*table.keys, "inline(snapshots)"))
         per_snapshot = last_per_key(records, [*table.keys, "snapshot_date"], *PRECEDENCE)
         latest_two = top_per_key(per_snapshot, table.keys, ["snapshot_date DESC"], 2, "age")

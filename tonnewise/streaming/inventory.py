@@ -78,7 +78,7 @@ def stream_arrival_quality(
     def add_to_counts(new_rows: DataFrame, label: str) -> None:
         counts = new_rows.drop("row_id")
         if table.exists():
-            counts = counts.unionByName(table.read(matching=counts.select(*table.keys).distinct()))
+            counts = counts.unionByName(table.read(matching=counts.select(*table.keys)))
         sums = counts.groupBy(*table.keys).agg(*[F.sum(count).alias(count) for count in ARRIVAL_COUNTS])
         table.upsert(sums, label)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.functions.instants import MICROS_PER_MINUTE, time_slot
-from tonnewise.operators.joins import keep_known, measured
+from tonnewise.operators.joins import keep_known
 from tonnewise.plans.emblems.resolution import (
     BASE_URL,
     CLAIMS,
@@ -46,9 +46,8 @@ def stream_emblem_resolution(
         images.upsert(parse_claims(new_claims), label)
         if emblems.exists():
             listing_them = keep_known(hit_rows(searches.read()), new_claims.selectExpr("request AS entity_id"))
-            terms = listing_them.select("term").union(new_searches.select("request")).distinct()
-            affected = searches.read(matching=measured(terms))
-            their_images = images.read(matching=measured(hit_rows(affected).select("entity_id").distinct()))
+            affected = searches.read(matching=listing_them.select("term").union(new_searches.select("request")))
+            their_images = images.read(matching=hit_rows(affected).select("entity_id"))
         else:
             affected, their_images = searches.read(), images.read()
         emblems.upsert(best_emblems(affected, their_images, base_url), label)
@@ -116,7 +115,7 @@ def stream_fetch_sessions(
     table = KeyedTable(spark, f"{folder}/table", [*REQUEST, "first_at"])
 
     def extend(responses: DataFrame, label: str) -> None:
-        stored = table.read(matching=responses.select(*REQUEST).distinct()) if table.exists() else None
+        stored = table.read(matching=responses.select(*REQUEST)) if table.exists() else None
         table.upsert(session_changes(responses, stored, gap_minutes), label, deleted="absorbed")
 
     calls = stream_table(spark, data_dir, "entity_responses", files_per_batch).selectExpr(

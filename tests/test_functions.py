@@ -119,10 +119,10 @@ def test_file_names_are_encoded_like_url_paths(apply):
 
 
 def test_only_a_whole_valid_object_counts_as_json(apply):
-    valid = ["{}", ' {"å": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
+    valid = ["{}", ' {"å": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"search":[],"_end":true}', '{"_end":{}}']
     # Deliberately broken texts, made up for the test.
     broken = [None, "", "null", "[{}]", '"{}"', "{} x", "{},{}", "{}]", '{"a": 1', '{"a": [1,]}', "{'a': 1}"]
-    broken += ['{"a": NaN}', '{"a": "\n"}', r'{"a": "\x"}', "<html></html>"]
+    broken += ['{"a": NaN}', '{"a": "\n"}', r'{"a": "\x"}', "<html></html>", '{"search":[]},{"_end":true}] junk']
     assert apply(is_json_object("x"), valid + broken) == dict.fromkeys(valid, True) | dict.fromkeys(broken, False)
 
 

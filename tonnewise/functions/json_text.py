@@ -15,10 +15,16 @@ def is_json_object(text: Column | str) -> Column:
     """Whether all of the text is one valid JSON object; false for null.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the first item of an
-    array, with a marker as the second, shows whether anything did.
+    array, with a marker as the second, shows whether anything did. The marker is the text's own hash, which the
+    text cannot imitate.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')), "array<struct<_end: boolean>>", STRICT)
-    return items.eqNullSafe(F.expr("array(struct(boolean(NULL) AS _end), struct(true AS _end))"))
+    marker = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), marker, F.lit('"}]'))
+
+    def is_whole(items: Column) -> Column:
+        return (F.size(items) == 2) & F.get(items, 0).isNotNull() & (F.get(items, 1)["_end"] == marker)
+
+    return F.exists(F.array(F.from_json(listed, "array<struct<_end: string>>", STRICT)), is_whole).eqNullSafe(True)
 
 
 def json_object(text: Column | str, schema: str) -> Column:

@@ -138,6 +138,14 @@ ODD_ROWS = {
         ("Brantby", "1 000", "1\xa0000", None, None, "7"),
         (None, "1", "1", "1", "1", "4"),
     ),
+    "new_car_totals": _numbered(
+        *[(name, year, 40) for name in ("Flatby", "Brantby", "Skräpby", "Tomby", None) for year in range(2014, 2027)],
+        ("Flatby", 2015, 999),
+        ("Vändby", 2015, None),
+        ("Vändby", 2015, 7),
+        ("Vändby", 2016, -1),
+        ("Vändby", None, 7),
+    ),
     "bicycle_lanes": _numbered(
         (4, "Nollby", "1.9", "1.9", "-"),
         (5, "Minusby", "-1.9", "1e15", "0"),

@@ -110,3 +110,19 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as text; after an action on ``result``, the one that adaptive execution settled on."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scanned_rows(result: DataFrame) -> int:
+    """How many rows the last ``collect`` of ``result`` read from files."""
+
+    def below(node) -> int:
+        match node.getClass().getSimpleName():
+            case "FileSourceScanExec":
+                return node.metrics().apply("numOutputRows").value()
+            case "AdaptiveSparkPlanExec":
+                return below(node.executedPlan())
+            case name if name.endswith("QueryStageExec"):
+                return below(node.plan())
+        return sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(result._jdf.queryExecution().executedPlan())

@@ -48,8 +48,8 @@ def profiles(emitting) -> pd.DataFrame:
     return tonnes.div(tonnes.sum(axis=1), axis=0)
 
 
-@pytest.mark.parametrize(("sweeps", "rows_per_task"), [(20, 1000), (3, 5)])
-def test_balancing_inside_and_across_tasks(spark, odd_data, emitting, sweeps, rows_per_task):
+@pytest.mark.parametrize(("sweeps", "rows_per_task"), [(20, 5), (1, 1000)])
+def test_balancing_whether_or_not_regions_are_split(spark, odd_data, emitting, sweeps, rows_per_task):
     cells = emitting.query("level == 'municipal' and sector != 'Alla'").assign(balanced=lambda rows: rows.tonnes)
     sizes = cells.groupby("region").municipality.nunique()
     assert sizes.min() <= 5 < sizes.max()

@@ -3,7 +3,7 @@
 from datetime import date
 
 from tests.support import assert_same_rows, stated, stated_frame, tuples, write_tables
-from tonnewise import Horizon, Naming
+from tonnewise import Horizon, Naming, Transport
 from tonnewise.plans.emblems.resolution import resolve_emblem
 from tonnewise.plans.indicators.chargers import vehicles_per_charger
 from tonnewise.plans.indicators.vehicles import rechargeable_share
@@ -13,7 +13,7 @@ from tonnewise.plans.registry.hierarchy import clean_names
 
 
 def test_shares_as_fractions_include_the_newest_release(spark, odd_data):
-    fractions = rechargeable_share(spark, odd_data, as_percent=False)
+    fractions = rechargeable_share(spark, odd_data, Transport(as_percent=False))
     in_percent = fractions.selectExpr("row_id", "name", "year", "100 * share_fraction")
     assert_same_rows(in_percent, stated(odd_data, "rechargeable_share"))
 

@@ -1,14 +1,22 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from tests.jobs import JOBS
-from tests.support import executed_plan
+from tests.support import assert_same_rows, executed_plan, tuples
 from tonnewise.operators import joins
 from tonnewise.operators.joins import keep_known, look_up
 from tonnewise.operators.picking import first_listed
+from tonnewise.plans.indicators.municipal import municipal_facts
+from tonnewise.plans.inventory.cube import read_inventory, region_members
+from tonnewise.plans.registry.hierarchy import Registry
+
+
+def facts_of(spark, data_dir):
+    return municipal_facts(spark, data_dir, read_inventory(spark, data_dir), Registry.read(spark, data_dir))
 
 
 @pytest.mark.parametrize("job", ["municipal_outlook", "trend_fit", "resolve_emblem", "source_join_coverage"])
@@ -24,6 +32,29 @@ def test_the_outlook_scans_the_inventory_once_with_its_filter_pushed_down(spark,
     assert "y2015" in scan and "y2010" not in scan and "received_at" not in scan
 
 
+def test_the_municipal_sources_are_each_scanned_once_and_meet_in_one_shuffle(spark, odd_data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
+    plan = executed_plan(facts_of(spark, odd_data))
+    scans = Counter(re.findall(r"(\w+)\.parquet\]", plan))
+    # The registry joins its municipal lines to its regional ones.
+    assert scans.pop("territory_codes") == 2 and len(scans) == 8 and set(scans.values()) == {1}
+    # Three shuffles build the registry and one spreads the charger lines.
+    assert (plan.count("Exchange hashpartitioning"), plan.count("SortMergeJoin")) == (5, 1) and "stack(" not in plan
+
+
+def test_the_municipal_facts_do_not_depend_on_a_small_registry(spark, odd_data, monkeypatch):
+    expected = tuples(facts_of(spark, odd_data))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(facts_of(spark, odd_data), expected)
+
+
+def test_a_large_region_is_sorted_in_slices(spark, many_slices):
+    names = spark.range(3000).selectExpr("'Stort län' AS region", "'Ort ' || (id % 1000) AS municipality")
+    members = region_members(names.selectExpr("*", "'Alla' AS sector", "'Alla' AS subsector"))
+    assert members.collect() == [("Stort län", sorted(f"Ort {number}" for number in range(1000)))]
+    assert "rangepartitioning" in executed_plan(members) and "collect_set" not in executed_plan(members)
+
+
 def test_a_filter_on_the_verdict_does_not_repeat_the_fit(spark, odd_data):
     outlook = JOBS["municipal_outlook"](spark, odd_data)
     assert executed_plan(outlook.where("meets_budget")).count("abs(") == executed_plan(outlook).count("abs(") > 0

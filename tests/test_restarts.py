@@ -1,5 +1,6 @@
 """Stored tables end up the same whatever the order of arrival, the batches and the stops on the way."""
 
+import json
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -9,12 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.jobs import JOBS
-from tests.support import assert_same_rows, stated, tuples
+from tests.support import arrow_table, assert_same_rows, at, cube_row, stated, tuples, write_tables
 from tonnewise.plans.emblems.stored import emblem_store_upsert
 from tonnewise.plans.inventory.releases import inventory_release_upsert, inventory_version_history
 from tonnewise.plans.outlook.revisions import outlook_incremental_refresh
 from tonnewise.sources.datasets import finished_versions, read_written_table
 from tonnewise.sources.keyed_table import KeyedTable
+from tonnewise.sources.tables import SCHEMAS
 
 STREAM_SOURCES = {
     "stream_inventory_current": "emission_cube",
@@ -71,6 +73,58 @@ def test_deliveries_resume_after_a_stop_and_are_never_applied_twice(spark, odd_d
     assert finished_versions(spark, output) == versions
 
 
+def test_a_delivery_that_has_grown_is_merged_anew_and_one_that_has_shrunk_is_refused(spark, tmp_path):
+    days = ["2026-04-01", "2026-07-01", "2026-08-01", "2026-05-01", "2026-09-01"]
+    rows = [cube_row(number, "Ale", [number], published=day) for number, day in enumerate(days)]
+    rows.insert(2, cube_row(9, "Bo", [9], published="2026-07-02"))
+
+    def merged(received: list[tuple], data: str) -> list[tuple]:
+        folder = write_tables(tmp_path / data, emission_cube=received)
+        result = inventory_release_upsert(spark, folder, str(tmp_path / "out"))
+        return tuples(result.select("municipality", "tonnes_2024", "replacements", "stale_offers"))
+
+    for count, tonnes in [(3, 1), (4, 2), (5, 2), (6, 4)]:
+        assert merged(rows[:count], f"first {count}") == [("Ale", tonnes, 1, 0), ("Bo", 9, 0, 0)]
+    with pytest.raises(ValueError, match="2026Q3 cannot be merged anew"):
+        merged(rows[-1:], "last only")
+
+
+def rows_written_per_batch(spark, job: str, folder: Path, *batches: list[tuple]) -> list[int]:
+    data = Path(write_tables(folder / "data", territory_codes=[(1, "000001000001", "Ale"), (2, "000001000002", "Bo")]))
+    source = folder / "arriving" / f"{STREAM_SOURCES[job]}.parquet"
+    source.mkdir(parents=True)
+    shutil.copy(data / "territory_codes.parquet", source.parent)
+    for number, rows in enumerate(batches):
+        pq.write_table(arrow_table(SCHEMAS[STREAM_SOURCES[job]], rows), source / f"{number}.parquet")
+        JOBS[job](spark, str(source.parent), str(folder / "out"))
+    return [pq.read_table(version).num_rows for version in sorted((folder / "out/table").glob("v*"))]
+
+
+def test_a_batch_of_stale_totals_writes_no_outlook(spark, tmp_path):
+    first = [cube_row(1, "Ale", [5] * 6), cube_row(2, "Bo", [5] * 6)]
+    stale, newer = [first[0], cube_row(3, "Bo", [1] * 6, published="2025-01-01")], [cube_row(4, "Bo", [2] * 6)]
+    assert rows_written_per_batch(spark, "stream_municipal_outlook", tmp_path, first, stale, newer) == [2, 0, 1]
+
+
+def test_new_claims_rewrite_only_the_emblems_that_they_change(spark, tmp_path):
+    def response(number: int, kind: str, request: str, body: dict) -> tuple:
+        return (number, kind, request, at("2026-05-01"), 200, json.dumps(body))
+
+    def claims(number: int, entity: str, file: str) -> tuple:
+        statement = {"mainsnak": {"datavalue": {"value": file}}}
+        return response(number, "claims", entity, {"entities": {entity: {"claims": {"P94": [statement]}}}})
+
+    first = [response(n, "search", term, {"search": [{"id": f"Q{n}"}]}) for n, term in enumerate(["Ale", "Bo"])]
+    batches = [[*first, claims(5, "Q0", "a.svg")], [claims(6, "Q0", "a.svg"), first[1]], [claims(7, "Q1", "b.svg")]]
+    assert rows_written_per_batch(spark, "stream_emblem_resolution", tmp_path, *batches) == [2, 0, 1]
+
+
+def test_seen_ids_are_kept_on_disk_in_any_session(spark, odd_data, tmp_path):
+    JOBS["stream_arrival_quality"](spark, odd_data, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_history_is_the_same_when_long_series_are_sliced_and_holds_their_values(spark, odd_data, tmp_path, many_slices):
     history = inventory_version_history(spark, odd_data, str(tmp_path), rows_per_task=4)
     assert_same_rows(history, stated(odd_data, "inventory_version_history"))

@@ -1,15 +1,17 @@
 """Published datasets, keyed tables and the shared folder."""
 
 import csv
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import tuples
+from tests.support import scanned_rows, tuples
 from tonnewise.sources.csv_files import read_csv
 from tonnewise.sources.datasets import (
     current_path,
+    expired_paths,
     read_documents,
     read_written_table,
     write_csv,
@@ -40,6 +42,26 @@ def test_a_dataset_is_replaced_wholly_or_not_at_all(spark, frame, tmp_path):
     assert tuples(first) == [("old",)]
 
 
+def test_any_reader_finds_one_copy_and_old_versions_are_listed_as_expired(spark, frame, tmp_path):
+    for name in ("first", "second", "third"):
+        write_documents(frame("name string", [(name,)]), str(tmp_path))
+        # What a killed job leaves behind.
+        Path(tmp_path, f"v{len(list(tmp_path.glob('v*'))) + 1:06d}").mkdir()
+    current = tmp_path / (tmp_path / "_CURRENT").read_text().strip()
+    assert [json.loads(line) for file in current.glob("*.json") for line in file.open()] == [{"name": "third"}]
+    assert [Path(path).name for path in expired_paths(spark, str(tmp_path))] == ["v000001", "v000002", "v000004"]
+    assert len(expired_paths(spark, str(tmp_path), keep=1)) == 4
+
+
+def test_a_keyed_table_skips_other_keys_and_its_changes_never_expire(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for first in (0, 20_000, 40_000):
+        table.upsert(spark.range(first, first + 20_000))
+    wanted = table.read(matching=frame("id int", [(7,), (50_000,), (-1,)]))
+    assert sorted(wanted.collect()) == [(7,), (50_000,)] and scanned_rows(wanted) < 6000
+    assert expired_paths(spark, str(tmp_path), keep=1) == []
+
+
 def test_a_broken_document_is_an_error(spark, frame, tmp_path):
     write_documents(frame("name string", [("Ale",)]), str(tmp_path))
     Path(current_path(spark, str(tmp_path)), "part-9.json").write_text('{"name": "cut off for the te')
@@ -74,7 +96,7 @@ def test_keyed_table_upserts_deletes_compacts_and_remembers_labels(spark, frame,
     reopened.upsert(change(("a", 9, False)), "two", "gone")
     assert tuples(reopened.read()) == [("a", 2), ("b", 4)]
     assert {Path(file).parent.name for file in reopened.read().inputFiles()} == {"v000004-compacted", "v000005-four"}
-    assert tuples(reopened.read(as_of="two")) == [("a", 2), ("c", 1)]
+    assert tuples(reopened.read(only=["one", "two"])) == [("a", 2), ("c", 1)]
     assert tuples(reopened.read(matching=frame("key string", [("b",), ("c",)]))) == [("b", 4)]
 
 

@@ -112,11 +112,19 @@ def test_years_before_the_cutoff_have_no_effect_and_the_line_passes_through_the_
 
 @pytest.mark.parametrize(("current_year", "baseline", "budget"), [(2025, 5.0, 40.7349), (2021, 1.0, 8.7842)])
 def test_the_budget_starts_at_the_nowcast_or_else_at_the_observed_value(frame, current_year, baseline, budget):
-    horizon = Horizon(last_year=2022, current_year=current_year, end_year=2040, reduction_rate=0.1)
+    horizon = Horizon(cutoff_year=2021, current_year=current_year, end_year=2040, reduction_rate=0.1)
     outlook = series_outlook(frame(LONG, [("a", 2021, 1.0), ("a", 2022, 2.0)]), ["name"], horizon).first()
     assert (outlook.baseline, round(outlook.budget_total, 4)) == (baseline, budget)
 
 
+def test_the_newest_year_anchors_the_line_and_absent_years_are_gaps(frame):
+    falling = [("a", year, 100.0) for year in YEARS] + [("a", 2025, 10.0)]
+    short = [("b", 2020, 100.0), ("b", 2021, 90.0)]
+    for rows, expected in [(falling + short, [("a", 2025, 10.0), ("b", 2025, None)]), (short, [("b", 2021, None)])]:
+        outlook = series_outlook(frame(LONG, rows), ["name"], Horizon())
+        assert tuples(outlook.select("name", "last_year", "baseline")) == expected
+
+
 def test_a_series_with_two_values_for_one_year_is_refused(frame):
     with pytest.raises(Exception, match="one value per year"):
         fit_median_trend(frame(LONG, [("a", 2021, 1.0), ("a", 2021, 2.0)]), ["name"]).select("slope").collect()

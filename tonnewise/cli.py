@@ -2,24 +2,38 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tonnewise.plans.emblems.resolution import BASE_URL
 from tonnewise.plans.emblems.stored import coverage_counts, emblem_refresh
-from tonnewise.plans.originals import import_originals
+from tonnewise.plans.originals.refresh import import_folder
+from tonnewise.plans.originals.store import SourceStore
+from tonnewise.plans.reports.changes import compare_publications
 from tonnewise.plans.reports.publish import checked_levels, publish_all_datasets, publish_sector_datasets
 from tonnewise.session import build_session
-from tonnewise.settings import EDITION_LAG, HORIZON, LEVELS, NAMING, SWEDISH_NAMING, Horizon
+from tonnewise.settings import LEVELS, NAMING, SWEDISH_NAMING, Horizon, Transport
+from tonnewise.sources.datasets import expired_paths, write_table
+from tonnewise.sources.folders import subfolders
 
 NAMINGS = {"default": NAMING, "swedish": SWEDISH_NAMING}
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return import_folder(SourceStore(spark, args.data), args.files, args.as_of)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return publish_all_datasets(
-        spark, args.data, args.output, args.levels, args.decimals, args.output_path, args.horizon, NAMINGS[args.naming]
-    )
+    choices = (args.levels, args.decimals, args.output_path, args.horizon, NAMINGS[args.naming], args.transport)
+    return publish_all_datasets(spark, args.data, args.output, *choices)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    _import(spark, args).show(truncate=False)
+    return _publish(spark, args)
 
 
 def _publish_sectors(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -30,47 +44,72 @@ def _refresh_emblems(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     return coverage_counts(emblem_refresh(spark, args.data, args.output, NAMINGS[args.naming], args.base_url))
 
 
-def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return import_originals(spark, args.files, args.data, args.edition)
+def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    changes = write_table(compare_publications(spark, args.old, args.new), args.output)
+    return changes.groupBy("dataset").pivot("change").count().fillna(0)
+
+
+def _list_expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    for dataset in subfolders(spark, args.output):
+        for path in expired_paths(spark, f"{args.output}/{dataset}", args.keep):
+            print(path)
 
 
 def _parser() -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--data", required=True, help="folder of the source tables")
-    folders.add_argument("--output", required=True, help="folder that gets one subfolder per dataset")
+    data, output, originals, datasets, names, years = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    data.add_argument("--data", required=True, help="folder of the source tables")
+    output.add_argument("--output", required=True, help="folder with one subfolder per dataset")
+
+    originals.add_argument("--files", required=True, help="folder with one subfolder per source")
+    originals.add_argument("--as-of", type=date.fromisoformat, help="date of the files that have none in their path")
 
-    datasets = argparse.ArgumentParser(add_help=False)
     datasets.add_argument("--levels", nargs="+", choices=LEVELS, default=LEVELS, help="default: all three")
     datasets.add_argument("--decimals", type=int, help="default: 3 in the municipal report, otherwise 2")
     datasets.add_argument("--output-path", help="another folder for the main dataset of a single level")
 
-    names = argparse.ArgumentParser(add_help=False)
     names.add_argument("--naming", choices=NAMINGS, default="default", help="code widths and irregular names")
 
+    years.add_argument("--cutoff-year", type=int, help="first year of the trend")
+    years.add_argument("--last-year", type=int, help="last year of the trend; default: the inventory's newest")
+    years.add_argument("--current-year", type=int, help="first year of the budget")
+    years.add_argument("--end-year", type=int, help="last year of the budget")
+    years.add_argument("--reduction-rate", type=float, help="yearly, from 0 to 1")
+    years.add_argument("--charger-snapshot", type=date.fromisoformat, help="day of the charging statistics")
+    years.add_argument("--registration-year", type=int, help="year of the car registrations")
+    years.add_argument("--fractions", dest="as_percent", action="store_false", help="car shares not in percent")
+
     parser = argparse.ArgumentParser(prog="tonnewise", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    originals = commands.add_parser("import", help="turn the providers' files into source tables")
-    originals.add_argument("--files", required=True, help="folder with one subfolder per source")
-    originals.add_argument("--data", required=True, help="new folder for the source tables")
-    originals.add_argument("--edition", type=int, default=HORIZON.last_year + EDITION_LAG, help="of the inventory")
-    originals.set_defaults(run=_import)
-
-    publish = commands.add_parser("publish", parents=[folders, datasets, names], help="write all reports")
-    publish.add_argument("--current-year", type=int, default=HORIZON.current_year, help="first year of the budget")
-    publish.add_argument("--end-year", type=int, default=HORIZON.end_year, help="last year of the budget")
-    publish.add_argument("--reduction-rate", type=float, default=HORIZON.reduction_rate, help="yearly, from 0 to 1")
-    publish.set_defaults(run=_publish)
+    def command(name: str, run: Callable, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=summary)
+        added.set_defaults(run=run)
+        return added
 
-    sectors = commands.add_parser("publish-sectors", parents=[folders, datasets], help="write the sector reports")
-    sectors.set_defaults(run=_publish_sectors)
+    command("import", _import, "bring the source tables up to date with the providers' files", originals, data)
+    command("publish", _publish, "write all reports", data, output, datasets, names, years)
+    command("refresh", _refresh, "import and then publish", originals, data, output, datasets, names, years)
+    command("publish-sectors", _publish_sectors, "write the sector reports", data, output, datasets)
 
-    emblems = commands.add_parser("refresh-emblems", parents=[folders, names], help="write the emblem lookup files")
+    emblems = command("refresh-emblems", _refresh_emblems, "write the emblem lookup files", data, output, names)
     emblems.add_argument("--base-url", default=BASE_URL, help="address to which file names are appended")
-    emblems.set_defaults(run=_refresh_emblems)
+
+    compare = command("compare", _compare, "list the values that differ between two publications")
+    compare.add_argument("--old", required=True, help="output folder of the earlier publication")
+    compare.add_argument("--new", required=True, help="output folder of the later publication")
+    compare.add_argument("--output", required=True, help="folder for the table of changes")
+
+    expired = command("expired", _list_expired, "list the superseded versions that may be deleted", output)
+    expired.add_argument("--keep", type=int, default=2, help="finished versions to keep of each dataset")
     return parser
 
 
+def _chosen[Settings](kind: type[Settings], args: argparse.Namespace) -> Settings:
+    """Settings with the values of the options that are named after their fields."""
+    given = {field.name: getattr(args, field.name, None) for field in fields(kind)}
+    return kind(**{name: value for name, value in given.items() if value is not None})
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its summary, which has a row per table, dataset or level."""
     parser = _parser()
@@ -78,12 +117,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         if "levels" in args:
             checked_levels(args.levels, args.output_path)
-        if "current_year" in args:
-            args.horizon = Horizon(
-                current_year=args.current_year, end_year=args.end_year, reduction_rate=args.reduction_rate
-            )
+        args.horizon, args.transport = _chosen(Horizon, args), _chosen(Transport, args)
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tonnewise").setLevel(logging.INFO)
-    args.run(build_session(), args).show(truncate=False)
+    if summary := args.run(build_session(), args):
+        summary.show(truncate=False)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tonnewise.functions.text import quoted
 
+JunkPolicy = Literal["null", "zero", "fail"]
+
 PADDED_NUMERAL = (
     r"\A\p{IsWhite_Space}*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)"
     r"\p{IsWhite_Space}*+\z"
@@ -29,11 +31,7 @@ def finite(column: str) -> Column:
 
 
 def number(
-    column: str,
-    *,
-    ignore_spaces: bool = False,
-    dash_is_zero: bool = False,
-    on_junk: Literal["null", "zero", "fail"] = "null",
+    column: str, *, ignore_spaces: bool = False, dash_is_zero: bool = False, on_junk: JunkPolicy = "null"
 ) -> Column:
     """Read a text column as doubles.
 
@@ -47,7 +45,12 @@ def number(
         on_junk: what any other cell gives. ``"zero"`` covers null cells too; ``"fail"`` leaves them null.
     """
     # This is applied to a dozen columns at a time; as SQL text it is one call into the JVM, not one per operator.
-    cell = quoted(column)
+    return F.expr(number_sql(column, ignore_spaces, dash_is_zero, on_junk))
+
+
+def number_sql(name: str, ignore_spaces: bool = False, dash_is_zero: bool = False, on_junk: JunkPolicy = "null") -> str:
+    """``number`` as SQL text, in which ``name`` may also be the variable of a lambda."""
+    cell = quoted(name)
     text = f"replace({cell}, ' ', '')" if ignore_spaces else cell
     # Between a leading 1-9 and a final digit the cast accepts only numerals, so most cells skip the pattern.
     value = _finite(
@@ -64,7 +67,7 @@ def number(
         "zero": f"coalesce({value}, 0D)",
         "fail": f"IF({cell} IS NULL, NULL, coalesce({value}, raise_error('Not a number: ' || {cell})))",
     }
-    return F.expr(policies[on_junk])
+    return policies[on_junk]
 
 
 def round_scaled(value: Column, decimals: int | Column) -> Column:

@@ -1,94 +1,62 @@
-"""Iterative proportional fitting of many tables at once (Deming and Stephan, 1940)."""
+"""Iterative proportional fitting of many tables at once (Deming and Stephan, 1940).
 
-import math
+A row's factor follows from its table's column factors, so only those are carried from sweep to sweep. The rows are
+dealt into parts of bounded size by one shuffle, which every sweep reads again; a table of any size is treated alike.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonnewise.operators.joins import look_up, measured
-from tonnewise.operators.tasks import ROWS_PER_TASK, ship_with_tasks
+from tonnewise.operators.frames import computed_once
+from tonnewise.operators.joins import look_up
+from tonnewise.operators.tasks import ROWS_PER_TASK
 from tonnewise.sources.folders import checkpointed
 
-ship_with_tasks(__name__)
-
 
 def balance(
     rows: DataFrame, targets: DataFrame, key: str, sweeps: int, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Scale the rows and then the columns of each table toward their targets, ``sweeps`` times.
 
-    Tables of up to ``rows_per_task`` rows are fitted inside one task after a single shuffle. Larger ones stay
-    spread over the cluster and take one aggregation per sweep. Both ways give the same result.
-
     Args:
         rows: the table's ``key``, an array ``cells`` of values of at least 0 and a ``row_target``.
         targets: per ``key``, the array ``column_targets``. A target that is null or not positive is skipped.
         key: the column that tells tables apart.
-        sweeps: how often both scalings are applied.
-        rows_per_task: the size up to which a table is fitted inside a task.
+        sweeps: how often both scalings are applied; at least once.
+        rows_per_task: about how many rows of one table stay together.
 
     Returns:
         ``rows`` with the array ``balanced``.
     """
-    rows = checkpointed(look_up(rows, targets, [key]))
-    sizes = rows.groupBy(key).count()
-    row_count, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    buckets = max(math.ceil(row_count / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
-    if largest <= rows_per_task:
-        return _balance_in_tasks(rows, key, sweeps, buckets).drop("column_targets")
-    large_keys = measured(sizes.where(f"count > {rows_per_task}").select(key))
-    small = _balance_in_tasks(look_up(rows, large_keys, [key], "left_anti"), key, sweeps, buckets)
-    large = _balance_across_tasks(checkpointed(look_up(rows, large_keys, [key], "left_semi")), key, sweeps)
-    return small.unionByName(large).drop("column_targets")
-
-
-def _balance_in_tasks(rows: DataFrame, key: str, sweeps: int, buckets: int) -> DataFrame:
-    def factors(targets: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        return np.divide(targets, sums, out=np.ones_like(sums), where=(targets > 0) & (sums > 0))
-
-    def fit(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by(key).drop_columns("_bucket")
-        frame = bucket.select([key, "cells", "row_target", "column_targets"]).to_pandas()
-        is_first = ~frame[key].duplicated().to_numpy()
-        starts, table_of_row = np.flatnonzero(is_first), np.cumsum(is_first) - 1
-        cells = np.stack(frame["cells"])
-        row_targets = frame["row_target"].to_numpy(float)
-        no_targets = np.zeros(cells.shape[1])
-        column_targets = np.stack([no_targets if item is None else item for item in frame["column_targets"][starts]])
-        for _ in range(sweeps):
-            cells *= factors(row_targets, cells.sum(axis=1))[:, None]
-            cells *= factors(column_targets, np.add.reduceat(cells, starts))[table_of_row]
-        return bucket.append_column("balanced", pa.array(list(cells), pa.list_(pa.float64())))
-
-    schema = rows.selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS balanced").schema
-    return rows.withColumn("_bucket", F.pmod(F.xxhash64(key), buckets)).groupBy("_bucket").applyInArrow(fit, schema)
-
+    if sweeps < 1:
+        raise ValueError(f"sweeps must be positive, not {sweeps}")
+    part, columns = [key, "_part"], rows.columns
+    tables = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_task).alias("_parts")).join(targets, key, "left")
+    dealt = look_up(rows, tables, [key]).withColumn("_part", F.pmod(F.xxhash64(*columns), "_parts"))
+    rows = checkpointed(dealt)
+
+    scaled = _scale_rows(rows, "cells")
+    for _ in range(sweeps - 1):
+        weighted = "zip_with(cells, _factors, (cell, factor) -> cell * factor)"
+        scaled = _scale_rows(rows.join(_column_factors(scaled, key), part), weighted)
+    # The last sweep's row factors are needed twice.
+    scaled = checkpointed(scaled.drop("_factors"))
+    return scaled.join(_column_factors(scaled, key), part).selectExpr(
+        *columns, "zip_with(cells, _factors, (cell, factor) -> cell * _row_factor * factor) AS balanced"
+    )
 
-def _balance_across_tasks(rows: DataFrame, key: str, sweeps: int) -> DataFrame:
-    """A row's factor follows from its table's column factors, so only those are carried from sweep to sweep."""
 
-    def scale_rows(column_factors: DataFrame) -> DataFrame:
-        row_sum = "aggregate(zip_with(cells, _factors, (cell, factor) -> cell * factor), 0D, (a, b) -> a + b)"
-        return look_up(rows, column_factors, [key]).selectExpr(
-            *rows.columns, f"IF(row_target > 0, coalesce(try_divide(row_target, {row_sum}), 1D), 1D) AS _row_factor"
-        )
+def _scale_rows(rows: DataFrame, cells: str) -> DataFrame:
+    factor = f"try_divide(row_target, aggregate({cells}, 0D, (total, cell) -> total + cell))"
+    return computed_once(rows, "_row_factor", F.expr(f"IF(row_target > 0, coalesce({factor}, 1D), 1D)"))
 
-    def scale_columns(scaled: DataFrame) -> DataFrame:
-        columns = (
-            scaled.selectExpr(key, "column_targets", "_row_factor", "posexplode(cells) AS (position, cell)")
-            .groupBy(key, "position")
-            .agg(F.expr("try_divide(max(column_targets[position]), sum(cell * _row_factor)) AS factor"))
-        )
-        in_order = "sort_array(collect_list(struct(position, IF(factor > 0, factor, 1D) AS factor)))"
-        return measured(columns.groupBy(key).agg(F.expr(f"{in_order}.factor AS _factors")))
 
-    scaled = rows.selectExpr("*", "1D AS _row_factor")
-    column_factors = measured(rows.groupBy(key).agg(F.expr("array_repeat(1D, max(size(cells))) AS _factors")))
-    for _ in range(sweeps):
-        scaled = scale_rows(column_factors)
-        column_factors = scale_columns(scaled)
-    return look_up(scaled, column_factors, [key]).selectExpr(
-        *rows.columns, "zip_with(cells, _factors, (cell, factor) -> cell * _row_factor * factor) AS balanced"
+def _column_factors(scaled: DataFrame, key: str) -> DataFrame:
+    """The ``_factors`` that bring each table's columns to their targets, once for every part of the table."""
+    cells = scaled.selectExpr("*", "posexplode(cells) AS (_position, _cell)")
+    columns = cells.groupBy(key, "_parts", "_position").agg(
+        F.expr("try_divide(max(get(column_targets, _position)), sum(_cell * _row_factor)) AS factor")
     )
+    in_order = "sort_array(collect_list(struct(_position, IF(factor > 0, factor, 1D) AS factor)))"
+    per_part = columns.selectExpr("*", "explode(sequence(0, _parts - 1)) AS _part")
+    return per_part.groupBy(key, "_part").agg(F.expr(f"{in_order}.factor AS _factors"))

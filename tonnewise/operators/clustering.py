@@ -1,113 +1,133 @@
 """K-means whose result depends on the points alone.
 
 MLlib's k-means makes a single random start, which changes with the partitioning and may end in a poor local
-optimum. Here many starts compete on a sample of fixed size that is drawn by hash. The best one is then refined
-over all points, with one aggregation per step.
+optimum. Here many starts are seeded by hashes of the points and advance together: every step is one pass over all
+points and one aggregation for all starts. Only the centres are collected.
 """
 
+from collections.abc import Callable, Iterator
+from itertools import count
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonnewise.operators.tasks import ship_with_tasks
+from tonnewise.operators.vectors import as_matrix
 from tonnewise.sources.folders import checkpointed
 
-SAMPLE_SIZE = 2000
+ship_with_tasks(__name__)
+
 STARTS = 30
-MAX_STEPS = 100
-# Refinement stops when a step lowers the sum of squared distances by less than this share.
-MIN_GAIN = 1e-4
+# A start has settled when a step lowers its sum of squared distances by less than this share.
+MIN_GAIN = 1e-3
+OFFSETS_PER_STEP = 1 << 20
+
+# The vectors of some points, their weights, their hashes, and their squared distances by point, start and centre.
+Measured = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def with_clusters(points: DataFrame, clusters: int, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+def with_clusters(points: DataFrame, clusters: int, starts: int = STARTS) -> DataFrame:
     """Add ``cluster_id``, ``cluster_size`` and the ``distance`` to the cluster's mean to rows with a ``vector``.
 
     Clusters are never empty and are numbered from 0 by falling size. With fewer distinct vectors than
     ``clusters``, each is a cluster of its own.
     """
     points = checkpointed(points)
-    sample, weights = _weighted_sample(points, sample_size)
-    if not len(sample):
+    if points.isEmpty():
         return points.selectExpr("*", "0 AS cluster_id", "0L AS cluster_size", "0D AS distance")
+    weighted = points.groupBy("vector").agg(F.count("*").alias("weight")).withColumn("hash", F.xxhash64("vector"))
+    centres, sizes, means = _best_start(checkpointed(weighted), clusters, starts)
+    numbers = np.argsort(np.argsort(-sizes, kind="stable")).astype(np.int32)
 
-    centres = _best_start(sample, weights, min(clusters, len(sample)))
-    sizes, means, cost = _cluster_means(points, centres)
-    for _ in range(MAX_STEPS):
-        if sizes @ np.square(means - centres).sum(axis=1) <= MIN_GAIN * cost:
-            break
-        moved = _cluster_means(points, means)
-        if len(moved[0]) < len(centres):
-            break
-        centres, (sizes, means, cost) = means, moved
-
-    numbers = np.argsort(np.argsort(-sizes, kind="stable"))
-    summaries = ", ".join(
-        f"struct({number} AS cluster_id, {size}L AS cluster_size, sqrt({_squared_distance(mean)}) AS distance)"
-        for number, size, mean in zip(numbers, sizes, means)
-    )
-    own = F.expr(f"array({summaries})")[_nearest(centres)["centre"]]
-    return points.withColumn("_cluster", own).select(*points.columns, "_cluster.*")
-
+    def assign(vectors: pa.Array) -> pa.Array:
+        matrix = as_matrix(vectors)
+        own = _squared_distances(matrix, centres[None])[:, 0].argmin(axis=1)
+        columns = [numbers[own], sizes[own].astype(np.int64), np.linalg.norm(matrix - means[own], axis=1)]
+        return pa.StructArray.from_arrays(columns, ["cluster_id", "cluster_size", "distance"])
 
-def _squared_distance(centre: np.ndarray) -> str:
-    return " + ".join(f"pow(vector[{dimension}] - ({x}D), 2)" for dimension, x in enumerate(centre.tolist()))
+    cluster = F.arrow_udf(assign, "cluster_id int, cluster_size bigint, distance double")("vector")
+    return points.withColumn("_cluster", cluster).select(*points.columns, "_cluster.*")
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    options = [f"struct({_squared_distance(centre)} AS squared, {i} AS centre)" for i, centre in enumerate(centres)]
-    return F.expr(f"array_min(array({', '.join(options)}))")
+def _best_start(points: DataFrame, clusters: int, starts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lloyd's steps until every start has settled; the centres, sizes and means of the best.
 
-
-def _cluster_means(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Size and mean of the points nearest to each centre, and the sum of their squared distances to it."""
-    mean = ", ".join(f"avg(vector[{dimension}])" for dimension in range(centres.shape[1]))
-    clusters = (
-        points.select("vector", _nearest(centres).alias("nearest"))
-        .groupBy("nearest.centre")
-        .agg(F.count("*"), F.expr(f"array({mean})"), F.sum("nearest.squared"))
-    )
-    _, sizes, means, costs = zip(*sorted(clusters.collect()))
-    return np.array(sizes), np.array(means), sum(costs)
-
-
-def _weighted_sample(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` distinct vectors with weights that stand for all points.
-
-    This is priority sampling (Duffield, Lund and Thorup, 2007): a frequent vector is always drawn and takes
-    only one place in the sample.
+    A vacant centre lies at infinity. All are vacant at first, and one that loses its points is seeded anew.
+    """
+    centres = np.full((starts, clusters, len(points.first().vector)), np.inf)
+    costs, draws, best = np.full(starts, np.inf), count(), (0, np.inf, ())
+    while len(centres):
+        while np.isinf(centres).any() and _seed_vacancies(points, centres, next(draws)):
+            pass
+        sums = _cluster_sums(points, centres)
+        sizes, new_costs = sums[..., 0], sums[..., 1].sum(axis=1)
+        means = np.divide(sums[..., 2:], sums[..., :1], out=np.full_like(centres, np.inf), where=sums[..., :1] > 0)
+        for filled, cost, *state in zip(np.count_nonzero(sizes, axis=1), new_costs, centres, sizes, means):
+            # The margin keeps the rounding of the sums, which depends on the partitioning, from deciding.
+            if (filled, -cost) > (best[0], -best[1] * (1 - 1e-9)):
+                best = (filled, cost, state)
+        gaining = (new_costs > 0) & (new_costs < costs * (1 - MIN_GAIN))
+        centres, costs = means[gaining], new_costs[gaining]
+    return best[2]
+
+
+def _seed_vacancies(points: DataFrame, centres: np.ndarray, draw: int) -> bool:
+    """Fill one vacant centre of each start by k-means++ (Arthur and Vassilvitskii, 2007); whether any was filled.
+
+    Every point waits an exponential time, drawn from its hash and divided by its chance, and the first is chosen.
     """
-    counted = points.groupBy("vector").agg(F.expr("count(*) AS weight"))
-    ranked = counted.selectExpr("*", f"weight / ((pmod(xxhash64(vector), {2**52}) + 1) / {2**52}) AS priority")
-    drawn = ranked.orderBy(F.desc("priority"), "vector").limit(size + 1).collect()
-    threshold = drawn.pop().priority if len(drawn) > size else 0.0
-    return np.array([row.vector for row in drawn]), np.array([max(row.weight, threshold) for row in drawn], float)
-
-
-def _best_start(sample: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    starts = [_settle(sample, weights, _spread_seeds(sample, weights, clusters, random)) for _ in range(STARTS)]
-    return min(starts, key=lambda start: start[0])[1]
-
-
-def _spread_seeds(sample: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """The k-means++ seeding of Arthur and Vassilvitskii (2007)."""
-    seeds, chances, squared = [], weights, np.inf
-    while len(seeds) < clusters and chances.any():
-        seeds.append(sample[random.choice(len(sample), p=chances / chances.sum())])
-        squared = np.minimum(squared, np.square(sample - seeds[-1]).sum(axis=1))
-        chances = weights * squared
-    return np.array(seeds)
-
-
-def _settle(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """Lloyd's steps on the sample, for as long as they help and leave no cluster empty."""
-    best = (np.inf, centres)
-    for _ in range(MAX_STEPS):
-        offsets = sample - centres[:, None]
-        squared = np.einsum("cpd,cpd->cp", offsets, offsets)
-        membership = (squared.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
-        cost = (membership * squared).sum()
-        if not membership.any(axis=1).all() or cost >= best[0] * (1 - MIN_GAIN / 10):
-            break
-        best = (cost, centres)
-        centres = np.einsum("cp,pd->cd", membership, sample) / membership.sum(axis=1, keepdims=True)
-    return best
+    starts = np.flatnonzero(np.isinf(centres).any(axis=(1, 2)))
+    multipliers = np.random.default_rng(draw).integers(2**64, size=len(starts), dtype=np.uint64) | 1
+
+    def race(chunks: Iterator[Measured]) -> pa.RecordBatch:
+        waits, seeds = np.full(len(starts), np.inf), np.zeros((len(starts), centres.shape[2]))
+        for vectors, weights, hashes, squared in chunks:
+            chances = weights[:, None] * np.nan_to_num(squared.min(axis=2), posinf=1)
+            exponential = -np.log(((hashes[:, None] * multipliers >> 12) + 0.5) / 2**52)
+            times = np.log(exponential) - np.log(chances, out=np.full_like(chances, -np.inf), where=chances > 0)
+            sooner = times.min(axis=0) < waits
+            waits[sooner], seeds[sooner] = times.min(axis=0)[sooner], vectors[times.argmin(axis=0)[sooner]]
+        return pa.record_batch({"start": starts, "wait": waits, "vector": list(seeds)}).filter(waits < np.inf)
+
+    entries = _per_task(points, centres[starts], race, "start bigint, wait double, vector array<double>")
+    winners = entries.groupBy("start").agg(F.min(F.struct("wait", "vector"))["vector"]).collect()
+    for start, vector in winners:
+        centres[start, np.isinf(centres[start, :, 0]).argmax()] = vector
+    return bool(winners)
+
+
+def _cluster_sums(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """By start and centre, the sums of 1, of the squared distance and of each coordinate over its nearest points."""
+    starts, clusters, dimensions = centres.shape
+
+    def add_up(chunks: Iterator[Measured]) -> pa.RecordBatch:
+        sums = np.zeros((starts, clusters, 2 + dimensions))
+        for vectors, weights, _, squared in chunks:
+            membership = (squared.argmin(axis=2)[..., None] == np.arange(clusters)) * weights[:, None, None]
+            sums[..., 0] += membership.sum(axis=0)
+            sums[..., 1] += np.einsum("psc,ps->sc", membership, squared.min(axis=2))
+            sums[..., 2:] += np.einsum("psc,pd->scd", membership, vectors)
+        return pa.record_batch({"place": np.arange(sums.size), "sum": sums.ravel()})
+
+    totals = _per_task(points, centres, add_up, "place bigint, sum double").groupBy("place").sum("sum").toArrow()
+    return totals.sort_by("place")[1].to_numpy().reshape(starts, clusters, -1)
+
+
+def _per_task(
+    points: DataFrame, centres: np.ndarray, summarise: Callable[[Iterator[Measured]], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """One summary of each task's points, which are measured against the centres a few at a time."""
+    step = max(OFFSETS_PER_STEP // centres.size, 1)
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[Measured]:
+        for chunk in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
+            vectors, hashes = as_matrix(chunk["vector"]), chunk["hash"].to_numpy().view(np.uint64)
+            yield vectors, chunk["weight"].to_numpy().astype(float), hashes, _squared_distances(vectors, centres)
+
+    return points.mapInArrow(lambda batches: iter([summarise(measured(batches))]), schema)
+
+
+def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum(np.square(vectors[:, axis, None, None] - centres[..., axis]) for axis in range(vectors.shape[1]))

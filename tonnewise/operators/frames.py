@@ -30,8 +30,13 @@ def grid(spark: SparkSession, **axes: Sequence[str | int]) -> DataFrame:
     return rows
 
 
+def value_list(rows: DataFrame, column: str) -> DataFrame:
+    """A single row with the sorted distinct values of a classification, for results that list all of them."""
+    return rows.agg(F.sort_array(F.collect_set(column)))
+
+
 def labels(rows: DataFrame, column: str, limit: int = MAX_LABELS) -> list:
-    """The sorted distinct values of a classification, such as sectors, that shapes a job's columns or steps.
+    """The sorted distinct values of a classification that shapes a job's columns or steps, such as its years.
 
     Raises:
         ValueError: if there are more than ``limit``; no value is ever dropped silently.

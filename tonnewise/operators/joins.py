@@ -1,6 +1,7 @@
 """Joins that cope with hot keys. A side is only broadcast once its size is known."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from tonnewise.sources.folders import checkpointed
 MAX_BROADCAST_ROWS = 50_000
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether a stored table of narrow rows has so few that it may be broadcast."""
+    return stored.count() <= MAX_BROADCAST_ROWS
+
+
 def measured(table: DataFrame) -> DataFrame:
     """Compute and count a table of narrow rows, and mark it for broadcast only if it has few.
 
@@ -18,7 +24,7 @@ def measured(table: DataFrame) -> DataFrame:
     finding out. A larger table is returned unmarked and joins through a shuffle.
     """
     stored = checkpointed(table)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -49,8 +55,18 @@ def join_by_name(sheet: DataFrame, table: DataFrame, first_only: bool, how: str
     return first_listed(sheet).join(table, "name", how) if first_only else look_up(sheet, table, ["name"], how)
 
 
-def attach_all(territories: DataFrame, key: str, tables: Iterable[DataFrame]) -> DataFrame:
+def attach_all(territories: DataFrame, key: str | list[str], tables: Iterable[DataFrame]) -> DataFrame:
     """Left-join tables that all have one row per ``key``. The joins share a single partitioning."""
     for table in tables:
         territories = territories.join(table, key, "left")
     return territories
+
+
+def gather(sources: Iterable[DataFrame], key: str) -> DataFrame:
+    """One row per ``key`` with the greatest value of every other column of any source, or null.
+
+    With a struct per source that starts with its order of precedence, this picks each source's row and joins them
+    all in a single shuffle. Tasks reduce their rows first, so a key may be of any frequency in any source.
+    """
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sources)
+    return rows.groupBy(key).agg(*[F.max(column).alias(column) for column in rows.columns if column != key])

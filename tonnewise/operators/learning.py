@@ -46,12 +46,13 @@ def with_probability(rows: DataFrame, examples: DataFrame, penalty: float) -> Da
     """Add the logistic ``probability`` that ``label`` is 1; one half if there are no examples.
 
     ``penalty`` is the precision of a normal prior on each weight, so it matters less the more examples there are.
+    Features are not rescaled, which keeps the weight of a rare one small.
     """
     count = examples.count()
     if not count:
         return rows.selectExpr("*", "0.5D AS probability")
-    model = LogisticRegression(family="binomial", regParam=penalty / count, tol=1e-4).fit(examples)
-    scored = model.transform(rows)
+    regression = LogisticRegression(family="binomial", regParam=penalty / count, tol=1e-4, standardization=False)
+    scored = regression.fit(examples).transform(rows)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
 

@@ -1,70 +1,67 @@
-"""Exact nearest neighbours of points in a few dimensions, without comparing all pairs.
+"""Nearest neighbours of points in a few dimensions, at about the same cost per point however many there are.
 
-Space is cut into boxes, level by level, until no box holds more than ``box_size`` points. A point first
-searches its own box, which gives it a radius. It then descends the levels again and visits only the boxes
-that reach inside that radius. Boxes are rows of DataFrames like the points, so nothing is collected.
+The points are sorted along several Z-order curves, each through space turned and shifted at random, and every
+point is compared with the box of points around it on each curve. Sorting adapts the boxes to any density. A few
+probes, which are also compared with all points, measure the recall, and curves are added until it is high enough.
 """
 
 from collections.abc import Iterator
+from itertools import count as counting
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonnewise.operators.frames import stacked
-from tonnewise.operators.joins import look_up, measured
+from tonnewise.operators.joins import look_up
 from tonnewise.operators.picking import top_per_key
-from tonnewise.operators.tasks import ship_with_tasks, spread_by
+from tonnewise.operators.tasks import partition_count, ship_with_tasks
+from tonnewise.operators.vectors import as_matrix
 from tonnewise.sources.folders import checkpointed
 
 ship_with_tasks(__name__)
 
-BOX_SIZE = 4096
-CUTS_PER_LEVEL = 4
-DISTANCES_PER_STEP = 1 << 18
+RECALL = 0.96
+PROBES = 256
+BOX_SIZE = 768
+CURVES_PER_PASS = 8
+# A position on a curve has this many bits for each of at most so many directions.
+CURVE_BITS = 48
+CURVE_DIRECTIONS = 16
 # A safe bound on the relative rounding error of a squared distance taken from a matrix product.
 PRODUCT_ERROR = 1e-12
 
+FOUND = "point bigint, nearest array<struct<squared: double, other: bigint>>"
 
-def nearest_neighbours(points: DataFrame, dimensions: int, count: int, box_size: int = BOX_SIZE) -> DataFrame:
-    """The ``count`` nearest other points of each point, by Euclidean distance.
+
+def nearest_neighbours(points: DataFrame, count: int, recall: float = RECALL, box_size: int = BOX_SIZE) -> DataFrame:
+    """``count`` near other points for each point, with their true Euclidean distances.
 
     Args:
-        points: a unique ``id`` of any ordered type, and a ``vector`` of ``dimensions`` doubles.
-        dimensions: the length of the vectors.
+        points: a unique ``id`` of any ordered type, and a ``vector`` of finite doubles.
         count: neighbours per point; fewer are returned only if there are no more points.
-        box_size: the most points that a task holds at a time.
+        recall: share of the probes' neighbours that must be no farther than their true ``count``-th nearest.
+        box_size: how many points each one is compared with on a curve.
 
     Returns:
         ``id, rank, neighbour, distance``, ranked from 1 by distance and then by the neighbour's id.
     """
     wanted = count + 1
-    if box_size < wanted:
-        raise ValueError("box_size must exceed count")
+    if box_size < 3 * wanted or not 0 <= recall <= 1:
+        raise ValueError("box_size must be at least 3 * (count + 1), and recall between 0 and 1")
     points = checkpointed(points)
     # Identical points have the same answer, and no answer needs more than count + 1 of them.
     kept = top_per_key(points, ["vector"], ["id"], wanted, "copy")
-    kept = checkpointed(kept.selectExpr("*", "monotonically_increasing_id() AS point", "'' AS box"))
-    levels, placed = _cut_into_boxes(kept.drop("id"), box_size)
-
-    # Radii and distances are squared until the very end.
-    askers = placed.where("copy = 1")
-    found = _search(placed, askers.selectExpr("*", "double('inf') AS radius"), wanted)
-    if len(levels) > 1:
-        found = checkpointed(found)
-        radii = found.groupBy("point").agg(F.expr(f"IF(count(*) = {wanted}, max(squared), NULL) AS radius"))
-        travellers = askers.join(radii, "point").selectExpr(
-            "point", "vector", "box AS home", "coalesce(radius, parent_span) AS radius"
-        )
-        found = found.union(_search(placed, _boxes_in_reach(travellers, levels, dimensions), wanted))
-
-    best = top_per_key(found, ["point"], ["squared", "other"], wanted, "_rank")
+    kept = checkpointed(kept.selectExpr("*", "monotonically_increasing_id() AS point"))
+    found = _search(kept.select("point", "vector"), wanted, recall, box_size)
+
+    pairs = found.selectExpr("point", "inline(nearest)")
     answers = (
-        look_up(best, kept.selectExpr("point AS other", "id AS neighbour"), ["other"])
+        look_up(pairs, kept.selectExpr("point AS other", "id AS neighbour"), ["other"])
         .groupBy("point")
         .agg(F.expr("sort_array(collect_list(struct(sqrt(squared) AS distance, neighbour))) AS nearest"))
-        .join(kept.select("point", "vector"), "point")
+        .join(kept.where("copy = 1").select("point", "vector"), "point")
     )
     others = f"slice(filter(nearest, other -> other.neighbour != id), 1, {count})"
     answered = look_up(points, answers, ["vector"], "inner")
@@ -72,127 +69,90 @@ def nearest_neighbours(points: DataFrame, dimensions: int, count: int, box_size:
     return ranked.selectExpr("id", "position + 1 AS rank", "other.neighbour", "other.distance")
 
 
-def _cut_into_boxes(points: DataFrame, box_size: int) -> tuple[list[DataFrame], DataFrame]:
-    """The boxes of each level, and the points with their final ``box``.
-
-    A box is named by its path from the root, one letter per level. A full box is cut at the mean of its most
-    varied dimensions. ``parent_span`` exceeds the squared diagonal of the last box that was cut, so within that
-    radius a point is sure to find enough neighbours.
-    """
-    levels, placed = [], []
-    moving = points.selectExpr("*", "double('inf') AS parent_span")
-    while True:
-        boxes = measured(_describe_boxes(moving, box_size))
-        levels.append(boxes)
-        full = boxes.where("NOT is_final").select("box", "cuts", "span")
-        if full.isEmpty():
-            return levels, stacked([*placed, moving])
-        side = "aggregate(cuts, 0, (side, cut) -> 2 * side + int(vector[cut.dimension] > cut.at))"
-        sorted_out = checkpointed(
-            look_up(moving, full, ["box"]).selectExpr(
-                "point",
-                "vector",
-                "copy",
-                f"concat_ws('', box, chr(ascii('a') + {side})) AS box",
-                "coalesce(span, parent_span) AS parent_span",
-                "cuts IS NULL AS is_placed",
-            )
-        )
-        placed.append(sorted_out.where("is_placed").drop("is_placed"))
-        moving = sorted_out.where("NOT is_placed").drop("is_placed")
-
-
-def _describe_boxes(points: DataFrame, box_size: int) -> DataFrame:
-    sides = (
-        points.selectExpr("box", "posexplode(vector) AS (dimension, x)")
-        .groupBy("box", "dimension")
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr("min(x) AS low"),
-            F.expr("max(x) AS high"),
-            F.expr("avg(x) AS mean"),
-            F.expr("var_pop(x) AS spread"),
-        )
-    )
-    # A cut lies at or above the least value and below the greatest, so neither side is empty.
-    cut = "struct(spread, dimension, IF(mean >= low AND mean < high, mean, low) AS at)"
-    cut_count = f"int(least(greatest(ceil(log2(max(size) / {box_size})) + 1, 1), {CUTS_PER_LEVEL}))"
-    return sides.groupBy("box").agg(
-        F.expr(f"max(size) <= {box_size} OR NOT bool_or(low < high) AS is_final"),
-        F.expr("sort_array(collect_list(struct(dimension, low, high))) AS sides"),
-        # Radii are exclusive, so the span is made a little greater than the squared diagonal.
-        F.expr("1.001D * sum((high - low) * (high - low)) + 1e-300D AS span"),
-        F.expr(f"slice(sort_array(collect_list({cut}) FILTER (WHERE low < high), false), 1, {cut_count}) AS cuts"),
-    )
-
-
-def _boxes_in_reach(travellers: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
-    """Each traveller once for every final ``box``, other than its ``home``, that is closer than its ``radius``."""
-    gap = " + ".join(
-        f"pow(greatest(sides[{i}].low - vector[{i}], vector[{i}] - sides[{i}].high, 0D), 2)" for i in range(dimensions)
-    )
-    # Everyone starts at the root, whose name is the empty start of every path.
-    visits, descending = [], travellers.selectExpr("*", "left(home, 0) AS parent")
-    for depth, boxes in enumerate(levels[1:]):
-        children = boxes.selectExpr(f"left(box, {depth}) AS parent", "box", "is_final", "sides")
-        reached = look_up(descending, children, ["parent"], "inner").where(f"box != home AND {gap} < radius")
-        reached = checkpointed(reached.drop("parent", "sides"))
-        visits.append(reached.where("is_final"))
-        descending = reached.where("NOT is_final").selectExpr(*travellers.columns, "box AS parent")
-    return stacked(visits)
-
-
-def _search(members: DataFrame, askers: DataFrame, wanted: int) -> DataFrame:
-    """For each asker, the ``wanted`` nearest members of its ``box`` within its radius: ``point, other, squared``.
-
-    A task meets the members of a box first and keeps only those; the askers, however many, stream past.
-    """
-
-    def search_boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_box, held = None, []
-        for batch in batches:
-            boxes, asks = (batch[name].to_numpy(zero_copy_only=False) for name in ("box", "asks"))
-            starts = [0, *(np.flatnonzero((boxes[1:] != boxes[:-1]) | (asks[1:] != asks[:-1])) + 1)]
-            for start, end in zip(starts, [*starts[1:], len(batch)]):
-                run = batch.slice(start, end - start)
-                if boxes[start] != open_box:
-                    open_box, held = boxes[start], []
-                if asks[start]:
-                    yield _nearest_members(pa.concat_batches(held), run, wanted)
-                else:
-                    held.append(run)
-
-    rows = members.selectExpr("box", "false AS asks", "point", "vector", "0D AS radius").union(
-        askers.selectExpr("box", "true", "point", "vector", "radius")
-    )
-    in_order = spread_by(rows, "box").sortWithinPartitions("box", "asks", "point")
-    return in_order.mapInArrow(search_boxes, "point bigint, other bigint, squared double")
+def _search(points: DataFrame, wanted: int, recall: float, box_size: int) -> DataFrame:
+    """The ``wanted`` nearest points that are found for each point, itself included, with squared distances."""
+    size, found = points.count(), points.sparkSession.createDataFrame([], FOUND).limit(0)
+    wanted = min(wanted, size)
+    if wanted < 2:
+        return found
+    probes = points.orderBy(F.xxhash64("vector", "point")).limit(PROBES).toArrow().combine_chunks().to_batches()[0]
+
+    def compare_with_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_nearest_members(members, probes, wanted) for members in _rebatched(batches, 8 * box_size))
+
+    compared = points.mapInArrow(compare_with_probes, FOUND).selectExpr("point", "explode(nearest.squared) AS radius")
+    radii = F.broadcast(checkpointed(top_per_key(compared, ["point"], ["radius"], wanted, "n").where(f"n = {wanted}")))
+    reach = points.selectExpr("max(aggregate(vector, 0D, (total, x) -> total + abs(x)))").first()[0]
+    hits = "size(filter(nearest, other -> other.squared <= radius)) - 1"
+    for first in counting(step=CURVES_PER_PASS):
+        curves = points.withColumn("curve", F.explode(F.sequence(F.lit(first), F.lit(first + CURVES_PER_PASS - 1))))
+        partitions = min(ceil(size / box_size), partition_count(points))
+        placed = curves.withColumn("place", _place_on_curve(reach))
+        in_order = placed.repartitionByRange(partitions, "curve", "place").sortWithinPartitions("curve", "place")
+        near = in_order.select("point", "vector").mapInArrow(lambda rows: _search_boxes(rows, wanted, box_size), FOUND)
+        found = checkpointed(_merged(near.union(found), wanted))
+        if found.join(radii, "point").selectExpr(f"avg({hits})").first()[0] >= recall * (wanted - 1):
+            return found
+
+
+def _merged(found: DataFrame, wanted: int) -> DataFrame:
+    """The best of each point's lists, of which it has one per curve."""
+    nearest = f"slice(sort_array(array_distinct(flatten(collect_list(nearest)))), 1, {wanted}) AS nearest"
+    return found.groupBy("point").agg(F.expr(nearest))
+
+
+def _place_on_curve(reach: float) -> Column:
+    """The interleaved bits of a ``vector`` in the frame of its ``curve``. No vector is longer than ``reach``."""
+
+    def places(curves: pa.Array, vectors: pa.Array) -> pa.Array:
+        curves, matrix = curves.to_numpy(), as_matrix(vectors) / (4 * reach or 1)
+        coordinates = np.empty((len(matrix), min(matrix.shape[1], CURVE_DIRECTIONS)))
+        for curve in np.unique(curves):
+            chance = np.random.default_rng(curve)
+            frame = np.linalg.qr(chance.normal(size=(matrix.shape[1], coordinates.shape[1])))[0]
+            coordinates[curves == curve] = matrix[curves == curve] @ frame + chance.uniform(0.26, 0.74, frame.shape[1])
+        digits = (coordinates * 2.0**64).astype(">u8")[..., None].view(np.uint8)
+        bits = np.unpackbits(digits, axis=2, count=CURVE_BITS).transpose(0, 2, 1).reshape(len(matrix), -1)
+        return pa.array(map(bytes, np.packbits(bits, axis=1)), pa.binary())
+
+    return F.arrow_udf(places, "binary")("curve", "vector")
+
+
+def _rebatched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size``, but for the last."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        whole = len(rows) - len(rows) % size
+        yield from (rows.slice(first, size) for first in range(0, whole, size))
+        held = [rows.slice(whole)]
+    yield from filter(len, held)
+
+
+def _search_boxes(batches: Iterator[pa.RecordBatch], wanted: int, box_size: int) -> Iterator[pa.RecordBatch]:
+    """Compare each third of a box with itself and with the thirds before and after it."""
+    thirds = _rebatched(batches, box_size // 3)
+    before, here = None, next(thirds, None)
+    while here is not None:
+        after = next(thirds, None)
+        box = pa.concat_batches([third for third in (before, here, after) if third is not None])
+        # Where one curve ends and the next begins, a point may be in the box twice.
+        yield _nearest_members(box.take(np.unique(box["point"], return_index=True)[1]), here, wanted)
+        before, here = here, after
 
 
 def _nearest_members(members: pa.RecordBatch, askers: pa.RecordBatch, wanted: int) -> pa.RecordBatch:
     """A matrix product rules out most members quickly; the few that remain are then measured exactly."""
-    theirs, ours = (batch["vector"].flatten().to_numpy().reshape(len(batch), -1) for batch in (members, askers))
-    radii = askers["radius"].to_numpy()
+    theirs, ours, wanted = as_matrix(members["vector"]), as_matrix(askers["vector"]), min(wanted, len(members))
     their_offsets, our_offsets = theirs - theirs[0], ours - theirs[0]
     their_norms, our_norms = np.square(their_offsets).sum(axis=1), np.square(our_offsets).sum(axis=1)
-    left = np.column_stack([our_offsets, our_norms, np.ones(len(ours))])
-    right = np.vstack([-2 * their_offsets.T, np.ones(len(theirs)), their_norms])
-    margins = PRODUCT_ERROR * (our_norms + their_norms.max())
-
-    found, step = [], max(DISTANCES_PER_STEP // len(members), 1)
-    for start in range(0, len(askers), step):
-        block = slice(start, start + step)
-        rough, limits = left[block] @ right, radii[block]
-        if np.isinf(limits).any() and wanted < len(members):
-            limits = np.minimum(limits, np.partition(rough, wanted - 1)[:, wanted - 1])
-        asker, member = np.nonzero(rough <= (limits + margins[block])[:, None])
-        asker += start
-        squared = np.square(ours[asker] - theirs[member]).sum(axis=1)
-        place_in_line = np.arange(len(asker)) - np.searchsorted(asker, asker)
-        best = np.lexsort((squared, asker))[place_in_line < wanted]
-        best = best[squared[best] < radii[asker[best]]]
-        found.append((asker[best], member[best], squared[best]))
-    asker, member, squared = map(np.concatenate, zip(*found))
-    return pa.record_batch(
-        [askers["point"].take(asker), members["point"].take(member), squared], names=["point", "other", "squared"]
-    )
+    rough = np.column_stack([our_offsets, np.ones(len(ours))]) @ np.vstack([-2 * their_offsets.T, their_norms])
+    limits = np.partition(rough, wanted - 1)[:, wanted - 1] + PRODUCT_ERROR * (our_norms + their_norms.max())
+
+    asker, member = np.nonzero(rough <= limits[:, None])
+    squared = np.square(ours[asker] - theirs[member]).sum(axis=1)
+    place_in_line = np.arange(len(asker)) - np.searchsorted(asker, asker)
+    best = np.lexsort((squared, asker))[place_in_line < wanted]
+    entries = pa.StructArray.from_arrays([squared[best], members["point"].take(member[best])], ["squared", "other"])
+    nearest = pa.ListArray.from_arrays(np.arange(len(askers) + 1, dtype=np.int32) * wanted, entries)
+    return pa.record_batch({"point": askers["point"], "nearest": nearest})

@@ -6,7 +6,8 @@ limit and applies it in every task before the shuffle, so a task sends at most `
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tonnewise.functions.text import quoted
 
@@ -30,3 +31,8 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame
 def first_listed(rows: DataFrame, name: str = "name") -> DataFrame:
     """One row per non-null name of a source sheet: the one with the lowest ``row_id``, which is dropped."""
     return first_per_key(rows.where(f"{name} IS NOT NULL"), [name], "row_id").drop("row_id")
+
+
+def first_entry(*columns: str) -> Column:
+    """Columns of a source sheet as a struct that is greatest for the row with the lowest ``row_id``."""
+    return F.struct(F.bitwise_not("row_id").alias("precedence"), *columns)

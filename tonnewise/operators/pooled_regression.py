@@ -20,27 +20,26 @@ ship_with_tasks(__name__)
 
 # Residuals in one bin differ by about 1 percent, so the range of doubles bounds the number of bins.
 BINS_PER_LOG_UNIT = 100
-MAX_PASSES = 50
 NEGLIGIBLE_LOSS = 1e-10
 LINE_FIELDS = "points bigint, intercept double, slope double, loss double, bound double, next array<double>"
 
 
-def pooled_median_lines(points: DataFrame, key: str, tolerance: float = 5e-5) -> DataFrame:
+def pooled_median_lines(points: DataFrame, key: str, tolerance: float = 5e-5, max_passes: int = 1000) -> DataFrame:
     """Per ``key`` with at least two distinct ``x``: ``points, intercept, slope`` and ``loss``.
 
     ``loss`` is the line's mean absolute residual in ``y``. It exceeds the least possible by at most the share
-    ``tolerance``.
+    ``tolerance``. A handful of passes is usual; a fit that is still open after ``max_passes`` is an error.
     """
     points = checkpointed(points.select(key, "x", "y"))
     is_open = f"loss > bound * {1 + tolerance}D + {NEGLIGIBLE_LOSS}D"
     lines = measured(_improve(points.selectExpr("*", "0D AS intercept", "0D AS slope", "0D AS bound"), key))
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         trials = lines.where(is_open).selectExpr(key, "next[0] AS intercept", "next[1] AS slope", "bound")
         if trials.isEmpty():
             return lines.drop("bound", "next")
         improved = _improve(look_up(points, trials, [key], "inner"), key)
         lines = measured(improved.unionByName(lines.where(f"NOT ({is_open})")))
-    raise RuntimeError(f"the pooled fit did not converge in {MAX_PASSES} passes")
+    raise RuntimeError(f"the pooled fit did not converge in {max_passes} passes")
 
 
 def _improve(points_with_line: DataFrame, key: str) -> DataFrame:

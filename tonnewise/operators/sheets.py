@@ -14,6 +14,19 @@ from tonnewise.operators.joins import look_up
 
 IS_YEAR = r"cell RLIKE r'\A[0-9]{4}\z'"
 
+IDS_PER_SHEET = 50_000_000
+
+
+def sheet_row_id(is_second_sheet: str = "false") -> str:
+    """SQL for an id that follows from ``file_id`` and ``row_no`` alone and sorts by them, for two sheets a file."""
+    return f"(2 * file_id + int({is_second_sheet})) * {IDS_PER_SHEET} + row_no"
+
+
+def sheet_rows(cells: DataFrame, sheet_keys: Sequence[str]) -> DataFrame:
+    """Each ``row_no`` with the map ``cells`` from column to text. A workbook has at most 16,384 columns."""
+    by_column = "map_from_entries(collect_list(struct(col_no, cell))) AS cells"
+    return cells.groupBy(*sheet_keys, "row_no").agg(F.expr(by_column))
+
 
 def spliced_header(left_row: int, right_row: int, first_right_column: int) -> Column:
     """The header row of a sheet whose left columns are named in one row and the others in another."""

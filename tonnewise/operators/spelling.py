@@ -1,19 +1,22 @@
 """Finding the closest known name within two edits, exactly and without comparing all pairs.
 
-Two names within two edits become equal once at most two characters are deleted from each. Both sides are
-therefore joined on their deletion variants, which only near-identical names share. A long name has too many
-variants; it is cut into three parts instead, of which two edits leave at least one untouched.
+Two names within two edits become equal once at most two characters are deleted from each, so both sides are joined
+on their deletion variants, which only near-identical names share. Few variants are needed: the edits can be taken to
+lie where the two names first differ and where they last differ. A name therefore only drops characters at its
+*forks*, the places where it parts from some other name when read from the front or from the back. A long name, or
+a long start that many names share, adds no variants.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonnewise.operators.joins import look_up
 from tonnewise.operators.picking import first_per_key
 from tonnewise.operators.tasks import spread_by
+from tonnewise.sources.folders import checkpointed
 
 MAX_EDITS = 2
-LONG_NAME = 64
-PARTS = MAX_EDITS + 1
+SIDES = {"asked": "NOT is_known", "offered": "is_known"}
 
 
 def closest_names(names: DataFrame, known: DataFrame) -> DataFrame:
@@ -21,41 +24,57 @@ def closest_names(names: DataFrame, known: DataFrame) -> DataFrame:
 
     Both frames hold distinct values in the column ``name``. Case is ignored; ties go to the least known name.
     """
-    asked = spread_by(names, "name").selectExpr("name", "lower(name) AS text")
-    offered = spread_by(known, "name").selectExpr("name AS suggestion", "lower(name) AS text")
-    asked_keys = _deletion_keys(asked.where(f"length(text) <= {LONG_NAME + MAX_EDITS}")).unionByName(
-        _part_keys(asked.where(f"length(text) > {LONG_NAME - MAX_EDITS}"), slack=MAX_EDITS)
+    both = names.selectExpr("name", "false AS is_known").union(known.selectExpr("name", "true AS is_known"))
+    # Hashes stand in for the texts until the last step. A collision can only add a candidate.
+    texts = checkpointed(spread_by(both, "name").selectExpr("*", "lower(name) AS text", "xxhash64(name) AS id"))
+    keys = checkpointed(_deletion_keys(spread_by(texts, "id").join(_forks(texts), "id", "left")))
+    asked, offered = (keys.where(side).selectExpr("key", f"id AS {name}") for name, side in SIDES.items())
+    pairs = asked.hint("merge").join(offered, "key").select(*SIDES).distinct()
+    for name, side in SIDES.items():
+        spelled = texts.where(side).selectExpr(f"id AS {name}", f"struct(name, text) AS {name}_as")
+        pairs = look_up(pairs, spelled, [name], "inner")
+    measured = pairs.selectExpr(
+        "asked_as.name",
+        "offered_as.name AS suggestion",
+        f"levenshtein(asked_as.text, offered_as.text, {MAX_EDITS}) AS distance",
     )
-    offered_keys = _deletion_keys(offered.where(f"length(text) <= {LONG_NAME}")).unionByName(
-        _part_keys(offered.where(f"length(text) > {LONG_NAME}"), slack=0)
+    return first_per_key(measured.where("distance >= 0"), ["name"], "distance", "suggestion")
+
+
+def _forks(texts: DataFrame) -> DataFrame:
+    """Per ``id``, the positions from 1 of the characters at its forks from the ``front`` and from the ``back``.
+
+    A fork only counts if an asked and a known name both lead up to it.
+    """
+    steps = texts.selectExpr("*", "explode(sequence(0, length(text))) AS depth").selectExpr(
+        "id",
+        "is_known",
+        """stack(2, true, xxhash64(left(text, depth)), depth + 1, substring(text, depth + 1, 1),
+                    false, xxhash64(right(text, depth)), length(text) - depth, substring(text, -depth - 1, 1))
+           AS (from_front, passed, position, character)""",
     )
-    # Spark's size estimate does not see that the keys multiply the rows, so it must not plan a broadcast.
-    pairs = asked_keys.drop("text").hint("merge").join(offered_keys.drop("text"), "key")
-    measured = pairs.select(
-        "name", "suggestion", F.levenshtein(F.lower("name"), F.lower("suggestion"), MAX_EDITS).alias("distance")
+    is_fork = "min(hash(character)) < max(hash(character)) AND bool_or(is_known) AND NOT bool_and(is_known)"
+    forks = steps.groupBy("from_front", "passed").agg(F.expr(f"{is_fork} AS is_fork")).where("is_fork")
+    at_forks = look_up(steps.where("character != ''"), forks, ["from_front", "passed"], "left_semi")
+    return at_forks.groupBy("id").agg(
+        F.expr("collect_set(position) FILTER (WHERE from_front) AS front"),
+        F.expr("collect_set(position) FILTER (WHERE NOT from_front) AS back"),
     )
-    return first_per_key(measured.where("distance >= 0"), ["name"], "distance", "suggestion")
 
 
 def _deletion_keys(texts: DataFrame) -> DataFrame:
-    """A hashed ``key`` for each way to delete up to two characters; position 0 deletes nothing."""
-    once = texts.selectExpr("*", "explode(sequence(0, length(text))) AS _later").withColumn(
-        "_shorter", F.expr(_deleted("text", "_later"))
+    """A hashed ``key`` for each way to delete at a fork from the front, at a later one from the back, or at both.
+
+    Two neighbours may also go together, as they do when one name is the other with two characters inserted.
+    Position 0 deletes nothing.
+    """
+    later = "filter(array_union(coalesce(back, array()), array(earlier + 1)), position -> position > earlier)"
+    variants = texts.selectExpr("*", "explode(coalesce(front, array()) || array(0)) AS earlier").selectExpr(
+        "*", f"explode({later} || array(0)) AS later"
     )
-    twice = once.selectExpr("*", "explode(sequence(0, greatest(_later - 1, 0))) AS _earlier")
-    return twice.selectExpr(*texts.columns, f"xxhash64({_deleted('_shorter', '_earlier')}) AS key")
+    shortened = variants.selectExpr("*", f"{_deleted('text', 'later')} AS shorter")
+    return shortened.selectExpr("id", "is_known", f"xxhash64({_deleted('shorter', 'earlier')}) AS key")
 
 
 def _deleted(text: str, position: str) -> str:
     return f"left({text}, {position} - 1) || substring({text}, {position} + 1)"
-
-
-def _part_keys(texts: DataFrame, slack: int) -> DataFrame:
-    """A hashed ``key`` for each part of a name whose length and position may be off by ``slack``."""
-    guesses = (
-        texts.selectExpr("*", f"explode(sequence(length(text) - {slack}, length(text) + {slack})) AS _length")
-        .selectExpr("*", f"explode(sequence(0, {PARTS - 1})) AS _part")
-        .selectExpr("*", f"explode(sequence({-slack}, {slack})) AS _shift", f"int(_length DIV {PARTS}) AS _width")
-    )
-    part = "substring(text, greatest(_part * _width + _shift, 0) + 1, _width)"
-    return guesses.selectExpr(*texts.columns, f"xxhash64(_length, _part, {part}) AS key")

@@ -16,6 +16,11 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def partition_count(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Use all cores for an expensive step when the input is only a few files. Larger input is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -27,7 +32,7 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution would merge them into a few tasks; it leaves an explicit number of partitions alone.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(partition_count(rows), *keys)
 
 
 def side_by_side[Item, Result](

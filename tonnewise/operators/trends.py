@@ -6,7 +6,7 @@ its own few points, inside one row and without a solver. Where several lines are
 the midpoint of theirs, which is optimal too because the loss is convex.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from tonnewise.functions.projection import (
     within_budget,
     years_between,
 )
-from tonnewise.operators.frames import computed_once
+from tonnewise.operators.frames import computed_once, labels
 from tonnewise.operators.series import year_window
 from tonnewise.settings import Horizon
 
@@ -43,7 +43,7 @@ def with_median_slope(wide: DataFrame, values: Mapping[int, str], allow_gaps: bo
     """
     pairs = list(combinations(sorted(values), 2))
     if not pairs:
-        raise ValueError("a trend needs at least two years")
+        return wide.selectExpr("*", *[f"double(NULL) AS {name}" for name in ("slope_lo", "slope_hi", "slope")])
     slopes = {pair: "_slope_{}_{}".format(*pair) for pair in pairs}
 
     def loss(first: int, second: int) -> str:
@@ -71,27 +71,34 @@ def with_median_slope(wide: DataFrame, values: Mapping[int, str], allow_gaps: bo
 
 
 def fit_median_trend(
-    series: DataFrame, keys: Sequence[str], value: str = "value", allow_gaps: bool = False
+    series: DataFrame,
+    keys: Sequence[str],
+    value: str = "value",
+    allow_gaps: bool = False,
+    required_years: Collection[int] = (),
+    max_points: int = MAX_POINTS,
 ) -> DataFrame:
     """Fit series given as one row per key and year, whatever their years.
 
     Returns one row per key with the slopes of ``with_median_slope``, the latest point as ``anchor_year`` and
-    ``anchor_value``, and all points as the map ``observed``. A series that repeats a year, or has more than
-    ``MAX_POINTS`` of them, stops the job.
+    ``anchor_value``, all points as the map ``observed``, and the ``last_year`` that is due. The years due are the
+    ``required_years`` and those that the series has a row for; without ``allow_gaps`` each needs a value. A series
+    that repeats a year, or has more than ``max_points`` of them, stops the job.
     """
     cell = f"nanvl(double({value}), NULL)"
     grouped = series.groupBy(*keys).agg(
         F.expr(f"sort_array(collect_set(struct(year, {cell} AS value)) FILTER (WHERE {cell} IS NOT NULL)) AS _points"),
-        F.expr(f"count({cell}) = count(*) AS _complete"),
+        F.expr(f"array_union(collect_set(year), array({', '.join(map(str, required_years))})) AS _due"),
     )
     checked = grouped.selectExpr(
         *keys,
         "map_from_entries(_points) AS observed",
         "try_element_at(_points, -1).year AS anchor_year",
         "try_element_at(_points, -1).value AS anchor_value",
-        f"""CASE WHEN size(_points) > {MAX_POINTS} OR size(_points) > size(array_distinct(_points.year))
-                 THEN raise_error('A series must have one value per year, for at most {MAX_POINTS} years')
-                 WHEN _complete OR {allow_gaps} THEN _points END AS _points""",
+        "array_max(_due) AS last_year",
+        f"""CASE WHEN size(_points) > {max_points} OR size(_points) > size(array_distinct(_points.year))
+                 THEN raise_error('A series must have one value per year, for at most {max_points} years')
+                 WHEN size(_points) = size(_due) OR {allow_gaps} THEN _points END AS _points""",
     )
     lines = checked.selectExpr(
         "*",
@@ -136,6 +143,20 @@ def least_squares_slope(values: Mapping[int, str]) -> Column:
     return F.expr(f"({' + '.join(terms)}) / {spread}D")
 
 
+def with_least_squares_slope(wide: DataFrame, values: Mapping[int, str], slope: str, points: str) -> DataFrame:
+    """Add the number of ``points`` that a row has among its yearly values, and their least-squares ``slope``."""
+
+    def total(term: str) -> str:
+        terms = [f"nvl2({y}, {term.format(x=year - min(values), y=y)}, 0L)" for year, y in values.items()]
+        return " + ".join(terms)
+
+    sums = {points: "1", "_x": "{x}", "_xx": "{x} * {x}", "_y": "{y} - _first", "_xy": "{x} * ({y} - _first)"}
+    based = wide.selectExpr("*", f"coalesce({', '.join(values.values())}) AS _first")
+    summed = based.selectExpr("*", *[f"{total(term)} AS {name}" for name, term in sums.items()])
+    ratio = f"try_divide({points} * _xy - _x * _y, {points} * _xx - _x * _x) AS {slope}"
+    return summed.selectExpr("* EXCEPT (_first, _x, _xx, _y, _xy)", ratio)
+
+
 def with_budget_verdict(
     fitted: DataFrame, line: TrendLine, horizon: Horizon, observed_now: str | None = None
 ) -> DataFrame:
@@ -156,17 +177,29 @@ def with_budget_verdict(
 
 
 def series_outlook(
-    series: DataFrame, keys: Sequence[str], horizon: Horizon, value: str = "value", allow_gaps: bool = False
+    series: DataFrame,
+    keys: Sequence[str],
+    horizon: Horizon,
+    value: str = "value",
+    allow_gaps: bool = False,
+    required_years: Collection[int] | None = None,
+    max_points: int = MAX_POINTS,
 ) -> DataFrame:
     """Trend, budget verdict, net-zero date and ``cagr_percent`` of any series given as rows of years.
 
-    Only the horizon's fitted years are read, so its base year must be among them to give a ``cagr_percent``.
+    A series that lacks one of the ``required_years`` within the horizon gets no trend unless gaps are allowed. By
+    default those are the years of the whole table, which must reach back to the cutoff year. Only the fitted years
+    are read, so the base year must be among them to give a ``cagr_percent``.
     """
-    window = year_window(series, horizon.cutoff_year, horizon.last_year)
-    fitted = fit_median_trend(window, keys, value, allow_gaps)
+    first, last = horizon.cutoff_year, horizon.last_year
+    if required_years is None:
+        found = labels(series.dropna(subset="year"), "year")
+        required_years = {*found, min([first, *found])}
+    due = {year for year in required_years if first <= year <= (last or year)} | ({last} if last else set())
+    fitted = fit_median_trend(year_window(series, first, last), keys, value, allow_gaps, due, max_points)
     judged = with_budget_verdict(fitted, TrendLine(), horizon, f"observed[{horizon.current_year}]")
-    first, last = horizon.base_year, horizon.last_year
-    change = growth_rate_percent(f"observed[{first}]", f"observed[{last}]", last - first)
+    base = horizon.base_year
+    change = growth_rate_percent(f"observed[{base}]", "observed[last_year]", f"last_year - {base}")
     return judged.withColumn("cagr_percent", change).drop("observed")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tonnewise.functions.json_text import is_json_object
 from tonnewise.operators.components import linked_groups
 from tonnewise.operators.joins import look_up
+from tonnewise.operators.picking import last_per_key
 from tonnewise.plans.emblems.resolution import (
     CLAIMS,
     EXACT_MUNICIPAL,
@@ -67,19 +68,15 @@ def frequent_search_entities(spark: SparkSession, data_dir: str, min_share: floa
 
 
 def _request_states(responses: DataFrame) -> DataFrame:
-    """Per request, its ``attempts`` and the ``state`` that its latest response leaves it in."""
+    """Per request, its ``attempts`` and the ``state`` that its latest response, the only one parsed, leaves."""
     state = (
         F.when(F.expr("http_status IS DISTINCT FROM 200"), "failed")
         .when(~is_json_object("body") | F.array_contains(F.json_object_keys("body"), "error"), "unreadable")
         .otherwise("done")
     )
-    # Each body is reduced to a word before the shuffles.
-    return (
-        responses.select("kind", "request", *RESPONSE_ORDER, state.alias("state"))
-        .distinct()
-        .groupBy("request", "kind")
-        .agg(F.expr("count(*) AS attempts"), F.max_by("state", F.struct(*RESPONSE_ORDER)).alias("state"))
-    )
+    request = ["request", "kind"]
+    latest = last_per_key(responses, request, *RESPONSE_ORDER).select(*request, state.alias("state"))
+    return latest.join(responses.groupBy(*request).agg(F.expr("count(DISTINCT response_id) AS attempts")), request)
 
 
 def entity_fetch_backlog(

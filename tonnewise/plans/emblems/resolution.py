@@ -36,7 +36,7 @@ def latest_responses(responses: DataFrame, kind: str) -> DataFrame:
     return last_per_key(responses.where(f"kind = '{kind}'"), ["request"], *RESPONSE_ORDER)
 
 
-def parse_searches(searches: DataFrame) -> DataFrame:
+def parse_searches(searches: DataFrame, *keep: str) -> DataFrame:
     """One row per search: ``term`` and its ``hits``, best first. An unreadable body has null hits."""
 
     def classify(hit: Column, index: Column) -> Column:
@@ -54,10 +54,10 @@ def parse_searches(searches: DataFrame) -> DataFrame:
     listed = json_object("body", "search array<string>")["search"]
     classified = F.transform(F.transform(listed, lambda hit: F.from_json(hit, "id string, label string")), classify)
     hits = F.filter(classified, lambda hit: hit["entity_id"].isNotNull())
-    return searches.select(F.expr("request AS term"), F.sort_array(hits).alias("hits"))
+    return searches.select(F.expr("request AS term"), F.sort_array(hits).alias("hits"), *keep)
 
 
-def parse_claims(claims: DataFrame) -> DataFrame:
+def parse_claims(claims: DataFrame, *keep: str) -> DataFrame:
     """One row per entity: the first image ``property`` that has statements, and its first usable ``file_name``.
 
     A property whose statements are all unusable gives no file; the next property is not tried.
@@ -68,12 +68,12 @@ def parse_claims(claims: DataFrame) -> DataFrame:
 
     lists = ", ".join(f"struct('{name}' AS property, claims.{name} AS statements)" for name in IMAGE_PROPERTIES)
     first_filled = f"get(filter(array({lists}), p -> size(p.statements) > 0), 0)"
-    chosen = entities.selectExpr("request AS entity_id", f"inline(array({first_filled}))")
+    chosen = entities.selectExpr("request AS entity_id", f"inline(array({first_filled}))", *keep)
 
     names = F.transform("statements", lambda statement: F.translate(json_string(statement, VALUE_PATH), " ", "_"))
     is_usable = f"name != '' AND (property != '{GENERAL_IMAGE}' OR name RLIKE '{EMBLEM_WORDS}')"
     return chosen.withColumn("names", names).selectExpr(
-        "entity_id", "property", f"get(filter(names, name -> {is_usable}), 0) AS file_name"
+        "entity_id", "property", f"get(filter(names, name -> {is_usable}), 0) AS file_name", *keep
     )
 
 

@@ -11,10 +11,10 @@ from tonnewise.functions.numbers import number
 from tonnewise.functions.text import blank_to_null
 from tonnewise.operators.frames import computed_once
 from tonnewise.operators.picking import last_per_key
-from tonnewise.settings import MUNICIPAL, REGIONAL
+from tonnewise.settings import MUNICIPAL, REGIONAL, TRANSPORT
 from tonnewise.sources.csv_files import csv_records
 from tonnewise.sources.datasets import write_table
-from tonnewise.sources.folders import output_folder
+from tonnewise.sources.folders import checkpointed, output_folder
 from tonnewise.sources.tables import read_table
 
 # The twelve fields of a record. Headers differ between tiers and the first is blank, so position decides.
@@ -28,42 +28,51 @@ FIELDS = (
     *[f"field_{position}" for position in range(7, 13)],
 )
 TIERS = (MUNICIPAL, REGIONAL)
-REPORTED_SNAPSHOT = date(2025, 12, 31)
+REPORTED_SNAPSHOT = TRANSPORT.charger_snapshot
 
 # Among records of one name and snapshot the greatest in this order counts, so a resent file wins.
 PRECEDENCE = ("file_id", "charge_points", "vehicles")
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    return csv_records(files, "file_id", "csv_text", FIELDS)
+def charger_lines(files: DataFrame) -> DataFrame:
+    """The checked lines of the files: the fields in use, and the whole ``line`` only if it is not ``well_formed``."""
+    return csv_records(files, "file_id", "csv_text", FIELDS).selectExpr(
+        "* EXCEPT (line, record)",
+        "IF(well_formed, NULL, line) AS line",
+        "record.place",
+        "record.vehicles",
+        "record.charge_points",
+    )
 
 
-def charger_records(files: DataFrame) -> DataFrame:
-    """The well-formed records of the files; a figure that is no number is null."""
-    records = _lines(files).where("well_formed")
-    fields = records.selectExpr(
-        "file_id", "tier", "snapshot_date", "record.place", "record.vehicles", "record.charge_points"
-    )
+def charger_records(lines: DataFrame) -> DataFrame:
+    """The records of the well-formed lines; a figure that is no number is null."""
+    fields = lines.where("well_formed").select("file_id", "tier", "snapshot_date", "place", "vehicles", "charge_points")
     return fields.withColumns(
         {"place": blank_to_null("place"), "vehicles": number("vehicles"), "charge_points": number("charge_points")}
     )
 
 
-def malformed_records(files: DataFrame) -> DataFrame:
+def malformed_records(lines: DataFrame) -> DataFrame:
     """The lines that ``charger_records`` leaves out: ``file_id, line_no, line``."""
-    return _lines(files).where("NOT well_formed").select("file_id", "line_no", "line")
+    return lines.where("NOT well_formed").select("file_id", "line_no", "line")
 
 
-def named_records(files: DataFrame, levels: Sequence[str] = TIERS) -> DataFrame:
+def named_records(lines: DataFrame, levels: Sequence[str] = TIERS) -> DataFrame:
     """Records with their ``level`` and with the ``name`` in the registry's capitals."""
-    records = charger_records(files.where(F.col("tier").isin(*levels))).where("place IS NOT NULL")
+    records = charger_records(lines.where(F.col("tier").isin(*levels))).where("place IS NOT NULL")
     named = computed_once(records, "name", from_upper_case_name("place", F.col("tier") == REGIONAL))
     return named.selectExpr("tier AS level", "name", "snapshot_date", *PRECEDENCE)
 
 
+def snapshot_records(files: DataFrame, levels: Sequence[str], snapshot: date) -> DataFrame:
+    """The named records of one snapshot. No other file is parsed."""
+    return named_records(charger_lines(files.where(F.col("snapshot_date") == snapshot)), levels)
+
+
 def charger_ratios(files: DataFrame, levels: Sequence[str] = TIERS, snapshot: date = REPORTED_SNAPSHOT) -> DataFrame:
     """One row per level and name of one snapshot; ``vehicles_per_point`` is null without charge points."""
-    records = named_records(files.where(F.col("snapshot_date") == snapshot), levels)
+    records = snapshot_records(files, levels, snapshot)
     # With one level the name is key enough, and a join by name can then reuse the partitioning.
     keys = ["name", "level"] if len(levels) > 1 else ["name"]
     return last_per_key(records, keys, *PRECEDENCE).selectExpr(
@@ -73,9 +82,9 @@ def charger_ratios(files: DataFrame, levels: Sequence[str] = TIERS, snapshot: da
 
 def charger_csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The typed records of all charging statistics files. Malformed lines are set aside in ``output``."""
-    files = read_table(spark, data_dir, "charger_files")
-    write_table(malformed_records(files), output_folder(spark, output, "charger_quarantine"))
-    return charger_records(files)
+    lines = checkpointed(charger_lines(read_table(spark, data_dir, "charger_files")))
+    write_table(malformed_records(lines), output_folder(spark, output, "charger_quarantine"))
+    return charger_records(lines)
 
 
 def vehicles_per_charger(spark: SparkSession, data_dir: str, snapshot: date = REPORTED_SNAPSHOT) -> DataFrame:

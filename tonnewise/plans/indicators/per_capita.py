@@ -9,7 +9,7 @@ from tonnewise.functions.text import respell
 from tonnewise.operators.frames import stacked
 from tonnewise.operators.joins import attach_all, join_by_name, look_up
 from tonnewise.operators.picking import first_listed
-from tonnewise.plans.inventory.cube import LATEST_YEAR, TONNES, read_inventory
+from tonnewise.plans.inventory.cube import Years, read_inventory
 from tonnewise.plans.outlook.territories import municipal_totals
 from tonnewise.plans.registry.hierarchy import Registry
 from tonnewise.settings import MUNICIPAL, NAMING, REGIONAL, Naming
@@ -91,9 +91,10 @@ def consumption_per_capita(spark: SparkSession, data_dir: str, naming: Naming =
 
 def emissions_per_capita(spark: SparkSession, data_dir: str, naming: Naming = NAMING) -> DataFrame:
     """Each municipality's own emissions per inhabitant beside those of its consumption and of its region."""
-    registry = Registry.read(spark, data_dir, naming)
-    totals = municipal_totals(read_inventory(spark, data_dir), registry).selectExpr(
-        "municipality AS name", "region", f"{TONNES[LATEST_YEAR]} AS tonnes"
+    inventory, registry = read_inventory(spark, data_dir), Registry.read(spark, data_dir, naming)
+    years = Years.of(inventory)
+    totals = municipal_totals(inventory, registry).selectExpr(
+        "municipality AS name", "region", f"{years.tonnes()} AS tonnes"
     )
     consumption = read_consumption(spark, data_dir, registry, MUNICIPAL, first_only=True)
     joined = attach_all(totals, "name", [read_inhabitants(spark, data_dir, naming), consumption])
@@ -106,7 +107,7 @@ def emissions_per_capita(spark: SparkSession, data_dir: str, naming: Naming = NA
     return look_up(places, regions, ["region"]).selectExpr(
         "name AS municipality",
         "region",
-        f"tonnes AS tonnes_{LATEST_YEAR}",
+        f"tonnes AS tonnes_{years.last}",
         "inhabitants",
         "own AS territorial_per_capita",
         "tonnes_per_capita AS consumption_tonnes",

@@ -14,6 +14,7 @@ from tonnewise.settings import NAMING, Naming
 from tonnewise.sources.tables import PARTY_CELLS, read_list, read_table
 
 PLAN_COLUMNS = ("plan_link", "adopted_year", "plan_comment")
+PROCUREMENT_SCORE = "CASE WHEN link IS NOT NULL THEN 2 WHEN outcome > 0 THEN 1 ELSE 0 END"
 
 
 def read_plans(
@@ -34,9 +35,7 @@ def read_procurement(spark: SparkSession, data_dir: str, registry: Registry, fir
     evidence = read_list(spark, data_dir, "procurement_evidence").select(
         "row_id", F.expr("place AS name"), blank_to_null("cell").alias("link")
     )
-    return join_by_name(evidence, outcomes, first_only).selectExpr(
-        "*", "CASE WHEN link IS NOT NULL THEN 2 WHEN outcome > 0 THEN 1 ELSE 0 END AS score"
-    )
+    return join_by_name(evidence, outcomes, first_only).selectExpr("*", f"{PROCUREMENT_SCORE} AS score")
 
 
 def read_coalitions(spark: SparkSession, data_dir: str, registry: Registry) -> DataFrame:

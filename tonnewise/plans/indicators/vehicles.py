@@ -1,6 +1,6 @@
 """The share of new cars that can be charged, and how fast it grows."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,79 +8,140 @@ from pyspark.sql import functions as F
 from tonnewise.functions.numbers import finite, number
 from tonnewise.functions.text import trim
 from tonnewise.operators.adoption import CurveBounds, logistic_fit
-from tonnewise.operators.joins import join_by_name
-from tonnewise.operators.picking import first_listed
+from tonnewise.operators.joins import gather, join_by_name
+from tonnewise.operators.picking import first_entry, first_listed
 from tonnewise.operators.series import unpivot_years
 from tonnewise.operators.tasks import spread
-from tonnewise.settings import CAR_SHARE_YEARS
-from tonnewise.sources.tables import CAR_SHARE_CELLS, read_table
-
-# The registrations are those of the year after the stored history.
-RELEASE_YEAR = max(CAR_SHARE_YEARS) + 1
-SHARES = {year: f"share_{year}" for year in (*CAR_SHARE_YEARS, RELEASE_YEAR)}
+from tonnewise.operators.trends import least_squares_slope, with_least_squares_slope
+from tonnewise.plans.registry.hierarchy import Registry
+from tonnewise.settings import NAMING, TRANSPORT, Naming, Transport
+from tonnewise.sources.tables import read_table, year_cells
 
 MIN_CURVE_YEARS = 6
 CURVE_BOUNDS = CurveBounds(max_steepness=3.0, first_midpoint=2000.0, last_midpoint=2060.0)
 
 
+def share_columns(transport: Transport) -> dict[int, str]:
+    """The column of each year's share. The last is that of the registrations."""
+    return {year: f"share_{year}" for year in range(transport.first_car_year, transport.registration_year + 1)}
+
+
 def named_registrations(registrations: DataFrame) -> DataFrame:
     """Add the ``name`` under which a row of the registration statistics is joined."""
     return registrations.withColumn("name", trim("place"))
 
 
+def _scale(transport: Transport) -> float:
+    return 100.0 if transport.as_percent else 1.0
+
+
+def _unit(transport: Transport) -> str:
+    return "share_percent" if transport.as_percent else "share_fraction"
+
+
+def _stored_shares(history: DataFrame, transport: Transport) -> DataFrame:
+    """``row_id, name`` and the shares of the years before the registrations; null for a year without a column."""
+    cells = year_cells(history)
+    shares = [
+        ((finite(cells[year]) if year in cells else F.lit(None)) * _scale(transport)).alias(share)
+        for year, share in share_columns(transport).items()
+        if year < transport.registration_year
+    ]
+    return history.select("row_id", F.expr("place AS name"), *shares)
+
+
+def _released_shares(registrations: DataFrame, transport: Transport) -> DataFrame:
+    """``row_id, name, new_cars`` and the newest share. An unreadable part is 0; an unreadable total gives none."""
+    rechargeable, total = number("electric", on_junk="zero") + number("plug_in", on_junk="zero"), number("total_cars")
+    share = (F.try_divide(rechargeable, total) * _scale(transport)).alias(f"share_{transport.registration_year}")
+    return named_registrations(registrations).select("row_id", "name", total.alias("new_cars"), share)
+
+
 def append_release(
-    history: DataFrame, registrations: DataFrame, as_percent: bool = True, first_only: bool = False
+    history: DataFrame, registrations: DataFrame, transport: Transport = TRANSPORT, first_only: bool = False
 ) -> DataFrame:
-    """Extend each stored series with the share of the newest release: ``row_id, name`` and the ``SHARES``.
+    """Extend each stored series with the share of the newest release: ``row_id, name`` and the ``share_columns``.
 
-    The history decides which places exist. In the release, an unreadable part counts as 0 and an unreadable
-    total gives no share. ``first_only`` keeps one row per name, without its ``row_id``.
+    The history decides which places exist. ``first_only`` keeps one row per name, without its ``row_id``.
     """
-    scale = 100.0 if as_percent else 1.0
-    rechargeable = number("electric", on_junk="zero") + number("plug_in", on_junk="zero")
-    share = (F.try_divide(rechargeable, number("total_cars")) * scale).alias(SHARES[RELEASE_YEAR])
-    release = first_listed(named_registrations(registrations).select("row_id", "name", share))
-    stored = [(finite(cell) * scale).alias(SHARES[year]) for year, cell in CAR_SHARE_CELLS.items()]
-    return join_by_name(history.select("row_id", F.expr("place AS name"), *stored), release, first_only)
+    release = first_listed(_released_shares(registrations, transport).drop("new_cars"))
+    return join_by_name(_stored_shares(history, transport), release, first_only)
 
 
-def read_shares(spark: SparkSession, data_dir: str, as_percent: bool = True, first_only: bool = False) -> DataFrame:
+def read_shares(
+    spark: SparkSession, data_dir: str, transport: Transport = TRANSPORT, first_only: bool = False
+) -> DataFrame:
     """The result of ``append_release`` for a data folder."""
     history, registrations = (read_table(spark, data_dir, name) for name in ("ev_shares", "car_registrations"))
-    return append_release(history, registrations, as_percent, first_only)
-
-
-def change_rates(shares: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Least-squares slopes of the shares: ``change_rate`` needs every year, ``rate_with_gaps`` any two."""
-    return (
-        unpivot_years(shares, "share_", "share")
-        .groupBy(*keys)
-        .agg(
-            F.expr("count(share) AS years_present"),
-            F.expr("IF(count(share) = count(*), regr_slope(share, year), NULL) AS change_rate"),
-            F.expr("regr_slope(share, year) AS rate_with_gaps"),
-        )
-    )
+    return append_release(history, registrations, transport, first_only)
+
+
+def share_entries(spark: SparkSession, data_dir: str, transport: Transport) -> tuple[list[DataFrame], dict[int, str]]:
+    """The ``history`` and the ``release`` as sources for ``gather``, and each year's share in the gathered rows."""
+    *earlier, (last_year, last_share) = share_columns(transport).items()
+    stored = _stored_shares(read_table(spark, data_dir, "ev_shares"), transport)
+    released = _released_shares(read_table(spark, data_dir, "car_registrations"), transport)
+    sources = [
+        stored.select("name", first_entry(*[share for _, share in earlier]).alias("history")),
+        released.select("name", first_entry("new_cars", last_share).alias("release")),
+    ]
+    shares = {year: f"history.{share}" for year, share in earlier}
+    return sources, shares | {last_year: f"nvl2(history, release.{last_share}, NULL)"}
 
 
-def rechargeable_share(spark: SparkSession, data_dir: str, as_percent: bool = True) -> DataFrame:
+def rechargeable_share(spark: SparkSession, data_dir: str, transport: Transport = TRANSPORT) -> DataFrame:
     """The rechargeable share of new cars per place and year, in percent or as a fraction."""
-    share = "share_percent" if as_percent else "share_fraction"
-    yearly = unpivot_years(read_shares(spark, data_dir, as_percent), "share_", share)
-    return yearly.select("row_id", "name", "year", share)
+    yearly = unpivot_years(read_shares(spark, data_dir, transport), "share_", _unit(transport))
+    return yearly.select("row_id", "name", "year", _unit(transport))
+
+
+def ev_change_rate(spark: SparkSession, data_dir: str, transport: Transport = TRANSPORT) -> DataFrame:
+    """How much a year each place's share grows: ``change_rate`` needs every year, ``rate_with_gaps`` any two."""
+    years = share_columns(transport)
+    fitted = with_least_squares_slope(read_shares(spark, data_dir, transport), years, "rate_with_gaps", "years_present")
+    complete = f"IF(years_present = {len(years)}, rate_with_gaps, NULL) AS change_rate"
+    return fitted.selectExpr("row_id", "name", "years_present", complete, "rate_with_gaps")
+
 
+def regional_rechargeable_share(
+    spark: SparkSession, data_dir: str, transport: Transport = TRANSPORT, naming: Naming = NAMING
+) -> DataFrame:
+    """Each region's yearly share, as the mean of its municipalities' weighted by their new cars, and its growth.
+
+    A municipality counts in the years in which it has both a share and some new cars.
+    """
+    sources, shares = share_entries(spark, data_dir, transport)
+    *stored_years, last_year = shares
+    totals = read_table(spark, data_dir, "new_car_totals").select(
+        F.expr("place AS name"),
+        *[F.when(F.col("year") == year, first_entry("new_cars")).alias(f"total_{year}") for year in stored_years],
+    )
+    weights = {year: f"double(total_{year}.new_cars)" for year in stored_years} | {last_year: "release.new_cars"}
+    members = gather([Registry.read(spark, data_dir, naming).entries, totals, *sources], "name")
+
+    def summary(year: int) -> str:
+        share, weight = shares[year], weights[year]
+        counted = f"FILTER (WHERE {share} IS NOT NULL AND {weight} > 0)"
+        return f"""struct({year} AS year, count(*) {counted} AS municipalities,
+                          coalesce(sum({weight}) {counted}, 0D) AS new_cars,
+                          sum({share} * {weight}) {counted} / sum({weight}) {counted} AS {_unit(transport)})"""
 
-def ev_change_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how many percentage points a year the rechargeable share grows in each place."""
-    return change_rates(read_shares(spark, data_dir), ["row_id", "name"])
+    regions = members.where("line.region IS NOT NULL").groupBy("line.region")
+    summed = regions.agg(F.expr(f"array({', '.join(map(summary, shares))}) AS years"))
+    growth = least_squares_slope({year: f"years[{place}].{_unit(transport)}" for place, year in enumerate(shares)})
+    return summed.withColumn("change_rate", growth).selectExpr("region", "inline(years)", "change_rate")
 
 
-def ev_adoption_curve(spark: SparkSession, data_dir: str, forecast_year: int = 2030) -> DataFrame:
+def ev_adoption_curve(
+    spark: SparkSession, data_dir: str, forecast_year: int = 2030, transport: Transport = TRANSPORT
+) -> DataFrame:
     """A saturating curve through each place's shares, as a straight line would pass 100 percent."""
-    present = " + ".join(f"nvl2({share}, 1L, 0L)" for share in SHARES.values())
-    series = read_shares(spark, data_dir).selectExpr("*", f"{present} AS years_present")
+    shares = share_columns(transport)
+    present = " + ".join(f"nvl2({share}, 1L, 0L)" for share in shares.values())
+    in_percent = read_shares(spark, data_dir, replace(transport, as_percent=True))
+    series = in_percent.selectExpr("*", f"{present} AS years_present")
     fitted = spread(series.where(f"years_present >= {MIN_CURVE_YEARS}")).select(
-        "row_id", "name", "years_present", logistic_fit(SHARES, CURVE_BOUNDS).alias("curve")
+        "row_id", "name", "years_present", logistic_fit(shares, CURVE_BOUNDS).alias("curve")
     )
     return fitted.selectExpr(
         "* EXCEPT (curve)",

@@ -6,21 +6,22 @@ by side in one row until the last step: that makes every shuffle ten times fewer
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.functions.numbers import number
-from tonnewise.operators.frames import labels
+from tonnewise.functions.projection import TrendLine
+from tonnewise.operators.frames import value_list
 from tonnewise.operators.picking import last_per_key
-from tonnewise.operators.series import unpivot_years
-from tonnewise.settings import ALL, COUNTRY, INVENTORY_YEARS, MUNICIPAL, NATIONAL, REGIONAL
-from tonnewise.sources.tables import INVENTORY_CELLS, read_table
+from tonnewise.operators.series import unpivot_years, year_columns
+from tonnewise.settings import ALL, COUNTRY, HORIZON, MUNICIPAL, NATIONAL, REGIONAL, Horizon
+from tonnewise.sources.tables import read_table, year_cells
 
 PLACE = ("region", "municipality")
 SERIES = ("sector", "subsector", *PLACE)
-TONNES = {year: f"v{year}" for year in INVENTORY_YEARS}
-LATEST_YEAR = max(INVENTORY_YEARS)
 
 # Of two rows of a series, the one with the greater version counts, whichever arrived first.
 VERSION_COLUMNS = ("published_at", "row_id")
@@ -39,9 +40,55 @@ LEVEL = "CASE " + " ".join(f"WHEN {test} THEN '{level}'" for level, test in AT_L
 TERRITORY_NAME = f"coalesce(nullif(municipality, '{ALL}'), nullif(region, '{ALL}'), '{COUNTRY}') AS name"
 
 
+@dataclass(frozen=True)
+class Years:
+    """The years that inventory rows have ``columns`` of tonnes for, and the ``first`` and ``last`` to be fitted."""
+
+    columns: dict[int, str]
+    first: int
+    last: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, horizon: Horizon = HORIZON) -> Self:
+        """The years of these rows. Unless the horizon names a last year, that is their newest."""
+        columns = year_columns(rows, "v")
+        return cls(columns, horizon.cutoff_year, horizon.last_year or max(columns))
+
+    def tonnes(self, year: int | None = None) -> str:
+        """The column of one year, by default the last."""
+        year = year or self.last
+        if year not in self.columns:
+            raise ValueError(f"the inventory has no column for {year}; its years are {list(self.columns)}")
+        return self.columns[year]
+
+    def between(self, first: int, last: int) -> dict[int, str]:
+        """The columns in a range of years."""
+        return {year: tonnes for year, tonnes in self.columns.items() if first <= year <= last}
+
+    @property
+    def fitted(self) -> dict[int, str]:
+        """The columns that a trend is fitted on."""
+        return self.between(self.first, self.last)
+
+    @property
+    def line(self) -> TrendLine:
+        """The line of a row that has been given its ``slope``."""
+        return TrendLine(self.last, self.tonnes())
+
+
+def tonnes_column(year: int) -> str:
+    """The name of the column with one year's tonnes."""
+    return f"v{year:04d}"
+
+
+def all_tonnes(rows: DataFrame) -> list[str]:
+    """The columns of tonnes that inventory rows have, oldest year first."""
+    return list(year_columns(rows, "v").values())
+
+
 def with_tonnes(cube: DataFrame) -> DataFrame:
     """Add ``v<year>``, the number in each year's cell. Spark only parses those that a job goes on to use."""
-    return cube.withColumns({TONNES[year]: number(cell) for year, cell in INVENTORY_CELLS.items()})
+    return cube.withColumns({tonnes_column(year): number(cell) for year, cell in year_cells(cube).items()})
 
 
 def read_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,29 +104,29 @@ def current_rows(inventory: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
 
 def yearly(series: DataFrame, *columns: str) -> DataFrame:
     """One row per series and ``year`` with its ``tonnes``, after the SQL expressions in ``columns``."""
-    return unpivot_years(series.selectExpr(*columns, *TONNES.values()), prefix="v", value="tonnes")
+    return unpivot_years(series.selectExpr(*columns, *all_tonnes(series)), prefix="v", value="tonnes")
 
 
-def sector_names(inventory: DataFrame) -> list[str]:
-    """The main sectors that occur anywhere in the inventory, sorted by code point."""
-    return labels(inventory.where(f"sector != '{ALL}'"), "sector")
+def main_sectors(inventory: DataFrame) -> DataFrame:
+    """A single row with the main sectors that occur anywhere in the inventory, sorted by code point."""
+    return value_list(inventory.where(f"sector != '{ALL}'"), "sector")
 
 
-def current_by_label(
-    inventory: DataFrame, keys: Sequence[str], label: str, names: Sequence[str], value: Column
-) -> DataFrame:
-    """One row per key with the array ``by_<label>``: ``value`` in the newest row of each of the label's ``names``.
-
-    Picking the newest rows and lining them up is one aggregation, so the rows are shuffled once.
-    """
-    rows = inventory.select(*keys, label, value.alias("_value"), F.expr(f"{VERSION} AS _version"))
-    labelled, version = F.col(label), F.col("_version")
-    newest = [F.max_by("_value", F.when(labelled == name, version)) for name in names]
-    array_type = f"array<{rows.schema['_value'].dataType.simpleString()}>"
-    return rows.groupBy(*keys[::-1]).agg(F.array(*newest).cast(array_type).alias(f"by_{label}"))
+def current_by_sector(inventory: DataFrame, keys: Sequence[str], sectors: Column, value: Column) -> DataFrame:
+    """One row per key with the sorted ``sectors`` and, in ``by_sector``, the ``value`` of each one's newest row."""
+    newest = current_rows(inventory, ("sector", *keys)).withColumn("value", value)
+    listed = newest.groupBy(*keys[::-1]).agg(F.expr("collect_list(struct(sector, value)) AS listed"))
+    absent = "transform(array_except(sectors, listed.sector), name -> struct(name AS sector, NULL AS value))"
+    lined_up = f"sort_array(listed || {absent}).value AS by_sector"
+    return listed.withColumn("sectors", sectors).selectExpr(*keys, "sectors", lined_up)
 
 
 def region_members(inventory: DataFrame) -> DataFrame:
-    """Per ``region``, the sorted array of the ``municipalities`` that have a total there in any edition."""
-    totals = inventory.where(f"{IS_TOTAL} AND {AT_LEVEL[MUNICIPAL]}")
-    return totals.groupBy("region").agg(F.expr("sort_array(collect_set(municipality)) AS municipalities"))
+    """Per ``region``, the sorted array of the ``municipalities`` that have a total there in any edition.
+
+    Names are deduplicated and sorted in slices over all tasks. A region's own task only lays its slices end to end.
+    """
+    members = inventory.where(f"{IS_TOTAL} AND {AT_LEVEL[MUNICIPAL]}").select(*PLACE).distinct()
+    ranged = members.repartitionByRange(*PLACE).withColumn("slice", F.spark_partition_id())
+    slices = ranged.groupBy("region", "slice").agg(F.expr("sort_array(collect_list(municipality)) AS names"))
+    return slices.groupBy("region").agg(F.expr("flatten(sort_array(collect_list(names))) AS municipalities"))

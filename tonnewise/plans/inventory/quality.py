@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tonnewise.functions.numbers import number
 from tonnewise.functions.text import text_array, trim
-from tonnewise.operators.frames import grid, labels, stacked
-from tonnewise.plans.inventory.cube import AT_LEVEL, IS_TOTAL, SERIES, TONNES, current_rows, read_inventory
+from tonnewise.operators.frames import grid, stacked, value_list
+from tonnewise.plans.inventory.cube import AT_LEVEL, IS_TOTAL, SERIES, Years, current_rows, read_inventory
 from tonnewise.plans.registry.hierarchy import Registry
-from tonnewise.settings import ALL, EDITION_LAG, INVENTORY_YEARS, MUNICIPAL, NAMING, Naming
+from tonnewise.settings import ALL, EDITION_LAG, MUNICIPAL, NAMING, Naming
 from tonnewise.sources.datasets import write_table
 from tonnewise.sources.folders import checkpointed, output_folder
-from tonnewise.sources.tables import CAR_COUNT_CELLS, INVENTORY_CELLS, LANE_LENGTH_CELLS, read_table
+from tonnewise.sources.tables import CAR_COUNT_CELLS, LANE_LENGTH_CELLS, read_table, year_cell, year_cells
 
 FINDINGS = ("no_row", "null_cells", "junk_cells", "not_positive", "positive")
 
@@ -23,19 +23,16 @@ SUBTOTAL_SCOPES = {
     "region": f"municipality = '{ALL}'",
 }
 
-NUMERIC_TEXT_COLUMNS = {
-    "emission_cube": tuple(INVENTORY_CELLS.values()),
-    "car_registrations": CAR_COUNT_CELLS,
-    "bicycle_lanes": LANE_LENGTH_CELLS,
-}
+# The tables that hold numbers as text, with those of their columns that are no years.
+NUMERIC_TEXT_COLUMNS = {"emission_cube": (), "car_registrations": CAR_COUNT_CELLS, "bicycle_lanes": LANE_LENGTH_CELLS}
 CELL_CLASSES = {name: code for code, name in enumerate(["null", "blank", "number", "spaced", "dash", "junk"])}
 
 
-def _finding(year: int) -> str:
+def _finding(year: int, tonnes: str) -> str:
     return f"""CASE WHEN row_id IS NULL THEN 'no_row'
-                    WHEN {INVENTORY_CELLS[year]} IS NULL THEN 'null_cells'
-                    WHEN {TONNES[year]} IS NULL THEN 'junk_cells'
-                    WHEN {TONNES[year]} <= 0 THEN 'not_positive'
+                    WHEN {year_cell(year)} IS NULL THEN 'null_cells'
+                    WHEN {tonnes} IS NULL THEN 'junk_cells'
+                    WHEN {tonnes} <= 0 THEN 'not_positive'
                     ELSE 'positive' END"""
 
 
@@ -47,10 +44,14 @@ def inventory_release_check(
     The municipalities that fail are written to ``output`` with edition, year and reason.
     """
     inventory = read_inventory(spark, data_dir)
-    edition = F.explode(F.lit(labels(inventory, "edition")).cast("array<int>")).alias("edition")
-    due = Registry.read(spark, data_dir, naming).municipality_names.select(F.expr("name AS municipality"), edition)
+    years, editions = Years.of(inventory).columns, checkpointed(value_list(inventory, "edition")).scalar()
+
+    def per_edition(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("edition", editions).withColumn("edition", F.explode("edition"))
+
+    due = per_edition(Registry.read(spark, data_dir, naming).municipality_names.toDF("municipality"))
     totals = current_rows(inventory.where(f"{IS_TOTAL} AND {AT_LEVEL[MUNICIPAL]}"), ("edition", "municipality"))
-    by_year = ", ".join(f"{year}, {_finding(year)}" for year in INVENTORY_YEARS)
+    by_year = ", ".join(f"{year}, {_finding(year, tonnes)}" for year, tonnes in years.items())
     judged = due.join(totals, ["municipality", "edition"], "left").selectExpr(
         "municipality", "edition", f"map({by_year}) AS findings"
     )
@@ -69,7 +70,7 @@ def inventory_release_check(
     counts = findings.groupBy("edition", "year").agg(
         *[F.expr(f"count_if(finding = '{finding}') AS {finding}") for finding in FINDINGS]
     )
-    every_year = grid(spark, year=INVENTORY_YEARS).select(edition, "year")
+    every_year = per_edition(grid(spark, year=list(years)))
     return (
         every_year.join(counts, ["edition", "year"], "left")
         .fillna(0)
@@ -101,13 +102,14 @@ def subtotal_reconciliation(
     so the size of a region does not matter.
     """
     series = current_rows(read_inventory(spark, data_dir))
-    roles = series.select(F.inline(F.array(*map(_role, SUBTOTAL_SCOPES))), *TONNES.values()).where("applies")
+    columns = Years.of(series).columns
+    roles = series.select(F.inline(F.array(*map(_role, SUBTOTAL_SCOPES))), *columns.values()).where("applies")
     years = ", ".join(
         f"""struct({year} AS year,
                    max(IF(is_parent, {tonnes}, NULL)) AS stored,
                    sum(IF(is_parent, 0D, {tonnes})) AS summed,
                    count_if(NOT is_parent AND {tonnes} IS NULL) AS null_children)"""
-        for year, tonnes in TONNES.items()
+        for year, tonnes in columns.items()
     )
     subtotals = roles.groupBy("check_name", *SERIES).agg(
         F.expr("count_if(NOT is_parent) AS children"), F.expr(f"array({years}) AS years")
@@ -122,7 +124,7 @@ def subtotal_reconciliation(
 
 
 def _cell_profile(rows: DataFrame, table: str) -> DataFrame:
-    columns = NUMERIC_TEXT_COLUMNS[table]
+    columns = [*year_cells(rows).values(), *NUMERIC_TEXT_COLUMNS[table]]
     numbered = ", ".join(f"{position}, {column}" for position, column in enumerate(columns))
     cells = rows.selectExpr(f"stack({len(columns)}, {numbered}) AS (position, cell)")
     parsed = cells.withColumn("plain", number("cell")).withColumn(

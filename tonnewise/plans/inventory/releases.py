@@ -1,25 +1,24 @@
 """Editions and corrections of the inventory: merging them, keeping their history and comparing them."""
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.functions.instants import utc_quarter
-from tonnewise.operators.frames import labels, stacked
+from tonnewise.operators.frames import stacked
 from tonnewise.operators.ordered import Slices, split_off_large_groups
 from tonnewise.operators.tasks import ROWS_PER_TASK
 from tonnewise.plans.inventory.cube import (
     AT_LEVEL,
     HAS_LEVEL,
     IS_SUBTOTAL,
-    LATEST_YEAR,
     LEVEL,
     PLACE,
     SERIES,
-    TONNES,
     VERSION_COLUMNS,
-    current_by_label,
+    Years,
+    all_tonnes,
     current_rows,
     read_inventory,
     yearly,
@@ -30,43 +29,74 @@ from tonnewise.sources.folders import output_folder, scratch_folder
 from tonnewise.sources.keyed_table import KeyedTable
 from tonnewise.sources.tables import read_table
 
-STORED_COLUMNS = (*VERSION_COLUMNS, "edition", *TONNES.values())
-
 # 2^14 registers give a standard error of 0.8 percent in 8 KiB.
 SKETCH_LOG_SIZE = 14
 
 
+class Delivery(NamedTuple):
+    """All rows received in a quarter. Their count and digest show whether it has changed since it was merged."""
+
+    quarter: str
+    row_count: int
+    digest: str
+
+
 def merge_deliveries(inventory: DataFrame, store: KeyedTable, before: str | None = None) -> None:
     """Apply each quarter's delivery that ``store`` has not seen, in time order, as one change each.
 
+    A delivery that has grown since it was merged, as that of the running quarter does, is merged anew with all later
+    ones, and nothing is counted twice. That needs their rows: if some are gone, ``ValueError`` is raised.
+
     Args:
         inventory: received rows with their tonnes.
         store: the inventory keyed by series, with counts of ``replacements`` and ``stale_offers``.
-        before: a quarter such as ``2026Q3`` that is still open; it and later ones are left for another run.
+        before: a quarter such as ``2026Q3``; it and later ones are left for another run.
     """
     received = inventory.withColumn("delivery", utc_quarter("received_at"))
-    closed = [delivery for delivery in labels(received, "delivery") if before is None or delivery < before]
-    pending = [delivery for delivery in closed if not store.has(delivery)]
-    outcomes = _delivery_outcomes(received.where(F.col("delivery").isin(pending)), pending, store)
-    if pending:
-        with scratch_folder(store.spark) as scratch:
-            staged = write_table(outcomes, scratch, partition_by=["delivery"])
-            for delivery in pending:
-                store.upsert(staged.where(f"delivery = '{delivery}'").drop("delivery"), delivery)
-    elif not store.exists():
-        store.upsert(outcomes.drop("delivery"), "empty")
-
-
-def _delivery_outcomes(received: DataFrame, deliveries: Sequence[str], store: KeyedTable) -> DataFrame:
+    # The calendar bounds the number of these summaries.
+    summaries = received.groupBy("delivery").agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("row_id")))).collect()
+    offered = sorted(Delivery(*row) for row in summaries if before is None or row.delivery < before)
+    merged = _merged_deliveries(store)
+    start = min((delivery.quarter for delivery in offered if delivery not in merged.values()), default=None)
+    if start is None:
+        if not store.exists():
+            store.upsert(_delivery_outcomes(received.limit(0), None).drop("delivery"))
+        return
+
+    pending = [delivery for delivery in offered if delivery.quarter >= start]
+    row_counts = {delivery.quarter: delivery.row_count for delivery in pending}
+    for quarter, row_count, _ in merged.values():
+        if quarter >= start and row_counts.get(quarter, 0) < row_count:
+            raise ValueError(f"{start} has changed, but {quarter} cannot be merged anew: some of its rows are missing")
+    rows = received.where(F.col("delivery").between(start, pending[-1].quarter))
+    earlier = [label for label, delivery in merged.items() if delivery.quarter < start]
+    stored = store.read(matching=rows.select(*SERIES), only=earlier) if earlier else None
+    with scratch_folder(store.spark) as scratch:
+        staged = write_table(_delivery_outcomes(rows, stored), scratch, partition_by=["delivery"])
+        for delivery in pending:
+            label = "-".join(map(str, [*delivery, len(store.applied())]))
+            store.upsert(staged.where(F.col("delivery") == delivery.quarter).drop("delivery"), label)
+
+
+def _merged_deliveries(store: KeyedTable) -> dict[str, Delivery]:
+    """The deliveries in force, by the labels of their changes. Merging one anew sets all later ones aside."""
+    merged: dict[str, Delivery] = {}
+    for label in filter(None, store.applied()):
+        quarter, row_count, digest, _ = label.split("-")
+        merged = {kept: delivery for kept, delivery in merged.items() if delivery.quarter < quarter}
+        merged[label] = Delivery(quarter, int(row_count), digest)
+    return merged
+
+
+def _delivery_outcomes(received: DataFrame, stored: DataFrame | None) -> DataFrame:
     """What each offered series holds after each delivery. One pass serves them all, so the store is read once."""
-    rows = received.selectExpr(*SERIES, *STORED_COLUMNS, "0L AS replacements", "0L AS stale_offers", "delivery")
-    if store.exists():
-        stored = store.read(matching=received.select(*SERIES))
-        rows = rows.unionByName(stored.selectExpr("*", "'stored' AS delivery"))
-    offer = F.struct(*STORED_COLUMNS, "replacements", "stale_offers", "delivery")
-    series = current_by_label(rows, SERIES, "delivery", ["stored", *deliveries], offer).selectExpr(
-        *SERIES, "array_compact(by_delivery) AS offers"
-    )
+    columns = [*VERSION_COLUMNS, "edition", *all_tonnes(received)]
+    offers = current_rows(received, ("delivery", *SERIES))
+    rows = offers.selectExpr(*SERIES, *columns, "0L AS replacements", "0L AS stale_offers", "delivery")
+    if stored is not None:
+        rows = rows.unionByName(stored.selectExpr("*", "'' AS delivery"), allowMissingColumns=True)
+    offer = f"struct({', '.join(columns)}, replacements, stale_offers, delivery) AS offer"
+    series = rows.groupBy(*SERIES).agg(F.expr(f"sort_array(collect_list(struct(delivery, {offer}))).offer AS offers"))
     # Offers compare by version first. The row held after an offer is the greatest so far; every change of the
     # held row is a replacement, and every other offer after the first is stale.
     steps = series.selectExpr("*", "transform(offers, (offer, i) -> array_max(slice(offers, 1, i + 1))) AS held")
@@ -75,11 +105,11 @@ def _delivery_outcomes(received: DataFrame, deliveries: Sequence[str], store: Ke
     )
     return counted.selectExpr(
         *SERIES,
-        *[f"held[step].{column} AS {column}" for column in STORED_COLUMNS],
+        *[f"held[step].{column} AS {column}" for column in columns],
         "offers[0].replacements + replaced AS replacements",
         "offers[0].stale_offers + step - replaced AS stale_offers",
         "offers[step].delivery AS delivery",
-    ).where("delivery != 'stored'")
+    ).where("delivery != ''")
 
 
 def inventory_release_upsert(
@@ -87,19 +117,14 @@ def inventory_release_upsert(
 ) -> DataFrame:
     """Merge the quarterly deliveries into a stored inventory, where a late, older row never wins.
 
-    Given the same ``output`` again, the job goes on after the last finished delivery.
+    Given the same ``output`` again, the job goes on after the last finished delivery that has not changed.
     """
     store = KeyedTable(spark, output_folder(spark, output, "inventory"), SERIES[::-1])
     merge_deliveries(read_inventory(spark, data_dir), store, before)
-    return store.read().selectExpr(
-        *SERIES,
-        "row_id",
-        "edition",
-        "published_at",
-        f"{TONNES[LATEST_YEAR]} AS tonnes_{LATEST_YEAR}",
-        "replacements",
-        "stale_offers",
-    )
+    stored = store.read()
+    years = Years.of(stored)
+    newest = f"{years.tonnes()} AS tonnes_{years.last}"
+    return stored.selectExpr(*SERIES, "row_id", "edition", "published_at", newest, "replacements", "stale_offers")
 
 
 def version_history(inventory: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -108,7 +133,7 @@ def version_history(inventory: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     Ordinary series take one shuffle. One with more than ``rows_per_task`` rows is cut into slices of time.
     """
     keys = SERIES[::-1]
-    figures = f"struct({', '.join(TONNES.values())}) AS figures"
+    figures = f"struct({', '.join(all_tonnes(inventory))}) AS figures"
     rows = inventory.selectExpr(*SERIES, *VERSION_COLUMNS, "edition", figures)
     small, large = split_off_large_groups(rows, keys, rows_per_task)
     groups = [Slices(_publications(small.repartition(*keys)), keys, ["published_at"])]
@@ -144,7 +169,7 @@ def inventory_version_history(
 ) -> DataFrame:
     """Store every version of every series with its values, so that any past publication can be reproduced."""
     history = version_history(read_inventory(spark, data_dir), rows_per_task)
-    return write_table(history, output_folder(spark, output, "inventory_history")).drop(*TONNES.values())
+    return write_table(history, output_folder(spark, output, "inventory_history")).drop(*all_tonnes(history))
 
 
 def edition_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,10 +179,10 @@ def edition_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     # A series has one row per yearly edition here, which bounds the window.
     paired = editions.selectExpr(
         "*",
-        f"""lag(struct(edition, {", ".join(TONNES.values())}))
+        f"""lag(struct(edition, {", ".join(all_tonnes(rows))}))
             OVER (PARTITION BY municipality, region, sector ORDER BY edition) AS older""",
     ).where("older.edition + 1 = edition")
-    changes = paired.withColumns({tonnes: F.expr(f"{tonnes} - older.{tonnes}") for tonnes in TONNES.values()})
+    changes = paired.withColumns({tonnes: F.expr(f"{tonnes} - older.{tonnes}") for tonnes in all_tonnes(rows)})
     return (
         yearly(changes, "edition", LEVEL, "sector")
         .where("tonnes IS NOT NULL")

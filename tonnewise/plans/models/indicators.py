@@ -2,8 +2,8 @@
 
 from collections.abc import Iterable
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.sql import DataFrame, SparkSession
 
 from tonnewise.operators.joins import attach_all
@@ -15,25 +15,24 @@ from tonnewise.operators.learning import (
     with_probability,
     with_standard_scores,
 )
-from tonnewise.operators.picking import first_listed
+from tonnewise.plans.indicators.municipal import municipal_facts
 from tonnewise.plans.indicators.per_capita import read_consumption, read_inhabitants
-from tonnewise.plans.indicators.policy import read_coalitions, read_plans
-from tonnewise.plans.indicators.vehicles import SHARES, read_shares
+from tonnewise.plans.indicators.vehicles import read_shares, share_columns
 from tonnewise.plans.inventory.cube import read_inventory
 from tonnewise.plans.models.scores import report_scores
-from tonnewise.plans.outlook.territories import municipal_totals, with_outlook
+from tonnewise.plans.outlook.territories import with_outlook
 from tonnewise.plans.registry.hierarchy import Registry
-from tonnewise.plans.reports.territories import municipal_indicators
-from tonnewise.settings import HORIZON, MUNICIPAL, NAMING, Horizon, Naming
+from tonnewise.settings import HORIZON, MUNICIPAL, NAMING, TRANSPORT, Horizon, Naming
 from tonnewise.sources.folders import checkpointed
 
 SUBSET = "IF(right(code, 1) IN ('0', '5'), 'test', 'train')"
 IS_TRAIN = "subset = 'train'"
 IS_TEST = "subset = 'test'"
 
-# A party gets a weight if it governs at least this share of the training municipalities.
-MIN_PARTY_SHARE = 0.02
-MAX_PARTIES = 100
+SHARES = share_columns(TRANSPORT)
+
+# Every party is hashed to one of this many features.
+PARTY_FEATURES = 1 << 12
 WEIGHT_PENALTY = 4.0
 
 
@@ -46,14 +45,6 @@ def _mean_of_present(columns: Iterable[str]) -> str:
 SHARE_LEAD = _mean_of_present(f"z_{share}" for share in SHARES.values())
 
 
-def _shares_and_consumption(spark: SparkSession, data_dir: str, registry: Registry) -> list[DataFrame]:
-    return [
-        read_shares(spark, data_dir, first_only=True),
-        read_inhabitants(spark, data_dir, registry.naming).selectExpr("name", "ln(inhabitants) AS log_inhabitants"),
-        read_consumption(spark, data_dir, registry, MUNICIPAL, first_only=True),
-    ]
-
-
 def consumption_gap_model(
     spark: SparkSession, data_dir: str, output: str | None = None, naming: Naming = NAMING
 ) -> DataFrame:
@@ -65,7 +56,12 @@ def consumption_gap_model(
     """
     registry = Registry.read(spark, data_dir, naming)
     names = registry.municipalities.withColumnRenamed("municipality", "name")
-    places = attach_all(names, "name", _shares_and_consumption(spark, data_dir, registry)).selectExpr(
+    sources = [
+        read_shares(spark, data_dir, first_only=True),
+        read_inhabitants(spark, data_dir, naming).selectExpr("name", "ln(inhabitants) AS log_inhabitants"),
+        read_consumption(spark, data_dir, registry, MUNICIPAL, first_only=True),
+    ]
+    places = attach_all(names, "name", sources).selectExpr(
         "name AS municipality",
         f"IF(tonnes_per_capita IS NULL, 'gap', {SUBSET}) AS subset",
         "tonnes_per_capita AS label",
@@ -98,17 +94,10 @@ def budget_verdict_model(
 
     The area under the test rows' ROC curve is reported to ``output``.
     """
-    registry = Registry.read(spark, data_dir, naming)
-    outlooks = with_outlook(municipal_totals(read_inventory(spark, data_dir), registry), horizon)
-    verdicts = outlooks.where("meets_budget IS NOT NULL").selectExpr("municipality AS name", "code", "meets_budget")
-    sources = [
-        *_shares_and_consumption(spark, data_dir, registry),
-        *municipal_indicators(spark, data_dir, registry),
-        read_plans(spark, data_dir, registry, ["plan_link"]),
-        first_listed(read_coalitions(spark, data_dir, registry)),
-    ]
+    facts = municipal_facts(spark, data_dir, read_inventory(spark, data_dir), Registry.read(spark, data_dir, naming))
+    verdicts = with_outlook(facts, horizon).where("meets_budget IS NOT NULL")
     measures = {
-        "log_inhabitants": "log_inhabitants",
+        "log_inhabitants": "ln(inhabitants)",
         "consumption": "tonnes_per_capita",
         "log_lanes": "log1p(metres_per_capita)",
         "log_vehicles_per_point": "log1p(vehicles_per_point)",
@@ -117,7 +106,7 @@ def budget_verdict_model(
         "has_evidence": "int(startswith(link, 'http') IS TRUE)",
         "has_plan": "int(startswith(plan_link, 'http') IS TRUE)",
     }
-    places = attach_all(verdicts, "name", sources).selectExpr(
+    places = verdicts.selectExpr(
         "name AS municipality",
         f"{SUBSET} AS subset",
         "meets_budget",
@@ -129,17 +118,14 @@ def budget_verdict_model(
     scored = with_standard_scores(checkpointed(places), [*measures, *SHARES.values()], IS_TRAIN)
     terms = [SHARE_LEAD, *[f"z_{name}" for name in measures]]
     features = scored.withColumn("measures", feature_vector(terms))
-    parties = CountVectorizer(
-        inputCol="parties", outputCol="governing", minDF=MIN_PARTY_SHARE, vocabSize=MAX_PARTIES, binary=True
-    )
-    encoder = Pipeline(
-        stages=[
+    encoder = PipelineModel(
+        [
             VectorSizeHint(inputCol="measures", size=len(terms), handleInvalid="optimistic"),
-            parties,
+            HashingTF(inputCol="parties", outputCol="governing", numFeatures=PARTY_FEATURES, binary=True),
             VectorAssembler(inputCols=["measures", "governing"], outputCol="features"),
         ]
     )
-    features = encoder.fit(features.where(IS_TRAIN)).transform(features)
+    features = encoder.transform(features)
     estimates = with_probability(features, features.where(IS_TRAIN), WEIGHT_PENALTY)
     result = checkpointed(estimates.select("municipality", "subset", "meets_budget", "probability"))
     area = area_under_curve(result.where(IS_TEST), "probability", "meets_budget")

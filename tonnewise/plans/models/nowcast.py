@@ -11,17 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonnewise.functions.text import text_array
 from tonnewise.operators.joins import look_up, measured
 from tonnewise.operators.learning import clipped, feature_vector, with_linear_estimate
 from tonnewise.operators.ordered import exact_medians
-from tonnewise.plans.inventory.cube import AT_LEVEL, IS_SECTOR, PLACE, current_rows, read_inventory, sector_names
+from tonnewise.plans.inventory.cube import AT_LEVEL, IS_SECTOR, PLACE, Years, current_rows, read_inventory
 from tonnewise.plans.models.scores import report_scores
-from tonnewise.plans.outlook.territories import fitted_years, tonnes_in
 from tonnewise.settings import HORIZON, MUNICIPAL, Horizon
 from tonnewise.sources.folders import checkpointed
 
 LAGS = (1, 2, 3)
+TERMS = (*[f"disagreement_{lag}" for lag in LAGS], "relative_slope")
 # Limits, as shares of a series' size, that keep outliers from steering the regression.
 MAX_DISAGREEMENT = 0.15
 MAX_CORRECTION = 0.3
@@ -32,27 +31,42 @@ def _middle(terms: Sequence[str]) -> str:
     return f"sort_array(array({', '.join(terms)}))[{len(terms) // 2}]"
 
 
-def _with_features(series: DataFrame, year: int, base_year: int, sector_count: int) -> DataFrame:
-    """Add the ``start`` value for ``year``, the series' ``size`` and the ``features``, all from earlier years."""
-    earlier = {lag: tonnes_in(year - lag) for lag in LAGS}
-    slopes = [f"({tonnes} - {tonnes_in(base_year)}) / {year - lag - base_year}" for lag, tonnes in earlier.items()]
+def _with_terms(series: DataFrame, years: Years, year: int, base_year: int) -> DataFrame:
+    """Add the ``start`` value for ``year``, the series' ``size`` and the ``TERMS``, all from earlier years."""
+    earlier = {lag: years.tonnes(year - lag) for lag in LAGS}
+    slopes = [f"({tonnes} - {years.tonnes(base_year)}) / {year - lag - base_year}" for lag, tonnes in earlier.items()]
     guesses = [f"({tonnes} + {lag} * slope)" for lag, tonnes in earlier.items()]
     terms = [
         *[clipped(f"try_divide({guess} - start, size)", MAX_DISAGREEMENT) for guess in guesses],
         clipped("try_divide(slope, size)", MAX_SLOPE),
-        *[f"sector_no = {number}" for number in range(2, sector_count + 1)],
     ]
     sizes = [f"abs({tonnes})" for tonnes in earlier.values()]
     return (
         series.selectExpr("*", f"{_middle(slopes)} AS slope", f"{_middle(sizes)} AS size")
         .selectExpr("*", f"{_middle(guesses)} AS start")
-        .withColumn("features", feature_vector(terms))
+        .selectExpr("*", *[f"coalesce({term}, 0D) AS {name}" for name, term in zip(TERMS, terms)])
     )
 
 
-def _scores(nowcasts: DataFrame, year: int) -> DataFrame:
+def _with_correction(rows: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add the estimate of the examples' ``miss`` from the ``TERMS``, with an intercept per sector, as ``correction``.
+
+    Measuring everything from its sector's mean gives those intercepts without a feature per sector.
+    """
+    means = F.struct(*[F.avg(name).alias(name) for name in (*TERMS, "miss")]).alias("usual")
+    usual = measured(examples.groupBy("sector").agg(means))
+
+    def centred(series: DataFrame) -> DataFrame:
+        features = feature_vector([f"{name} - usual.{name}" for name in TERMS])
+        return look_up(series, usual, ["sector"]).withColumn("features", features)
+
+    labelled = centred(examples).selectExpr("features", "miss - usual.miss AS label")
+    return with_linear_estimate(centred(rows), labelled, "excess").selectExpr("*", "usual.miss + excess AS correction")
+
+
+def _scores(nowcasts: DataFrame, years: Years) -> DataFrame:
     """The summed absolute error beside that of growing every series by its sector's median rate."""
-    latest, before = tonnes_in(year - 1), tonnes_in(year - 2)
+    latest, before = years.tonnes(years.last - 1), years.tonnes(years.last - 2)
     growth = nowcasts.selectExpr("sector", f"try_divide({latest}, {before}) AS growth")
     rates = measured(exact_medians(growth, ["sector"], "growth", "rate"))
     return look_up(nowcasts, rates, ["sector"]).selectExpr(
@@ -66,21 +80,15 @@ def next_year_emission_model(
     spark: SparkSession, data_dir: str, output: str | None = None, horizon: Horizon = HORIZON
 ) -> DataFrame:
     """Predict the last observed year from the years before it; the errors are reported to ``output``."""
-    year, base_year = horizon.last_year, horizon.base_year
-    known = list(fitted_years(base_year, year - 1).values())
     rows = read_inventory(spark, data_dir).where(f"{IS_SECTOR} AND {AT_LEVEL[MUNICIPAL]}")
+    years, base_year = Years.of(rows, horizon), horizon.base_year
+    known = list(years.between(base_year, years.last - 1).values())
     complete = current_rows(rows, ("sector", *PLACE)).dropna(subset=known)
-    series = checkpointed(complete.selectExpr(*PLACE, "sector", *known, f"{tonnes_in(year)} AS actual"))
-    sectors = sector_names(series)
-    series = series.withColumn("sector_no", F.array_position(text_array(sectors), F.col("sector")))
-
-    miss = clipped(f"try_divide({tonnes_in(year - 1)} - start, size)", MAX_CORRECTION)
-    examples = _with_features(series, year - 1, base_year, len(sectors)).where("size > 0")
-    corrected = with_linear_estimate(
-        _with_features(series, year, base_year, len(sectors)),
-        examples.selectExpr("features", f"{miss} AS label"),
-        "correction",
-    )
+    series = checkpointed(complete.selectExpr(*PLACE, "sector", *known, f"{years.tonnes()} AS actual"))
+
+    miss = clipped(f"try_divide({years.tonnes(years.last - 1)} - start, size)", MAX_CORRECTION)
+    examples = _with_terms(series, years, years.last - 1, base_year).selectExpr("*", f"{miss} AS miss")
+    corrected = _with_correction(_with_terms(series, years, years.last, base_year), examples.dropna(subset="miss"))
     nowcasts = corrected.selectExpr("*", "greatest(start + size * coalesce(correction, 0D), 0D) AS predicted")
-    report_scores(_scores(nowcasts, year), "next_year_emission_model", output)
+    report_scores(_scores(nowcasts, years), "next_year_emission_model", output)
     return nowcasts.selectExpr(*PLACE, "sector", "actual", "predicted")

@@ -15,22 +15,16 @@ from tonnewise.functions.projection import (
 )
 from tonnewise.operators.frames import grid
 from tonnewise.operators.trends import with_median_slope
-from tonnewise.plans.inventory.cube import read_inventory
-from tonnewise.plans.outlook.territories import (
-    fitted_years,
-    municipal_outlook,
-    municipal_totals,
-    territory_outlooks,
-    trend_line,
-)
+from tonnewise.plans.inventory.cube import Years, read_inventory
+from tonnewise.plans.outlook.territories import municipal_outlook, municipal_totals, territory_outlooks
 from tonnewise.plans.registry.hierarchy import Registry
 from tonnewise.settings import HORIZON, NAMING, Horizon, Naming
 
 
 def budget_path(spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON, naming: Naming = NAMING) -> DataFrame:
     """Each territory's yearly allowance beside its forecast, both with running totals."""
-    line, rate, first = trend_line(horizon), horizon.reduction_rate, horizon.current_year
     fitted = territory_outlooks(spark, data_dir, horizon, naming).where("baseline IS NOT NULL")
+    line, rate, first = Years.of(fitted, horizon).line, horizon.reduction_rate, horizon.current_year
     return fitted.withColumn("year", F.explode(years_between(first, horizon.end_year))).select(
         "level",
         "name",
@@ -46,8 +40,8 @@ def budget_exhaustion_year(
     spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON, naming: Naming = NAMING, milestone: int = 2030
 ) -> DataFrame:
     """The year in which each territory has spent its whole budget, its overshoot and its use by ``milestone``."""
-    line, first = trend_line(horizon), horizon.current_year
     fitted = territory_outlooks(spark, data_dir, horizon, naming).where("baseline IS NOT NULL")
+    line, first = Years.of(fitted, horizon).line, horizon.current_year
     return fitted.select(
         "level",
         "name",
@@ -86,13 +80,14 @@ def budget_scenarios(
     All scenarios use the municipalities that have an outlook under ``horizon``, and share one scan.
     """
     totals = municipal_totals(read_inventory(spark, data_dir), Registry.read(spark, data_dir, naming))
-    fits = totals.dropna(subset=list(fitted_years(horizon.cutoff_year, horizon.last_year).values()))
+    years = Years.of(totals, horizon)
+    fits = totals.dropna(subset=list(years.fitted.values()))
     for cutoff in cutoff_years:
-        fits = with_median_slope(fits, fitted_years(cutoff, horizon.last_year))
+        fits = with_median_slope(fits, years.between(cutoff, years.last))
         fits = fits.drop("slope_lo", "slope_hi").withColumnRenamed("slope", f"slope_from_{cutoff}")
     slopes = ", ".join(f"{cutoff}, slope_from_{cutoff}" for cutoff in cutoff_years)
 
-    line, first = trend_line(horizon), horizon.current_year
+    line, first = years.line, horizon.current_year
     cases = (
         fits.selectExpr("*", f"stack({len(cutoff_years)}, {slopes}) AS (cutoff_year, slope)")
         .withColumn("end_year", F.explode(F.lit(list(end_years))))

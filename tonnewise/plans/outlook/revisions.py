@@ -7,14 +7,8 @@ from pyspark.sql import functions as F
 
 from tonnewise.functions.projection import TrendLine, budget_total, within_budget
 from tonnewise.operators.trends import with_anchor, with_median_slope
-from tonnewise.plans.inventory.cube import VERSION, VERSION_COLUMNS, current_rows, read_inventory
-from tonnewise.plans.outlook.territories import (
-    VERDICT,
-    fitted_years,
-    municipal_total_rows,
-    municipal_totals,
-    with_outlook,
-)
+from tonnewise.plans.inventory.cube import VERSION, VERSION_COLUMNS, Years, current_rows, read_inventory
+from tonnewise.plans.outlook.territories import VERDICT, municipal_total_rows, municipal_totals, with_outlook
 from tonnewise.plans.registry.hierarchy import Registry
 from tonnewise.settings import EDITION_LAG, HORIZON, NAMING, Horizon, Naming
 from tonnewise.sources.folders import checkpointed, output_folder
@@ -58,7 +52,8 @@ def outlook_incremental_refresh(
     store.upsert(stored_outlooks(early_totals, horizon), FIRST_LOAD)
     refresh_outlooks(inventory.where(~is_early), store, horizon)
 
-    first = store.read(as_of=FIRST_LOAD).selectExpr("municipality", "struct(row_id, trend_total, meets_budget) AS old")
+    old = "struct(row_id, trend_total, meets_budget) AS old"
+    first = store.read(only=[FIRST_LOAD]).selectExpr("municipality", old)
     return first.join(store.read(), "municipality").selectExpr(
         "municipality",
         "row_id IS DISTINCT FROM old.row_id AS refreshed",
@@ -74,7 +69,7 @@ def outlook_incremental_refresh(
 def outlook_by_edition(spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON) -> DataFrame:
     """Each municipality's outlook as it stood in the year of each edition, and whether the verdict flipped."""
     totals = current_rows(municipal_total_rows(read_inventory(spark, data_dir)), ["edition", "municipality"])
-    years = fitted_years(horizon.cutoff_year, horizon.last_year)
+    years = Years.of(totals, horizon).fitted
     is_due = {year: f"edition >= {year + EDITION_LAG}" for year in years}
     is_complete = " AND ".join(f"NOT ({is_due[year]} AND {tonnes} IS NULL)" for year, tonnes in years.items())
     # Hiding the years that an edition cannot know lets one fit with gaps serve all editions.

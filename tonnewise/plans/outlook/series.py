@@ -12,22 +12,17 @@ from tonnewise.plans.inventory.cube import (
     LEVEL,
     PLACE,
     SERIES,
+    Years,
     current_rows,
     read_inventory,
 )
-from tonnewise.plans.outlook.territories import (
-    VERDICT,
-    fitted_years,
-    tonnes_in,
-    trend_line,
-    with_growth_rate,
-    with_outlook,
-)
+from tonnewise.plans.outlook.territories import VERDICT, with_growth_rate, with_outlook
 from tonnewise.settings import HORIZON, Horizon
 
 
-def _complete_series(inventory: DataFrame, years: dict[int, str]) -> DataFrame:
-    return current_rows(inventory).dropna(subset=list(years.values()))
+def _complete_series(inventory: DataFrame, horizon: Horizon) -> tuple[DataFrame, Years]:
+    years = Years.of(inventory, horizon)
+    return current_rows(inventory).dropna(subset=list(years.fitted.values())), years
 
 
 def _median(sorted_values: str, count: int) -> str:
@@ -36,8 +31,9 @@ def _median(sorted_values: str, count: int) -> str:
 
 def trend_fit(spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON) -> DataFrame:
     """The robust slope of every series on whichever recent years it has, with the range of tied slopes."""
-    years = fitted_years(horizon.cutoff_year, horizon.last_year)
-    fitted = with_median_slope(current_rows(read_inventory(spark, data_dir)), years, allow_gaps=True)
+    series = current_rows(read_inventory(spark, data_dir))
+    years = Years.of(series, horizon).fitted
+    fitted = with_median_slope(series, years, allow_gaps=True)
     return with_anchor(fitted, years).selectExpr(
         *SERIES,
         " + ".join(f"nvl2({tonnes}, 1, 0)" for tonnes in years.values()) + " AS points",
@@ -51,23 +47,19 @@ def trend_fit(spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON) ->
 
 def series_cagr(spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON) -> DataFrame:
     """The compound annual change of every series between the base year and the last year."""
-    return with_growth_rate(current_rows(read_inventory(spark, data_dir)), horizon).selectExpr(
-        *SERIES,
-        f"{tonnes_in(horizon.base_year)} AS start_tonnes",
-        f"{tonnes_in(horizon.last_year)} AS end_tonnes",
-        "cagr_percent",
+    series = current_rows(read_inventory(spark, data_dir))
+    years = Years.of(series, horizon)
+    return with_growth_rate(series, horizon).selectExpr(
+        *SERIES, f"{years.tonnes(horizon.base_year)} AS start_tonnes", f"{years.tonnes()} AS end_tonnes", "cagr_percent"
     )
 
 
 def emission_projection(spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON) -> DataFrame:
     """Yearly values of every complete total and sector: ``approximated`` up to the current year, then ``trend``."""
-    years = fitted_years(horizon.cutoff_year, horizon.last_year)
-    fitted = with_median_slope(_complete_series(read_inventory(spark, data_dir).where(IS_SUBTOTAL), years), years)
-    spans = {
-        "approximated": (horizon.last_year, horizon.current_year),
-        "trend": (horizon.current_year, horizon.end_year),
-    }
-    return project(fitted, trend_line(horizon), spans).selectExpr("sector", *PLACE, "kind", "year", "tonnes")
+    series, years = _complete_series(read_inventory(spark, data_dir).where(IS_SUBTOTAL), horizon)
+    fitted = with_median_slope(series, years.fitted)
+    spans = {"approximated": (years.last, horizon.current_year), "trend": (horizon.current_year, horizon.end_year)}
+    return project(fitted, years.line, spans).selectExpr("sector", *PLACE, "kind", "year", "tonnes")
 
 
 def sector_outlook(spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON) -> DataFrame:
@@ -88,9 +80,9 @@ def trend_outliers(
 
     A value may be off by ``tolerance_tonnes`` plus ``tolerance_share`` of the series' median size.
     """
-    years = fitted_years(horizon.cutoff_year, horizon.last_year)
-    last = horizon.last_year
-    fitted = with_median_slope(_complete_series(read_inventory(spark, data_dir), years), years)
+    series, found = _complete_series(read_inventory(spark, data_dir), horizon)
+    years, last = found.fitted, found.last
+    fitted = with_median_slope(series, years)
     levels = ", ".join(f"{tonnes} - slope * {year - last}" for year, tonnes in years.items())
     sizes = ", ".join(f"abs({tonnes})" for tonnes in years.values())
     points = ", ".join(f"{year}, {tonnes}" for year, tonnes in years.items())
@@ -110,15 +102,13 @@ def trend_outliers(
 
 def trend_backtest(spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON) -> DataFrame:
     """How well the robust, the least-squares and a flat trend predict the last year from the years before."""
-    years = fitted_years(horizon.cutoff_year, horizon.last_year)
-    known = fitted_years(horizon.cutoff_year, horizon.last_year - 1)
-    actual = tonnes_in(horizon.last_year)
-    series = _complete_series(read_inventory(spark, data_dir).where(f"{IS_SUBTOTAL} AND {HAS_LEVEL}"), years)
+    series, years = _complete_series(read_inventory(spark, data_dir).where(f"{IS_SUBTOTAL} AND {HAS_LEVEL}"), horizon)
+    known, actual = years.between(years.first, years.last - 1), years.tonnes()
     fitted = with_median_slope(series, known).withColumn("least_squares", least_squares_slope(known))
     methods = fitted.selectExpr(
         "*", LEVEL, "stack(3, 'lad', slope, 'ols', least_squares, 'flat', 0D) AS (method, method_slope)"
     )
-    prediction = TrendLine(max(known), known[max(known)], "method_slope").at(horizon.last_year)
+    prediction = TrendLine(max(known), known[max(known)], "method_slope").at(years.last)
     return (
         methods.withColumn("error", prediction - F.col(actual))
         .groupBy("level", "sector", "method")

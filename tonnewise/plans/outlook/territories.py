@@ -8,15 +8,16 @@ territory meets its budget if the trend emits no more than that up to the end ye
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonnewise.functions.projection import TrendLine, growth_rate_percent, within_budget
-from tonnewise.operators.trends import with_budget_verdict, with_median_slope
+from tonnewise.functions.projection import growth_rate_percent, within_budget
+from tonnewise.operators.trends import with_anchor, with_budget_verdict, with_median_slope
 from tonnewise.plans.inventory.cube import (
     AT_LEVEL,
     IS_TOTAL,
     LEVEL,
     TERRITORY_NAME,
-    TONNES,
     VERSION_COLUMNS,
+    Years,
+    all_tonnes,
     current_rows,
     read_inventory,
     region_members,
@@ -27,27 +28,11 @@ from tonnewise.settings import ALL, HORIZON, MUNICIPAL, NAMING, REGIONAL, Horizo
 VERDICT = ("slope", "baseline", "trend_total", "budget_total", "meets_budget")
 
 
-def tonnes_in(year: int) -> str:
-    """The column with one year's tonnes."""
-    if year not in TONNES:
-        raise ValueError(f"the inventory has no column for {year}; its years are {list(TONNES)}")
-    return TONNES[year]
-
-
-def fitted_years(first_year: int, last_year: int) -> dict[int, str]:
-    """The inventory's columns in a range of years."""
-    return {year: tonnes for year, tonnes in TONNES.items() if first_year <= year <= last_year}
-
-
-def trend_line(horizon: Horizon) -> TrendLine:
-    """The line of an inventory row that has been given its ``slope``."""
-    return TrendLine(horizon.last_year, tonnes_in(horizon.last_year))
-
-
 def with_growth_rate(series: DataFrame, horizon: Horizon) -> DataFrame:
     """Add ``cagr_percent``, the compound annual change from the base year to the last observation."""
-    first, last = horizon.base_year, horizon.last_year
-    return series.withColumn("cagr_percent", growth_rate_percent(tonnes_in(first), tonnes_in(last), last - first))
+    years = Years.of(series, horizon)
+    base = years.columns.get(horizon.base_year, "double(NULL)")
+    return series.withColumn("cagr_percent", growth_rate_percent(base, years.tonnes(), years.last - horizon.base_year))
 
 
 def with_outlook(series: DataFrame, horizon: Horizon) -> DataFrame:
@@ -55,15 +40,16 @@ def with_outlook(series: DataFrame, horizon: Horizon) -> DataFrame:
 
     A missing number in any fitted year gives a null slope, and with it a null forecast and verdict.
     """
-    fitted = with_median_slope(series, fitted_years(horizon.cutoff_year, horizon.last_year))
-    judged = with_budget_verdict(fitted, trend_line(horizon), horizon, TONNES.get(horizon.current_year))
+    years = Years.of(series, horizon)
+    fitted = with_median_slope(series, years.fitted)
+    judged = with_budget_verdict(fitted, years.line, horizon, years.columns.get(horizon.current_year))
     return with_growth_rate(judged, horizon)
 
 
 def municipal_total_rows(inventory: DataFrame) -> DataFrame:
     """All municipal totals. The region is left out: a municipality's region is the registry's."""
     totals = inventory.where(f"{IS_TOTAL} AND {AT_LEVEL[MUNICIPAL]}")
-    return totals.selectExpr("municipality", "edition", *VERSION_COLUMNS, *TONNES.values())
+    return totals.selectExpr("municipality", "edition", *VERSION_COLUMNS, *all_tonnes(totals))
 
 
 def municipal_totals(inventory: DataFrame, registry: Registry) -> DataFrame:
@@ -75,13 +61,13 @@ def municipal_totals(inventory: DataFrame, registry: Registry) -> DataFrame:
 def regional_totals(inventory: DataFrame) -> DataFrame:
     """The newest stored total of every region."""
     totals = current_rows(inventory.where(f"{IS_TOTAL} AND {AT_LEVEL[REGIONAL]}"), ["region"])
-    return totals.selectExpr("region", *TONNES.values())
+    return totals.selectExpr("region", *all_tonnes(totals))
 
 
 def territory_totals(inventory: DataFrame, municipalities: DataFrame) -> DataFrame:
     """The totals of both levels from one scan: all regions, and the ``municipalities`` with their own columns."""
     rows = inventory.where(f"{IS_TOTAL} AND region != '{ALL}'").selectExpr(
-        LEVEL, TERRITORY_NAME, *VERSION_COLUMNS, *TONNES.values()
+        LEVEL, TERRITORY_NAME, *VERSION_COLUMNS, *all_tonnes(inventory)
     )
     registered = municipalities.selectExpr("*", f"'{MUNICIPAL}' AS level", "true AS registered")
     both = current_rows(rows, ["level", "name"]).join(registered, ["name", "level"], "full")
@@ -117,6 +103,26 @@ def regional_outlook(spark: SparkSession, data_dir: str, horizon: Horizon = HORI
     )
 
 
+def total_gaps(spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON, naming: Naming = NAMING) -> DataFrame:
+    """Exactly the municipalities and regions that get no outlook, with the years to ask the source for.
+
+    ``has_total`` is false for a registered municipality that the inventory has no total row for.
+    """
+    names = Registry.read(spark, data_dir, naming).municipality_names
+    totals = territory_totals(read_inventory(spark, data_dir), names)
+    years = Years.of(totals, horizon)
+    due = years.fitted | {years.last: years.tonnes()}
+    missing = ", ".join(f"nvl2({tonnes}, NULL, '{year}')" for year, tonnes in due.items())
+    gaps = with_anchor(totals, due).selectExpr(
+        "level",
+        "name",
+        "row_id IS NOT NULL AS has_total",
+        f"concat_ws(',', {missing}) AS missing_years",
+        "anchor_year AS last_observed_year",
+    )
+    return gaps.where(f"missing_years != '' OR {len(due) < 2}")
+
+
 def region_bottom_up_outlook(
     spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON, naming: Naming = NAMING
 ) -> DataFrame:

@@ -5,12 +5,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonnewise.functions.names import from_genitive_name, from_official_name, stem
+from tonnewise.functions.names import from_genitive_name, from_official_name, stem, without_final_suffix
 from tonnewise.functions.text import trim
 from tonnewise.operators.frames import stacked
-from tonnewise.operators.joins import look_up
-from tonnewise.operators.picking import first_listed
+from tonnewise.operators.joins import is_small, look_up
+from tonnewise.operators.picking import first_entry, first_listed
 from tonnewise.settings import NAMING, Naming
+from tonnewise.sources.folders import checkpointed
 from tonnewise.sources.tables import read_list, read_table
 
 
@@ -47,6 +48,12 @@ class Registry:
         """One row per ``municipality`` name, with the ``code`` and ``region`` of its first line."""
         return first_listed(self.hierarchy, "municipality")
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        """The municipalities as a source for ``gather``: each ``name`` with the code and region of its ``line``."""
+        named = self.hierarchy.where("municipality IS NOT NULL")
+        return named.select(F.expr("municipality AS name"), first_entry("code", "region").alias("line"))
+
     @cached_property
     def municipality_names(self) -> DataFrame:
         """The distinct ``name`` of every municipality."""
@@ -69,14 +76,30 @@ class Registry:
         return self._mark_protected(rows, raw).withColumn(name, cleaned).drop("_protected")
 
     @cached_property
-    def _protected_stems(self) -> DataFrame:
-        return self.municipality_names.where("endswith(name, 's')").selectExpr("name AS _stem", "true AS _protected")
+    def suffixed_names(self) -> DataFrame:
+        """Each ``registered_name`` that has a suffix or padding, with its ``short_name``."""
+        names, _ = self._irregular_names
+        shortened = names.select(F.expr("name AS registered_name"), without_final_suffix("name").alias("short_name"))
+        return shortened.where("short_name != registered_name")
+
+    @cached_property
+    def _irregular_names(self) -> tuple[DataFrame, bool]:
+        """The names that the cleaning rules must know, and whether they are few enough to be broadcast."""
+        name = F.col("name")
+        names = checkpointed(self.municipality_names.where(name.endswith("s") | (without_final_suffix(name) != name)))
+        return (F.broadcast(names), True) if is_small(names) else (names, False)
 
     def _mark_protected(self, rows: DataFrame, raw: str) -> DataFrame:
         if self.naming.protected_names is not None:
             return rows.withColumn("_protected", stem(raw).isin(*self.naming.protected_names))
-        # These names grow with the registry, so they are joined and never collected.
-        return look_up(rows.withColumn("_stem", stem(raw)), self._protected_stems, ["_stem"]).drop("_stem")
+        names, is_broadcast = self._irregular_names
+        stems = names.where("endswith(name, 's')").selectExpr("name AS _stem", "true AS _protected")
+        rows = rows.withColumn("_stem", stem(raw))
+        if is_broadcast:
+            return rows.join(stems, "_stem", "left").drop("_stem")
+        # Only the rows that can match are shuffled.
+        marked = look_up(rows.where("endswith(_stem, 's')"), stems, ["_stem"])
+        return marked.unionByName(rows.where("endswith(_stem, 's') IS NOT TRUE"), True).drop("_stem")
 
 
 def code_hierarchy(spark: SparkSession, data_dir: str, naming: Naming = NAMING) -> DataFrame:

@@ -9,11 +9,12 @@ from tonnewise.operators.frames import grid
 from tonnewise.operators.joins import attach_all, look_up
 from tonnewise.operators.ordered import Slices, exact_medians, value_positions
 from tonnewise.operators.picking import first_listed
+from tonnewise.plans.indicators.municipal import municipal_facts
 from tonnewise.plans.indicators.policy import read_coalitions, read_plans, read_procurement
 from tonnewise.plans.inventory.cube import read_inventory
 from tonnewise.plans.outlook.territories import municipal_totals, with_growth_rate, with_outlook
 from tonnewise.plans.registry.hierarchy import Registry
-from tonnewise.plans.reports.territories import DECIMALS, MUNICIPAL_FIELDS, reported_municipalities, rounded
+from tonnewise.plans.reports.territories import DECIMALS, MUNICIPAL_FIELDS, rounded
 from tonnewise.settings import HORIZON, MUNICIPAL, NAMING, Horizon, Naming
 from tonnewise.sources.folders import checkpointed
 
@@ -25,7 +26,8 @@ INDICATORS = sorted(LOWER_IS_BETTER + HIGHER_IS_BETTER)
 def published_indicators(spark: SparkSession, data_dir: str, horizon: Horizon, naming: Naming) -> DataFrame:
     """``name``, ``region`` and the rounded ``INDICATORS`` of every reported municipality, computed once."""
     registry = Registry.read(spark, data_dir, naming)
-    reported = reported_municipalities(spark, data_dir, read_inventory(spark, data_dir), registry)
+    facts = municipal_facts(spark, data_dir, read_inventory(spark, data_dir), registry, with_politics=False)
+    reported = facts.where("has_consumption")
     values = with_growth_rate(reported, horizon).selectExpr(
         "name", "region", *[f"double({MUNICIPAL_FIELDS[indicator]}) AS {indicator}" for indicator in INDICATORS]
     )

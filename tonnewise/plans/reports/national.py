@@ -42,15 +42,15 @@ def _country_emblems(countries: DataFrame, responses: DataFrame, base_url: str)
 
 
 def national_documents(
-    spark: SparkSession, data_dir: str, folder: str, decimals: int = DECIMALS, base_url: str = BASE_URL
+    cells: DataFrame, responses: DataFrame, folder: str, decimals: int = DECIMALS, base_url: str = BASE_URL
 ) -> DataFrame:
     """One document per workbook. Cells that are no number are written to ``<folder>/invalid_cells`` first."""
-    figures = screened_figures(read_table(spark, data_dir, "sheet_cells"), f"{folder}/invalid_cells")
+    figures = screened_figures(cells, f"{folder}/invalid_cells")
     tonnes, category = round_scaled(F.col("tonnes"), decimals), F.col("category")
     books = figures.groupBy("book_id", "country").agg(
         *[year_map(tonnes, where=category == name).alias(series) for name, series in SERIES_NAMES.items()]
     )
-    emblems = _country_emblems(figures.select("country"), read_table(spark, data_dir, "entity_responses"), base_url)
+    emblems = _country_emblems(figures.select("country"), responses, base_url)
     return look_up(books, emblems, ["country"]).select("book_id", "country", "logoUrl", *SERIES_NAMES.values())
 
 
@@ -59,5 +59,6 @@ def national_report(
 ) -> DataFrame:
     """Publish the national report and return the written figures, one row each."""
     folder = output_folder(spark, output, "national_report")
-    written = write_documents(national_documents(spark, data_dir, folder, decimals, base_url), folder)
+    cells, responses = (read_table(spark, data_dir, name) for name in ("sheet_cells", "entity_responses"))
+    written = write_documents(national_documents(cells, responses, folder, decimals, base_url), folder)
     return unfold_year_maps(written, ["book_id", "country", "logoUrl"], list(SERIES_NAMES.values()))

@@ -16,16 +16,28 @@ from tonnewise.plans.inventory.cube import (
     IS_TOTAL,
     LEVEL,
     SERIES,
-    TONNES,
     VERSION_COLUMNS,
+    all_tonnes,
+    main_sectors,
     read_inventory,
-    sector_names,
 )
 from tonnewise.plans.registry.hierarchy import Registry
 from tonnewise.plans.reports import national, sectors, territories
-from tonnewise.settings import HORIZON, LEVELS, MUNICIPAL, NAMING, NATIONAL, REGIONAL, Horizon, Naming
+from tonnewise.settings import (
+    HORIZON,
+    LEVELS,
+    MUNICIPAL,
+    NAMING,
+    NATIONAL,
+    REGIONAL,
+    TRANSPORT,
+    Horizon,
+    Naming,
+    Transport,
+)
 from tonnewise.sources.datasets import write_documents, write_table
 from tonnewise.sources.folders import checkpointed, output_folder, scratch_folder
+from tonnewise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +65,9 @@ def publish_all_datasets(
     output_path: str | None = None,
     horizon: Horizon = HORIZON,
     naming: Naming = NAMING,
+    transport: Transport = TRANSPORT,
+    inventory: DataFrame | None = None,
+    responses: DataFrame | None = None,
 ) -> DataFrame:
     """Publish the indicator report and the sector report of each level, and summarise what was written.
 
@@ -65,18 +80,26 @@ def publish_all_datasets(
         output_path: another folder for the indicator report; only with a single level.
         horizon: years and reduction rate of the outlooks.
         naming: how the sources write codes and names.
+        transport: the charger snapshot, the years of the car shares and their unit.
+        inventory: rows with tonnes to use in place of the folder's inventory, such as a merged one.
+        responses: knowledge base responses to use in place of the folder's.
     """
     levels = checked_levels(levels, output_path)
     root = output_folder(spark, output, "datasets")
-    inventory, registry = read_inventory(spark, data_dir), Registry.read(spark, data_dir, naming)
+    registry = Registry.read(spark, data_dir, naming)
+    inventory = read_inventory(spark, data_dir) if inventory is None else inventory
+
+    def national_documents(folder: str, *rounding: int) -> DataFrame:
+        answers = read_table(spark, data_dir, "entity_responses") if responses is None else responses
+        return national.national_documents(read_table(spark, data_dir, "sheet_cells"), answers, folder, *rounding)
 
     def report(level: str, totals: DataFrame) -> Dataset:
         name = f"{level}_report"
         folder = output_path or f"{root}/{name}"
         builders = {
-            MUNICIPAL: partial(territories.municipal_documents, spark, data_dir, totals, registry, horizon),
-            REGIONAL: partial(territories.regional_documents, spark, data_dir, totals, registry, horizon),
-            NATIONAL: partial(national.national_documents, spark, data_dir, folder),
+            MUNICIPAL: partial(territories.municipal_documents, spark, data_dir, totals, registry, horizon, transport),
+            REGIONAL: partial(territories.regional_documents, spark, data_dir, totals, registry, horizon, transport),
+            NATIONAL: partial(national_documents, folder),
         }
         return Dataset(name, level, folder, NAME_FIELDS[level], builders[level])
 
@@ -117,7 +140,7 @@ def _published_rows(inventory: DataFrame, levels: Sequence[str]) -> Iterator[Dat
     For several levels the large table is parsed once and staged, so that each dataset reads only its own part.
     """
     rows = inventory.where(f"{IS_SUBTOTAL} AND {HAS_LEVEL}").selectExpr(
-        *SERIES, "edition", *VERSION_COLUMNS, *TONNES.values(), LEVEL, f"{IS_TOTAL} AS is_total"
+        *SERIES, "edition", *VERSION_COLUMNS, *all_tonnes(inventory), LEVEL, f"{IS_TOTAL} AS is_total"
     )
     with scratch_folder(inventory.sparkSession) as scratch:
         yield write_table(rows, scratch, partition_by=["level", "is_total"]) if len(levels) > 1 else rows
@@ -126,7 +149,7 @@ def _published_rows(inventory: DataFrame, levels: Sequence[str]) -> Iterator[Dat
 def _sector_datasets(
     inventory: DataFrame, rows: DataFrame, levels: Sequence[str], root: str, output_path: str | None = None
 ) -> list[Dataset]:
-    all_sectors = sector_names(inventory)
+    all_sectors = checkpointed(main_sectors(inventory)).scalar()
 
     def report(level: str) -> Dataset:
         name = f"{level}_sector_report"

@@ -1,7 +1,5 @@
 """The sector reports: per territory, a map from year to a map from main sector to stored tonnes."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +9,10 @@ from tonnewise.plans.inventory.cube import (
     AT_LEVEL,
     IS_SECTOR,
     TERRITORY_NAME,
-    TONNES,
-    current_by_label,
+    Years,
+    current_by_sector,
+    main_sectors,
     read_inventory,
-    sector_names,
 )
 from tonnewise.settings import MUNICIPAL, NATIONAL, REGIONAL
 from tonnewise.sources.datasets import write_documents
@@ -23,23 +21,23 @@ from tonnewise.sources.folders import output_folder
 DECIMALS = 2
 
 
-def sector_documents(inventory: DataFrame, level: str, sectors: Sequence[str], decimals: int = DECIMALS) -> DataFrame:
+def sector_documents(inventory: DataFrame, level: str, sectors: Column, decimals: int = DECIMALS) -> DataFrame:
     """One document per name at a level. Each holds all years and all ``sectors``, with null for what is missing."""
 
     def figures(_year: Column, position: Column) -> Column:
         in_year = F.transform("by_sector", lambda years: years[position])
-        rounded = F.transform(in_year, lambda tonnes: round_exactly(tonnes, decimals))
-        return F.map_from_arrays(text_array(sectors), rounded)
+        return F.map_from_arrays("sectors", F.transform(in_year, lambda tonnes: round_exactly(tonnes, decimals)))
 
     rows = inventory.where(f"{IS_SECTOR} AND {AT_LEVEL[level]}").selectExpr("*", TERRITORY_NAME)
-    years = text_array(map(str, TONNES))
-    territories = current_by_label(rows, ["name"], "sector", sectors, F.array(*TONNES.values()))
+    columns = Years.of(rows).columns
+    years = text_array(map(str, columns))
+    territories = current_by_sector(rows, ["name"], sectors, F.array(*columns.values()))
     return territories.select("name", F.map_from_arrays(years, F.transform(years, figures)).alias("sectors"))
 
 
 def _publish(spark: SparkSession, data_dir: str, level: str, output: str | None, decimals: int) -> DataFrame:
     inventory = read_inventory(spark, data_dir)
-    documents = sector_documents(inventory, level, sector_names(inventory), decimals)
+    documents = sector_documents(inventory, level, main_sectors(inventory).scalar(), decimals)
     written = write_documents(documents, output_folder(spark, output, f"{level}_sector_report"))
     years = written.selectExpr("name", "explode(sectors) AS (year, figures)")
     return years.selectExpr("name", "int(year) AS year", "explode(figures) AS (sector, tonnes)")

@@ -1,7 +1,7 @@
 """The indicator reports of municipalities and regions: one JSON document per territory.
 
-Every source is first reduced to one row per name. The joins then share one partitioning, and a name that
-is repeated in a source can neither multiply documents nor overload a task.
+Every source is reduced to one row per name before it is shuffled, so a name that is repeated in a source can neither
+multiply documents nor overload a task.
 """
 
 from collections.abc import Iterable
@@ -13,23 +13,15 @@ from tonnewise.functions.numbers import round_scaled
 from tonnewise.functions.projection import strictly_within_budget
 from tonnewise.functions.text import recode
 from tonnewise.operators.joins import attach_all
-from tonnewise.operators.picking import first_listed
 from tonnewise.operators.series import unfold_year_maps
-from tonnewise.plans.emblems.stored import read_stored_emblems, with_emblem
+from tonnewise.plans.emblems.stored import read_stored_emblems
 from tonnewise.plans.indicators.chargers import charger_ratios
-from tonnewise.plans.indicators.per_capita import read_consumption, read_lanes_per_capita
-from tonnewise.plans.indicators.policy import read_coalitions, read_plans, read_procurement
-from tonnewise.plans.indicators.vehicles import change_rates, read_shares
-from tonnewise.plans.inventory.cube import TONNES, read_inventory, region_members
-from tonnewise.plans.outlook.territories import (
-    municipal_totals,
-    regional_totals,
-    territory_outlooks,
-    trend_line,
-    with_outlook,
-)
+from tonnewise.plans.indicators.municipal import municipal_facts
+from tonnewise.plans.indicators.per_capita import read_consumption
+from tonnewise.plans.inventory.cube import Years, all_tonnes, read_inventory, region_members
+from tonnewise.plans.outlook.territories import regional_totals, territory_outlooks, with_outlook
 from tonnewise.plans.registry.hierarchy import Registry
-from tonnewise.settings import HORIZON, MUNICIPAL, NAMING, REGIONAL, Horizon, Naming
+from tonnewise.settings import HORIZON, MUNICIPAL, NAMING, REGIONAL, TRANSPORT, Horizon, Naming, Transport
 from tonnewise.sources.datasets import write_documents
 from tonnewise.sources.folders import checkpointed, output_folder
 from tonnewise.sources.tables import read_table
@@ -86,19 +78,17 @@ ROUNDED = (
 )
 
 
-def year_maps(horizon: Horizon, decimals: int | Column) -> dict[str, Column]:
-    """The observed, nowcast and forecast series of an outlook row as rounded maps, named as in ``YEAR_MAPS``."""
-    line = trend_line(horizon)
-    observed = ", ".join(f"'{year}', {tonnes}" for year, tonnes in TONNES.items())
+def with_year_maps(outlooks: DataFrame, horizon: Horizon, decimals: int | Column) -> DataFrame:
+    """Add the observed, nowcast and forecast series of each outlook as rounded maps, named as in ``YEAR_MAPS``."""
+    years = Years.of(outlooks, horizon)
+    observed = ", ".join(f"'{year}', {tonnes}" for year, tonnes in years.columns.items())
     maps = (
         F.expr(f"map({observed})"),
-        line.by_year(horizon.last_year, horizon.current_year),
-        line.by_year(horizon.current_year, horizon.end_year),
+        years.line.by_year(years.last, horizon.current_year),
+        years.line.by_year(horizon.current_year, horizon.end_year),
     )
-    return {
-        name: F.transform_values(series, lambda _, tonnes: round_scaled(tonnes, decimals))
-        for name, series in zip(YEAR_MAPS, maps)
-    }
+    published = [F.transform_values(series, lambda _, tonnes: round_scaled(tonnes, decimals)) for series in maps]
+    return outlooks.withColumns(dict(zip(YEAR_MAPS, published)))
 
 
 def rounded(rows: DataFrame, columns: Iterable[str], decimals: int) -> DataFrame:
@@ -110,28 +100,7 @@ def _with_published_outlook(territories: DataFrame, horizon: Horizon, decimals:
     # A sort reads its input twice, first to sample the key, so the joins are checkpointed. Fitting afterwards
     # keeps the year maps out of the shuffle.
     outlooks = with_outlook(checkpointed(territories).orderBy("name"), horizon)
-    return rounded(outlooks.withColumns(year_maps(horizon, decimals)), ROUNDED, decimals)
-
-
-def _charger_indicator(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
-    return charger_ratios(read_table(spark, data_dir, "charger_files"), [level]).select("name", "vehicles_per_point")
-
-
-def municipal_indicators(spark: SparkSession, data_dir: str, registry: Registry) -> list[DataFrame]:
-    """Bicycle lanes, chargers and procurement, each with one row per ``name``."""
-    return [
-        read_lanes_per_capita(spark, data_dir, registry.naming, first_only=True).select("name", "metres_per_capita"),
-        _charger_indicator(spark, data_dir, MUNICIPAL),
-        read_procurement(spark, data_dir, registry, first_only=True),
-    ]
-
-
-def reported_municipalities(spark: SparkSession, data_dir: str, inventory: DataFrame, registry: Registry) -> DataFrame:
-    """The municipalities that have a row in the consumption sheet, with their totals and numeric indicators."""
-    consumption = read_consumption(spark, data_dir, registry, MUNICIPAL, first_only=True)
-    totals = municipal_totals(inventory, registry).selectExpr("municipality AS name", "region", *TONNES.values())
-    growth = change_rates(read_shares(spark, data_dir, first_only=True), ["name"])
-    return attach_all(consumption, "name", [totals, growth, *municipal_indicators(spark, data_dir, registry)])
+    return rounded(with_year_maps(outlooks, horizon, decimals), ROUNDED, decimals)
 
 
 def municipal_documents(
@@ -140,19 +109,14 @@ def municipal_documents(
     inventory: DataFrame,
     registry: Registry,
     horizon: Horizon,
+    transport: Transport,
     decimals: int = DECIMALS[MUNICIPAL],
 ) -> DataFrame:
-    """The documents of the municipal report, sorted by name."""
-    emblems = read_stored_emblems(spark, data_dir, MUNICIPAL)
-    descriptions = [
-        read_plans(spark, data_dir, registry),
-        first_listed(read_coalitions(spark, data_dir, registry)),
-        with_emblem(registry.municipality_names, emblems, retry_without_suffix=True),
-    ]
-    complete = attach_all(reported_municipalities(spark, data_dir, inventory, registry), "name", descriptions)
-    return _with_published_outlook(complete, horizon, decimals).selectExpr(
-        *[f"{column} AS {field}" for field, column in MUNICIPAL_FIELDS.items()]
-    )
+    """The documents of the municipalities that have a row in the consumption sheet, sorted by name."""
+    reported = municipal_facts(spark, data_dir, inventory, registry, transport).where("has_consumption")
+    published = [column for column in reported.columns if column in MUNICIPAL_FIELDS.values()]
+    outlooks = _with_published_outlook(reported.select(*published, *all_tonnes(reported)), horizon, decimals)
+    return outlooks.selectExpr(*[f"{column} AS {field}" for field, column in MUNICIPAL_FIELDS.items()])
 
 
 def regional_documents(
@@ -161,12 +125,14 @@ def regional_documents(
     inventory: DataFrame,
     registry: Registry,
     horizon: Horizon,
+    transport: Transport,
     decimals: int = DECIMALS[REGIONAL],
 ) -> DataFrame:
     """The documents of the regional report, sorted by region. The verdict is taken on the rounded totals."""
     regions = regional_totals(inventory).join(region_members(inventory), "region", "left")
+    chargers = charger_ratios(read_table(spark, data_dir, "charger_files"), [REGIONAL], transport.charger_snapshot)
     indicators = [
-        _charger_indicator(spark, data_dir, REGIONAL),
+        chargers.select("name", "vehicles_per_point"),
         read_consumption(spark, data_dir, registry, REGIONAL, first_only=True),
         read_stored_emblems(spark, data_dir, REGIONAL),
     ]
@@ -178,6 +144,11 @@ def regional_documents(
     )
 
 
+def flat_municipal_rows(documents: DataFrame) -> DataFrame:
+    """Municipal documents without their year maps, and with the governing parties as one text."""
+    return documents.drop(*YEAR_MAPS).withColumn("politicalRule", F.array_join("politicalRule", ","))
+
+
 def municipal_report(
     spark: SparkSession,
     data_dir: str,
@@ -185,12 +156,12 @@ def municipal_report(
     horizon: Horizon = HORIZON,
     naming: Naming = NAMING,
     decimals: int = DECIMALS[MUNICIPAL],
+    transport: Transport = TRANSPORT,
 ) -> DataFrame:
     """Publish the municipal report and return the written documents as flat rows, without their year maps."""
     inventory, registry = read_inventory(spark, data_dir), Registry.read(spark, data_dir, naming)
-    documents = municipal_documents(spark, data_dir, inventory, registry, horizon, decimals)
-    written = write_documents(documents, output_folder(spark, output, "municipal_report"))
-    return written.drop(*YEAR_MAPS).withColumn("politicalRule", F.array_join("politicalRule", ","))
+    documents = municipal_documents(spark, data_dir, inventory, registry, horizon, transport, decimals)
+    return flat_municipal_rows(write_documents(documents, output_folder(spark, output, "municipal_report")))
 
 
 def regional_report(
@@ -200,10 +171,11 @@ def regional_report(
     horizon: Horizon = HORIZON,
     naming: Naming = NAMING,
     decimals: int = DECIMALS[REGIONAL],
+    transport: Transport = TRANSPORT,
 ) -> DataFrame:
     """Publish the regional report and return the written documents as flat rows, without their year maps."""
     inventory, registry = read_inventory(spark, data_dir), Registry.read(spark, data_dir, naming)
-    documents = regional_documents(spark, data_dir, inventory, registry, horizon, decimals)
+    documents = regional_documents(spark, data_dir, inventory, registry, horizon, transport, decimals)
     written = write_documents(documents, output_folder(spark, output, "regional_report"))
     return written.drop(*YEAR_MAPS).withColumn("municipalities", F.array_join("municipalities", "|"))
 
@@ -213,6 +185,6 @@ def series_maps(
 ) -> DataFrame:
     """Publish the three year maps of every municipality and region, and return the written entries as rows."""
     outlooks = territory_outlooks(spark, data_dir, horizon, naming)
-    records = outlooks.withColumns(year_maps(horizon, recode("level", DECIMALS))).select("level", "name", *YEAR_MAPS)
+    records = with_year_maps(outlooks, horizon, recode("level", DECIMALS)).select("level", "name", *YEAR_MAPS)
     written = write_documents(records, output_folder(spark, output, "series_maps"))
     return unfold_year_maps(written, ["level", "name"], YEAR_MAPS)

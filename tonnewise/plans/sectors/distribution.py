@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tonnewise.operators.ordered import Slices
 from tonnewise.operators.pooled_regression import pooled_median_lines
 from tonnewise.operators.series import unpivot_years
-from tonnewise.plans.inventory.cube import AT_LEVEL, IS_SUBTOTAL, TONNES, current_rows, read_inventory, yearly
-from tonnewise.plans.outlook.territories import fitted_years, tonnes_in
+from tonnewise.plans.inventory.cube import AT_LEVEL, IS_SUBTOTAL, Years, current_rows, read_inventory, yearly
 from tonnewise.settings import HORIZON, MUNICIPAL, Horizon
 
 # A quantile's rank is off by at most the group's size divided by this.
@@ -44,14 +43,15 @@ def sector_emission_quantiles(
     spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (5, 25, 50, 75, 95)
 ) -> DataFrame:
     """Approximate percentiles of municipal tonnes per sector, subsector and year, from mergeable summaries."""
+    series = _municipal_series(spark, data_dir)
     fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     # With the years side by side there are few enough groups for Spark to keep them all in a hash table.
     years = ", ".join(
         f"""struct({year} AS year, count({tonnes}) AS value_count,
                    percentile_approx({tonnes}, array({fractions}), {QUANTILE_ACCURACY}) AS quantiles)"""
-        for year, tonnes in TONNES.items()
+        for year, tonnes in Years.of(series).columns.items()
     )
-    groups = _municipal_series(spark, data_dir).groupBy("sector", "subsector").agg(F.expr(f"array({years}) AS years"))
+    groups = series.groupBy("sector", "subsector").agg(F.expr(f"array({years}) AS years"))
     quantiles = groups.selectExpr("*", "inline(years)").selectExpr("*", "posexplode(quantiles) AS (position, tonnes)")
     percentile = F.get(F.lit(list(percentiles)), "position").alias("percentile")
     return quantiles.select("sector", "subsector", "year", percentile, "value_count", "tonnes")
@@ -59,11 +59,12 @@ def sector_emission_quantiles(
 
 def pooled_median_trend(spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON) -> DataFrame:
     """One robust line per sector through all municipalities' values, each indexed to 100 in the base year."""
-    base, last = tonnes_in(horizon.base_year), horizon.last_year
-    series = _municipal_series(spark, data_dir, IS_SUBTOTAL).where(f"{base} > 0")
-    indexes = [
-        f"100 * {tonnes} / {base} AS index_{year}" for year, tonnes in fitted_years(horizon.base_year + 1, last).items()
-    ]
-    points = unpivot_years(series.selectExpr("sector", *indexes), "index_", "y").where("y IS NOT NULL")
+    series = _municipal_series(spark, data_dir, IS_SUBTOTAL)
+    years = Years.of(series, horizon)
+    base, last = years.tonnes(horizon.base_year), years.last
+    later = years.between(horizon.base_year + 1, last)
+    indexes = [f"100 * {tonnes} / {base} AS index_{year}" for year, tonnes in later.items()]
+    indexed = series.where(f"{base} > 0").selectExpr("sector", *indexes)
+    points = unpivot_years(indexed, "index_", "y").where("y IS NOT NULL")
     lines = pooled_median_lines(points.selectExpr("sector", f"year - {last} AS x", "y"), "sector")
     return lines.selectExpr("sector", "points", f"intercept AS index_{last}", "slope", "loss AS mean_abs_residual")

@@ -1,30 +1,27 @@
 """Comparing municipalities by their mix of sectors, whatever their size."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.operators.clustering import with_clusters
-from tonnewise.operators.neighbours import BOX_SIZE, nearest_neighbours
+from tonnewise.operators.neighbours import RECALL, nearest_neighbours
 from tonnewise.plans.inventory.cube import (
     AT_LEVEL,
     IS_SECTOR,
-    LATEST_YEAR,
     PLACE,
-    current_by_label,
+    Years,
+    current_by_sector,
+    main_sectors,
     read_inventory,
-    sector_names,
 )
-from tonnewise.plans.outlook.territories import tonnes_in
 from tonnewise.settings import MUNICIPAL
 
 
-def sector_profiles(inventory: DataFrame, sectors: Sequence[str], year: int) -> DataFrame:
-    """Per emitting municipality, the ``vector`` of each sector's share of its positive sector tonnes."""
+def sector_profiles(inventory: DataFrame, year: int | None = None) -> DataFrame:
+    """Per emitting municipality, the ``vector`` of each sector's share in one year, by default the newest."""
     rows = inventory.where(f"{IS_SECTOR} AND {AT_LEVEL[MUNICIPAL]}")
     return (
-        current_by_label(rows, PLACE, "sector", sectors, F.col(tonnes_in(year)))
+        current_by_sector(rows, PLACE, main_sectors(rows).scalar(), F.col(Years.of(rows).tonnes(year)))
         .where("array_max(by_sector) > 0")
         .selectExpr("*", "aggregate(by_sector, 0D, (total, tonnes) -> total + greatest(tonnes, 0D)) AS total")
         .selectExpr(*PLACE, "transform(by_sector, tonnes -> IF(tonnes > 0, tonnes / total, 0D)) AS vector")
@@ -32,13 +29,12 @@ def sector_profiles(inventory: DataFrame, sectors: Sequence[str], year: int) ->
 
 
 def peer_municipalities(
-    spark: SparkSession, data_dir: str, year: int = LATEST_YEAR, count: int = 5, box_size: int = BOX_SIZE
+    spark: SparkSession, data_dir: str, year: int | None = None, count: int = 5, recall: float = RECALL
 ) -> DataFrame:
-    """For each municipality, the others whose sector mix is nearest to its own. The search is exact."""
-    inventory = read_inventory(spark, data_dir)
-    sectors = sector_names(inventory)
-    points = sector_profiles(inventory, sectors, year).selectExpr("struct(region, municipality) AS id", "vector")
-    return nearest_neighbours(points, len(sectors), count, box_size).selectExpr(
+    """For each municipality, the others whose sector mix is nearest to its own, found with a measured ``recall``."""
+    profiles = sector_profiles(read_inventory(spark, data_dir), year)
+    points = profiles.selectExpr("struct(region, municipality) AS id", "vector")
+    return nearest_neighbours(points, count, recall).selectExpr(
         "id.region",
         "id.municipality",
         "rank AS peer_rank",
@@ -49,8 +45,7 @@ def peer_municipalities(
 
 
 def sector_profile_clusters(
-    spark: SparkSession, data_dir: str, year: int = LATEST_YEAR, clusters: int = 5
+    spark: SparkSession, data_dir: str, year: int | None = None, clusters: int = 5
 ) -> DataFrame:
     """Types of municipality, learned by k-means from their sector mix."""
-    inventory = read_inventory(spark, data_dir)
-    return with_clusters(sector_profiles(inventory, sector_names(inventory), year), clusters).drop("vector")
+    return with_clusters(sector_profiles(read_inventory(spark, data_dir), year), clusters).drop("vector")

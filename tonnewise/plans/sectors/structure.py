@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 
 from tonnewise.functions.text import text_array
 from tonnewise.operators.balancing import balance
+from tonnewise.operators.frames import value_list
 from tonnewise.operators.tasks import ROWS_PER_TASK
 from tonnewise.plans.inventory.cube import (
     AT_LEVEL,
     HAS_LEVEL,
     IS_SECTOR,
     IS_SUBTOTAL,
-    LATEST_YEAR,
     LEVEL,
     PLACE,
-    TONNES,
-    current_by_label,
+    Years,
+    current_by_sector,
     current_rows,
+    main_sectors,
     read_inventory,
-    sector_names,
 )
-from tonnewise.plans.outlook.territories import tonnes_in
+from tonnewise.session import own_session
 from tonnewise.settings import ALL, HORIZON, MUNICIPAL, REGIONAL, Horizon
 from tonnewise.sources.datasets import write_table
-from tonnewise.sources.folders import output_folder
+from tonnewise.sources.folders import checkpointed, output_folder
 
 TERRITORY = "PARTITION BY municipality, region"
 
@@ -35,10 +35,11 @@ def _current_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(read_inventory(spark, data_dir).where(f"{IS_SECTOR} AND {HAS_LEVEL}"), ("sector", *PLACE))
 
 
-def dominant_sectors(spark: SparkSession, data_dir: str, year: int = LATEST_YEAR, count: int = 3) -> DataFrame:
+def dominant_sectors(spark: SparkSession, data_dir: str, year: int | None = None, count: int = 3) -> DataFrame:
     """The sectors that emit most in each territory, with their shares of all its emitting sectors."""
     largest_first = f"{TERRITORY} ORDER BY tonnes DESC, sector"
-    emitting = _current_sectors(spark, data_dir).withColumnRenamed(tonnes_in(year), "tonnes").where("tonnes > 0")
+    sectors = _current_sectors(spark, data_dir)
+    emitting = sectors.withColumnRenamed(Years.of(sectors).tonnes(year), "tonnes").where("tonnes > 0")
     ranked = emitting.selectExpr(
         LEVEL,
         *PLACE,
@@ -53,16 +54,14 @@ def dominant_sectors(spark: SparkSession, data_dir: str, year: int = LATEST_YEAR
 
 def sector_change_contribution(spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON) -> DataFrame:
     """How many percentage points each sector adds to its territory's change since the base year."""
-    start, end = tonnes_in(horizon.base_year), tonnes_in(horizon.last_year)
-    changes = (
-        _current_sectors(spark, data_dir)
-        .dropna(subset=[start, end])
-        .selectExpr(
-            "*",
-            f"{end} - {start} AS change_tonnes",
-            f"sum({end} - {start}) OVER ({TERRITORY}) AS territory_change",
-            f"sum({start}) OVER ({TERRITORY}) AS base",
-        )
+    sectors = _current_sectors(spark, data_dir)
+    years = Years.of(sectors, horizon)
+    start, end = years.tonnes(horizon.base_year), years.tonnes()
+    changes = sectors.dropna(subset=[start, end]).selectExpr(
+        "*",
+        f"{end} - {start} AS change_tonnes",
+        f"sum({end} - {start}) OVER ({TERRITORY}) AS territory_change",
+        f"sum({start}) OVER ({TERRITORY}) AS base",
     )
     return changes.selectExpr(
         LEVEL,
@@ -76,21 +75,22 @@ def sector_change_contribution(spark: SparkSession, data_dir: str, horizon: Hori
 
 def wide_sector_table(inventory: DataFrame) -> DataFrame:
     """One row per territory with a column ``<year>_<sector>`` for every year and sector of the inventory."""
-    sectors = sector_names(inventory)
+    (sectors,), years = main_sectors(inventory).first(), Years.of(inventory).columns
     rows = inventory.where(f"{IS_SECTOR} AND {HAS_LEVEL}")
     columns = {
         f"{year}_{sector}": f"by_sector[{position}].{tonnes}"
         for position, sector in enumerate(sectors)
-        for year, tonnes in TONNES.items()
+        for year, tonnes in years.items()
     }
-    territories = current_by_label(rows, PLACE, "sector", sectors, F.struct(*TONNES.values()))
+    territories = current_by_sector(rows, PLACE, text_array(sectors), F.struct(*years.values()))
     # Sector names may hold any character, so they never pass through SQL text.
     return territories.selectExpr(LEVEL, *PLACE, *columns.values()).toDF("level", *PLACE, *columns)
 
 
 def sector_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the wide table of years and sectors. Its columns depend on the data, so it is returned cell by cell."""
-    matrix = wide_sector_table(read_inventory(spark, data_dir))
+    # Sectors may differ only in case, and so may their columns.
+    matrix = wide_sector_table(read_inventory(own_session(spark, {"spark.sql.caseSensitive": "true"}), data_dir))
     written = write_table(matrix, output_folder(spark, output, "sector_matrix"))
     territory = ["level", *PLACE]
     names = written.columns[len(territory) :]
@@ -102,24 +102,21 @@ def sector_matrix(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def sector_balancing(
-    spark: SparkSession, data_dir: str, year: int = LATEST_YEAR, sweeps: int = 20, rows_per_task: int = ROWS_PER_TASK
+    spark: SparkSession, data_dir: str, year: int | None = None, sweeps: int = 20, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Municipal sector figures, scaled toward both the municipal totals and the region's sector totals.
 
     Where the two disagree the sector totals are met, as they are applied last.
     """
-    inventory = read_inventory(spark, data_dir)
-    sectors, tonnes = sector_names(inventory), F.col(tonnes_in(year))
-    municipal = inventory.where(f"{IS_SUBTOTAL} AND {AT_LEVEL[MUNICIPAL]}")
-    rows = current_by_label(municipal, PLACE, "sector", [*sectors, ALL], tonnes).selectExpr(
+    subtotals = read_inventory(spark, data_dir).where(f"{IS_SUBTOTAL} AND region != '{ALL}'")
+    sectors = checkpointed(value_list(subtotals, "sector")).scalar()
+    territories = current_by_sector(subtotals, PLACE, sectors, F.col(Years.of(subtotals).tonnes(year))).selectExpr(
         *PLACE,
-        f"transform(slice(by_sector, 1, {len(sectors)}), tonnes -> greatest(tonnes, 0D)) AS cells",
-        f"by_sector[{len(sectors)}] AS row_target",
+        f"zip_with(sectors, by_sector, (sector, tonnes) -> IF(sector = '{ALL}', 0D, greatest(tonnes, 0D))) AS cells",
+        f"get(by_sector, int(array_position(sectors, '{ALL}')) - 1) AS row_target",
     )
-    regional = inventory.where(f"{IS_SECTOR} AND {AT_LEVEL[REGIONAL]}")
-    targets = current_by_label(regional, ["region"], "sector", sectors, tonnes).toDF("region", "column_targets")
-    cells = balance(rows, targets, "region", sweeps, rows_per_task).selectExpr(
-        "*", "posexplode(cells) AS (position, tonnes)"
-    )
-    sector = F.get(text_array(sectors), "position").alias("sector")
-    return cells.where("tonnes > 0").select(*PLACE, sector, "tonnes", F.expr("balanced[position] AS balanced_tonnes"))
+    territories = checkpointed(territories)
+    targets = territories.where(AT_LEVEL[REGIONAL]).selectExpr("region", "cells AS column_targets")
+    balanced = balance(territories.where(AT_LEVEL[MUNICIPAL]), targets, "region", sweeps, rows_per_task)
+    cells = "inline(arrays_zip(sectors, cells, balanced)) AS (sector, tonnes, balanced_tonnes)"
+    return balanced.withColumn("sectors", sectors).selectExpr(*PLACE, cells).where("tonnes > 0")

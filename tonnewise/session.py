@@ -17,10 +17,6 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Every executor would otherwise spend seconds building case tables before its first name.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Streams keep a row of state per series or request, more than a heap would hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the call site of each expression costs a dozen calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,3 +26,12 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("tonnewise").config(map={**TUNING, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def own_session(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark`` and some others, which threads that share ``spark`` never see."""
+    session = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in {**inherited, **options}.items():
+        session.conf.set(key, value)
+    return session

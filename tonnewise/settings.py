@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 # Label of a stored subtotal in the inventory ("all").
 ALL = "Alla"
@@ -15,7 +16,7 @@ LEVELS = (MUNICIPAL, REGIONAL, NATIONAL)
 COUNTRY = "Sverige"
 COUNTRY_IN_ENGLISH = "Sweden"
 
-# Years that have a column in the inventory and in the history of rechargeable car shares.
+# The usual year columns of the inventory and of the history of rechargeable car shares. Jobs read those they find.
 INVENTORY_YEARS = (1990, 2000, 2005, 2010, 2015, 2020, 2021, 2022, 2023, 2024)
 CAR_SHARE_YEARS = tuple(range(2015, 2025))
 
@@ -29,7 +30,7 @@ class Horizon:
 
     Attributes:
         cutoff_year: first year that the trend is fitted on.
-        last_year: last observed year; the trend line passes through its value.
+        last_year: the year through whose value the trend line passes; by default the newest of the data.
         current_year: first year of the forecast and of the carbon budget.
         end_year: last year of the forecast and of the carbon budget.
         reduction_rate: share by which the allowance shrinks every year.
@@ -37,7 +38,7 @@ class Horizon:
     """
 
     cutoff_year: int = 2015
-    last_year: int = 2024
+    last_year: int | None = None
     current_year: int = 2026
     end_year: int = 2050
     reduction_rate: float = 0.1172
@@ -46,10 +47,31 @@ class Horizon:
     def __post_init__(self) -> None:
         if not 0 <= self.reduction_rate <= 1:
             raise ValueError(f"reduction_rate must lie between 0 and 1, not {self.reduction_rate}")
-        if self.last_year <= max(self.cutoff_year, self.base_year):
+        if self.last_year is not None and self.last_year <= max(self.cutoff_year, self.base_year):
             raise ValueError("last_year must come after cutoff_year and base_year")
 
 
+@dataclass(frozen=True)
+class Transport:
+    """Which of the car and charging statistics a job uses.
+
+    Attributes:
+        charger_snapshot: day of the charging statistics.
+        first_car_year: first year of the rechargeable shares.
+        registration_year: year of the car registrations. The shares of the years before it are the stored ones.
+        as_percent: give shares in percent, or else as fractions.
+    """
+
+    charger_snapshot: date = date(2025, 12, 31)
+    first_car_year: int = 2015
+    registration_year: int = 2025
+    as_percent: bool = True
+
+    def __post_init__(self) -> None:
+        if self.registration_year <= self.first_car_year:
+            raise ValueError("registration_year must come after first_car_year")
+
+
 @dataclass(frozen=True)
 class Naming:
     """How a registry writes its codes and how the sources spell its municipalities.
@@ -83,3 +105,4 @@ SWEDISH_NAMING = Naming(
 
 HORIZON = Horizon()
 NAMING = Naming()
+TRANSPORT = Transport()

@@ -1,6 +1,8 @@
 """Headed UTF-8 CSV, from files or from a column that holds whole files."""
 
-from collections.abc import Sequence
+import csv
+import io
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from tonnewise.functions.text import quoted
 from tonnewise.operators.frames import computed_once
 from tonnewise.operators.tasks import spread_by
+from tonnewise.sources.cells import Cell, open_files
 
 # A field stands in quotes, inside which a quote is doubled, or is bare and closes any quote it opens.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,"]*+(?:"[^,"]*+"[^,"]*+)*+)'
@@ -22,6 +25,21 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame
     return spark.read.csv(path, schema=_text_schema(fields), header=True, escape='"', multiLine=True)
 
 
+def open_csv_files(files: DataFrame, content: str, header_only: bool = False) -> DataFrame:
+    """The filled fields of files whose columns are not known in advance, as ``open_files`` gives them.
+
+    A record is a row of the only sheet. A file that is not UTF-8 does not open.
+    """
+
+    def read_cells(data: bytes) -> Iterator[Cell]:
+        lines = io.StringIO(data.decode("utf-8-sig"), newline="")
+        csv.field_size_limit(max(csv.field_size_limit(), len(data)))
+        for row_no, record in enumerate(csv.reader([lines.readline()] if header_only else lines), start=1):
+            yield from ((1, None, row_no, col_no, text) for col_no, text in enumerate(record, start=1) if text)
+
+    return open_files(files, content, read_cells)
+
+
 def csv_records(files: DataFrame, file_id: str, text: str, fields: Sequence[str]) -> DataFrame:
     """Split the files in column ``text`` into records, one per non-empty line below the header.
 

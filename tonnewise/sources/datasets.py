@@ -2,7 +2,8 @@
 
 Each write goes to a new numbered subfolder (``v000001``, ``v000002``, ...), and the dataset is the last
 one that Spark marked with ``_SUCCESS``. A reader therefore sees the old output or the new one, never a mix,
-and a job that stops midway can simply run again. Nothing is ever deleted.
+and a job that stops midway can simply run again. For readers without this library, the text file ``_CURRENT``
+beside the versions names that subfolder. Nothing is ever deleted.
 """
 
 import re
@@ -11,16 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tonnewise.sources.folders import checkpointed, subfolders
+from tonnewise.sources.folders import subfolders, write_line
 
 VERSION = re.compile(r"v(\d{6,})(?:-.*)?")
-CASE_SETTING = "spark.sql.caseSensitive"
+POINTER = "_CURRENT"
 
 
 def _number(version: str) -> int:
     return int(VERSION.fullmatch(version).group(1))
 
 
+def label_of(version: str) -> str:
+    """The label that a version was saved with; empty if there is none."""
+    return version.partition("-")[2]
+
+
 def finished_versions(spark: SparkSession, folder: str) -> list[str]:
     """Names of the completely written versions in ``folder``, oldest first."""
     return sorted(filter(VERSION.fullmatch, subfolders(spark, folder, holding="_SUCCESS")), key=_number)
@@ -42,23 +48,37 @@ def save_version(spark: SparkSession, writer: DataFrameWriter, folder: str, labe
     return path
 
 
-def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a Parquet table and return it as written."""
-    spark = rows.sparkSession
+def point_to_current(spark: SparkSession, folder: str) -> None:
+    """Name the current version in the pointer file."""
+    write_line(spark, f"{folder}/{POINTER}", finished_versions(spark, folder)[-1])
+
+
+def replace_dataset(spark: SparkSession, writer: DataFrameWriter, folder: str, label: str | None = None) -> str:
+    """Save the next version, make it the current one and return its path."""
+    path = save_version(spark, writer, folder, label)
+    point_to_current(spark, folder)
+    return path
+
+
+def expired_paths(spark: SparkSession, folder: str, keep: int = 2) -> list[str]:
+    """The versions of a dataset that may be deleted: all before the current one, but for the last ``keep`` finished.
 
-    def write() -> DataFrame:
-        path = save_version(spark, rows.write.format("parquet").partitionBy(*partition_by), folder)
-        return spark.read.schema(rows.schema).parquet(path)
+    Later attempts may still be writing. A folder without a pointer holds changes, which never expire.
+    """
+    if keep < 1:
+        raise ValueError("at least the current version must be kept")
+    entries, kept = subfolders(spark, folder), finished_versions(spark, folder)[-keep:]
+    if POINTER not in entries or not kept:
+        return []
+    others = [entry for entry in entries if VERSION.fullmatch(entry) and entry not in kept]
+    return [f"{folder}/{version}" for version in others if _number(version) < _number(kept[-1])]
 
-    if len({name.lower() for name in rows.columns}) == len(rows.columns):
-        return write()
-    # Names taken from the data may differ only in case, which Spark accepts only while this setting is on.
-    before = spark.conf.get(CASE_SETTING)
-    spark.conf.set(CASE_SETTING, True)
-    try:
-        return checkpointed(write())
-    finally:
-        spark.conf.set(CASE_SETTING, before)
+
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), label: str | None = None) -> DataFrame:
+    """Replace a Parquet table and return it as written."""
+    spark = rows.sparkSession
+    path = replace_dataset(spark, rows.write.format("parquet").partitionBy(*partition_by), folder, label)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def read_written_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +89,7 @@ def read_written_table(spark: SparkSession, folder: str) -> DataFrame:
 def write_documents(documents: DataFrame, folder: str) -> DataFrame:
     """Replace a dataset of UTF-8 JSON Lines, with nulls kept and ISO dates, and return it as written."""
     spark = documents.sparkSession
-    save_version(spark, documents.write.format("json").option("ignoreNullFields", False), folder)
+    replace_dataset(spark, documents.write.format("json").option("ignoreNullFields", False), folder)
     return read_documents(spark, folder, documents.schema)
 
 
@@ -83,4 +103,4 @@ def write_csv(rows: DataFrame, folder: str) -> str:
     writer = rows.write.format("csv").options(
         header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    return save_version(rows.sparkSession, writer, folder)
+    return replace_dataset(rows.sparkSession, writer, folder)

@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +54,16 @@ def subfolders(spark: SparkSession, folder: str, holding: str | None = None) ->
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{escaped}/*/{holding}" if holding else f"{escaped}/*")
     matches = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
     return sorted(match.getPath().toString().split("/")[-2 if holding else -1] for match in matches)
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """A folder's absolute path with its scheme, as Spark reports the files in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
+
+
+def write_line(spark: SparkSession, file: str, line: str) -> None:
+    """Make ``line`` the content of a small text file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(file)
+    with closing(path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)) as stream:
+        stream.write(f"{line}\n".encode())

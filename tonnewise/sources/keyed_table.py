@@ -1,20 +1,21 @@
 """A Parquet table with one row per key that takes upserts and deletes."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonnewise.functions.text import quoted
-from tonnewise.operators.joins import keep_known
+from tonnewise.operators.frames import labels
+from tonnewise.operators.joins import look_up, measured
 from tonnewise.operators.picking import last_per_key
-from tonnewise.sources.datasets import finished_versions, save_version
+from tonnewise.sources.datasets import finished_versions, label_of, save_version
 
 COMPACTED = "compacted"
 
-
-def _label(version: str) -> str:
-    return version.partition("-")[2]
+# Rows are stored in the order of this many hash buckets of their first key, in pages of so many rows.
+BUCKETS = 4096
+PAGE_ROWS = 256
 
 
 class KeyedTable:
@@ -22,7 +23,7 @@ class KeyedTable:
 
     Reading keeps the newest row of each key, so the cost of a write follows the size of the change and not
     that of the table. A change is visible wholly or not at all, and its label records that it was applied:
-    a job that is restarted asks ``has`` and skips what is done. One writer at a time is assumed.
+    a job that is restarted skips what is done. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 32) -> None:
@@ -37,26 +38,31 @@ class KeyedTable:
         """Whether anything, even an empty change, has been written."""
         return bool(self._versions)
 
-    def has(self, label: str) -> bool:
-        """Whether the change with this label has been applied."""
-        return label in map(_label, self._versions)
+    def applied(self) -> list[str]:
+        """The labels of all changes, oldest first."""
+        return [label for label in map(label_of, self._versions) if label != COMPACTED]
 
-    def read(self, matching: DataFrame | None = None, as_of: str | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, only: Collection[str] | None = None) -> DataFrame:
         """The table's rows; later changes do not affect the result.
 
         Args:
-            matching: values of some or all key columns. If they are few, other rows are never shuffled.
-            as_of: label of the last change to take into account.
+            matching: values of the first key column and perhaps of others. Parquet's statistics let the scan skip
+                the buckets that hold none of them, and if they are few, other rows are never shuffled.
+            only: the labels of the changes to take into account, instead of all.
         """
-        versions = self._live_versions(as_of)
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        versions = self._live_versions() if only is None else [v for v in self._versions if label_of(v) in only]
+        if not versions:
+            raise FileNotFoundError(f"no finished output in {self.folder}")
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read.option("mergeSchema", True)
         rows = reader.parquet(*[f"{self.folder}/{version}" for version in versions])
-        columns = [quoted(column) for column in rows.columns if column not in ("_change", "_deleted")]
         if matching is not None:
-            rows = keep_known(rows, matching)
+            wanted = measured(matching.to(rows.select(*matching.columns).schema).distinct())
+            buckets = labels(wanted.select(self._bucket()), "_bucket", BUCKETS)
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+            rows = look_up(rows, wanted, matching.columns, "left_semi").select(*rows.columns)
         if len(versions) > 1:
             rows = last_per_key(rows, self.keys, "_change")
-        return rows.where("NOT _deleted").selectExpr(*columns)
+        return rows.where("NOT _deleted").drop("_bucket", "_change", "_deleted")
 
     def upsert(self, rows: DataFrame, label: str | None = None, deleted: str | None = None) -> None:
         """Apply a change with at most one row per key.
@@ -66,23 +72,23 @@ class KeyedTable:
             label: a name for the change; nothing is done if it has been applied before.
             deleted: a boolean column of ``rows`` that marks the keys to remove.
         """
-        if label and self.has(label):
+        if label in self.applied():
             return
         self._write(rows, label, deleted)
         if len(self._live_versions()) > self.compact_after:
             self._write(self.read(), COMPACTED)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.keys[0]), F.lit(BUCKETS)).alias("_bucket")
+
     def _write(self, rows: DataFrame, label: str | None, deleted: str | None = None) -> None:
         marked = rows.withColumnRenamed(deleted, "_deleted") if deleted else rows.selectExpr("*", "false AS _deleted")
-        change = marked.selectExpr("*", f"{len(self._versions)} AS _change")
-        path = save_version(self.spark, change.write.format("parquet"), self.folder, label)
-        self._versions.append(path.rpartition("/")[2])
+        change = marked.select("*", F.lit(len(self._versions)).alias("_change"), self._bucket())
+        ordered = change.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+        writer = ordered.write.format("parquet").option("parquet.page.row.count.limit", PAGE_ROWS)
+        self._versions.append(save_version(self.spark, writer, self.folder, label).rpartition("/")[2])
         self._schema = change.schema
 
-    def _live_versions(self, as_of: str | None = None) -> list[str]:
-        if not self._versions:
-            raise FileNotFoundError(f"no finished output in {self.folder}")
-        labels = [_label(version) for version in self._versions]
-        end = labels.index(as_of) + 1 if as_of else len(labels)
-        start = max((position for position in range(end) if labels[position] == COMPACTED), default=0)
-        return self._versions[start:end]
+    def _live_versions(self) -> list[str]:
+        compactions = [place for place, version in enumerate(self._versions) if label_of(version) == COMPACTED]
+        return self._versions[max(compactions, default=0) :]

@@ -1,32 +1,58 @@
-"""The raw source tables. A data folder holds each as ``<name>.parquet``, a file or a folder of files."""
+"""The raw source tables.
+
+A data folder holds each as ``<name>.parquet``: a file, a folder of files, or the versions that an import wrote.
+The year columns of a table are those that its files have, so a new year needs no change here.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonnewise.operators.series import year_columns
 from tonnewise.settings import CAR_SHARE_YEARS, INVENTORY_YEARS
+from tonnewise.sources.datasets import finished_versions
 
-INVENTORY_CELLS = {year: f"y{year}" for year in INVENTORY_YEARS}
-CAR_SHARE_CELLS = {year: f"y{year}" for year in CAR_SHARE_YEARS}
 CAR_COUNT_CELLS = ("petrol", "diesel", "electric", "plug_in", "total_cars")
 LANE_LENGTH_CELLS = ("private_m", "municipal_m", "state_m")
 PARTY_CELLS = (*[f"party_{position}" for position in range(1, 9)], "other_parties")
 
+# The tables that have a column per year, with their usual years and the type of those columns.
+USUAL_YEARS = {"emission_cube": INVENTORY_YEARS, "ev_shares": CAR_SHARE_YEARS}
+YEAR_TYPES = {"emission_cube": "string", "ev_shares": "double"}
+
+# Metadata of a usual year's column that is written for the sake of other readers although no source has the year.
+PLACEHOLDER = {"placeholder": True}
+
+
+def year_cell(year: int) -> str:
+    """The name of a year's column."""
+    return f"y{year:04d}"
+
+
+def year_cells(rows: DataFrame) -> dict[int, str]:
+    """The year columns of a source table's rows, in ascending order."""
+    return year_columns(rows, "y")
+
 
 def _fields(names: Iterable[str], data_type: str = "string") -> str:
     return ", ".join(f"{name} {data_type}" for name in names)
 
 
+def _year_fields(table: str, years: Iterable[int] = ()) -> str:
+    return _fields(map(year_cell, sorted(years) or USUAL_YEARS[table]), YEAR_TYPES[table])
+
+
 SCHEMAS = {
     "emission_cube": (
         "row_id bigint, sector string, subsector string, region string, municipality string, "
-        f"{_fields(INVENTORY_CELLS.values())}, edition int, published_at timestamp, received_at timestamp"
+        f"{_year_fields('emission_cube')}, edition int, published_at timestamp, received_at timestamp"
     ),
     "territory_codes": "row_id bigint, code string, place string",
     "territory_lists": "row_id bigint, list_name string, place string, cell string",
-    "ev_shares": f"row_id bigint, place string, {_fields(CAR_SHARE_CELLS.values(), 'double')}",
+    "ev_shares": f"row_id bigint, place string, {_year_fields('ev_shares')}",
     "car_registrations": f"row_id bigint, place string, {_fields(CAR_COUNT_CELLS)}",
+    "new_car_totals": "row_id bigint, place string, year int, new_cars bigint",
     "bicycle_lanes": f"row_id bigint, sheet_row int, place string, {_fields(LANE_LENGTH_CELLS)}",
     "climate_plans": "row_id bigint, place string, plan_link string, adopted_year string, plan_comment string",
     "council_rule": f"row_id bigint, place string, chair_party string, {_fields(PARTY_CELLS)}",
@@ -36,12 +62,29 @@ SCHEMAS = {
     ),
     "sheet_cells": "book_id bigint, sheet string, row_no int, col_no int, cell string",
     "workbooks": "file_id bigint, file_path string, fetched_at timestamp, xlsx binary",
+    "original_files": (
+        "file_id bigint, source_name string, file_path string, as_of_date date, fetched_at timestamp, content binary"
+    ),
 }
 
 
+def schema_with_years(table: str, years: Iterable[int]) -> str:
+    """A table's schema with columns for ``years``, if there are any, in place of the usual ones."""
+    if table not in USUAL_YEARS:
+        return SCHEMAS[table]
+    return SCHEMAS[table].replace(_year_fields(table), _year_fields(table, years))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One source table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One source table with its declared columns, and a column for every year that any of its files has."""
+    folder = f"{data_dir}/{name}.parquet"
+    path = "/".join([folder, *finished_versions(spark, folder)[-1:]])
+    declared = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if name not in USUAL_YEARS or not declared.inputFiles():
+        return declared
+    stored = spark.read.parquet(path, mergeSchema=True)
+    years = [year for year, cell in year_cells(stored).items() if stored.schema[cell].metadata != PLACEHOLDER]
+    return spark.read.schema(schema_with_years(name, years)).parquet(path)
 
 
 def read_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
@@ -51,7 +94,8 @@ def read_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """One source table as a stream that picks up every file added to it."""
+    """One source table as a stream that picks up every file added to it, in any version."""
     # A stream refuses the path of a single file but accepts a pattern, which fits files and folders alike.
     pattern = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(pattern)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.operators.picking import last_per_key, top_per_key
-from tonnewise.plans.indicators.chargers import PRECEDENCE, malformed_records, named_records
+from tonnewise.plans.indicators.chargers import PRECEDENCE, charger_lines, malformed_records, named_records
 from tonnewise.sources.folders import output_folder
 from tonnewise.sources.keyed_table import KeyedTable
 from tonnewise.sources.tables import stream_table
@@ -23,9 +23,9 @@ def stream_charger_snapshots(
     table = KeyedTable(spark, f"{folder}/table", ["name", "level"])
     quarantine = KeyedTable(spark, f"{folder}/quarantine", ["file_id", "line_no"])
 
-    def merge(files: DataFrame, label: str) -> None:
-        quarantine.upsert(malformed_records(files), label)
-        records = named_records(files)
+    def merge(lines: DataFrame, label: str) -> None:
+        quarantine.upsert(malformed_records(lines), label)
+        records = named_records(lines)
         if table.exists():
             stored = table.read(matching=records.select(*table.keys))
             records = records.unionByName(stored.selectExpr(*table.keys, "inline(snapshots)"))
@@ -34,7 +34,7 @@ def stream_charger_snapshots(
         snapshots = F.sort_array(F.collect_list(F.struct("snapshot_date", *PRECEDENCE)), asc=False)
         table.upsert(latest_two.groupBy(*table.keys).agg(snapshots.alias("snapshots")), label)
 
-    run_available(stream_table(spark, data_dir, "charger_files", files_per_batch), folder, merge)
+    run_available(stream_table(spark, data_dir, "charger_files", files_per_batch), folder, merge, charger_lines)
     pairs = table.read().selectExpr("level", "name", "snapshots[0] AS latest", "get(snapshots, 1) AS previous")
     return pairs.selectExpr(
         "level",

@@ -1,18 +1,20 @@
 """Streams of inventory rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.functions.instants import MICROS_PER_DAY, utc_day
-from tonnewise.plans.inventory.cube import IS_TOTAL, SERIES, TONNES, VERSION_COLUMNS, with_tonnes
+from tonnewise.plans.inventory.cube import IS_TOTAL, SERIES, VERSION_COLUMNS, all_tonnes, current_rows, with_tonnes
 from tonnewise.plans.outlook.revisions import stored_outlooks
 from tonnewise.plans.outlook.territories import municipal_total_rows
 from tonnewise.plans.registry.hierarchy import Registry
 from tonnewise.settings import HORIZON, NAMING, Horizon, Naming
 from tonnewise.sources.folders import output_folder
 from tonnewise.sources.keyed_table import KeyedTable
-from tonnewise.sources.tables import INVENTORY_CELLS, stream_table
-from tonnewise.streaming.runner import FILES_PER_BATCH, first_arrivals, newest_per_key, run_available, upsert_available
+from tonnewise.sources.tables import stream_table, year_cells
+from tonnewise.streaming.runner import FILES_PER_BATCH, advancing, run_available, with_state_on_disk
 
 ARRIVAL_COUNTS = ("row_count", "late_rows", "junk_cells", "nonpositive_totals")
 
@@ -27,9 +29,13 @@ def stream_inventory_current(
     """Keep the newest row of every series, with its numbers, in ``<output>/table``."""
     folder = output_folder(spark, output, "current_inventory")
     table = KeyedTable(spark, f"{folder}/table", SERIES[::-1])
-    columns = (*SERIES, "row_id", "edition", "published_at", *TONNES.values())
-    rows = _inventory_stream(spark, data_dir, files_per_batch).selectExpr(*columns)
-    upsert_available(newest_per_key(rows, table.keys, VERSION_COLUMNS).selectExpr(*columns), folder, table)
+
+    def keep_newer(offers: DataFrame, label: str) -> None:
+        table.upsert(advancing(offers, table, VERSION_COLUMNS), label)
+
+    rows = _inventory_stream(spark, data_dir, files_per_batch)
+    rows = rows.select(*SERIES, "row_id", "edition", "published_at", *all_tonnes(rows))
+    run_available(rows, folder, keep_newer, current_rows)
     return table.read()
 
 
@@ -41,16 +47,17 @@ def stream_municipal_outlook(
     horizon: Horizon = HORIZON,
     naming: Naming = NAMING,
 ) -> DataFrame:
-    """Keep the outlook of every registered municipality that has a total, refitting those that get a new row."""
+    """Keep the outlook of every registered municipality that has a total, refitting those that get a newer one."""
     folder = output_folder(spark, output, "current_outlook")
     table = KeyedTable(spark, f"{folder}/table", ["municipality"])
     municipalities = Registry.read(spark, data_dir, naming).municipalities
 
     def refit(totals: DataFrame, label: str) -> None:
-        table.upsert(stored_outlooks(totals.join(municipalities, "municipality"), horizon), label)
+        newer = advancing(totals, table, VERSION_COLUMNS)
+        table.upsert(stored_outlooks(newer.join(municipalities, "municipality"), horizon), label)
 
     totals = municipal_total_rows(_inventory_stream(spark, data_dir, files_per_batch))
-    run_available(newest_per_key(totals, table.keys, VERSION_COLUMNS), folder, refit)
+    run_available(totals, folder, refit, partial(current_rows, keys=table.keys))
     return table.read().selectExpr(
         "municipality",
         "region",
@@ -72,6 +79,7 @@ def stream_arrival_quality(
     late_after_days: int = 30,
 ) -> DataFrame:
     """Count per UTC day and edition the rows received, the late ones, junk cells and totals that are not positive."""
+    spark = with_state_on_disk(spark)
     folder = output_folder(spark, output, "arrival_quality")
     table = KeyedTable(spark, f"{folder}/table", ["received_day", "edition"])
 
@@ -82,15 +90,16 @@ def stream_arrival_quality(
         sums = counts.groupBy(*table.keys).agg(*[F.sum(count).alias(count) for count in ARRIVAL_COUNTS])
         table.upsert(sums, label)
 
-    junk = " + ".join(f"int({cell} IS NOT NULL AND {TONNES[year]} IS NULL)" for year, cell in INVENTORY_CELLS.items())
     rows = _inventory_stream(spark, data_dir, files_per_batch).withColumn("received_day", utc_day("received_at"))
+    cells = dict(zip(year_cells(rows).values(), all_tonnes(rows)))
+    junk = " + ".join(f"int({cell} IS NOT NULL AND {tonnes} IS NULL)" for cell, tonnes in cells.items())
     findings = rows.selectExpr(
         "row_id",
         *table.keys,
         "1 AS row_count",
         f"int(unix_micros(received_at) - unix_micros(published_at) > {late_after_days * MICROS_PER_DAY}) AS late_rows",
         f"{junk} AS junk_cells",
-        f"IF({IS_TOTAL} AND least({', '.join(TONNES.values())}) <= 0, 1, 0) AS nonpositive_totals",
+        f"IF({IS_TOTAL} AND least({', '.join(cells.values())}) <= 0, 1, 0) AS nonpositive_totals",
     )
-    run_available(first_arrivals(findings), folder, add_to_counts)
+    run_available(findings.dropDuplicates(["row_id"]), folder, add_to_counts)
     return table.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.functions.instants import MICROS_PER_MINUTE, time_slot
-from tonnewise.operators.joins import keep_known
+from tonnewise.operators.picking import last_per_key
 from tonnewise.plans.emblems.resolution import (
     BASE_URL,
     CLAIMS,
@@ -15,10 +15,10 @@ from tonnewise.plans.emblems.resolution import (
     parse_claims,
     parse_searches,
 )
-from tonnewise.sources.folders import output_folder
+from tonnewise.sources.folders import checkpointed, output_folder
 from tonnewise.sources.keyed_table import KeyedTable
 from tonnewise.sources.tables import stream_table
-from tonnewise.streaming.runner import FILES_PER_BATCH, first_arrivals, newest_per_key, run_available
+from tonnewise.streaming.runner import FILES_PER_BATCH, advancing, run_available, with_state_on_disk
 
 REQUEST = ("request", "kind")
 
@@ -32,28 +32,32 @@ def stream_emblem_resolution(
 ) -> DataFrame:
     """Keep each searched name's emblem current while searches and claims arrive in any order.
 
-    The parsed searches and claims are stored too. A batch resolves again only the names that were searched
-    anew or that list an entity with new claims.
+    The parsed searches and claims are stored too, with the terms that have listed each entity. A batch resolves
+    again only the terms that have a newer search or an entity with newer claims, and writes those that changed.
     """
     folder = output_folder(spark, output, "current_emblems")
     searches = KeyedTable(spark, f"{folder}/searches", ["term"])
     images = KeyedTable(spark, f"{folder}/images", ["entity_id"])
+    listings = KeyedTable(spark, f"{folder}/listings", ["entity_id", "term"])
     emblems = KeyedTable(spark, f"{folder}/table", ["term"])
 
     def resolve(responses: DataFrame, label: str) -> None:
-        new_searches, new_claims = (responses.where(f"kind = '{kind}'") for kind in (SEARCH, CLAIMS))
-        searches.upsert(parse_searches(new_searches), label)
-        images.upsert(parse_claims(new_claims), label)
-        if emblems.exists():
-            listing_them = keep_known(hit_rows(searches.read()), new_claims.selectExpr("request AS entity_id"))
-            affected = searches.read(matching=listing_them.select("term").union(new_searches.select("request")))
-            their_images = images.read(matching=hit_rows(affected).select("entity_id"))
-        else:
-            affected, their_images = searches.read(), images.read()
-        emblems.upsert(best_emblems(affected, their_images, base_url), label)
+        for kind, table, parse in [(SEARCH, searches, parse_searches), (CLAIMS, images, parse_claims)]:
+            offers = responses.where(F.col("kind") == kind).withColumn(table.keys[0], F.col("request"))
+            table.upsert(parse(advancing(offers, table, RESPONSE_ORDER), *RESPONSE_ORDER), label)
+        # What the batch changed is read back, since a replay would find its offers stored already.
+        affected, their_images = searches.read(only=[label]), images.read(only=[label])
+        listings.upsert(hit_rows(affected).select(*listings.keys).dropna().distinct(), label)
+        if not emblems.exists():
+            emblems.upsert(best_emblems(affected, their_images, base_url), label)
+            return
+        listing_them = listings.read(matching=their_images.select("entity_id")).select("term")
+        affected = checkpointed(searches.read(matching=listing_them.union(affected.select("term"))))
+        resolved = best_emblems(affected, images.read(matching=hit_rows(affected).select("entity_id")), base_url)
+        emblems.upsert(resolved.exceptAll(emblems.read(matching=affected.select("term"))), label)
 
     responses = stream_table(spark, data_dir, "entity_responses", files_per_batch).drop("http_status")
-    run_available(newest_per_key(responses, REQUEST, RESPONSE_ORDER), folder, resolve)
+    run_available(responses, folder, resolve, lambda batch: last_per_key(batch, REQUEST, *RESPONSE_ORDER))
     return emblems.read().select("term", "entity_id", "file_name", "url")
 
 
@@ -111,6 +115,7 @@ def stream_fetch_sessions(
 
     A pause of more than ``gap_minutes`` ends a session. A late response may join two sessions into one.
     """
+    spark = with_state_on_disk(spark)
     folder = output_folder(spark, output, "fetch_sessions")
     table = KeyedTable(spark, f"{folder}/table", [*REQUEST, "first_at"])
 
@@ -121,7 +126,7 @@ def stream_fetch_sessions(
     calls = stream_table(spark, data_dir, "entity_responses", files_per_batch).selectExpr(
         "response_id", *REQUEST, "fetched_at", "http_status <=> 200 AS succeeded"
     )
-    run_available(first_arrivals(calls), folder, extend)
+    run_available(calls.dropDuplicates(["response_id"]), folder, extend)
     return table.read().selectExpr(
         "kind", "request", "first_at", "last.fetched_at AS last_at", "attempts", "failures", "last.succeeded"
     )

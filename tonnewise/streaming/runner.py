@@ -7,64 +7,50 @@ exactly once, even if the tables skip it, because that is what commits the strea
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonnewise.session import own_session
 from tonnewise.sources.folders import scratch_folder
 from tonnewise.sources.keyed_table import KeyedTable
 
 FILES_PER_BATCH = 1000
 
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _run(stream: DataFrame, folder: str, handle: Callable[[DataFrame, str], None]) -> None:
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    labelled = writer.foreachBatch(lambda batch, batch_id: handle(batch, f"batch{batch_id}"))
-    labelled.trigger(availableNow=True).start().awaitTermination()
 
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A session for a stream that remembers an id per row, which is more than a heap would hold."""
+    return own_session(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKS_DB})
 
-def upsert_available(stream: DataFrame, folder: str, table: KeyedTable) -> None:
-    """Upsert the rows that each batch changes, as they are, until the source is exhausted."""
 
-    def handle(batch: DataFrame, label: str) -> None:
-        if table.has(label):
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch, label)
+def run_available(
+    stream: DataFrame,
+    folder: str,
+    apply_batch: Callable[[DataFrame, str], None],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Call ``apply_batch(prepare(rows), label)`` for each batch, until the source is exhausted.
 
-    _run(stream, folder, handle)
-
-
-def run_available(stream: DataFrame, folder: str, apply_batch: Callable[[DataFrame, str], None]) -> None:
-    """Call ``apply_batch(rows, label)`` with the rows that each batch changes, until the source is exhausted.
-
-    The rows are staged and read back in the main session, so they can be used several times and their joins get
-    adaptive execution.
+    The prepared rows are staged and read back in the main session, so they can be used several times and their joins
+    get adaptive execution.
     """
     spark = stream.sparkSession
 
-    def handle(batch: DataFrame, label: str) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_folder(spark) as scratch:
-            batch.write.parquet(f"{scratch}/batch")
-            apply_batch(spark.read.schema(batch.schema).parquet(f"{scratch}/batch"), label)
+            rows = prepare(batch)
+            rows.write.parquet(f"{scratch}/batch")
+            apply_batch(spark.read.schema(rows.schema).parquet(f"{scratch}/batch"), f"batch{batch_id}")
 
-    _run(stream, folder, handle)
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(handle)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def newest_per_key(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key that a batch touches, the row with the greatest ``order`` seen in any batch so far.
-
-    The state holds one row per key, and tasks reduce their rows to one per key before the shuffle.
-    """
-    others = [column for column in stream.columns if column not in (*keys, *order)]
-    return stream.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("newest")).select(*keys, "newest.*")
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them beforehand, and a
-    row is new if every copy so far came with the current batch, which has one fixed timestamp.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-    return seen.where("_is_new").drop("_is_new")
+def advancing(offers: DataFrame, table: KeyedTable, order: Sequence[str]) -> DataFrame:
+    """Of one offer per key, those whose key is new to ``table`` or whose ``order`` is greater than the stored one."""
+    if not table.exists():
+        return offers
+    stored = table.read(matching=offers.select(*table.keys)).select(*table.keys, F.struct(*order).alias("_held"))
+    is_newer = F.isnull("_held") | (F.struct(*order) > F.col("_held"))
+    return offers.join(stored, table.keys, "left").where(is_newer).select(*offers.columns)

@@ -3,11 +3,12 @@
 import random
 from collections import defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tonnewise.llm.packing import best_fit, pack_documents
+from tonnewise.llm.packing import best_fit, fill_sequences, pack_documents
 
 ITEM = st.tuples(st.integers(1, 10), st.integers(0, 4), st.integers(0, 9))
 
@@ -71,6 +72,23 @@ def test_given_sizes_and_clusters(documents):
     assert bins[2] == bins[3] != bins[1]
 
 
+def test_the_filled_sequences_give_every_document_back(documents, spark):
+    sizes = {1: 23, 2: 7, 3: 0, None: 4}
+    ids = {doc_id: [100 * size + place for place in range(size)] for doc_id, size in sizes.items()}
+    docs = documents([(doc_id, f"{doc_id} " * sizes[doc_id]) for doc_id in [*sizes, 2]])
+    tokens = spark.createDataFrame([*ids.items(), (2, ids[2])], "doc_id bigint, ids array<int>")
+    packing = pack_documents(docs, capacity=10)
+    assert sorted(row[1:] for row in fill_sequences(packing, tokens, capacity=10).collect()) == [
+        (ids[None], [None], [0]),
+        (ids[2], [2], [0]),
+        (ids[2] + ids[1][20:], [2, 1], [0, 7]),
+        (ids[1][:10], [1], [0]),
+        (ids[1][10:20], [1], [0]),
+    ]
+    with pytest.raises(Exception, match="do not match"):
+        fill_sequences(packing, tokens.where("doc_id = 1"), capacity=10).collect()
+
+
 def test_documents_without_tokens_get_no_bin(documents):
     packed = pack_documents(documents([(1, None), (None, " "), (None, "word")])).collect()
     assert {(row.doc_id, row.n_tokens, row.bin_id) for row in packed} == {(1, 0, None), (None, 0, None), (None, 1, 0)}

@@ -17,21 +17,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonnewise.llm.arrays import bucket_of, ranges, runs
+from tonnewise.llm.corpus import whole_text
 from tonnewise.llm.texts import Texts
+from tonnewise.operators.joins import look_up, measured
+from tonnewise.operators.tasks import partition_count
 from tonnewise.sources.folders import checkpointed
 
 # Bytes of text in a block. A task needs some thirty times as much memory.
 BLOCK_BYTES = 4 << 20
 
+# What a row counts for besides its text, so that empty texts fill a block too.
+ROW_BYTES = 16
+
 # Keys that one bucket of the directory sorts at a time.
 BUCKET_KEYS = 1 << 19
 
 
-def partition_count(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def text_bytes(rows: DataFrame) -> int:
     """The total size of the ``text`` column."""
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -59,6 +60,25 @@ class Blocks:
         """Deal rows by a hash ``key`` into ``at_least`` blocks, equally many for every partition."""
         return cls.exactly(rows, key, _even_count(rows, at_least))
 
+    @classmethod
+    def of_documents(cls, rows: DataFrame, key: Column, block_bytes: int) -> tuple[Self, int]:
+        """Deal rows by a hash ``key`` into blocks of about ``block_bytes`` of ``text``, and give the total size too.
+
+        A row that is repeated often enough to fill a block is dealt out copy by copy.
+        """
+        keyed = rows.withColumn("key", key)
+        row_bytes = F.octet_length(whole_text()) + ROW_BYTES
+        keys = keyed.groupBy("key").agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("copies"))
+        is_hot = f"copies > 1 AND bytes > {block_bytes}"
+        size, hot_keys = keys.selectExpr("coalesce(sum(bytes), 0)", f"count_if({is_hot})").first()
+        if hot_keys:
+            hot = measured(keys.where(is_hot).select("key"))
+            # Only their position tells the copies apart, so their keys are stored: a retry must deal them alike.
+            copies = look_up(keyed, hot, ["key"], "left_semi")
+            copies = checkpointed(copies.withColumn("key", F.xxhash64(F.monotonically_increasing_id())))
+            keyed = look_up(keyed, hot, ["key"], "left_anti").unionByName(copies)
+        return cls(cls.of(keyed, F.col("key"), size / block_bytes).rows.drop("key")), size
+
     @classmethod
     def exactly(cls, rows: DataFrame, key: Column, count: int) -> Self:
         """Deal rows by a hash ``key`` into ``count`` blocks, whatever the number of partitions."""

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonnewise.operators.tasks import ROWS_PER_TASK, spread_by
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -56,6 +58,13 @@ def counting_to(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def one_row_per_copy(counted: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Each row ``copies`` times, numbered from 0 in ``copy``. Very many copies are made by several tasks."""
+    portions = counted.withColumn("copy", F.explode(F.expr(f"sequence(0, copies - 1, {rows_per_task})")))
+    numbers = F.expr(f"sequence(copy, least(copy + {rows_per_task}, copies) - 1)")
+    return spread_by(portions, *portions.columns).withColumn("copy", F.explode(numbers))
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once. Spark would compute it anew in every call of an array lambda."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

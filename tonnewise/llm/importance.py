@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonnewise.llm.arrays import bucket_of, combined, ranges, sums
-from tonnewise.llm.corpus import MEMBER, member_key, uniform
+from tonnewise.llm.corpus import MEMBER, member_key, one_row_per_copy, uniform
 from tonnewise.llm.texts import WHITE_SPACE, Words, in_portions
 from tonnewise.operators.joins import look_up
 from tonnewise.operators.ordered import Slices
@@ -76,7 +76,7 @@ def resample_documents(
     ranked = slices.with_running_sums(drawn="copies", plausible=plausible)
     rank = F.col("drawn") - F.col("copies") + 1
     kept = (rank <= (F.col("all_plausible") if size is None else size)) & (F.col("n_tokens") > 0)
-    return ranked.rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    verdicts = ranked.rows.select(
         "member.doc_id",
         "n_tokens",
         "log_weight",
@@ -84,7 +84,9 @@ def resample_documents(
         rank.alias("sample_rank"),
         kept.alias("kept"),
         "member",
+        "copies",
     )
+    return one_row_per_copy(verdicts).drop("copies", "copy")
 
 
 def keep_resampled(

@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonnewise.llm.arrays import bounds_of, combined, distinct, owners, ranges, slide, sums
-from tonnewise.llm.blocks import BLOCK_BYTES, Blocks, Directory, answers, partition_count, settled, text_bytes
+from tonnewise.llm.blocks import BLOCK_BYTES, Blocks, Directory, answers, settled
 from tonnewise.llm.corpus import MEMBER, member_key
 from tonnewise.llm.prefix_tree import PrefixTree
 from tonnewise.llm.texts import WORD_BYTES, Words, window_starts
 from tonnewise.operators.components import linked_groups
 from tonnewise.operators.joins import look_up
 from tonnewise.operators.picking import first_per_key
+from tonnewise.operators.tasks import partition_count
 
 # A cell holds about this many sets, or fewer if they have more than LARGE_SET shingles.
 CELL_SETS = 256
@@ -53,8 +54,7 @@ def similar_documents(
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive and percent between 1 and 100")
     rows = docs.select(member_key().alias("member"), "text")
-    size = text_bytes(rows)
-    blocks = Blocks.of(rows, F.xxhash64("member"), size / block_bytes)
+    blocks, size = Blocks.of_documents(rows, F.xxhash64("member"), block_bytes)
     shingling = _Shingling(words, percent)
     frequencies = Directory(shingling.offer, _total_counts, np.uint8, key_bytes=4).consult(blocks, size / WORD_BYTES)
     schema = f"member {MEMBER}, size bigint, low_digest bigint, high_digest bigint, anchor bigint, tokens array<bigint>"

@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonnewise.llm.blocks import Blocks, settled
-from tonnewise.llm.corpus import counting_to, whole_text, word_count
+from tonnewise.llm.corpus import counting_to, one_row_per_copy, whole_text, word_count
+from tonnewise.operators.joins import look_up
+from tonnewise.operators.picking import first_per_key
 
+CAPACITY = 2048
 SHARD_PIECES = 4096
 
 PACKED = (
@@ -37,7 +40,7 @@ class OpenBin(NamedTuple):
 
 def pack_documents(
     docs: DataFrame,
-    capacity: int = 2048,
+    capacity: int = CAPACITY,
     max_sources: int = 4,
     size: Column | None = None,
     cluster: Column | None = None,
@@ -68,7 +71,7 @@ def pack_documents(
     counted = settled(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     total = counted.agg(F.sum(F.col("copies") * cuts)).first()[0] or 0
     pieces = (
-        counted.withColumn("copy", F.explode(counting_to(F.col("copies"))))
+        one_row_per_copy(counted)
         .withColumn("piece", F.explode(counting_to(cuts)))
         .selectExpr("doc_id", "copy", "source", "cluster", f"piece * {capacity} AS start", "size")
         .withColumn("n_tokens", F.least(F.col("size") - F.col("start"), F.lit(capacity)))
@@ -78,6 +81,23 @@ def pack_documents(
     return shards.each(partial(_pack_shard, capacity=capacity, max_sources=max_sources), PACKED)
 
 
+def fill_sequences(packing: DataFrame, tokens: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """The training sequences of a packing that was made with this ``capacity`` and with the sizes of ``tokens``.
+
+    ``tokens`` has the ``ids`` of each ``doc_id``, as a token store does. Returns per ``bin_id`` the ``ids``, and the
+    ``doc_ids`` with the ``offsets`` at which their pieces start, for attention masks. Rows with the same id, or with
+    none, must be copies of each other; a piece whose tokens are missing is an error.
+    """
+    starts = F.transform(counting_to(F.ceil(F.size("ids") / capacity)), lambda piece: piece * capacity)
+    cut = F.transform(starts, lambda start: F.struct(start, F.slice("ids", (start + 1).cast("int"), capacity)))
+    document = F.struct("doc_id").alias("document")
+    pieces = first_per_key(tokens.select(document, F.inline(cut).alias("start", "ids")), ["document", "start"], "ids")
+    placed = look_up(packing.where("bin_id IS NOT NULL").select("*", document), pieces, ["document", "start"])
+    ids = "IF(array_size(ids) = n_tokens, ids, raise_error('The tokens do not match the packing')) AS ids"
+    bins = placed.groupBy("bin_id").agg(F.expr(f"sort_array(collect_list(struct(bin_offset, doc_id, {ids}))) AS held"))
+    return bins.selectExpr("bin_id", "flatten(held.ids) AS ids", "held.doc_id AS doc_ids", "held.bin_offset AS offsets")
+
+
 def best_fit(
     sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], capacity: int, max_sources: int
 ) -> Iterator[tuple[int, int]]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonnewise.llm.arrays import merged_spans, owners, runs, slide, sums
-from tonnewise.llm.blocks import BLOCK_BYTES, Blocks, Directory, answers, text_bytes
+from tonnewise.llm.blocks import BLOCK_BYTES, Blocks, Directory, answers
 from tonnewise.llm.texts import SPANS, WORD_BYTES, Words, span_lists, window_starts
 
 
@@ -38,8 +38,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int
     if window < 1:
         raise ValueError(f"window must be positive, not {window}")
     rows = docs.select(F.struct("*").dropFields("text").alias("document"), "text")
-    size = text_bytes(rows)
-    blocks = Blocks.of(rows, F.xxhash64("document.doc_id", "text"), size / block_bytes)
+    blocks, size = Blocks.of_documents(rows, F.xxhash64("document.doc_id", "text"), block_bytes)
     directory = Directory(partial(_offer_windows, window=window), _next_holders, np.uint8, key_bytes=7)
     requests = directory.consult(blocks, size / WORD_BYTES)
     excerpts = blocks.each_with(requests, partial(_cut_excerpts, window=window), "block int, text binary")

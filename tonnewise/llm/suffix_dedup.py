@@ -56,8 +56,7 @@ def remove_repeated_bytes(
     if length < 8 or shard_bytes < 8 * length:
         raise ValueError("length must be at least 8, and a shard at least 8 times that")
     rows = docs.select("doc_id", "text")
-    size = text_bytes(rows)
-    homes = Blocks.of(rows, F.xxhash64("doc_id", "text"), size / block_bytes)
+    homes, size = Blocks.of_documents(rows, F.xxhash64("doc_id", "text"), block_bytes)
 
     blocks, found = homes, []
     for number in count():

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tonnewise.llm.blocks import partition_count
 from tonnewise.llm.tokenizing import PieceMemory, load_tokenizer
 from tonnewise.operators.ordered import Slices
-from tonnewise.sources.datasets import current_path, save_version
+from tonnewise.operators.tasks import partition_count
+from tonnewise.sources.datasets import current_path, replace_dataset
 
 STORED = "doc_id bigint, n_tokens bigint, ids array<int>"
 
@@ -59,7 +59,7 @@ def write_token_store(
         "orc.bloom.filter.fpp": 0.01,
     }
     writer = stored.mapInArrow(tokenize, STORED).write.format("orc").options(**layout)
-    return save_version(docs.sparkSession, writer, folder)
+    return replace_dataset(docs.sparkSession, writer, folder)
 
 
 def read_token_store(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None) -> DataFrame:

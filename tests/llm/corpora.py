@@ -1,10 +1,12 @@
-"""Small corpora for the tests. Every text here is made up, junk and notices included."""
+"""Small corpora and brute-force results for the tests. Every text here is made up, junk and notices included."""
 
 import random
 import re
 from collections import Counter
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import combinations, groupby
+
+from tokenizers import Tokenizer
 
 SYLLABLES = ["ka", "lo", "mi", "ne", "su", "tor", "ven", "ård", "éa", "ish", "ul", "pra"]
 
@@ -81,3 +83,26 @@ def repeated(sequences: Sequence[Sequence], width: int) -> list[list[bool]]:
 def true_runs(mask: Sequence[bool]) -> list[tuple[int, int]]:
     groups = [list(group) for value, group in groupby(range(len(mask)), mask.__getitem__) if value]
     return [(group[0], group[-1] + 1) for group in groups]
+
+
+def shingles(text, width):
+    items = tuple(words((text or "").encode().lower().decode()))
+    return {items[start : start + width] for start in range(max(len(items) - width, 0) + 1) if items}
+
+
+def all_pairs(texts, width, percent):
+    sets = [shingles(text, width) for text in texts]
+    components, links = list(range(len(sets))), [0] * len(sets)
+    for left, right in combinations(range(len(sets)), 2):
+        common = len(sets[left] & sets[right])
+        if common and 100 * common >= percent * (len(sets[left]) + len(sets[right]) - common):
+            links[left] += 1
+            links[right] += 1
+            kept, merged = sorted((components[left], components[right]))
+            components = [kept if component == merged else component for component in components]
+    return list(zip(range(len(sets)), map(len, sets), components, links))
+
+
+def library_ids(path, texts):
+    encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [encoding.ids for encoding in encodings]

@@ -1,38 +1,20 @@
 """The prefix-tree join gives what comparing all pairs gives."""
 
 import random
-from itertools import combinations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import edited, prose, tangled_texts, words
+from tests.llm.corpora import all_pairs, edited, prose, tangled_texts
+from tonnewise.llm import jaccard_join
 from tonnewise.llm.jaccard_join import drop_near_duplicates, similar_documents
 from tonnewise.llm.prefix_tree import PrefixTree
 
 SETS = st.lists(st.tuples(st.sets(st.integers(0, 9), min_size=1), st.integers(0, 2)), min_size=1, max_size=12)
 
 
-def shingles(text, width):
-    items = tuple(words((text or "").encode().lower().decode()))
-    return {items[start : start + width] for start in range(max(len(items) - width, 0) + 1) if items}
-
-
-def all_pairs(texts, width, percent):
-    sets = [shingles(text, width) for text in texts]
-    components, links = list(range(len(sets))), [0] * len(sets)
-    for left, right in combinations(range(len(sets)), 2):
-        common = len(sets[left] & sets[right])
-        if common and 100 * common >= percent * (len(sets[left]) + len(sets[right]) - common):
-            links[left] += 1
-            links[right] += 1
-            kept, merged = sorted((components[left], components[right]))
-            components = [kept if component == merged else component for component in components]
-    return list(zip(range(len(sets)), map(len, sets), components, links))
-
-
 @settings(deadline=None, max_examples=300, database=None)
 @given(SETS, SETS, st.sampled_from([30, 50, 80, 100]))
 def test_the_tree_prunes_no_similar_pair(stored, probes, percent):
@@ -54,6 +36,27 @@ def test_components_and_links_are_those_of_all_pairs(documents, seed, width, per
     assert sorted(map(tuple, result.collect())) == all_pairs(texts, width, percent)
 
 
+def test_connecting_large_families_first_gives_the_same_components(documents, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FEW_CELLS", 2)
+    texts = tangled_texts(5)
+    result = similar_documents(documents(texts), count_links=False, cell_sets=3).drop("leader")
+    assert sorted(map(tuple, result.collect())) == [row[:3] for row in all_pairs(texts, 5, 80)]
+
+
+def test_the_cells_of_a_large_family_are_not_compared_in_pairs(documents, monkeypatch):
+    def counted(search, celled, visits):
+        counts.append(visits.distinct().count())
+        return probe(search, celled, visits)
+
+    rng, counts, probe = random.Random(6), [], jaccard_join._Search.probe
+    monkeypatch.setattr(jaccard_join._Search, "probe", counted)
+    original = prose(rng, 200)
+    docs = documents([edited(rng, original, 1) for _ in range(3000)])
+    assert {row.component_id for row in similar_documents(docs, count_links=False, cell_sets=8).collect()} == {0}
+    # All pairs of the family's cells would be some fifteen thousand visits.
+    assert sum(counts) < 2000
+
+
 def test_the_threshold_is_inclusive(documents):
     def counted(name, count):
         return " ".join(f"{name}{number}" for number in range(count + 4))

@@ -1,12 +1,12 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, by prefix trees.
 
-1. The directory counts every shingle, and each set is ordered from its rarest shingle to its most frequent.
-   Shingles that no other document has are only counted, and a set with too many of them can have no partner.
-2. Equal sets become one. The others are put into *cells* of bounded size by their least hash, so similar sets
+1. Equal sets become one. The others are put into *cells* of bounded size by their least hash, so similar sets
    mostly share a cell and a large family is salted over many. Each cell is a prefix tree.
-3. Similar sets share a shingle among their first few (Chaudhuri, Ganti and Kaushik, 2006). The sets of a cell
-   therefore probe their own tree and those of the cells with which they share such a shingle.
-4. A task returns how many links each set has and which sets hang together, never the pairs.
+2. Similar sets share a shingle among their first few (Chaudhuri, Ganti and Kaushik, 2006), with enough shingles left
+   after it in both (Xiao et al., 2008). A cell's sets probe the trees with which they share such a shingle.
+3. A task returns how many links each set has and which sets hang together, never the pairs.
+4. Counting the links within a family of near copies takes all pairs of its cells. Components do not: each cell of
+   a large family first probes just one other, and what that connects is never compared again.
 """
 
 from dataclasses import dataclass
@@ -14,16 +14,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonnewise.llm.arrays import bounds_of, combined, distinct, owners, ranges, slide, sums
-from tonnewise.llm.blocks import BLOCK_BYTES, Blocks, Directory, answers, settled
+from tonnewise.llm.blocks import BLOCK_BYTES, settled
 from tonnewise.llm.corpus import MEMBER, member_key
 from tonnewise.llm.prefix_tree import PrefixTree
-from tonnewise.llm.texts import WORD_BYTES, Words, window_starts
+from tonnewise.llm.shingle_sets import DIGEST, ordered_sets
 from tonnewise.operators.components import linked_groups
-from tonnewise.operators.joins import look_up
+from tonnewise.operators.joins import look_up, measured
 from tonnewise.operators.picking import first_per_key
 from tonnewise.operators.tasks import partition_count
 
@@ -31,14 +30,17 @@ from tonnewise.operators.tasks import partition_count
 CELL_SETS = 256
 LARGE_SET = 1024
 
-# A token is the low bits of a shingle's hash under the bit length of its frequency, so tokens sort rarest first.
-HASH_BITS = 58
-
-DIGEST = ["low_digest", "high_digest"]
+# A family of more cells than this is large. To connect it, as many of its cells probe the same one.
+FEW_CELLS = 16
 
 
 def similar_documents(
-    docs: DataFrame, words: int = 5, percent: int = 80, block_bytes: int = BLOCK_BYTES, cell_sets: int = CELL_SETS
+    docs: DataFrame,
+    words: int = 5,
+    percent: int = 80,
+    count_links: bool = True,
+    block_bytes: int = BLOCK_BYTES,
+    cell_sets: int = CELL_SETS,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least ``percent`` percent.
 
@@ -48,38 +50,34 @@ def similar_documents(
     Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id reachable by links),
     ``n_links`` (how many other rows it links with) and ``leader`` (the ``member_key`` of the component's first row).
     Repeated rows link with each other. A row without an id takes part but only leads a component in which no row
-    has one. Other columns are ignored. A task's memory grows with the longest text. Exact copies cost no
-    comparisons; the links within a family of near copies are counted cell against cell, over many tasks.
+    has one. Other columns are ignored. A task's memory grows with the longest text.
+
+    Exact copies cost no comparisons. Without ``count_links`` there is no ``n_links``, and the same components of a
+    closely linked family of near copies cost work in proportion to its size and not to its number of links.
     """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive and percent between 1 and 100")
-    rows = docs.select(member_key().alias("member"), "text")
-    blocks, size = Blocks.of_documents(rows, F.xxhash64("member"), block_bytes)
-    shingling = _Shingling(words, percent)
-    frequencies = Directory(shingling.offer, _total_counts, np.uint8, key_bytes=4).consult(blocks, size / WORD_BYTES)
-    schema = f"member {MEMBER}, size bigint, low_digest bigint, high_digest bigint, anchor bigint, tokens array<bigint>"
-    sets = settled(blocks.each_with(frequencies, shingling.ordered_sets, schema))
-
-    celled = settled(_distinct_sets_in_cells(sets.where("anchor IS NOT NULL"), cell_sets))
-    tasks = look_up(celled, _routes(celled, percent, cell_sets), ["cell"], "inner")
-    found = settled(
-        tasks.select("home", "batch", "stored", "cell", "member", "copies", "size", "tokens")
-        .repartitionByRange(partition_count(docs), "home", "batch")
-        .groupBy("home", "batch")
-        .applyInArrow(lambda task: _probe_tree(task, percent), f"member {MEMBER}, links bigint, hub {MEMBER}")
-    )
-
+    sets, search = ordered_sets(docs, words, percent, block_bytes), _Search(percent, cell_sets)
+    listed = sets.where("anchor IS NOT NULL").withColumn("load", F.ceil(F.size("tokens") / LARGE_SET))
+    copies = listed.groupBy(*DIGEST, "anchor", "load").agg(F.count("*").alias("copies"))
+    cells = search.in_cells(copies.withColumn("hub", F.lit(None).cast(MEMBER)))
+    celled = settled(first_per_key(listed.drop("anchor", "load"), DIGEST, "member").join(cells, DIGEST))
+    if not count_links:
+        celled = search.with_families_connected(celled)
+    found = search.probe(celled, search.visits(celled))
+
+    ties = found.select("member", "hub").union(celled.where("hub IS NOT NULL").select("member", "hub"))
     classes = (
         celled.select(*DIGEST, "member", "copies")
         .join(found.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
-        .join(linked_groups(found, "member", "hub"), "member", "left")
+        .join(linked_groups(ties, "member", "hub"), "member", "left")
         .selectExpr(*DIGEST, "coalesce(leader, member) AS leader", "coalesce(links, 0) + copies - 1 AS links")
     )
     return look_up(sets.select("member", "size", *DIGEST), classes, DIGEST).selectExpr(
         "member.doc_id",
         "size AS n_shingles",
         "coalesce(leader, member).doc_id AS component_id",
-        "coalesce(links, 0) AS n_links",
+        *(["coalesce(links, 0) AS n_links"] if count_links else []),
         "coalesce(leader, member) AS leader",
     )
 
@@ -89,106 +87,93 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     Rows that are equal in id and text count as one, also if they have no words.
     """
-    leaders = similar_documents(docs, words, percent).select(F.col("leader").alias("member")).distinct()
+    leaders = similar_documents(docs, words, percent, count_links=False).selectExpr("leader AS member").distinct()
     rows = docs.select(member_key().alias("member"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["member"]).join(leaders, "member", "left_semi").select("row.*")
 
 
 @dataclass(frozen=True)
-class _Shingling:
-    """The two passes over the text."""
+class _Search:
+    """The steps that bring cells together. A set's ``hub`` is the leader of the family it is known to be linked to."""
 
-    words: int
     percent: int
-
-    def sets(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The block's sorted distinct shingles, each text's set as positions in them, and the bounds of the sets."""
-        words = Words.of(pc.ascii_lower(block["text"]))
-        counts = np.diff(words.bounds)
-        # A text with too few words is filled up with blanks, which makes it one shingle.
-        bounds = bounds_of(np.where(counts > 0, np.maximum(counts, self.words), 0))
-        filled = np.zeros(bounds[-1], np.uint64)
-        filled[ranges(bounds[:-1], counts)] = words.hashes()
-        starts = window_starts(bounds, self.words)
-        shingles, numbers = np.unique(slide(filled, self.words)[starts], return_inverse=True)
-        pairs = distinct(owners(bounds)[starts] << 32 | numbers)
-        return shingles, pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(bounds)))
-
-    def offer(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Each shingle with the number of texts here that have it, which saturates at 255."""
-        shingles, numbers, _ = self.sets(block)
-        return shingles, np.minimum(np.bincount(numbers), 255)
-
-    def ordered_sets(self, block: pa.Table, mail: pa.Table) -> pa.Table:
-        """Size and 128-bit digest of each set; ordered shared tokens and least hash if it can have a partner."""
-        shingles, numbers, bounds = self.sets(block)
-        rarity = np.zeros(len(shingles), np.int64)
-        shared, counts = answers(mail)
-        rarity[shared] = np.minimum(np.frexp(counts)[1], 31)
-        hashes, rarity, sizes = shingles[numbers], rarity[numbers], np.diff(bounds)
-
-        lengths = sums(rarity > 0, bounds)
-        lengths[100 * lengths < self.percent * sizes] = 0
-        listed = np.repeat(lengths > 0, sizes) & (rarity > 0)
-        short_hashes = (hashes[listed] & (1 << HASH_BITS) - 1).view(np.int64)
-        tokens, lists = rarity[listed] << HASH_BITS | short_hashes, bounds_of(lengths)
-        anchors = np.zeros(len(sizes), np.int64)
-        for text in np.flatnonzero(lengths):
-            tokens[lists[text] : lists[text + 1]].sort()
-            anchors[text] = short_hashes[lists[text] : lists[text + 1]].min()
-        return pa.table(
-            {
-                "member": block["member"],
-                "size": sizes,
-                "low_digest": sums(hashes, bounds).view(np.int64),
-                "high_digest": sums(combined(hashes, 0), bounds).view(np.int64),
-                "anchor": pa.array(anchors, mask=lengths == 0),
-                "tokens": pa.ListArray.from_arrays(lists.astype(np.int32), tokens),
-            }
+    cell_sets: int
+
+    def in_cells(self, sets: DataFrame) -> DataFrame:
+        """Cut the sets of each ``anchor`` into ``parts`` by their ``load``; add ``part, cell, cell_load``."""
+        totals = sets.groupBy("anchor").agg(F.sum("load").alias("total"))
+        families = totals.selectExpr("anchor", f"ceil(total / {self.cell_sets}) AS parts", "total / parts AS cell_load")
+        dealt = look_up(sets, families, ["anchor"]).withColumn("part", F.pmod("high_digest", "parts"))
+        return dealt.withColumn("cell", F.xxhash64("anchor", "part"))
+
+    def with_families_connected(self, celled: DataFrame) -> DataFrame:
+        """Link the cells of each large family along a tree, and move the large components to cells of their own.
+
+        The roots probe each other, since one family of near copies has several anchors.
+        """
+        crowded = celled.where(f"parts > {FEW_CELLS}")
+        if crowded.isEmpty():
+            return celled
+        cells = crowded.selectExpr(f"xxhash64(anchor, part DIV {FEW_CELLS}) AS home", "cell", "cell_load").distinct()
+        upward = cells.join(cells.selectExpr("cell AS home"), "home", "left_semi")
+        met = self.probe(crowded, upward.unionByName(self.visits(crowded.where("part = 0"))))
+
+        led = crowded.drop("tokens").join(linked_groups(met, "member", "hub"), "member", "left")
+        led = settled(led.selectExpr(*DIGEST, "anchor", "load", "coalesce(leader, member) AS leader"))
+        large = led.groupBy("leader").agg(F.expr(f"IF(sum(load) > {self.cell_sets}, leader, NULL) AS hub"))
+        anchor = "nvl2(hub, xxhash64(hub), anchor) AS anchor"
+        moved = self.in_cells(look_up(led, large, ["leader"]).selectExpr(*DIGEST, anchor, "load", "hub"))
+        regrouped = settled(crowded.select(*DIGEST, "member", "copies", "size", "tokens").join(moved, DIGEST))
+        return celled.where(f"parts <= {FEW_CELLS}").unionByName(regrouped)
+
+    def visits(self, celled: DataFrame) -> DataFrame:
+        """Every ``cell`` with each ``home`` in which one of its sets may have a partner that it is not yet tied to."""
+        index = settled(self._prefix_index(celled))
+        families = index.groupBy("token", F.col("family").alias("other_family")).agg(
+            F.expr("struct(min(least) AS least, max(reach) AS reach) AS other")
+        )
+        cells = index.selectExpr("token", "family AS other_family", "struct(least, reach, place) AS other")
+        in_reach = "least <= other.reach AND other.least <= reach"
+        # Going by way of the families keeps the cells of a connected one from being paired at all.
+        foreign = look_up(index, families, ["token"], "inner").where(f"family < other_family AND {in_reach}")
+        pairs = look_up(foreign.drop("other"), cells, ["token", "other_family"], "inner").where(in_reach)
+        # The lighter cell travels.
+        abroad = pairs.selectExpr("greatest(place, other.place).cell AS home", "least(place, other.place) AS place")
+        at_home = index.where("family = place.cell AND sets > 1 AND least <= reach").select("family", "place")
+        return abroad.union(at_home).select("home", "place.*")
+
+    def _prefix_index(self, celled: DataFrame) -> DataFrame:
+        """Per ``token`` and cell, the ``least`` size of the ``sets`` with it in their prefix, and their ``reach``.
+
+        That is the size of the largest partner that the tokens from this one on could suffice for.
+        """
+        # A partner shares at least `percent` percent of a set, so it cannot miss all tokens before that many are left.
+        prefix = f"slice(tokens, 1, size(tokens) - int((size * {self.percent} + 99) DIV 100) + 1)"
+        described = ["nvl2(hub, anchor, cell) AS family", "struct(cell_load, cell) AS place", "size(tokens) AS listed"]
+        entries = celled.selectExpr("*", *described).selectExpr("*", f"posexplode({prefix}) AS (passed, token)")
+        reach = f"max((listed - passed) * {100 + self.percent}L DIV {self.percent} - size) AS reach"
+        summary = map(F.expr, ["min(size) AS least", reach, "count(*) AS sets"])
+        return entries.groupBy("token", "family", "place").agg(*summary)
+
+    def probe(self, celled: DataFrame, visits: DataFrame) -> DataFrame:
+        """Make the visits, as tasks of one ``stored`` cell and one ``batch`` of the cells that probe it."""
+        visits = settled(visits.distinct())
+        batches = visits.groupBy("home").agg(F.ceil(F.sum("cell_load") / self.cell_sets).alias("batches"))
+        probing = look_up(visits, batches, ["home"]).select("cell", "home", F.pmod("cell", "batches").alias("batch"))
+        roles = "stack(2, cell, false, home, true) AS (cell, stored)"
+        routes = settled(probing.selectExpr("home", "batch", roles).distinct())
+
+        # A cell that very many tasks need is copied in two steps, so that no task makes all the copies.
+        lanes = measured(routes.groupBy("cell").agg(F.expr("floor(sqrt(count(*))) AS lanes")).where("lanes > 3"))
+        sent = look_up(celled, lanes, ["cell"]).selectExpr("*", "explode(sequence(0, nvl(lanes, 1) - 1)) AS lane")
+        routes = look_up(routes, lanes, ["cell"]).selectExpr("*", "pmod(hash(home, batch), nvl(lanes, 1)) AS lane")
+        return settled(
+            sent.join(routes, ["cell", "lane"])
+            .select("home", "batch", "stored", "cell", "member", "copies", "size", "tokens")
+            .repartitionByRange(partition_count(celled), "home", "batch")
+            .groupBy("home", "batch")
+            .applyInArrow(lambda task: _probe_tree(task, self.percent), f"member {MEMBER}, links bigint, hub {MEMBER}")
         )
-
-
-def _total_counts(counts: np.ndarray, _holders: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Answer each shingle of more than one text with its total count."""
-    totals = np.repeat(sums(counts, groups), np.diff(groups))
-    shared = np.flatnonzero(totals > 1)
-    return shared, np.minimum(totals[shared], 2**31)
-
-
-def _load() -> Column:
-    """How many ordinary sets a set counts for when cells and batches are sized."""
-    return F.ceil(F.size("tokens") / LARGE_SET)
-
-
-def _distinct_sets_in_cells(sets: DataFrame, cell_sets: int) -> DataFrame:
-    """The first member of each distinct set, with its number of ``copies`` and its ``cell``."""
-    copies = sets.groupBy(*DIGEST, "anchor", _load().alias("load")).agg(F.count("*").alias("copies"))
-    parts = copies.groupBy("anchor").agg(F.ceil(F.sum("load") / cell_sets).alias("parts"))
-    cells = look_up(copies, parts, ["anchor"]).select(
-        *DIGEST, "copies", "load", F.xxhash64("anchor", F.pmod("high_digest", "parts")).alias("cell")
-    )
-    return first_per_key(sets.drop("anchor"), DIGEST, "member").join(cells, DIGEST)
-
-
-def _routes(celled: DataFrame, percent: int, cell_sets: int) -> DataFrame:
-    """The tasks, each a ``home`` cell and a ``batch`` of probing cells, in which every cell is ``stored`` or probes."""
-    # A partner shares at least `percent` percent of a set, so it cannot miss all tokens before that many are left.
-    prefix = F.expr(f"slice(tokens, 1, size(tokens) - int((size * {percent} + 99) DIV 100) + 1)")
-    ranged = [F.min("size").alias("least"), F.max("size").alias("most")]
-    index = celled.select("cell", "size", F.explode(prefix).alias("token")).groupBy("token", "cell")
-    index = index.agg(*ranged, F.count("*").alias("sets"))
-    homes = index.selectExpr("token", "cell AS home", "least AS home_least", "most AS home_most")
-    visits = settled(
-        look_up(index, homes, ["token"], "inner")
-        .where("cell > home OR (cell = home AND sets > 1)")
-        .where(f"100 * most >= {percent} * home_least AND 100 * home_most >= {percent} * least")
-        .select("home", "cell")
-        .distinct()
-        .join(celled.groupBy("cell").agg(F.sum("load").alias("load")), "cell")
-    )
-    batches = visits.groupBy("home").agg(F.ceil(F.sum("load") / cell_sets).alias("batches"))
-    probing = look_up(visits, batches, ["home"]).select("cell", "home", F.pmod("cell", "batches").alias("batch"))
-    return probing.selectExpr("home", "batch", "stack(2, cell, false, home, true) AS (cell, stored)").distinct()
 
 
 def _probe_tree(task: pa.Table, percent: int) -> pa.Table:

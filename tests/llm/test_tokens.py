@@ -10,11 +10,11 @@ import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tests.llm.corpora import ODD_TEXTS, prose
+from tests.llm.corpora import ODD_TEXTS, library_ids, prose
 from tonnewise.llm import tokenizing
 from tonnewise.llm.token_counts import count_tokens, whole_tokens
 from tonnewise.llm.token_store import read_token_store, token_manifest, write_token_store
-from tonnewise.llm.tokenizing import can_cut, load_tokenizer, tokenizer_file
+from tonnewise.llm.tokenizing import can_cut, load_tokenizer, plain_words, tokenizer_file
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
@@ -28,11 +28,6 @@ def varied_texts():
     return [*ODD_TEXTS, prose(rng, 30_000), *shuffled]
 
 
-def library_ids(path, texts):
-    encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
-
-
 @pytest.mark.parametrize("name", FILES)
 def test_counts_are_the_librarys(documents, monkeypatch, name):
     monkeypatch.setattr(tokenizing, "PORTION_BYTES", 2000)
@@ -55,6 +50,17 @@ def test_a_vocabulary_string_that_the_merges_never_reach_takes_no_shortcut(docum
     assert count_tokens(documents([]), path).collect() == []
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_plain_words_spelled_letter_by_letter_get_the_librarys_ids(name):
+    rng, tokenizer = random.Random(2), load_tokenizer(tokenizer_file(name))
+    plain, spellings = plain_words(tokenizer)
+    letters = [*filter(str.isalpha, map(chr, range(0x600)))]
+    drawn = [rng.choice(["", " "]) + "".join(rng.choices(letters, k=rng.randint(1, 4))) for _ in range(8000)]
+    texts = [*filter(plain.fullmatch, [*drawn, " ΟΔΟΣ", "İstanbul"])]
+    merged = [[token.id for token in tokenizer.model.tokenize(text.translate(spellings))] for text in texts]
+    assert len(texts) > 5000 and merged == library_ids(tokenizer_file(name), texts)
+
+
 def test_stored_ids_come_back_in_order_with_their_offsets(spark, documents, tmp_path, many_slices):
     path, texts = tokenizer_file(FILES[1]), varied_texts()
     files = write_token_store(documents(texts), str(tmp_path), path, end_id=1)

@@ -4,7 +4,7 @@ ORC stores the ids with integer run-length encoding. Each stripe can be read by
 statistics, a row index and a Bloom filter on ``doc_id`` let a reader skip all but the row groups that it needs.
 """
 
-import os
+import re
 import zlib
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tonnewise.llm.tokenizing import PieceMemory, load_tokenizer
+from tonnewise.llm.tokenizing import PieceMemory, load_tokenizer, plain_words
 from tonnewise.operators.ordered import Slices
 from tonnewise.operators.tasks import partition_count
 from tonnewise.sources.datasets import current_path, replace_dataset
@@ -37,7 +37,8 @@ def write_token_store(
     all stored, ordered by a hash of their text. A null text is stored as the end id alone, and no text is truncated.
     Other columns are ignored. The store in ``folder`` is replaced only once all files are written.
     """
-    memory = PieceMemory(docs.sparkSession, _encode, load_tokenizer(tokenizer_path))
+    tokenizer = load_tokenizer(tokenizer_path)
+    memory = PieceMemory(docs.sparkSession, _encode, tokenizer, *plain_words(tokenizer))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion, pieces, bounds in memory.portions(batches):
@@ -86,10 +87,14 @@ def token_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return summed.selectExpr("doc_id", "end - n_tokens AS start", "n_tokens", "ids_crc32")
 
 
-def _encode(strings: list[str], tokenizer: Tokenizer) -> list[list[int]]:
-    # Spark already runs a task per core, so the library's own threads would only compete.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+def _encode(strings: list[str], tokenizer: Tokenizer, plain: re.Pattern, spellings: dict[int, str]) -> list[list[int]]:
+    merge = tokenizer.model.tokenize
+    return [
+        [token.id for token in merge(string.translate(spellings))]
+        if plain.fullmatch(string)
+        else tokenizer.encode(string, add_special_tokens=False).ids
+        for string in strings
+    ]
 
 
 def _crc32(ids: Column) -> Column:

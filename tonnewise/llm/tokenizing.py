@@ -6,6 +6,7 @@ without changing a single token, and most of the pieces have been seen before.
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 from pathlib import Path
@@ -24,6 +25,9 @@ PORTION_BYTES = 6 << 20
 CALL_BYTES = 4 << 10
 MEMORY_BYTES = 48 << 20
 
+# The Latin, Greek and Cyrillic letters come before this code point. None of them combines with another.
+END_OF_PLAIN_LETTERS = 0x530
+
 # Normalizers and pre-tokenizers, as tokenizer files write them, that act on each piece as they do on a whole text.
 LOCAL_NORMALIZERS = [
     {"type": "NFC"},
@@ -69,6 +73,25 @@ def can_cut(tokenizer: Tokenizer) -> bool:
     )
 
 
+def plain_words(tokenizer: Tokenizer) -> tuple[re.Pattern, dict[int, str]]:
+    """The pattern of the pieces that are one word, and the ``str.translate`` table that gives their one pre-token.
+
+    Normalizing and splitting a word takes the tokenizer longer than merging it, so it is asked once per letter.
+    """
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not can_cut(tokenizer) or any(token.content.isalpha() for token in added):
+        return re.compile("(?!)"), {}
+
+    def pre_tokens(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [pre_token for pre_token, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    letters = filter(str.isalpha, map(chr, range(END_OF_PLAIN_LETTERS)))
+    in_a_word = {letter: pre_tokens(f"a{letter}a") for letter in letters}
+    spellings = {letter: found[0][1:-1] for letter, found in in_a_word.items() if len(found) == 1}
+    return re.compile(f" ?[{''.join(spellings)}]+"), str.maketrans(spellings | {" ": pre_tokens(" a")[0][:-1]})
+
+
 def piece_bounds(texts: Texts) -> np.ndarray:
     """Cut before white space that follows anything else, and before a comma or full stop after an ASCII letter."""
     data = np.concatenate([np.zeros(3, np.uint8), texts.data])

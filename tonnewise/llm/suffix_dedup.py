@@ -33,6 +33,9 @@ SHARD_BYTES = 256 << 10
 # A stretch, and the text that names one group, are this many times smaller than a shard.
 STRETCHES_PER_SHARD = 64
 
+# However short its stretches are, a group with more than this many is salted.
+MAX_GROUP_STRETCHES = 128
+
 # Seeds are chosen for so many suffixes at a time, which keeps the work in the processor's cache.
 SEED_BATCH = 1 << 15
 
@@ -167,8 +170,9 @@ def _least_place(places: np.ndarray, _holders: np.ndarray, groups: np.ndarray) -
 
 
 def _shards(stretches: DataFrame, shard_bytes: int, number: int) -> Blocks:
-    """Deal whole groups into shards, but spread a larger group than a shard over several and mark it ``salted``."""
-    parts = stretches.groupBy("group").agg(F.ceil(F.sum(F.length("text")) / shard_bytes).alias("parts"))
+    """Deal whole groups into shards, but spread a large group over several and mark it ``salted``."""
+    fill = F.greatest(F.sum(F.length("text")) / shard_bytes, F.count("*") / MAX_GROUP_STRETCHES)
+    parts = stretches.groupBy("group").agg(F.ceil(fill).alias("parts"))
     rows = look_up(stretches, measured(parts.where("parts > 1")), ["group"])
     salt = F.pmod(F.xxhash64("home", "position", F.lit(number)), "parts")
     rows = rows.select(

@@ -19,6 +19,7 @@ from tonnewise.llm.tokenizing import PieceMemory, load_tokenizer, plain_words
 from tonnewise.operators.ordered import Slices
 from tonnewise.operators.tasks import partition_count
 from tonnewise.sources.datasets import current_path, replace_dataset
+from tonnewise.sources.folders import checkpointed
 
 STORED = "doc_id bigint, n_tokens bigint, ids array<int>"
 
@@ -83,7 +84,8 @@ def token_manifest(spark: SparkSession, folder: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         _crc32(F.col("ids")).alias("ids_crc32"),
     )
-    summed = Slices.of(rows, ["store"], ["doc_id", "place"]).with_running_sums(end="n_tokens").rows
+    # Slicing samples its input first, which must not read all the ids a second time.
+    summed = Slices.of(checkpointed(rows), ["store"], ["doc_id", "place"]).with_running_sums(end="n_tokens").rows
     return summed.selectExpr("doc_id", "end - n_tokens AS start", "n_tokens", "ids_crc32")
 
 

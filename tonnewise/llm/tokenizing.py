@@ -125,6 +125,8 @@ class PieceMemory:
             cuts = piece_bounds(texts) if self.cuts else texts.bounds
             pieces = Texts(texts.data, cuts).to_arrow().dictionary_encode()
             yield portion, self._recall(pieces.dictionary).take(pieces.indices), np.searchsorted(cuts, texts.bounds)
+        # The worker outlives the task, and Arrow would keep all the memory that it has used.
+        pa.default_memory_pool().release_unused()
 
     def _recall(self, pieces: pa.Array) -> pa.ListArray:
         known, results = self.state.value["known"]

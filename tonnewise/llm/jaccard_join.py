@@ -156,10 +156,11 @@ class _Search:
         return entries.groupBy("token", "family", "place").agg(*summary)
 
     def probe(self, celled: DataFrame, visits: DataFrame) -> DataFrame:
-        """Make the visits, as tasks of one ``stored`` cell and one ``batch`` of the cells that probe it."""
+        """Make the visits, as tasks of one ``stored`` cell and a ``batch``: a probing cell or several light ones."""
         visits = settled(visits.distinct())
-        batches = visits.groupBy("home").agg(F.ceil(F.sum("cell_load") / self.cell_sets).alias("batches"))
-        probing = look_up(visits, batches, ["home"]).select("cell", "home", F.pmod("cell", "batches").alias("batch"))
+        is_light = f"4 * cell_load <= {self.cell_sets}"
+        batches = visits.where(is_light).groupBy("home").agg(F.expr(f"ceil(sum(cell_load) / {self.cell_sets}) AS n"))
+        probing = look_up(visits, batches, ["home"]).selectExpr("*", f"IF({is_light}, pmod(cell, n), cell) AS batch")
         roles = "stack(2, cell, false, home, true) AS (cell, stored)"
         routes = settled(probing.selectExpr("home", "batch", roles).distinct())
 

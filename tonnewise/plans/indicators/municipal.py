@@ -14,6 +14,7 @@ from tonnewise.functions.numbers import number
 from tonnewise.functions.text import blank_to_null
 from tonnewise.operators.joins import gather, look_up
 from tonnewise.operators.picking import first_entry
+from tonnewise.operators.tasks import side_by_side
 from tonnewise.operators.trends import least_squares_slope
 from tonnewise.plans.indicators.chargers import PRECEDENCE, snapshot_records
 from tonnewise.plans.indicators.per_capita import KILOGRAMS_PER_TONNE, lane_lengths
@@ -43,19 +44,15 @@ def municipal_facts(
     The columns are named, and chosen among repeated rows, as in each indicator's own job. Climate plans and councils
     are only read ``with_politics``.
     """
-    table, totals, tonnes = partial(read_table, spark, data_dir), municipal_total_rows(inventory), all_tonnes(inventory)
-    cars, shares = share_entries(spark, data_dir, transport)
-    chargers = snapshot_records(table("charger_files"), [MUNICIPAL], transport.charger_snapshot)
-    sources = [
-        registry.entries,
-        totals.select(F.expr("municipality AS name"), F.struct(*VERSION_COLUMNS, *tonnes).alias("total")),
-        *cars,
-        chargers.select("name", F.struct(*PRECEDENCE).alias("chargers")),
-        lane_lengths(table("bicycle_lanes"), registry.naming).select("name", first_entry("metres").alias("lanes")),
-        _list_entries(table("territory_lists"), registry),
-        *(_political_entries(spark, data_dir, registry) if with_politics else ()),
+    tonnes = all_tonnes(inventory)
+    # Cleaning names takes a small job on the registry, which runs while the other sources are listed and planned.
+    steps = [
+        partial(_cleaned_entries, spark, data_dir, registry, with_politics),
+        partial(_plain_entries, spark, data_dir, inventory, registry, transport),
+        partial(share_entries, spark, data_dir, transport),
     ]
-    registered = gather(sources, "name").where("line IS NOT NULL")
+    cleaned, plain, (cars, shares) = side_by_side(spark, lambda step: step(), steps)
+    registered = gather([*plain, *cars, *cleaned], "name").where("line IS NOT NULL")
     facts = registered.selectExpr(
         "name",
         "line.code",
@@ -76,10 +73,30 @@ def municipal_facts(
     return facts.withColumn("change_rate", least_squares_slope(share_columns(transport)))
 
 
-def _political_entries(spark: SparkSession, data_dir: str, registry: Registry) -> list[DataFrame]:
+def _plain_entries(
+    spark: SparkSession, data_dir: str, inventory: DataFrame, registry: Registry, transport: Transport
+) -> list[DataFrame]:
+    """The registry itself, the totals, the chargers and the bicycle lanes."""
+    total = F.struct(*VERSION_COLUMNS, *all_tonnes(inventory)).alias("total")
+    chargers = snapshot_records(read_table(spark, data_dir, "charger_files"), [MUNICIPAL], transport.charger_snapshot)
+    lanes = lane_lengths(read_table(spark, data_dir, "bicycle_lanes"), registry.naming)
+    return [
+        registry.entries,
+        municipal_total_rows(inventory).select(F.expr("municipality AS name"), total),
+        chargers.select("name", F.struct(*PRECEDENCE).alias("chargers")),
+        lanes.select("name", first_entry("metres").alias("lanes")),
+    ]
+
+
+def _cleaned_entries(spark: SparkSession, data_dir: str, registry: Registry, with_politics: bool) -> list[DataFrame]:
+    """The sources that have official names."""
+    lists = _list_entries(read_table(spark, data_dir, "territory_lists"), registry)
+    if not with_politics:
+        return [lists]
     # The long comment is an entry of its own, so that a job which does not use it does not read it.
     plan = [first_entry("plan_link", "adopted_year").alias("plan"), first_entry("plan_comment").alias("comment")]
     return [
+        lists,
         registry.with_clean_name(read_table(spark, data_dir, "climate_plans")).select("name", *plan),
         read_coalitions(spark, data_dir, registry).select("name", first_entry("parties", "chair_party").alias("rule")),
     ]

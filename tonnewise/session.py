@@ -15,6 +15,10 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM does not compile longer methods, so wide stages are better off in several pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Reports and iterative jobs generate the same classes again, more of them than Spark remembers by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, and looking for them would slow down every compilation in a task.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Every executor would otherwise spend seconds building case tables before its first name.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the call site of each expression costs a dozen calls into the JVM.

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -33,8 +34,7 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Make a uniquely named folder for intermediate files and remove that folder, and no other, afterwards."""
     folder = output_folder(spark, None, "scratch")
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = _located(spark, folder)
     file_system.mkdirs(path)
     try:
         yield folder
@@ -51,19 +51,25 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def subfolders(spark: SparkSession, folder: str, holding: str | None = None) -> list[str]:
     """Sorted names of the entries of ``folder``, optionally only those that contain the file ``holding``."""
     escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{escaped}/*/{holding}" if holding else f"{escaped}/*")
-    matches = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    file_system, pattern = _located(spark, f"{escaped}/*/{holding}" if holding else f"{escaped}/*")
+    matches = file_system.globStatus(pattern) or []
     return sorted(match.getPath().toString().split("/")[-2 if holding else -1] for match in matches)
 
 
 def qualified(spark: SparkSession, folder: str) -> str:
     """A folder's absolute path with its scheme, as Spark reports the files in it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
+    file_system, path = _located(spark, folder)
+    return file_system.makeQualified(path).toString().rstrip("/")
 
 
 def write_line(spark: SparkSession, file: str, line: str) -> None:
     """Make ``line`` the content of a small text file."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(file)
-    with closing(path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)) as stream:
+    file_system, path = _located(spark, file)
+    with closing(file_system.create(path)) as stream:
         stream.write(f"{line}\n".encode())
+
+
+def _located(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a name, which reach every store that Spark can read."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

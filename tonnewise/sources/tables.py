@@ -6,6 +6,7 @@ The year columns of a table are those that its files have, so a new year needs n
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,14 +80,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One source table with its declared columns, and a column for every year that any of its files has."""
     folder = f"{data_dir}/{name}.parquet"
     path = "/".join([folder, *finished_versions(spark, folder)[-1:]])
-    declared = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if name not in USUAL_YEARS or not declared.inputFiles():
-        return declared
-    stored = spark.read.parquet(path, mergeSchema=True)
-    years = [year for year, cell in year_cells(stored).items() if stored.schema[cell].metadata != PLACEHOLDER]
+    years = _stored_years(spark, path) if name in USUAL_YEARS else []
     return spark.read.schema(schema_with_years(name, years)).parquet(path)
 
 
+def _stored_years(spark: SparkSession, path: str) -> list[int]:
+    try:
+        stored = spark.read.parquet(path, mergeSchema=True)
+    except AnalysisException as error:
+        # A stream may be started on a folder that has no files yet.
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return []
+        raise
+    return [year for year, cell in year_cells(stored).items() if stored.schema[cell].metadata != PLACEHOLDER]
+
+
 def read_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
     """One of the two-column sheets stacked in ``territory_lists``: ``row_id, place, cell``."""
     lists = read_table(spark, data_dir, "territory_lists")

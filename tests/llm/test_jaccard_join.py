@@ -54,7 +54,7 @@ def test_the_cells_of_a_large_family_are_not_compared_in_pairs(documents, monkey
     docs = documents([edited(rng, original, 1) for _ in range(3000)])
     assert {row.component_id for row in similar_documents(docs, count_links=False, cell_sets=8).collect()} == {0}
     # All pairs of the family's cells would be some fifteen thousand visits.
-    assert sum(counts) < 2000
+    assert sum(counts) < 400
 
 
 def test_the_threshold_is_inclusive(documents):

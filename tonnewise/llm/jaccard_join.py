@@ -22,6 +22,7 @@ from tonnewise.llm.corpus import MEMBER, member_key
 from tonnewise.llm.prefix_tree import PrefixTree
 from tonnewise.llm.shingle_sets import DIGEST, ordered_sets
 from tonnewise.operators.components import linked_groups
+from tonnewise.operators.frames import stacked
 from tonnewise.operators.joins import look_up, measured
 from tonnewise.operators.picking import first_per_key
 from tonnewise.operators.tasks import partition_count
@@ -109,22 +110,24 @@ class _Search:
     def with_families_connected(self, celled: DataFrame) -> DataFrame:
         """Link the cells of each large family along a tree, and move the large components to cells of their own.
 
-        The roots probe each other, since one family of near copies has several anchors.
+        An edit may change a copy's anchor, so the roots also meet each other and the cells of the small families.
         """
         crowded = celled.where(f"parts > {FEW_CELLS}")
         if crowded.isEmpty():
             return celled
-        cells = crowded.selectExpr(f"xxhash64(anchor, part DIV {FEW_CELLS}) AS home", "cell", "cell_load").distinct()
+        cells = crowded.selectExpr(f"xxhash64(anchor, part DIV {FEW_CELLS}) AS home", "cell", "cell_load")
+        cells = settled(cells.distinct())
         upward = cells.join(cells.selectExpr("cell AS home"), "home", "left_semi")
-        met = self.probe(crowded, upward.unionByName(self.visits(crowded.where("part = 0"))))
+        around, roots = self.visits(celled.where(f"parts <= {FEW_CELLS} OR part = 0")), cells.where("cell = home")
+        at_roots = [look_up(around, roots.select(end), [end], "left_semi") for end in ("home", "cell")]
+        met = self.probe(celled, stacked([upward, *at_roots]))
 
-        led = crowded.drop("tokens").join(linked_groups(met, "member", "hub"), "member", "left")
+        led = celled.drop("tokens").join(linked_groups(met, "member", "hub"), "member", "left")
         led = settled(led.selectExpr(*DIGEST, "anchor", "load", "coalesce(leader, member) AS leader"))
         large = led.groupBy("leader").agg(F.expr(f"IF(sum(load) > {self.cell_sets}, leader, NULL) AS hub"))
         anchor = "nvl2(hub, xxhash64(hub), anchor) AS anchor"
         moved = self.in_cells(look_up(led, large, ["leader"]).selectExpr(*DIGEST, anchor, "load", "hub"))
-        regrouped = settled(crowded.select(*DIGEST, "member", "copies", "size", "tokens").join(moved, DIGEST))
-        return celled.where(f"parts <= {FEW_CELLS}").unionByName(regrouped)
+        return settled(celled.select(*DIGEST, "member", "copies", "size", "tokens").join(moved, DIGEST))
 
     def visits(self, celled: DataFrame) -> DataFrame:
         """Every ``cell`` with each ``home`` in which one of its sets may have a partner that it is not yet tied to."""

@@ -56,6 +56,12 @@ def subfolders(spark: SparkSession, folder: str, holding: str | None = None) ->
     return sorted(match.getPath().toString().split("/")[-2 if holding else -1] for match in matches)
 
 
+def is_file(spark: SparkSession, name: str) -> bool:
+    """Whether a path is that of a file and not of a folder."""
+    file_system, path = _located(spark, name)
+    return file_system.getFileStatus(path).isFile()
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     """A folder's absolute path with its scheme, as Spark reports the files in it."""
     file_system, path = _located(spark, folder)

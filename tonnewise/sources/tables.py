@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tonnewise.operators.series import year_columns
 from tonnewise.settings import CAR_SHARE_YEARS, INVENTORY_YEARS
 from tonnewise.sources.datasets import finished_versions
+from tonnewise.sources.folders import is_file
 
 CAR_COUNT_CELLS = ("petrol", "diesel", "electric", "plug_in", "total_cars")
 LANE_LENGTH_CELLS = ("private_m", "municipal_m", "state_m")
@@ -103,7 +104,11 @@ def read_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """One source table as a stream that picks up every file added to it, in any version."""
-    # A stream refuses the path of a single file but accepts a pattern, which fits files and folders alike.
-    pattern = f"{data_dir}/{{{name}}}.parquet"
+    path = f"{data_dir}/{name}.parquet"
+    if finished_versions(spark, path):
+        path += "/v*"
+    elif is_file(spark, path):
+        # A stream refuses the path of a single file but accepts a pattern that matches it.
+        path = f"{data_dir}/{{{name}}}.parquet"
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(pattern)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

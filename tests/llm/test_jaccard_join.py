@@ -36,6 +36,12 @@ def test_components_and_links_are_those_of_all_pairs(documents, seed, width, per
     assert sorted(map(tuple, result.collect())) == all_pairs(texts, width, percent)
 
 
+def test_a_set_with_many_shingles_of_its_own_keeps_all_its_links(documents):
+    texts = [" ".join(map(str, range(count))) for count in (104, 124)]
+    result = similar_documents(documents(texts)).drop("leader")
+    assert sorted(map(tuple, result.collect())) == [(0, 100, 0, 1), (1, 120, 0, 1)]
+
+
 def test_connecting_large_families_first_gives_the_same_components(documents, monkeypatch):
     monkeypatch.setattr(jaccard_join, "FEW_CELLS", 2)
     texts = tangled_texts(5)

@@ -182,14 +182,17 @@ class _Search:
 
 def _probe_tree(task: pa.Table, percent: int) -> pa.Table:
     """Run a batch of sets through one cell's tree. Linked sets get their number of links and a common ``hub``."""
-    stored, probes = task.filter(task["stored"]), task.filter(pc.invert(task["stored"]))
+    stored, visitors = task.filter(task["stored"]), task.filter(pc.not_equal(task["cell"], task["home"]))
+    # If the home cell probes its own tree, its sets come first and in the stored order.
+    own = task.num_rows - stored.num_rows - visitors.num_rows
+    probes = pa.concat_tables([stored.slice(0, own), visitors])
     tree = PrefixTree(_token_lists(stored), stored["size"].to_numpy())
     portions = [probes.slice(start, CELL_SETS) for start in range(0, probes.num_rows, CELL_SETS)]
     links = np.hstack([tree.similar(_token_lists(some), some["size"].to_numpy(), percent) for some in portions])
 
-    # Within the home cell every set is a probe too, so it meets each partner from its own side, and itself.
-    at_home, copies = pc.equal(probes["cell"], probes["home"]).to_numpy(), probes["copies"].to_numpy()
-    counts = np.concatenate([links @ (copies * ~at_home), stored["copies"].to_numpy() @ links - copies * at_home])
+    # Such a set meets each partner in its cell from its own side, and is no partner of itself.
+    np.fill_diagonal(links[:, :own], False)
+    counts = np.concatenate([links[:, own:] @ visitors["copies"].to_numpy(), stored["copies"].to_numpy() @ links])
     hubs = _connected(links)
     in_use = np.isin(hubs, hubs[counts > 0])
     members = pa.concat_tables([stored, probes])["member"]

@@ -1,24 +1,15 @@
-"""Documents dealt into blocks of similar size, and a distributed directory of what the blocks have in common.
-
-Finding repeats takes a key for nearly every word of the corpus. As one Spark row each, those keys would outweigh
-the text several times. So a block reduces its keys to the distinct ones and shuffles them as packed parcels of a
-few bytes per key, and only the keys that turn out to be shared get an answer. However frequent a key is, the
-directory sees it once per block.
-"""
+"""Rows dealt into blocks of similar size, each of which a task handles as one Arrow table."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
 from typing import Self
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonnewise.llm.arrays import bucket_of, ranges, runs
 from tonnewise.llm.corpus import whole_text
-from tonnewise.llm.texts import Texts
 from tonnewise.operators.joins import look_up, measured
 from tonnewise.operators.tasks import partition_count
 from tonnewise.sources.folders import checkpointed
@@ -29,9 +20,6 @@ BLOCK_BYTES = 4 << 20
 # What a row counts for besides its text, so that empty texts fill a block too.
 ROW_BYTES = 16
 
-# Keys that one bucket of the directory sorts at a time.
-BUCKET_KEYS = 1 << 19
-
 
 def text_bytes(rows: DataFrame) -> int:
     """The total size of the ``text`` column."""
@@ -58,7 +46,7 @@ class Blocks:
     @classmethod
     def of(cls, rows: DataFrame, key: Column, at_least: float) -> Self:
         """Deal rows by a hash ``key`` into ``at_least`` blocks, equally many for every partition."""
-        return cls.exactly(rows, key, _even_count(rows, at_least))
+        return cls.exactly(rows, key, even_count(rows, at_least))
 
     @classmethod
     def of_documents(cls, rows: DataFrame, key: Column, block_bytes: int) -> tuple[Self, int]:
@@ -82,7 +70,12 @@ class Blocks:
     @classmethod
     def exactly(cls, rows: DataFrame, key: Column, count: int) -> Self:
         """Deal rows by a hash ``key`` into ``count`` blocks, whatever the number of partitions."""
-        return cls(_delivered(rows.withColumn("block", F.pmod(key, F.lit(count)).cast("int"))))
+        return cls.addressed(rows.withColumn("block", F.pmod(key, F.lit(count)).cast("int")))
+
+    @classmethod
+    def addressed(cls, rows: DataFrame) -> Self:
+        """Deliver rows that already name their ``block``."""
+        return cls(rows.repartitionById(partition_count(rows), "block"))
 
     def each(self, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``step`` to the rows of every block."""
@@ -90,87 +83,11 @@ class Blocks:
 
     def each_with(self, mail: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema) -> DataFrame:
         """Apply ``step`` to the rows of every block and the rows of ``mail`` that name it as their ``block``."""
-        both = self.rows.groupBy("block").cogroup(_delivered(mail).groupBy("block"))
+        both = self.rows.groupBy("block").cogroup(self.addressed(mail).rows.groupBy("block"))
         return both.applyInArrow(lambda rows, received: step(rows, received), schema)
 
 
-@dataclass(frozen=True)
-class Directory:
-    """One exchange in which blocks offer keys and hear back about the shared ones.
-
-    Attributes:
-        offer: gives a block's sorted distinct 64-bit hash keys and a value for each.
-        answer: takes the values and block numbers of a bucket's offers, grouped by key, and the bounds of those
-            groups. It gives the positions of the offers that get an answer, and the answers as 32-bit integers.
-        value_type: of the offered values.
-        key_bytes: how many low bytes tell keys apart within a bucket, which the high bits choose. Buckets keep their
-            size as the corpus grows, so a key is taken for another with a chance of ``BUCKET_KEYS / 256**key_bytes``.
-    """
-
-    offer: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
-    answer: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-    value_type: type
-    key_bytes: int
-
-    def consult(self, blocks: Blocks, expected_keys: float) -> DataFrame:
-        """The mail for the blocks, which ``answers`` unpacks."""
-        bucket_count = _even_count(blocks.rows, expected_keys / BUCKET_KEYS)
-        schema = "block int, sender int, first bigint, keys binary, values binary"
-        parcels = blocks.each(lambda rows: self._send(rows, bucket_count), schema)
-        return Blocks(_delivered(parcels)).each(self._reply, "block int, places binary, answers binary")
-
-    def _send(self, rows: pa.Table, bucket_count: int) -> pa.Table:
-        keys, values = self.offer(rows)
-        buckets = bucket_of(keys, bucket_count).astype(np.int32)
-        bounds = runs(buckets)
-        return pa.table(
-            {
-                "block": buckets[bounds[:-1]],
-                "sender": pa.repeat(rows["block"][0], len(bounds) - 1),
-                "first": bounds[:-1],
-                "keys": _packed(keys.view(np.uint8).reshape(-1, 8)[:, : self.key_bytes], bounds),
-                "values": _packed(values.astype(self.value_type)[:, None], bounds),
-            }
-        )
-
-    def _reply(self, parcels: pa.Table) -> pa.Table:
-        received = Texts.of(parcels["keys"])
-        counts = np.diff(received.bounds) // self.key_bytes
-        keys = np.zeros(counts.sum(), np.uint64)
-        keys.view(np.uint8).reshape(-1, 8)[:, : self.key_bytes] = received.data.reshape(-1, self.key_bytes)
-        senders = np.repeat(parcels["sender"].to_numpy(), counts)
-        values = Texts.of(parcels["values"]).data.view(self.value_type)
-
-        order = np.argsort(keys)
-        chosen, replies = self.answer(values[order], senders[order], runs(keys[order]))
-        as_received = np.argsort(order[chosen])
-        chosen = order[chosen][as_received]
-        places = ranges(parcels["first"].to_numpy(), counts)[chosen]
-        bounds = runs(senders[chosen])
-        return pa.table(
-            {
-                "block": senders[chosen[bounds[:-1]]],
-                "places": _packed(places.astype(np.uint32)[:, None], bounds),
-                "answers": _packed(replies[as_received].astype(np.uint32)[:, None], bounds),
-            }
-        )
-
-
-def answers(mail: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Which of its keys a block got an answer for, as positions in its offer, and the answers."""
-    return Texts.of(mail["places"]).data.view(np.uint32), Texts.of(mail["answers"]).data.view(np.uint32)
-
-
-def _packed(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The rows of a matrix as one binary value per piece."""
-    width = records.shape[1] * records.itemsize
-    return Texts(records.ravel().view(np.uint8), bounds * width).to_arrow()
-
-
-def _even_count(rows: DataFrame, at_least: float) -> int:
+def even_count(rows: DataFrame, at_least: float) -> int:
+    """The least number of blocks from ``at_least`` on that gives every partition equally many."""
     partitions = partition_count(rows)
     return partitions * max(ceil(at_least / partitions), 1)
-
-
-def _delivered(rows: DataFrame) -> DataFrame:
-    return rows.repartitionById(partition_count(rows), "block")

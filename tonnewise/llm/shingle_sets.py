@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonnewise.llm.arrays import bounds_of, combined, distinct, owners, ranges, slide, sums
-from tonnewise.llm.blocks import Blocks, Directory, answers, settled
+from tonnewise.llm.blocks import Blocks, settled
 from tonnewise.llm.corpus import MEMBER, member_key
+from tonnewise.llm.directory import NO_ANSWER, Directory, answers
 from tonnewise.llm.texts import WORD_BYTES, Words, window_starts
 
 # A token is the low bits of a shingle's hash under the bit length of its frequency, so tokens sort rarest first.
@@ -32,7 +33,8 @@ def ordered_sets(docs: DataFrame, words: int, percent: int, block_bytes: int) ->
     rows = docs.select(member_key().alias("member"), "text")
     blocks, size = Blocks.of_documents(rows, F.xxhash64("member"), block_bytes)
     shingling = _Shingling(words, percent)
-    frequencies = Directory(shingling.offer, _total_counts, np.uint8, key_bytes=4).consult(blocks, size / WORD_BYTES)
+    directory = Directory(shingling.offer, _added_counts, _total_counts, np.uint8, key_bytes=4)
+    frequencies = directory.consult(blocks, size / WORD_BYTES)
     schema = f"member {MEMBER}, size bigint, low_digest bigint, high_digest bigint, anchor bigint, tokens array<bigint>"
     return settled(blocks.each_with(frequencies, shingling.ordered_sets, schema))
 
@@ -91,8 +93,11 @@ class _Shingling:
         )
 
 
-def _total_counts(counts: np.ndarray, _holders: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Answer each shingle of more than one text with its total count."""
-    totals = np.repeat(sums(counts, groups), np.diff(groups))
-    shared = np.flatnonzero(totals > 1)
-    return shared, np.minimum(totals[shared], 2**31)
+def _added_counts(counts: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    return np.minimum(sums(counts, groups), 255)
+
+
+def _total_counts(counts: np.ndarray, groups: np.ndarray, heard: np.ndarray) -> np.ndarray:
+    """Answer each shingle of more than one text with its total count, which is the same for all its holders."""
+    totals = np.where(heard == NO_ANSWER, sums(counts, groups).astype(np.int64), heard)
+    return np.repeat(np.where(totals > 1, totals, NO_ANSWER), np.diff(groups))

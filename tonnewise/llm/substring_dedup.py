@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonnewise.llm.arrays import merged_spans, owners, runs, slide, sums
-from tonnewise.llm.blocks import BLOCK_BYTES, Blocks, Directory, answers
+from tonnewise.llm.blocks import BLOCK_BYTES, Blocks
+from tonnewise.llm.directory import NO_ANSWER, Directory, answers
 from tonnewise.llm.texts import SPANS, WORD_BYTES, Words, span_lists, window_starts
 
 
@@ -39,7 +40,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int
         raise ValueError(f"window must be positive, not {window}")
     rows = docs.select(F.struct("*").dropFields("text").alias("document"), "text")
     blocks, size = Blocks.of_documents(rows, F.xxhash64("document.doc_id", "text"), block_bytes)
-    directory = Directory(partial(_offer_windows, window=window), _next_holders, np.uint8, key_bytes=7)
+    directory = Directory(partial(_offer_windows, window=window), _first_holders, _next_holders, np.int32, key_bytes=7)
     requests = directory.consult(blocks, size / WORD_BYTES)
     excerpts = blocks.each_with(requests, partial(_cut_excerpts, window=window), "block int, text binary")
     results = StructType.fromDDL(f"text string, n_words bigint, n_removed bigint, spans {SPANS}")
@@ -57,21 +58,27 @@ def _window_index(words: Words, hashes: np.ndarray, window: int) -> tuple[np.nda
     return keys[groups[:-1]], positions[order], groups
 
 
-def _offer_windows(block: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _offer_windows(block: pa.Table, window: int) -> tuple[np.ndarray, None]:
     words = Words.of(block["text"])
     keys, _, _ = _window_index(words, words.hashes(), window)
-    return keys, np.zeros(len(keys))
+    return keys, None
 
 
-def _next_holders(_values: np.ndarray, holders: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tell each holder of a shared window the next one, and the last the first."""
+def _first_holders(holders: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    return np.minimum.reduceat(holders, groups[:-1])
+
+
+def _next_holders(holders: np.ndarray, groups: np.ndarray, heard: np.ndarray) -> np.ndarray:
+    """Tell each holder of a shared window the next one. The last gets the first of the next relay, or of this one."""
     group = owners(groups)
-    shared = np.flatnonzero(np.diff(groups)[group] > 1)
+    shared = np.flatnonzero(((np.diff(groups) > 1) | (heard != NO_ANSWER))[group])
     shared = shared[np.argsort(group[shared] << 32 | holders[shared])]
     rings = runs(group[shared])
-    following = np.arange(1, len(shared) + 1)
-    following[rings[1:] - 1] = rings[:-1]
-    return shared, holders[shared[following]]
+    firsts, lasts = shared[rings[:-1]], shared[rings[1:] - 1]
+    following, onward = np.full(len(holders), NO_ANSWER), heard[group[lasts]]
+    following[shared[:-1]] = holders[shared[1:]]
+    following[lasts] = np.where(onward == NO_ANSWER, holders[firsts], onward)
+    return following
 
 
 def _cut_excerpts(block: pa.Table, requests: pa.Table, window: int) -> pa.Table:

@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonnewise.llm.arrays import combined, eight_bytes, merged_spans, owners, ranges, runs, slide
-from tonnewise.llm.blocks import BLOCK_BYTES, Blocks, Directory, answers, settled, text_bytes
+from tonnewise.llm.arrays import combined, eight_bytes, merged_spans, ranges, runs, slide
+from tonnewise.llm.blocks import BLOCK_BYTES, Blocks, settled, text_bytes
 from tonnewise.llm.difference_cover import suffix_array
+from tonnewise.llm.directory import NO_ANSWER, Directory, answers
 from tonnewise.llm.texts import SPANS, Texts, span_lists, window_starts
 from tonnewise.operators.frames import stacked
 from tonnewise.operators.joins import look_up, measured
@@ -65,7 +66,7 @@ def remove_repeated_bytes(
     for number in count():
         seed_bytes = length if number else max(length // 3, 8)
         seeding = _Seeding(length, seed_bytes, shard_bytes // STRETCHES_PER_SHARD, number)
-        directory = Directory(seeding.offer, _least_place, np.uint32, key_bytes=5)
+        directory = Directory(seeding.offer, _least_place, _group_names, np.uint32, key_bytes=5)
         groups = directory.consult(blocks, 2 * size / (length - seed_bytes + 2))
         stretches = blocks.each_with(groups, seeding.stretches, STRETCHES)
         shards = _shards(settled(stretches), shard_bytes, number)
@@ -133,7 +134,7 @@ class _Seeding:
         places = combined(home, (positions[text] + section).view(np.uint64)) >> 33 << 1
         order = np.argsort(seeds)
         groups = runs(seeds[order])
-        return seeds[order[groups[:-1]]], np.minimum.reduceat(places[order], groups[:-1]) | (np.diff(groups) > 1)
+        return seeds[order[groups[:-1]]], _least_place(places[order], groups)
 
     def stretches(self, block: pa.Table, mail: pa.Table) -> pa.Table:
         """The suffixes whose seed occurs again, as stretches of text that hold their first ``length`` bytes."""
@@ -162,11 +163,15 @@ class _Seeding:
         )
 
 
-def _least_place(places: np.ndarray, _holders: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _least_place(places: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    return np.minimum.reduceat(places, groups[:-1]) | (np.diff(groups) > 1)
+
+
+def _group_names(places: np.ndarray, groups: np.ndarray, heard: np.ndarray) -> np.ndarray:
     """Answer each seed that occurs more than once with the least of its places."""
-    group = owners(groups)
-    repeated = np.flatnonzero((np.diff(groups)[group] > 1) | (places & 1 == 1))
-    return repeated, np.minimum.reduceat(places, groups[:-1])[group[repeated]] >> 1
+    least = _least_place(places, groups).astype(np.int64)
+    names = np.where((heard == NO_ANSWER) & (least & 1 == 1), least >> 1, heard)
+    return np.repeat(names, np.diff(groups))
 
 
 def _shards(stretches: DataFrame, shard_bytes: int, number: int) -> Blocks:

@@ -4,6 +4,10 @@ Each stage takes the session, the documents that the stage before it kept and th
 return the columns of the documents.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from tonnewise.llm.mixing import mix_sources
 from tonnewise.llm.packing import pack_documents
 from tonnewise.llm.queries import SOURCE_WEIGHTS, read_good_documents
 from tonnewise.llm.substring_dedup import remove_repeated_passages
-from tonnewise.sources.datasets import write_table
+from tonnewise.session import build_session
+from tonnewise.sources.datasets import finished_versions, label_of, read_written_table, write_table
 from tonnewise.sources.folders import output_folder
 
 
@@ -59,14 +64,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``sf_dir`` and return the packing.
 
     Every stage is written as a Parquet table under ``output``, by default a new folder in ``spark.checkpoint.dir``,
     and read again for the next. The texts that the packing refers to are in ``source_mixing``.
+
+    With ``resume``, the latest run in ``output`` goes on after the last stage that it finished. A table is labelled
+    with its run, so one that an earlier run left for a later stage is never taken for finished work.
     """
     folder = output_folder(spark, output, "corpus_pipeline")
+    label = (resume and _written_by(spark, f"{folder}/{STAGES[0][0]}")) or uuid4().hex
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if _written_by(spark, f"{folder}/{name}") == label:
+            docs = read_written_table(spark, f"{folder}/{name}")
+        else:
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}", label=label)
     return docs
+
+
+def _written_by(spark: SparkSession, table: str) -> str | None:
+    """The label of the run that last finished a table."""
+    versions = finished_versions(spark, table)
+    return label_of(versions[-1]) if versions else None
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line and print how many rows each stage left."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the table of every stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that the latest run finished")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    run(spark, options.data, options.output, options.resume)
+    for name, _ in STAGES:
+        print(f"{name}: {read_written_table(spark, f'{options.output}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()

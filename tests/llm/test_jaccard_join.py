@@ -49,7 +49,15 @@ def test_connecting_large_families_first_gives_the_same_components(documents, mo
     assert sorted(map(tuple, result.collect())) == [row[:3] for row in all_pairs(texts, 5, 80)]
 
 
-def test_the_cells_of_a_large_family_are_not_compared_in_pairs(documents, monkeypatch):
+def test_links_are_counted_right_where_part_of_a_large_family_is_a_clique(documents, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FEW_CELLS", 2)
+    texts = tangled_texts(13)
+    result = similar_documents(documents(texts), cell_sets=3).drop("leader")
+    assert sorted(map(tuple, result.collect())) == all_pairs(texts, 5, 80)
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_the_cells_of_a_large_family_are_not_compared_in_pairs(documents, monkeypatch, count_links):
     def counted(search, celled, visits):
         counts.append(visits.distinct().count())
         return probe(search, celled, visits)
@@ -58,7 +66,9 @@ def test_the_cells_of_a_large_family_are_not_compared_in_pairs(documents, monkey
     monkeypatch.setattr(jaccard_join._Search, "probe", counted)
     original = prose(rng, 200)
     docs = documents([edited(rng, original, 1) for _ in range(3000)])
-    assert {row.component_id for row in similar_documents(docs, count_links=False, cell_sets=8).collect()} == {0}
+    rows = similar_documents(docs, count_links=count_links, cell_sets=8).collect()
+    assert {row.component_id for row in rows} == {0}
+    assert not count_links or {row.n_links for row in rows} == {2999}
     # All pairs of the family's cells would be some fifteen thousand visits.
     assert sum(counts) < 400
 

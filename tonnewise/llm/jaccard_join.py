@@ -5,8 +5,9 @@
 2. Similar sets share a shingle among their first few (Chaudhuri, Ganti and Kaushik, 2006), with enough shingles left
    after it in both (Xiao et al., 2008). A cell's sets probe the trees with which they share such a shingle.
 3. A task returns how many links each set has and which sets hang together, never the pairs.
-4. Counting the links within a family of near copies takes all pairs of its cells. Components do not: each cell of
-   a large family first probes just one other, and what that connects is never compared again.
+4. The cells of a large family are not compared in pairs. Each first probes just one other, and what that connects
+   is never compared again. Where links are counted, this holds for the sets so close to the family's common core
+   that all of them must link with each other.
 """
 
 from dataclasses import dataclass
@@ -53,26 +54,26 @@ def similar_documents(
     Repeated rows link with each other. A row without an id takes part but only leads a component in which no row
     has one. Other columns are ignored. A task's memory grows with the longest text.
 
-    Exact copies cost no comparisons. Without ``count_links`` there is no ``n_links``, and the same components of a
-    closely linked family of near copies cost work in proportion to its size and not to its number of links.
+    Exact copies cost no comparisons, and a family of near copies that all stay close to one text costs work in
+    proportion to its size. Each set that strays further is compared with the whole family to count its links. Without
+    ``count_links`` there is no ``n_links``, and one link into the family is enough.
     """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive and percent between 1 and 100")
-    sets, search = ordered_sets(docs, words, percent, block_bytes), _Search(percent, cell_sets)
+    sets, search = ordered_sets(docs, words, percent, block_bytes), _Search(percent, cell_sets, count_links)
     listed = sets.where("anchor IS NOT NULL").withColumn("load", F.ceil(F.size("tokens") / LARGE_SET))
     copies = listed.groupBy(*DIGEST, "anchor", "load").agg(F.count("*").alias("copies"))
-    cells = search.in_cells(copies.withColumn("hub", F.lit(None).cast(MEMBER)))
+    cells = search.in_cells(copies.withColumns({"hub": F.lit(None).cast(MEMBER), "clique": F.lit(None).cast("long")}))
     celled = settled(first_per_key(listed.drop("anchor", "load"), DIGEST, "member").join(cells, DIGEST))
-    if not count_links:
-        celled = search.with_families_connected(celled)
+    celled = search.with_families_connected(celled)
     found = search.probe(celled, search.visits(celled))
 
     ties = found.select("member", "hub").union(celled.where("hub IS NOT NULL").select("member", "hub"))
     classes = (
-        celled.select(*DIGEST, "member", "copies")
+        celled.selectExpr(*DIGEST, "member", "coalesce(clique, copies) AS alike")
         .join(found.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
         .join(linked_groups(ties, "member", "hub"), "member", "left")
-        .selectExpr(*DIGEST, "coalesce(leader, member) AS leader", "coalesce(links, 0) + copies - 1 AS links")
+        .selectExpr(*DIGEST, "coalesce(leader, member) AS leader", "coalesce(links, 0) + alike - 1 AS links")
     )
     return look_up(sets.select("member", "size", *DIGEST), classes, DIGEST).selectExpr(
         "member.doc_id",
@@ -95,10 +96,15 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps that bring cells together. A set's ``hub`` is the leader of the family it is known to be linked to."""
+    """The steps that bring cells together.
+
+    A set's ``hub`` is the leader of the family it is known to be linked to. With ``count_links`` all sets of one hub
+    link with each other, and ``clique`` is how many rows they stand for.
+    """
 
     percent: int
     cell_sets: int
+    count_links: bool
 
     def in_cells(self, sets: DataFrame) -> DataFrame:
         """Cut the sets of each ``anchor`` into ``parts`` by their ``load``; add ``part, cell, cell_load``."""
@@ -122,12 +128,32 @@ class _Search:
         at_roots = [look_up(around, roots.select(end), [end], "left_semi") for end in ("home", "cell")]
         met = self.probe(celled, stacked([upward, *at_roots]))
 
+        sets = celled.select(*DIGEST, "member", "copies", "size", "tokens")
         led = celled.drop("tokens").join(linked_groups(met, "member", "hub"), "member", "left")
-        led = settled(led.selectExpr(*DIGEST, "anchor", "load", "coalesce(leader, member) AS leader"))
+        led = settled(led.selectExpr(*DIGEST, "anchor", "load", "clique", "coalesce(leader, member) AS leader"))
         large = led.groupBy("leader").agg(F.expr(f"IF(sum(load) > {self.cell_sets}, leader, NULL) AS hub"))
+        tied = look_up(led, large, ["leader"])
+        if self.count_links:
+            cliques = self._cliques(tied.select(*DIGEST, "hub").dropna(subset="hub").join(sets, DIGEST))
+            tied = settled(tied.drop("hub", "clique").join(cliques, DIGEST, "left"))
         anchor = "nvl2(hub, xxhash64(hub), anchor) AS anchor"
-        moved = self.in_cells(look_up(led, large, ["leader"]).selectExpr(*DIGEST, anchor, "load", "hub"))
-        return settled(celled.select(*DIGEST, "member", "copies", "size", "tokens").join(moved, DIGEST))
+        return settled(sets.join(self.in_cells(tied.selectExpr(*DIGEST, anchor, "load", "hub", "clique")), DIGEST))
+
+    def _cliques(self, sets: DataFrame) -> DataFrame:
+        """The sets of each ``hub`` that are sure to link with each other, and their rows in all as ``clique``.
+
+        The core is the tokens that most of the sets have, so it is under twice their mean size. Two sets that hold
+        a and b of its c tokens share at least a + b - c. That suffices if each brings its half of what a link takes.
+        """
+        sets = settled(sets)
+        holders = sets.select("hub", F.explode("tokens").alias("token")).groupBy("hub", "token").count()
+        totals = sets.groupBy("hub").agg(F.count("*").alias("total"))
+        common = look_up(holders, totals, ["hub"]).where("2 * count > total")
+        cores = common.groupBy("hub").agg(F.collect_list("token").alias("core"))
+        held = "size(array_intersect(tokens, core))"
+        is_close = f"{100 + self.percent} * (2L * {held} - size(core)) >= {2 * self.percent} * size"
+        close = settled(look_up(sets, cores, ["hub"], "inner").where(is_close).select(*DIGEST, "hub", "copies"))
+        return look_up(close, close.groupBy("hub").agg(F.sum("copies").alias("clique")), ["hub"]).drop("copies")
 
     def visits(self, celled: DataFrame) -> DataFrame:
         """Every ``cell`` with each ``home`` in which one of its sets may have a partner that it is not yet tied to."""

@@ -29,7 +29,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int
     """Remove every word that lies in ``window`` consecutive words which also start anywhere else.
 
     All occurrences go, in the same document too, and they are judged on the input. Words compare exactly, whatever
-    white space is between them. Hashes only locate references; every factor is checked word by word.
+    white space is between them. Hashes only locate references and every factor is checked word by word, so two
+    windows with one hash may hide a repeat of one of them, but never remove a word wrongly.
 
     Returns a row per input row: ``document`` (a struct of its other columns, so no name can clash), ``text``
     (what is left, with its own white space), ``n_words``, ``n_removed`` and ``spans`` (the removed runs as word

@@ -1,7 +1,7 @@
 """Iterative proportional fitting of many tables at once (Deming and Stephan, 1940).
 
 A row's factor follows from its table's column factors, so only those are carried from sweep to sweep. The rows are
-dealt into parts of bounded size by one shuffle, which every sweep reads again; a table of any size is treated alike.
+dealt into parts of bounded size by a shuffle that several sweeps read; a table of any size is treated alike.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,9 @@ from tonnewise.operators.joins import look_up
 from tonnewise.operators.tasks import ROWS_PER_TASK
 from tonnewise.sources.folders import checkpointed
 
+# Spark plans a query anew after each of its shuffles, so the factors are stored after this many sweeps.
+SWEEPS_PER_QUERY = 4
+
 
 def balance(
     rows: DataFrame, targets: DataFrame, key: str, sweeps: int, rows_per_task: int = ROWS_PER_TASK
@@ -36,9 +39,12 @@ def balance(
     rows = checkpointed(dealt)
 
     scaled = _scale_rows(rows, "cells")
-    for _ in range(sweeps - 1):
-        weighted = "zip_with(cells, _factors, (cell, factor) -> cell * factor)"
-        scaled = _scale_rows(rows.join(_column_factors(scaled, key), part), weighted)
+    weighted = "zip_with(cells, _factors, (cell, factor) -> cell * factor)"
+    for sweep in range(1, sweeps):
+        factors = _column_factors(scaled, key)
+        if sweep % SWEEPS_PER_QUERY == 0:
+            factors = checkpointed(factors)
+        scaled = _scale_rows(rows.join(factors, part), weighted)
     # The last sweep's row factors are needed twice.
     scaled = checkpointed(scaled.drop("_factors"))
     return scaled.join(_column_factors(scaled, key), part).selectExpr(

@@ -1,5 +1,6 @@
 """Folders on storage that every executor can reach."""
 
+import json
 import re
 import tempfile
 import uuid
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Schemes of the object stores, where a file appears whole when it is closed and a rename would copy it.
+OBJECT_STORES = ("s3", "s3a", "gs")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -69,10 +73,43 @@ def qualified(spark: SparkSession, folder: str) -> str:
 
 
 def write_line(spark: SparkSession, file: str, line: str) -> None:
-    """Make ``line`` the content of a small text file."""
-    file_system, path = _located(spark, file)
-    with closing(file_system.create(path)) as stream:
+    """Make ``line`` the content of a small text file in one step: a reader gets the old content or the new."""
+    file_system, path = _without_checksums(spark, file)
+    draft = path if file_system.getUri().getScheme() in OBJECT_STORES else path.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft)) as stream:
         stream.write(f"{line}\n".encode())
+    if draft is not path and not file_system.rename(draft, path):
+        _rename_over(spark, draft, path)
+
+
+def write_json(spark: SparkSession, file: str, content: dict) -> None:
+    """Replace a small JSON file in one step."""
+    write_line(spark, file, json.dumps(content, indent=2))
+
+
+def read_json(spark: SparkSession, file: str) -> dict | None:
+    """The content of a small JSON file, or ``None`` if there is no such file."""
+    file_system, path = _without_checksums(spark, file)
+    if not (file_system.isDirectory(path.getParent()) and file_system.exists(path)):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def _rename_over(spark: SparkSession, source: JavaObject, target: JavaObject) -> None:
+    """HDFS only lets a rename replace a file through its other interface."""
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(source, target, options)
+
+
+def _without_checksums(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
+    """On a mounted disk Hadoop keeps checksums in a second file, which could not be replaced in the same step."""
+    file_system, path = _located(spark, name)
+    is_mounted = file_system.getUri().getScheme() == "file"
+    return file_system.getRawFileSystem() if is_mounted else file_system, file_system.makeQualified(path)
 
 
 def _located(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own columns.
 CLASHING = (
     "block document member row size copies copy cluster spans n_words n_tokens kept sketch words lines home position "
-    "group origin target rate example leader ids _digest"
+    "group origin target rate example leader ids _digest phrase count items hash window start width tree leaf digest"
 ).split()
 
 

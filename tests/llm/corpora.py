@@ -2,9 +2,10 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
-from itertools import combinations, groupby
+from hashlib import sha256
+from itertools import batched, combinations, groupby
 
 from tokenizers import Tokenizer
 
@@ -106,3 +107,93 @@ def all_pairs(texts, width, percent):
 def library_ids(path, texts):
     encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [encoding.ids for encoding in encodings]
+
+
+def digest(*parts: str) -> str:
+    return sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_digest(row: Sequence) -> str:
+    return digest(*["-" if value is None else f"{len(str(value).encode())}:{value}" for value in row])
+
+
+def merkle_proofs(leaves: list[str], fan_out: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root and each leaf's siblings to the left and right, from a tree built level by level."""
+    proofs, places, level = [[] for _ in leaves], range(len(leaves)), leaves
+    while len(level) > 1:
+        runs = list(batched(level, fan_out))
+        for proof, place in zip(proofs, places):
+            run, inside = runs[place // fan_out], place % fan_out
+            proof.append(("".join(run[:inside]), "".join(run[inside + 1 :])))
+        places, level = [place // fan_out for place in places], [digest(*run) for run in runs]
+    return level[0], proofs
+
+
+def manifest_rows(rows: Sequence[tuple], fan_out: int = 8) -> list[tuple]:
+    """Each row of id, source, language, length and text with its leaf, subroot, root and proof."""
+    languages = sorted({row[2] for row in rows}, key=lambda lang: (lang is not None, (lang or "").encode()))
+    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, leaf_digest(row)))
+    groups = [[row for row in ordered if row[2] == lang] for lang in languages]
+    trees = [merkle_proofs(list(map(leaf_digest, group)), fan_out) for group in groups]
+    root, upper_proofs = merkle_proofs([subroot for subroot, _ in trees], fan_out)
+    return [
+        (row, leaf_digest(row), subroot, root, proof + upper)
+        for group, (subroot, proofs), upper in zip(groups, trees, upper_proofs)
+        for row, proof in zip(group, proofs)
+    ]
+
+
+def phrase_counts(rows: Sequence[tuple], max_words: int) -> Counter:
+    """How often each language has each tuple of words, given rows of language and text. The empty one counts words."""
+    counts = Counter()
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").encode().lower().decode()):
+            items = tuple(re.findall(r"[^\x20\x09]+", piece))
+            for start in range(len(items)):
+                ends = range(start, min(start + max_words, len(items)) + 1)
+                counts.update(("und" if lang is None else lang, items[start:end]) for end in ends)
+    return counts
+
+
+def ranked_collocations(rows, min_count=10, max_words=3, percent=50, top=2000) -> list[tuple]:
+    counts = phrase_counts(rows, max_words)
+    candidates = {key: a for key, a in counts.items() if len(key[1]) > 1 and a >= min_count}
+    absorbed = {
+        (lang, items[start:end])
+        for (lang, items), a in candidates.items()
+        for start, end in combinations(range(len(items) + 1), 2)
+        if end - start < len(items) and 100 * a >= percent * counts[lang, items[start:end]]
+    }
+    scored = defaultdict(list)
+    for (lang, items), a in candidates.items():
+        cuts = [(counts[lang, items[:k]], counts[lang, items[k:]]) for k in range(1, len(items))]
+        score, _, cut = min((10**6 * a * a // (cut[0] * cut[1]), k, cut) for k, cut in enumerate(cuts))
+        if (lang, items) not in absorbed:
+            scored[lang].append((" ".join(items), a, *cut, counts[lang, ()], score))
+    return [
+        (lang, rank, *row)
+        for lang, found in scored.items()
+        for rank, row in enumerate(sorted(found, key=lambda row: (-row[-1], -row[1], row[0].encode()))[:top], start=1)
+    ]
+
+
+def benchmark_hits(texts, items: Sequence[tuple], width: int) -> list[tuple[list[bool], list[str]]]:
+    """For each text, which of its words lie in a window of the items, and the sorted ids of those items."""
+
+    def normalised(text: str | None) -> tuple:
+        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode()))
+
+    windows, results = defaultdict(set), []
+    for item_id, text in items:
+        found = normalised(text)
+        for start in range(max(len(found) - width, 0) + 1):
+            windows[found[start : start + width]].add(item_id)
+    for found in map(normalised, texts):
+        mask, ids = [False] * len(found), set()
+        for start in range(len(found)):
+            for end in range(start + 1, min(start + width, len(found)) + 1):
+                if found[start:end] in windows:
+                    mask[start:end] = [True] * (end - start)
+                    ids |= windows[found[start:end]]
+        results.append((mask, sorted(map(str, ids - {None}))))
+    return results

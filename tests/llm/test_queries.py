@@ -8,8 +8,17 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpora import all_pairs, library_ids, repeated, true_runs, words
-from tests.support import assert_same_rows
+from tests.llm.corpora import (
+    all_pairs,
+    benchmark_hits,
+    digest,
+    library_ids,
+    ranked_collocations,
+    repeated,
+    true_runs,
+    words,
+)
+from tests.support import assert_same_rows, tuples
 from tonnewise.llm import queries
 from tonnewise.llm.tokenizing import tokenizer_file
 
@@ -73,3 +82,19 @@ def test_the_mix_and_the_packing_account_for_every_word(spark, folder, texts):
     assert {row.doc_id: row.size for row in mix} == sizes and all(row.taken <= 3 * row.size for row in mix)
     assert sum({row.source: row.target for row in mix}.values()) == pytest.approx(sum(sizes.values()))
     assert dict(queries.packed_sequences(spark, folder).groupBy("doc_id").sum("n_tokens").collect()) == sizes
+
+
+def test_top_collocations(spark, folder):
+    expected = ranked_collocations(tuples(pq.read_table(f"{folder}/documents.parquet", columns=["lang", "text"])))
+    assert len(expected) > 100
+    assert_same_rows(queries.top_collocations(spark, folder).drop("counted_in"), expected)
+
+
+def test_contamination_report(spark, folder, texts):
+    hits = benchmark_hits(texts.values(), tuples(pq.read_table(f"{folder}/benchmark.parquet")), 10)
+    expected = [
+        (doc_id, len(mask), sum(mask), len(ids), digest(",".join(ids)), any(mask))
+        for doc_id, (mask, ids) in zip(texts, hits)
+    ]
+    assert any(row[-1] for row in expected)
+    assert_same_rows(queries.contamination_report(spark, folder), expected)

@@ -1,11 +1,13 @@
 """Rows dealt into blocks of similar size, each of which a task handles as one Arrow table."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from math import ceil
 from typing import Self
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +32,11 @@ def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` and release the shuffle files behind them, which no recovery needs any more.
 
     Spark would keep those files until its JVM happens to collect garbage, so the phases of a long job
-    would add up on disk.
+    would add up on disk. If they cannot be released now, as when an executor is lost meanwhile, the job goes on.
     """
     stored = checkpointed(rows)
-    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    with suppress(Py4JError):
+        rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return stored
 
 

@@ -23,6 +23,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test items that a model must not be trained on: ``item_id`` and ``text``."""
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
 def member_key() -> Column:
     """What tells rows apart even if ids repeat or are missing, of type ``MEMBER``. It sorts by id, missing ids last."""
     return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(MEMBER)

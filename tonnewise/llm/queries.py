@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonnewise.llm.corpus import read_documents, read_labels, whole_text, words_of
+from tonnewise.llm.collocations import mine_collocations
+from tonnewise.llm.corpus import read_benchmark, read_documents, read_labels, whole_text, words_of
+from tonnewise.llm.decontamination import remove_benchmark_spans
 from tonnewise.llm.importance import resample_documents
 from tonnewise.llm.jaccard_join import similar_documents
 from tonnewise.llm.mixing import plan_mix
@@ -87,3 +89,21 @@ def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 words."""
     return pack_documents(read_documents(spark, data_dir))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words among those that occur ten times or more."""
+    return mine_collocations(read_documents(spark, data_dir))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word windows of the benchmark, and a digest of the items found."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return remove_benchmark_spans(docs, read_benchmark(spark, data_dir)).selectExpr(
+        "document.doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )

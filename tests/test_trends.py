@@ -7,12 +7,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, cube_row, stated, tuples, write_tables
+from tests.support import assert_same_rows, cube_row, executed_plan, stated, tuples, write_tables
 from tonnewise import SWEDISH_NAMING, Horizon
 from tonnewise.functions import projection
 from tonnewise.functions.projection import TrendLine
 from tonnewise.operators.series import newest_year, unpivot_years, year_window
-from tonnewise.operators.trends import fit_median_trend, least_squares_slope, project, series_outlook, with_median_slope
+from tonnewise.operators.trends import (
+    fit_from_every_cutoff,
+    fit_median_trend,
+    least_squares_slope,
+    project,
+    series_outlook,
+    with_median_slope,
+)
 from tonnewise.plans.outlook.budgets import implied_reduction_rate
 from tonnewise.plans.outlook.territories import VERDICT, municipal_outlook
 
@@ -53,7 +60,8 @@ def exact_slopes(points: dict[int, float]) -> tuple:
     for (x0, y0), (x1, y1) in combinations(exact.items(), 2):
         slope = (y1 - y0) / (x1 - x0)
         lines.append((sum(abs(y - y0 - slope * (x - x0)) for x, y in exact.items()), slope))
-    best = [slope for loss, slope in lines if loss == min(lines)[0]]
+    least, _ = min(lines, default=(0, 0))
+    best = [slope for loss, slope in lines if loss - least <= Fraction(1, 10**9) * max(least, 1)]
     return (float(min(best)), float(max(best)), float(min(best) + max(best)) / 2) if best else (None, None, None)
 
 
@@ -97,6 +105,63 @@ def test_both_fits_match_exact_arithmetic_with_ties_and_gaps(frame, allow_gaps):
         assert_same_rows(fitted.select("name", "slope_lo", "slope_hi", "slope"), expected)
 
 
+@pytest.mark.parametrize("allow_gaps", [True, False])
+def test_the_descent_matches_exact_arithmetic_where_many_points_share_lines(frame, allow_gaps):
+    chance, years = random.Random(3), [1990, 1995, *range(2000, 2012)]
+    shapes = [
+        lambda year: chance.randint(0, 2),
+        lambda year: 3 * year + chance.choice([0, 0, 0, 5, -40]),
+        lambda year: 1e7 * chance.randint(4, 7) + chance.choice([0, 0.003]),
+        lambda year: chance.gauss(4e7, 1e6),
+        lambda year: 7,
+    ]
+    series = [
+        [None if chance.random() < n % 3 / 4 else float(shapes[n % 5](year)) for year in years] for n in range(300)
+    ]
+    expected = [
+        (n, *exact_slopes(dict(zip(years, values)) if allow_gaps or None not in values else {}))
+        for n, values in enumerate(series)
+    ]
+    assert sum(low != high for _, low, high, _ in expected) > 3
+    columns = {year: f"v{year}" for year in years}
+    wide = frame(f"n int, {' double, '.join(columns.values())} double", [(n, *row) for n, row in enumerate(series)])
+    assert_same_rows(with_median_slope(wide, columns, allow_gaps).drop(*columns.values()), expected)
+
+
+def test_series_of_a_thousand_points_are_fitted(frame):
+    years, noise = np.arange(1000, 2000), np.random.default_rng(5).standard_cauchy(1000)
+    series = {"noisy": 0.3 * years + noise, "straight": 5 - 2.0 * years, "zigzag": years % 2 * 1.0}
+    rows = [(name, *point) for name, values in series.items() for point in zip(years.tolist(), values.tolist())]
+    fits = {row.name: row for row in fit_median_trend(frame(LONG, rows), ["name"]).collect()}
+
+    def loss(name: str, slope: float) -> float:
+        residuals = series[name] - slope * years
+        return np.abs(residuals - np.median(residuals)).sum()
+
+    for name, fit in fits.items():
+        assert loss(name, fit.slope_lo) == pytest.approx(loss(name, fit.slope_hi), rel=1e-9)
+        assert loss(name, fit.slope_lo - 1e-7) > loss(name, fit.slope) < loss(name, fit.slope_hi + 1e-7)
+    assert fits["straight"].slope == -2 and fits["noisy"].slope == pytest.approx(0.3, abs=0.001)
+
+
+def test_the_plan_for_many_years_is_no_larger_than_for_six_and_fits_once(spark, configure):
+    def plan(count: int) -> str:
+        values = {year: f"double(id * {year})" for year in range(count)}
+        return executed_plan(with_median_slope(spark.range(5), values).where("slope > 0"))
+
+    configure({"spark.sql.debug.maxToStringFields": "1000"})
+    assert len(plan(36)) < len(plan(6)) and plan(36).count("ArrowEvalPython") == 1
+
+
+def test_every_cutoff_fits_only_the_points_from_it_on(frame):
+    points = {2000: 100.0, 2010: None, 2020: 10.0, 2021: 30.0, 2022: 20.0}
+    rows = frame(LONG, [*[("a", *point) for point in points.items()], ("one point", 2020, 1.0)])
+    assert_same_rows(
+        fit_from_every_cutoff(rows, ["name"]).select("name", "cutoff_year", "points", "anchor_year", "slope"),
+        [("a", 2000, 4, 2022, -80 / 22), ("a", 2020, 3, 2022, 5.0), ("a", 2021, 2, 2022, -10.0)],
+    )
+
+
 def test_years_before_the_cutoff_have_no_effect_and_the_line_passes_through_the_last_point(frame):
     values = [1000.0, 100.0, 150.0, 120.0, 130.0, 140.0, 160.0, 170.0, 180.0]
     series = frame(LONG, [("a", year, value) for year, value in enumerate(values, start=2017)])

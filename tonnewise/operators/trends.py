@@ -1,9 +1,9 @@
-"""Trend lines for very many short annual series.
+"""Trend lines for very many annual series.
 
 The robust trend is the line of least absolute deviations. One such line always passes through two
-observations (Koenker and Bassett, "Regression Quantiles", 1978), so each series tries the lines through
-its own few points, inside one row and without a solver. Where several lines are equally good, the slope is
-the midpoint of theirs, which is optimal too because the loss is convex.
+observations (Koenker and Bassett, "Regression Quantiles", 1978), so each series searches the lines through
+its own points, inside one row. Where several lines are equally good, the slope is the midpoint of theirs,
+which is optimal too because the loss is convex.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -22,25 +22,38 @@ from tonnewise.functions.projection import (
     years_between,
 )
 from tonnewise.operators.frames import computed_once, labels
+from tonnewise.operators.median_lines import TIE_TOLERANCE, optimal_slopes
 from tonnewise.operators.series import year_window
+from tonnewise.operators.tasks import spread_by
 from tonnewise.settings import Horizon
 
-# A line is as good as the best one if its loss is greater by at most this share.
-TIE_TOLERANCE = 1e-9
-# The search is cubic in the length of a series, which suits annual data only.
-MAX_POINTS = 200
+# Up to this many years, trying every line in compiled arithmetic costs less than a descent outside the JVM.
+COMPILED_YEARS = 7
 
 
 def with_median_slope(wide: DataFrame, values: Mapping[int, str], allow_gaps: bool = False) -> DataFrame:
-    """Add ``slope_lo``, ``slope_hi`` and their midpoint ``slope`` to rows that each hold one series.
-
-    The years are known in advance here, so the search is written out as plain arithmetic that Spark compiles.
+    """Add ``slope_lo``, ``slope_hi`` and their midpoint ``slope`` to rows that each hold one series, of any length.
 
     Args:
         wide: one row per series.
         values: the column or SQL expression with each fitted year's value.
         allow_gaps: fit any two or more values; by default one missing value gives null slopes.
     """
+    if len(values) <= COMPILED_YEARS:
+        return _with_best_of_all_lines(wide, values, allow_gaps)
+    by_year = f"map_from_arrays(array({', '.join(map(str, values))}), array({', '.join(values.values())}))"
+    points = F.expr(f"CAST(map_entries({by_year}) AS ARRAY<STRUCT<year: INT, value: DOUBLE>>)")
+    return with_slope_of_points(wide, points, allow_gaps)
+
+
+def with_slope_of_points(rows: DataFrame, points: Column, allow_gaps: bool = True) -> DataFrame:
+    """Add the slopes of ``with_median_slope`` for an array of ``year`` and ``value``, whose years differ."""
+    return computed_once(rows, "_best", optimal_slopes(points, allow_gaps)).selectExpr(
+        "* EXCEPT (_best)", "_best.lo AS slope_lo", "_best.hi AS slope_hi", "(_best.lo + _best.hi) * 0.5D AS slope"
+    )
+
+
+def _with_best_of_all_lines(wide: DataFrame, values: Mapping[int, str], allow_gaps: bool) -> DataFrame:
     pairs = list(combinations(sorted(values), 2))
     if not pairs:
         return wide.selectExpr("*", *[f"double(NULL) AS {name}" for name in ("slope_lo", "slope_hi", "slope")])
@@ -67,7 +80,19 @@ def with_median_slope(wide: DataFrame, values: Mapping[int, str], allow_gaps: bo
         f"array({losses}) AS _losses",
         f"least({losses}, NULL) AS _least_loss",
     )
-    return _settle_ties(scored.drop(*slopes.values()))
+    tied = f"filter(_slopes, (s, i) -> _losses[i] - _least_loss <= {TIE_TOLERANCE}D * greatest(_least_loss, 1D))"
+    return computed_once(scored.drop(*slopes.values()), "_best", F.expr(tied)).selectExpr(
+        "* EXCEPT (_slopes, _losses, _least_loss, _best)",
+        "array_min(_best) AS slope_lo",
+        "array_max(_best) AS slope_hi",
+        "(array_min(_best) + array_max(_best)) * 0.5D AS slope",
+    )
+
+
+def series_points(value: str) -> Column:
+    """An aggregate of a series' distinct ``year`` and ``value`` in order, without missing values."""
+    cell = f"nanvl(double({value}), NULL)"
+    return F.expr(f"sort_array(collect_set(struct(year, {cell} AS value)) FILTER (WHERE {cell} IS NOT NULL))")
 
 
 def fit_median_trend(
@@ -76,18 +101,16 @@ def fit_median_trend(
     value: str = "value",
     allow_gaps: bool = False,
     required_years: Collection[int] = (),
-    max_points: int = MAX_POINTS,
 ) -> DataFrame:
-    """Fit series given as one row per key and year, whatever their years.
+    """Fit series given as one row per key and year, whatever their years and however many.
 
     Returns one row per key with the slopes of ``with_median_slope``, the latest point as ``anchor_year`` and
     ``anchor_value``, all points as the map ``observed``, and the ``last_year`` that is due. The years due are the
     ``required_years`` and those that the series has a row for; without ``allow_gaps`` each needs a value. A series
-    that repeats a year, or has more than ``max_points`` of them, stops the job.
+    with two values for one year stops the job.
     """
-    cell = f"nanvl(double({value}), NULL)"
     grouped = series.groupBy(*keys).agg(
-        F.expr(f"sort_array(collect_set(struct(year, {cell} AS value)) FILTER (WHERE {cell} IS NOT NULL)) AS _points"),
+        series_points(value).alias("_points"),
         F.expr(f"array_union(collect_set(year), array({', '.join(map(str, required_years))})) AS _due"),
     )
     checked = grouped.selectExpr(
@@ -96,33 +119,28 @@ def fit_median_trend(
         "try_element_at(_points, -1).year AS anchor_year",
         "try_element_at(_points, -1).value AS anchor_value",
         "array_max(_due) AS last_year",
-        f"""CASE WHEN size(_points) > {max_points} OR size(_points) > size(array_distinct(_points.year))
-                 THEN raise_error('A series must have one value per year, for at most {max_points} years')
+        f"""CASE WHEN size(_points) > size(array_distinct(_points.year))
+                 THEN raise_error('A series must have one value per year')
                  WHEN size(_points) = size(_due) OR {allow_gaps} THEN _points END AS _points""",
     )
-    lines = checked.selectExpr(
-        "*",
-        """flatten(transform(_points, a -> transform(
-               filter(_points, b -> b.year > a.year),
-               b -> struct(a.year, a.value, (b.value - a.value) / (b.year - a.year) AS slope)))) AS _lines""",
-    )
-    scored = lines.selectExpr(
-        "*",
-        "_lines.slope AS _slopes",
-        """transform(_lines, l -> aggregate(
-               _points, 0D, (loss, p) -> loss + abs(p.value - l.value - l.slope * (p.year - l.year)))) AS _losses""",
-    )
-    return _settle_ties(scored.withColumn("_least_loss", F.array_min("_losses")).drop("_points", "_lines"))
+    return with_slope_of_points(checked, F.col("_points")).drop("_points")
 
 
-def _settle_ties(scored: DataFrame) -> DataFrame:
-    tied = f"filter(_slopes, (s, i) -> _losses[i] - _least_loss <= {TIE_TOLERANCE}D * greatest(_least_loss, 1D))"
-    return computed_once(scored, "_best", F.expr(tied)).selectExpr(
-        "* EXCEPT (_slopes, _losses, _least_loss, _best)",
-        "array_min(_best) AS slope_lo",
-        "array_max(_best) AS slope_hi",
-        "(array_min(_best) + array_max(_best)) * 0.5D AS slope",
+def fit_from_every_cutoff(series: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
+    """Fit each series from every one of its points but the last, given one row per key and year. Gaps are allowed.
+
+    Returns a row per key and ``cutoff_year`` with the number of ``points`` fitted, ``anchor_year``, ``anchor_value``
+    and the slopes of ``with_median_slope``. A series is shuffled once, not once for each cutoff.
+    """
+    whole = spread_by(series, *keys).groupBy(*keys).agg(series_points(value).alias("_points"))
+    cutoffs = whole.selectExpr("*", "posexplode(_points.year) AS (_skipped, cutoff_year)").selectExpr(
+        "*",
+        "size(_points) - _skipped AS points",
+        "element_at(_points, -1).year AS anchor_year",
+        "element_at(_points, -1).value AS anchor_value",
     )
+    fitted = with_slope_of_points(cutoffs.where("points > 1"), F.expr("slice(_points, _skipped + 1, points)"))
+    return fitted.drop("_points", "_skipped")
 
 
 def with_anchor(wide: DataFrame, values: Mapping[int, str]) -> DataFrame:
@@ -183,7 +201,6 @@ def series_outlook(
     value: str = "value",
     allow_gaps: bool = False,
     required_years: Collection[int] | None = None,
-    max_points: int = MAX_POINTS,
 ) -> DataFrame:
     """Trend, budget verdict, net-zero date and ``cagr_percent`` of any series given as rows of years.
 
@@ -196,7 +213,7 @@ def series_outlook(
         found = labels(series.dropna(subset="year"), "year")
         required_years = {*found, min([first, *found])}
     due = {year for year in required_years if first <= year <= (last or year)} | ({last} if last else set())
-    fitted = fit_median_trend(year_window(series, first, last), keys, value, allow_gaps, due, max_points)
+    fitted = fit_median_trend(year_window(series, first, last), keys, value, allow_gaps, due)
     judged = with_budget_verdict(fitted, TrendLine(), horizon, f"observed[{horizon.current_year}]")
     base = horizon.base_year
     change = growth_rate_percent(f"observed[{base}]", "observed[last_year]", f"last_year - {base}")

@@ -1,6 +1,6 @@
 """Emission trends, carbon budgets and climate indicators for a hierarchy of places, on Spark."""
 
 from tonnewise.session import build_session
-from tonnewise.settings import SWEDISH_NAMING, Horizon, Naming, Transport
+from tonnewise.settings import SWEDISH_NAMING, Horizon, Naming, NationalYears, Transport
 
-__all__ = ["SWEDISH_NAMING", "Horizon", "Naming", "Transport", "build_session"]
+__all__ = ["SWEDISH_NAMING", "Horizon", "Naming", "NationalYears", "Transport", "build_session"]

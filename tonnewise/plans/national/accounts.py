@@ -1,6 +1,7 @@
 """Emission categories of whole countries, read from two sheets of each country's workbook."""
 
-from dataclasses import dataclass
+import logging
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,30 +9,32 @@ from pyspark.sql import functions as F
 from tonnewise.functions.numbers import number
 from tonnewise.functions.projection import TrendLine
 from tonnewise.functions.text import recode
+from tonnewise.operators.frames import value_list
 from tonnewise.operators.series import with_yearly_total, year_window
 from tonnewise.operators.sheets import sheet_records, year_headers
-from tonnewise.operators.tasks import spread_by
-from tonnewise.operators.trends import fit_median_trend, project
-from tonnewise.settings import HORIZON, Horizon
+from tonnewise.operators.tasks import side_by_side, spread_by
+from tonnewise.operators.trends import fit_from_every_cutoff, fit_median_trend, project
+from tonnewise.settings import EVERY_NATIONAL_YEAR, HORIZON, NATIONAL_YEARS, Horizon, NationalYears
 from tonnewise.sources.datasets import write_table
 from tonnewise.sources.folders import checkpointed, output_folder
 from tonnewise.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Sheet:
-    """Where a sheet has its years, and which of them are used."""
+    """Where a sheet has its years."""
 
     name: str
     header_row: int
-    first_year: int
-    last_year: int
 
 
-ACCOUNTS = Sheet("Alla", header_row=5, first_year=1990, last_year=2024)
-E_COMMERCE = Sheet("E-handel", header_row=6, first_year=2020, last_year=2025)
+ACCOUNTS = Sheet("Alla", header_row=5)
+E_COMMERCE = Sheet("E-handel", header_row=6)
 SHEETS = (ACCOUNTS, E_COMMERCE)
 SHEET_KEYS = ["book_id", "sheet"]
+SERIES_KEYS = ["book_id", "country", "category"]
 
 # The category that each variable of the accounts sheet stands for.
 VARIABLES = {
@@ -43,12 +46,14 @@ VARIABLES = {
 E_COMMERCE_CATEGORY = "e_commerce"
 
 
-def _year_columns(cells: DataFrame) -> DataFrame:
+def _is_within(years: NationalYears) -> str:
+    return f"""IF(sheet = '{ACCOUNTS.name}', year BETWEEN {years.first_account_year} AND {years.last_account_year},
+                  year BETWEEN {years.first_e_commerce_year} AND {years.last_e_commerce_year})"""
+
+
+def _year_columns(cells: DataFrame, years: NationalYears) -> DataFrame:
     is_header = " OR ".join(f"(sheet = '{sheet.name}' AND row_no = {sheet.header_row})" for sheet in SHEETS)
-    is_used = " OR ".join(
-        f"(sheet = '{sheet.name}' AND year BETWEEN {sheet.first_year} AND {sheet.last_year})" for sheet in SHEETS
-    )
-    return year_headers(cells.where(f"col_no > 1 AND ({is_header})"), SHEET_KEYS).where(is_used)
+    return year_headers(cells.where(f"col_no > 1 AND ({is_header})"), SHEET_KEYS).where(_is_within(years))
 
 
 def _category_rows(cells: DataFrame) -> DataFrame:
@@ -66,45 +71,81 @@ def _category_rows(cells: DataFrame) -> DataFrame:
     return spread_by(rows, "book_id").withColumn("country", F.expr("max(country) OVER (PARTITION BY book_id)"))
 
 
-def category_figures(cells: DataFrame) -> DataFrame:
+def category_figures(cells: DataFrame, years: NationalYears = NATIONAL_YEARS) -> DataFrame:
     """One row per book, category and year column, with the cell's position and text, ``tonnes`` and ``invalid``."""
-    positions = _category_rows(cells).join(_year_columns(cells), SHEET_KEYS)
+    positions = _category_rows(cells).join(_year_columns(cells, years), SHEET_KEYS)
     figures = positions.join(cells, [*SHEET_KEYS, "row_no", "col_no"], "left")
     parsed = figures.withColumn("tonnes", number("cell", ignore_spaces=True))
     return parsed.selectExpr("*", "cell IS NOT NULL AND tonnes IS NULL AS invalid")
 
 
-def screened_figures(cells: DataFrame, quarantine: str) -> DataFrame:
-    """``category_figures``, after writing the cells that are no number to the folder ``quarantine``."""
-    figures = checkpointed(category_figures(cells))
+def screened_figures(cells: DataFrame, quarantine: str, years: NationalYears = NATIONAL_YEARS) -> DataFrame:
+    """``category_figures``, after writing the cells that are no number to the folder ``quarantine``.
+
+    Years that hold figures but are not among ``years`` are named in a warning.
+    """
+    every = checkpointed(category_figures(cells, EVERY_NATIONAL_YEAR))
+    figures = every.where(_is_within(years))
     invalid = figures.where("invalid").selectExpr(*SHEET_KEYS, "row_no", "col_no", "category", "year", "cell")
-    write_table(invalid, quarantine)
+    outside = value_list(every.where(f"tonnes IS NOT NULL AND NOT {_is_within(years)}"), "year")
+    steps = [lambda: outside.first()[0], lambda: write_table(invalid, quarantine)]
+    left_out, _ = side_by_side(cells.sparkSession, lambda step: step(), steps)
+    if left_out:
+        log.warning("national figures of %s lie outside the chosen years", ", ".join(map(str, left_out)))
     return figures
 
 
-def national_category_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def national_category_series(
+    spark: SparkSession, data_dir: str, output: str | None = None, years: NationalYears = NATIONAL_YEARS
+) -> DataFrame:
     """The five category series of every country. Cells that are no number are listed in ``output``."""
     cells = read_table(spark, data_dir, "sheet_cells")
-    figures = screened_figures(cells, output_folder(spark, output, "national_invalid_cells"))
+    figures = screened_figures(cells, output_folder(spark, output, "national_invalid_cells"), years)
     return figures.select("book_id", "country", "category", "year", "tonnes", "invalid")
 
 
-def national_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_years_left_out(spark: SparkSession, data_dir: str, years: NationalYears = NATIONAL_YEARS) -> DataFrame:
+    """Each category's years outside the published ones: how many ``books`` have the column, and how many a figure."""
+    figures = category_figures(read_table(spark, data_dir, "sheet_cells"), EVERY_NATIONAL_YEAR)
+    outside = figures.where(f"NOT {_is_within(years)}").groupBy("category", "year")
+    return outside.agg(F.expr("count(*) AS books"), F.expr("count(tonnes) AS figures"))
+
+
+def national_category_totals(spark: SparkSession, data_dir: str, years: NationalYears = NATIONAL_YEARS) -> DataFrame:
     """The category series of every country with a yearly ``total``, in which a missing figure counts as 0."""
-    figures = category_figures(read_table(spark, data_dir, "sheet_cells"))
+    figures = category_figures(read_table(spark, data_dir, "sheet_cells"), years)
     return with_yearly_total(figures, ["book_id", "country"], "category", "tonnes")
 
 
-def national_category_forecast(spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON) -> DataFrame:
+def national_category_forecast(
+    spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON, years: NationalYears = NATIONAL_YEARS
+) -> DataFrame:
     """Each category's robust trend to the end year, drawn through its own latest figure."""
-    recent = year_window(category_figures(read_table(spark, data_dir, "sheet_cells")), horizon.cutoff_year)
-    keys = ["book_id", "country", "category"]
-    fitted = fit_median_trend(recent, keys, "tonnes", allow_gaps=True).where("slope IS NOT NULL")
+    recent = year_window(category_figures(read_table(spark, data_dir, "sheet_cells"), years), horizon.cutoff_year)
+    fitted = fit_median_trend(recent, SERIES_KEYS, "tonnes", allow_gaps=True).where("slope IS NOT NULL")
     forecast = project(fitted, TrendLine(), {"trend": (horizon.current_year, horizon.end_year)})
-    return forecast.select(*keys, "anchor_year", "slope", "year", "tonnes")
+    return forecast.select(*SERIES_KEYS, "anchor_year", "slope", "year", "tonnes")
+
+
+def national_trend_by_cutoff(
+    spark: SparkSession,
+    data_dir: str,
+    years: NationalYears = EVERY_NATIONAL_YEAR,
+    current_year: int = HORIZON.current_year,
+    end_year: int = HORIZON.end_year,
+) -> DataFrame:
+    """How much each category's robust trend and its forecast total depend on the first year that is fitted.
+
+    There is a row for every year with a figure but the latest, through which all of a series' lines are drawn.
+    """
+    figures = category_figures(read_table(spark, data_dir, "sheet_cells"), years)
+    total = TrendLine().total(current_year, end_year).alias("trend_total")
+    return fit_from_every_cutoff(figures, SERIES_KEYS, "tonnes").select(
+        *SERIES_KEYS, "cutoff_year", "anchor_year", "points", "slope_lo", "slope_hi", "slope", total
+    )
 
 
-def national_workbook_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_workbook_check(spark: SparkSession, data_dir: str, years: NationalYears = NATIONAL_YEARS) -> DataFrame:
     """Whether each workbook has all variables, the whole range of years and only readable figures.
 
     The newest year of the accounts may still be missing.
@@ -112,7 +153,7 @@ def national_workbook_check(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = read_table(spark, data_dir, "sheet_cells")
     in_accounts = f"FILTER (WHERE category != '{E_COMMERCE_CATEGORY}')"
     findings = (
-        category_figures(cells)
+        category_figures(cells, years)
         .groupBy("book_id")
         .agg(
             F.expr(f"bigint(size(collect_set(category) {in_accounts})) AS variables"),
@@ -127,21 +168,20 @@ def national_workbook_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.fillna(0, ["variables", "e_commerce_years", "invalid_cells", "empty_cells"]).selectExpr(
         "*",
         f"""variables = {len(VARIABLES)}
-            AND first_year = {ACCOUNTS.first_year}
-            AND last_year >= {ACCOUNTS.last_year - 1}
-            AND e_commerce_years = {E_COMMERCE.last_year - E_COMMERCE.first_year + 1}
+            AND first_year = {years.first_account_year}
+            AND last_year >= {years.last_account_year - 1}
+            AND e_commerce_years = {years.last_e_commerce_year - years.first_e_commerce_year + 1}
             AND invalid_cells = 0 AS passed""",
     )
 
 
-def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
+def promote_header(spark: SparkSession, data_dir: str, years: NationalYears = NATIONAL_YEARS) -> DataFrame:
     """The data rows of both sheets as records with one text column per year, wherever a book has put it."""
     names = [sheet.name for sheet in SHEETS]
-    years = range(min(sheet.first_year for sheet in SHEETS), max(sheet.last_year for sheet in SHEETS) + 1)
     return sheet_records(
         read_table(spark, data_dir, "sheet_cells").where(F.col("sheet").isin(names)),
         SHEET_KEYS,
         header_row=recode("sheet", {sheet.name: sheet.header_row for sheet in SHEETS}),
-        by_header={str(year): f"y{year}" for year in years},
+        by_header={str(year): f"y{year}" for year in range(min(astuple(years)), max(astuple(years)) + 1)},
         by_position={1: "row_label"},
     )

@@ -17,6 +17,7 @@ from tonnewise.plans.emblems.resolution import (
     parse_searches,
 )
 from tonnewise.plans.national.accounts import screened_figures
+from tonnewise.settings import NATIONAL_YEARS, NationalYears
 from tonnewise.sources.datasets import write_documents
 from tonnewise.sources.folders import output_folder
 from tonnewise.sources.tables import read_table
@@ -42,10 +43,15 @@ def _country_emblems(countries: DataFrame, responses: DataFrame, base_url: str)
 
 
 def national_documents(
-    cells: DataFrame, responses: DataFrame, folder: str, decimals: int = DECIMALS, base_url: str = BASE_URL
+    cells: DataFrame,
+    responses: DataFrame,
+    folder: str,
+    decimals: int = DECIMALS,
+    base_url: str = BASE_URL,
+    years: NationalYears = NATIONAL_YEARS,
 ) -> DataFrame:
     """One document per workbook. Cells that are no number are written to ``<folder>/invalid_cells`` first."""
-    figures = screened_figures(cells, f"{folder}/invalid_cells")
+    figures = screened_figures(cells, f"{folder}/invalid_cells", years)
     tonnes, category = round_scaled(F.col("tonnes"), decimals), F.col("category")
     books = figures.groupBy("book_id", "country").agg(
         *[year_map(tonnes, where=category == name).alias(series) for name, series in SERIES_NAMES.items()]
@@ -55,10 +61,15 @@ def national_documents(
 
 
 def national_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, decimals: int = DECIMALS, base_url: str = BASE_URL
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    decimals: int = DECIMALS,
+    base_url: str = BASE_URL,
+    years: NationalYears = NATIONAL_YEARS,
 ) -> DataFrame:
     """Publish the national report and return the written figures, one row each."""
     folder = output_folder(spark, output, "national_report")
     cells, responses = (read_table(spark, data_dir, name) for name in ("sheet_cells", "entity_responses"))
-    written = write_documents(national_documents(cells, responses, folder, decimals, base_url), folder)
+    written = write_documents(national_documents(cells, responses, folder, decimals, base_url, years), folder)
     return unfold_year_maps(written, ["book_id", "country", "logoUrl"], list(SERIES_NAMES.values()))

@@ -72,6 +72,20 @@ class Transport:
             raise ValueError("registration_year must come after first_car_year")
 
 
+@dataclass(frozen=True)
+class NationalYears:
+    """The years that are published of the national accounts and of the e-commerce sheet, both ends included."""
+
+    first_account_year: int = 1990
+    last_account_year: int = 2024
+    first_e_commerce_year: int = 2020
+    last_e_commerce_year: int = 2025
+
+    def __post_init__(self) -> None:
+        if self.last_account_year < self.first_account_year or self.last_e_commerce_year < self.first_e_commerce_year:
+            raise ValueError("a last national year must not come before the first")
+
+
 @dataclass(frozen=True)
 class Naming:
     """How a registry writes its codes and how the sources spell its municipalities.
@@ -105,4 +119,6 @@ SWEDISH_NAMING = Naming(
 
 HORIZON = Horizon()
 NAMING = Naming()
+NATIONAL_YEARS = NationalYears()
+EVERY_NATIONAL_YEAR = NationalYears(0, 9999, 0, 9999)
 TRANSPORT = Transport()

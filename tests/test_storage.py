@@ -20,6 +20,8 @@ from tonnewise.sources.datasets import (
 )
 from tonnewise.sources.folders import scratch_folder, shared_folder
 from tonnewise.sources.keyed_table import KeyedTable
+from tonnewise.sources.tables import SCHEMAS, stream_table
+from tonnewise.streaming.runner import run_available
 
 
 def stopping_midway(rows):
@@ -113,3 +115,13 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_stream_takes_neither_superseded_nor_unfinished_versions(spark, frame, tmp_path):
+    folder, seen = f"{tmp_path}/territory_codes.parquet", []
+    for place in ("superseded", "current", "unfinished"):
+        write_table(frame(SCHEMAS["territory_codes"], [(1, "01", place)]), folder)
+    Path(folder, "v000003", "_SUCCESS").unlink()
+    stream = stream_table(spark, str(tmp_path), "territory_codes", 100)
+    run_available(stream, f"{tmp_path}/stream", lambda rows, _: seen.extend(tuples(rows)))
+    assert seen == [(1, "01", "current")]

@@ -45,3 +45,8 @@ def labels(rows: DataFrame, column: str, limit: int = MAX_LABELS) -> list:
     if len(found) > limit:
         raise ValueError(f"{column} has more than {limit} distinct values")
     return [row[0] for row in found]
+
+
+def content_label(rows: DataFrame) -> str:
+    """A short text that differs between two sets of distinct rows, whatever their order, to tell if work is due."""
+    return rows.selectExpr("count(*) || '-' || hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]

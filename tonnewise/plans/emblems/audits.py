@@ -14,10 +14,9 @@ from tonnewise.plans.emblems.resolution import (
     OTHER_MUNICIPAL,
     RESPONSE_ORDER,
     SEARCH,
+    Answers,
     hit_rows,
-    pick_claim_image,
     rank_candidates,
-    read_searches,
     resolve_emblem,
 )
 from tonnewise.plans.emblems.stored import search_terms
@@ -79,22 +78,28 @@ def _request_states(responses: DataFrame) -> DataFrame:
     return latest.join(responses.groupBy(*request).agg(F.expr("count(DISTINCT response_id) AS attempts")), request)
 
 
-def entity_fetch_backlog(
-    spark: SparkSession, data_dir: str, output: str | None = None, naming: Naming = NAMING
-) -> DataFrame:
-    """Write and return the searches and claims that an emblem refresh still needs.
+def fetch_backlog(terms: DataFrame, answers: Answers, responses: DataFrame) -> DataFrame:
+    """The searches and claims that the ``terms`` of ``search_terms`` still need, each with its ``reason``.
 
     The claims of a hit are needed only while no better-ranked hit of the same search has an image.
     """
-    terms = search_terms(Registry.read(spark, data_dir, naming)).select("term").distinct()
-    searches = read_searches(spark, data_dir).join(terms, "term", "left_semi")
-    hits = look_up(hit_rows(searches).where("hit_rank IS NOT NULL"), pick_claim_image(spark, data_dir), ["entity_id"])
+    terms = terms.select("term").distinct()
+    searches = answers.searches.join(terms, "term", "left_semi")
+    hits = look_up(hit_rows(searches).where("hit_rank IS NOT NULL"), answers.images, ["entity_id"])
     # The hits of a term come from one response, which bounds the window.
     so_far = hits.selectExpr("entity_id", "count(file_name) OVER (PARTITION BY term ORDER BY hit_rank) AS images")
     entities = so_far.where("images = 0").selectExpr("entity_id AS request", f"'{CLAIMS}' AS kind").distinct()
     needed = terms.selectExpr("term AS request", f"'{SEARCH}' AS kind").union(entities)
-    states = _request_states(read_table(spark, data_dir, "entity_responses"))
-    backlog = needed.join(states, ["request", "kind"], "left").selectExpr(
+    backlog = needed.join(_request_states(responses), ["request", "kind"], "left").selectExpr(
         "kind", "request", "coalesce(state, 'never') AS reason", "coalesce(attempts, 0) AS attempts"
     )
-    return write_table(backlog.where("reason != 'done'"), output_folder(spark, output, "fetch_backlog"))
+    return backlog.where("reason != 'done'")
+
+
+def entity_fetch_backlog(
+    spark: SparkSession, data_dir: str, output: str | None = None, naming: Naming = NAMING
+) -> DataFrame:
+    """Write and return the searches and claims that an emblem refresh still needs."""
+    responses = read_table(spark, data_dir, "entity_responses")
+    backlog = fetch_backlog(search_terms(Registry.read(spark, data_dir, naming)), Answers.of(responses), responses)
+    return write_table(backlog, output_folder(spark, output, "fetch_backlog"))

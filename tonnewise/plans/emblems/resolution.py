@@ -3,6 +3,8 @@
 Both steps work on responses that have already been fetched and stored. Nothing here calls the network.
 """
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,6 +79,19 @@ def parse_claims(claims: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+class Answers(NamedTuple):
+    """What some responses say: the parsed ``searches`` and the ``images`` of the entities."""
+
+    searches: DataFrame
+    images: DataFrame
+
+    @classmethod
+    def of(cls, responses: DataFrame) -> Self:
+        """Parse the response that counts for each request."""
+        searches, claims = (latest_responses(responses, kind) for kind in (SEARCH, CLAIMS))
+        return cls(parse_searches(searches), parse_claims(claims))
+
+
 def hit_rows(searches: DataFrame) -> DataFrame:
     """One row per hit of parsed searches, with its ``hit_rank``. A term without hits keeps one row of nulls."""
     hits = searches.selectExpr("term", "posexplode_outer(hits) AS (position, hit)")

@@ -8,7 +8,7 @@ from tonnewise.functions.text import blank_to_null
 from tonnewise.operators.frames import stacked
 from tonnewise.operators.joins import look_up
 from tonnewise.operators.picking import first_listed
-from tonnewise.plans.emblems.resolution import BASE_URL, resolve_emblem
+from tonnewise.plans.emblems.resolution import BASE_URL, Answers, best_emblems
 from tonnewise.plans.registry.hierarchy import Registry
 from tonnewise.settings import ALL, MUNICIPAL, NAMING, REGIONAL, Naming
 from tonnewise.sources.datasets import write_csv
@@ -75,10 +75,22 @@ def search_terms(registry: Registry) -> DataFrame:
     return municipal.unionByName(regional, allowMissingColumns=True)
 
 
-def refreshed_emblems(spark: SparkSession, data_dir: str, naming: Naming, base_url: str) -> DataFrame:
-    """Every municipality and region with the ``url`` that the stored responses resolve it to."""
-    resolved = resolve_emblem(spark, data_dir, base_url).select("term", "url")
-    return look_up(search_terms(Registry.read(spark, data_dir, naming)), resolved, ["term"]).drop("term")
+def refreshed_emblems(terms: DataFrame, answers: Answers, base_url: str) -> DataFrame:
+    """The territories of ``search_terms`` with the ``url`` that the answers resolve them to."""
+    return look_up(terms, best_emblems(*answers, base_url).select("term", "url"), ["term"]).drop("term")
+
+
+def _read_refreshed(spark: SparkSession, data_dir: str, naming: Naming, base_url: str) -> DataFrame:
+    answers = Answers.of(read_table(spark, data_dir, "entity_responses"))
+    return refreshed_emblems(search_terms(Registry.read(spark, data_dir, naming)), answers, base_url)
+
+
+def lookup_files(emblems: DataFrame) -> dict[str, DataFrame]:
+    """Refreshed emblems as the rows of each level's lookup file."""
+    return {
+        level: emblems.where(f"level = '{level}'").select(*headers).toDF(*headers.values())
+        for level, headers in FILE_HEADERS.items()
+    }
 
 
 def coverage_counts(emblems: DataFrame) -> DataFrame:
@@ -93,9 +105,9 @@ def emblem_refresh(
 ) -> DataFrame:
     """Resolve all emblems anew, write them as CSV to ``<output>/<level>`` and return them with their coverage."""
     folder = output_folder(spark, output, "emblems")
-    emblems = checkpointed(refreshed_emblems(spark, data_dir, naming, base_url))
-    for level, headers in FILE_HEADERS.items():
-        write_csv(emblems.where(f"level = '{level}'").select(*headers).toDF(*headers.values()), f"{folder}/{level}")
+    emblems = checkpointed(_read_refreshed(spark, data_dir, naming, base_url))
+    for level, rows in lookup_files(emblems).items():
+        write_csv(rows, f"{folder}/{level}")
     # The counts are two rows, one per level.
     return emblems.join(F.broadcast(coverage_counts(emblems)), "level")
 
@@ -135,4 +147,4 @@ def emblem_store_upsert(
                 for level in FILE_HEADERS
             )
         )
-    return merge_emblems(store, refreshed_emblems(spark, data_dir, naming, base_url))
+    return merge_emblems(store, _read_refreshed(spark, data_dir, naming, base_url))

@@ -11,7 +11,7 @@ from tonnewise.operators.tasks import side_by_side
 from tonnewise.plans.inventory.cube import read_inventory
 from tonnewise.plans.reports.formats import FORMATS
 from tonnewise.plans.reports.publish import publish_all_datasets
-from tonnewise.sources.datasets import finished_versions, write_table
+from tonnewise.sources.datasets import current_paths, write_table
 from tonnewise.sources.folders import output_folder
 
 PREVIOUS_PUBLICATION = datetime(2026, 7, 1, tzinfo=UTC)
@@ -27,10 +27,10 @@ def compare_publications(spark: SparkSession, old_root: str, new_root: str) -> D
     the field and its map keys, joined by "/". Numbers are in ``old_number`` and ``new_number``, and all else in
     ``old_text`` and ``new_text``, lists joined by "|".
     """
-    for root in (old_root, new_root):
-        if not any(finished_versions(spark, f"{root}/{dataset}") for dataset in FORMATS):
-            raise FileNotFoundError(f"no published dataset in {root}")
-    return stacked(_dataset_changes(spark, dataset, old_root, new_root) for dataset in FORMATS)
+    old, new = (current_paths(spark, root, FORMATS) for root in (old_root, new_root))
+    if not (old and new):
+        raise FileNotFoundError(f"no published dataset in {new_root if old else old_root}")
+    return stacked(_dataset_changes(spark, dataset, old.get(dataset), new.get(dataset)) for dataset in FORMATS)
 
 
 def publication_changes(
@@ -46,15 +46,14 @@ def publication_changes(
     return write_table(compare_publications(spark, *runs), f"{folder}/changes")
 
 
-def _dataset_changes(spark: SparkSession, dataset: str, old_root: str, new_root: str) -> DataFrame:
+def _dataset_changes(spark: SparkSession, dataset: str, old_path: str | None, new_path: str | None) -> DataFrame:
     """Documents are paired as lines of text, and only those whose text differs are parsed."""
     key, schema = FORMATS[dataset]
 
-    def lines(root: str, side: str) -> DataFrame:
-        current = [f"{root}/{dataset}/{version}" for version in finished_versions(spark, f"{root}/{dataset}")[-1:]]
-        return spark.read.text(current).select(F.get_json_object("value", f"$.{key}"), "value").toDF("name", side)
+    def lines(path: str | None, side: str) -> DataFrame:
+        return spark.read.text(path or []).select(F.get_json_object("value", f"$.{key}"), "value").toDF("name", side)
 
-    pairs = lines(old_root, "old").join(lines(new_root, "new"), "name", "full").where("old IS DISTINCT FROM new")
+    pairs = lines(old_path, "old").join(lines(new_path, "new"), "name", "full").where("old IS DISTINCT FROM new")
     for side in ("old", "new"):
         pairs = computed_once(pairs, side, F.from_json(side, schema, {"mode": "FAILFAST"}))
     old, new = F.col("old"), F.col("new")

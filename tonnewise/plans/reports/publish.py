@@ -1,4 +1,8 @@
-"""Regenerating the six published datasets, or some of them, in one run."""
+"""Regenerating the six published datasets, or some of them, in one run.
+
+All are written and read back before any goes live, and then they go live together. A reader during a run, or after
+one that stopped, finds the whole earlier publication.
+"""
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
@@ -6,7 +10,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tonnewise.operators.frames import stacked
 from tonnewise.operators.tasks import side_by_side
@@ -29,13 +33,15 @@ from tonnewise.settings import (
     MUNICIPAL,
     NAMING,
     NATIONAL,
+    NATIONAL_YEARS,
     REGIONAL,
     TRANSPORT,
     Horizon,
     Naming,
+    NationalYears,
     Transport,
 )
-from tonnewise.sources.datasets import write_documents, write_table
+from tonnewise.sources.datasets import as_documents, documents_at, publishing, write_table
 from tonnewise.sources.folders import checkpointed, output_folder, scratch_folder
 from tonnewise.sources.tables import read_table
 
@@ -68,6 +74,7 @@ def publish_all_datasets(
     transport: Transport = TRANSPORT,
     inventory: DataFrame | None = None,
     responses: DataFrame | None = None,
+    national_years: NationalYears = NATIONAL_YEARS,
 ) -> DataFrame:
     """Publish the indicator report and the sector report of each level, and summarise what was written.
 
@@ -83,6 +90,7 @@ def publish_all_datasets(
         transport: the charger snapshot, the years of the car shares and their unit.
         inventory: rows with tonnes to use in place of the folder's inventory, such as a merged one.
         responses: knowledge base responses to use in place of the folder's.
+        national_years: the years of the national report.
     """
     levels = checked_levels(levels, output_path)
     root = output_folder(spark, output, "datasets")
@@ -91,7 +99,8 @@ def publish_all_datasets(
 
     def national_documents(folder: str, *rounding: int) -> DataFrame:
         answers = read_table(spark, data_dir, "entity_responses") if responses is None else responses
-        return national.national_documents(read_table(spark, data_dir, "sheet_cells"), answers, folder, *rounding)
+        cells = read_table(spark, data_dir, "sheet_cells")
+        return national.national_documents(cells, answers, folder, *rounding, years=national_years)
 
     def report(level: str, totals: DataFrame) -> Dataset:
         name = f"{level}_report"
@@ -105,7 +114,7 @@ def publish_all_datasets(
 
     with _published_rows(inventory, levels) as rows:
         reports = [report(level, rows.where("is_total")) for level in levels]
-        return _publish(spark, reports + _sector_datasets(inventory, rows, levels, root), decimals)
+        return _publish(spark, root, reports + _sector_datasets(inventory, rows, levels, root), decimals)
 
 
 def publish_sector_datasets(
@@ -121,7 +130,7 @@ def publish_sector_datasets(
     root = output_folder(spark, output, "datasets")
     inventory = read_inventory(spark, data_dir)
     with _published_rows(inventory, levels) as rows:
-        return _publish(spark, _sector_datasets(inventory, rows, levels, root, output_path), decimals)
+        return _publish(spark, root, _sector_datasets(inventory, rows, levels, root, output_path), decimals)
 
 
 def checked_levels(levels: Sequence[str], output_path: str | None) -> list[str]:
@@ -159,13 +168,14 @@ def _sector_datasets(
     return [report(level) for level in levels]
 
 
-def _publish(spark: SparkSession, datasets: Sequence[Dataset], decimals: int | None) -> DataFrame:
-    return stacked(side_by_side(spark, lambda dataset: _write_and_check(dataset, decimals), datasets))
+def _publish(spark: SparkSession, root: str, datasets: Sequence[Dataset], decimals: int | None) -> DataFrame:
+    with publishing(spark, root, [dataset.folder for dataset in datasets]) as save:
+        return stacked(side_by_side(spark, lambda dataset: _write_and_check(dataset, decimals, save), datasets))
 
 
-def _write_and_check(dataset: Dataset, decimals: int | None) -> DataFrame:
+def _write_and_check(dataset: Dataset, decimals: int | None, save: Callable[[DataFrameWriter, str], str]) -> DataFrame:
     documents = dataset.documents() if decimals is None else dataset.documents(decimals)
-    written = write_documents(documents, dataset.folder)
+    written = documents_at(documents.sparkSession, save(as_documents(documents), dataset.folder), documents.schema)
     # Reading fails on a missing folder and on any line that is not JSON.
     summary = checkpointed(
         written.selectExpr(

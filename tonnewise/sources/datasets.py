@@ -4,18 +4,25 @@ Each write goes to a new numbered subfolder (``v000001``, ``v000002``, ...), and
 one that Spark marked with ``_SUCCESS``. A reader therefore sees the old output or the new one, never a mix,
 and a job that stops midway can simply run again. For readers without this library, the text file ``_CURRENT``
 beside the versions names that subfolder. Nothing is ever deleted.
+
+Datasets that belong together are *published*: one manifest in the folder above them says which version of each
+counts, and all of them change in the single step that replaces it.
 """
 
+import posixpath
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tonnewise.sources.folders import subfolders, write_line
+from tonnewise.sources.folders import read_json, subfolders, write_json, write_line
 
 VERSION = re.compile(r"v(\d{6,})(?:-.*)?")
 POINTER = "_CURRENT"
+MANIFEST = "_PUBLICATION.json"
 
 
 def _number(version: str) -> int:
@@ -32,12 +39,47 @@ def finished_versions(spark: SparkSession, folder: str) -> list[str]:
     return sorted(filter(VERSION.fullmatch, subfolders(spark, folder, holding="_SUCCESS")), key=_number)
 
 
+def _split(path: str) -> tuple[str, str]:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return parent or ".", name
+
+
+def _published_versions(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The versions that have been published of each dataset in the manifest of ``root``, oldest first."""
+    return (read_json(spark, f"{root}/{MANIFEST}") or {}).get("versions", {})
+
+
+def _publish_versions(spark: SparkSession, root: str, published: dict[str, list[str]]) -> None:
+    current = {name: f"{name}/{versions[-1]}" for name, versions in published.items() if versions}
+    write_json(spark, f"{root}/{MANIFEST}", {"current": current, "versions": published})
+
+
+def _visible_versions(spark: SparkSession, root: str, names: Collection[str]) -> dict[str, list[str]]:
+    published = _published_versions(spark, root)
+    unlisted = {name: finished_versions(spark, f"{root}/{name}") for name in names if name not in published}
+    return {name: (published | unlisted)[name] for name in names}
+
+
+def current_paths(spark: SparkSession, root: str, names: Collection[str]) -> dict[str, str]:
+    """The path of each named dataset that ``root`` has. All published ones are from the same moment."""
+    visible = _visible_versions(spark, root, names)
+    return {name: f"{root}/{name}/{versions[-1]}" for name, versions in visible.items() if versions}
+
+
 def current_path(spark: SparkSession, folder: str) -> str:
     """The path of the files that make up the dataset in ``folder`` now."""
-    versions = finished_versions(spark, folder)
-    if not versions:
+    root, name = _split(folder)
+    paths = current_paths(spark, root, [name])
+    if not paths:
         raise FileNotFoundError(f"no finished output in {folder}")
-    return f"{folder}/{versions[-1]}"
+    return paths[name]
+
+
+def current_label(spark: SparkSession, folder: str) -> str | None:
+    """The label of the current version of a dataset, or ``None`` if it has no version yet."""
+    root, name = _split(folder)
+    versions = _visible_versions(spark, root, [name])[name]
+    return label_of(versions[-1]) if versions else None
 
 
 def save_version(spark: SparkSession, writer: DataFrameWriter, folder: str, label: str | None = None) -> str:
@@ -48,27 +90,64 @@ def save_version(spark: SparkSession, writer: DataFrameWriter, folder: str, labe
     return path
 
 
-def point_to_current(spark: SparkSession, folder: str) -> None:
-    """Name the current version in the pointer file."""
-    write_line(spark, f"{folder}/{POINTER}", finished_versions(spark, folder)[-1])
+def _make_current(spark: SparkSession, paths: Collection[str]) -> None:
+    """Switch readers to saved versions: by the manifest that lists their dataset, and by its pointer otherwise."""
+    by_root = defaultdict(dict)
+    for folder, version in map(_split, paths):
+        root, name = _split(folder)
+        by_root[root][name] = version
+    for root, saved in by_root.items():
+        published = _published_versions(spark, root)
+        if listed := {name: [*published[name], saved[name]] for name in saved if name in published}:
+            _publish_versions(spark, root, published | listed)
+        for name, version in saved.items():
+            # A pointer from before the dataset was first published must not go stale.
+            if name not in listed or POINTER in subfolders(spark, f"{root}/{name}"):
+                write_line(spark, f"{root}/{name}/{POINTER}", version)
 
 
 def replace_dataset(spark: SparkSession, writer: DataFrameWriter, folder: str, label: str | None = None) -> str:
     """Save the next version, make it the current one and return its path."""
     path = save_version(spark, writer, folder, label)
-    point_to_current(spark, folder)
+    _make_current(spark, [path])
     return path
 
 
+@contextmanager
+def publishing(
+    spark: SparkSession, root: str, folders: Collection[str], label: str | None = None
+) -> Iterator[Callable[[DataFrameWriter, str], str]]:
+    """Give a function that saves the next version of one of the ``folders`` and returns its path.
+
+    No reader sees these versions until the block has ended without an error, and then all are seen at once. Other
+    datasets in the manifest of ``root`` stay as they are. A folder outside ``root`` is a dataset on its own. One
+    publisher at a time is assumed.
+    """
+    names = [name for parent, name in map(_split, folders) if parent == root.rstrip("/")]
+    published = _published_versions(spark, root)
+    if not published.keys() >= set(names):
+        _publish_versions(spark, root, published | _visible_versions(spark, root, names))
+    saved = {}
+
+    def save(writer: DataFrameWriter, folder: str) -> str:
+        saved[folder] = save_version(spark, writer, folder, label)
+        return saved[folder]
+
+    yield save
+    _make_current(spark, saved.values())
+
+
 def expired_paths(spark: SparkSession, folder: str, keep: int = 2) -> list[str]:
-    """The versions of a dataset that may be deleted: all before the current one, but for the last ``keep`` finished.
+    """The versions of a dataset that may be deleted: all before the current one, but for the last ``keep`` in use.
 
-    Later attempts may still be writing. A folder without a pointer holds changes, which never expire.
+    Later attempts may still be writing. A folder that neither has a pointer nor is published holds changes, which
+    never expire.
     """
     if keep < 1:
         raise ValueError("at least the current version must be kept")
-    entries, kept = subfolders(spark, folder), finished_versions(spark, folder)[-keep:]
-    if POINTER not in entries or not kept:
+    root, name = _split(folder)
+    entries, kept = subfolders(spark, folder), _visible_versions(spark, root, [name])[name][-keep:]
+    if not kept or not (POINTER in entries or name in _published_versions(spark, root)):
         return []
     others = [entry for entry in entries if VERSION.fullmatch(entry) and entry not in kept]
     return [f"{folder}/{version}" for version in others if _number(version) < _number(kept[-1])]
@@ -86,21 +165,34 @@ def read_written_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, folder))
 
 
+def as_documents(documents: DataFrame) -> DataFrameWriter:
+    """A writer of UTF-8 JSON Lines, with nulls kept and ISO dates."""
+    return documents.write.format("json").option("ignoreNullFields", False)
+
+
 def write_documents(documents: DataFrame, folder: str) -> DataFrame:
-    """Replace a dataset of UTF-8 JSON Lines, with nulls kept and ISO dates, and return it as written."""
+    """Replace a dataset of documents and return it as written."""
     spark = documents.sparkSession
-    replace_dataset(spark, documents.write.format("json").option("ignoreNullFields", False), folder)
-    return read_documents(spark, folder, documents.schema)
+    return documents_at(spark, replace_dataset(spark, as_documents(documents), folder), documents.schema)
 
 
 def read_documents(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The documents that ``write_documents`` last left in ``folder``. One that does not parse is an error."""
-    return spark.read.json(current_path(spark, folder), schema=schema, mode="FAILFAST")
+    """The current documents of the dataset in ``folder``."""
+    return documents_at(spark, current_path(spark, folder), schema)
 
 
-def write_csv(rows: DataFrame, folder: str) -> str:
-    """Replace a dataset of headed CSV files and return its path. Null is an empty field."""
-    writer = rows.write.format("csv").options(
+def documents_at(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The documents of one version. One that does not parse is an error."""
+    return spark.read.json(path, schema=schema, mode="FAILFAST")
+
+
+def as_csv(rows: DataFrame) -> DataFrameWriter:
+    """A writer of headed CSV files. Null is an empty field."""
+    return rows.write.format("csv").options(
         header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    return replace_dataset(rows.sparkSession, writer, folder)
+
+
+def write_csv(rows: DataFrame, folder: str) -> str:
+    """Replace a dataset of CSV files and return its path."""
+    return replace_dataset(rows.sparkSession, as_csv(rows), folder)

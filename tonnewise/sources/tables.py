@@ -1,6 +1,6 @@
 """The raw source tables.
 
-A data folder holds each as ``<name>.parquet``: a file, a folder of files, or the versions that an import wrote.
+A data folder holds each as ``<name>.parquet``: a file, a folder of files, or the parts that an import wrote.
 The year columns of a table are those that its files have, so a new year needs no change here.
 """
 
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tonnewise.operators.series import year_columns
 from tonnewise.settings import CAR_SHARE_YEARS, INVENTORY_YEARS
-from tonnewise.sources.datasets import finished_versions
 from tonnewise.sources.folders import is_file
+from tonnewise.sources.parts import PartedTable
 
 CAR_COUNT_CELLS = ("petrol", "diesel", "electric", "plug_in", "total_cars")
 LANE_LENGTH_CELLS = ("private_m", "municipal_m", "state_m")
@@ -23,9 +23,6 @@ PARTY_CELLS = (*[f"party_{position}" for position in range(1, 9)], "other_partie
 USUAL_YEARS = {"emission_cube": INVENTORY_YEARS, "ev_shares": CAR_SHARE_YEARS}
 YEAR_TYPES = {"emission_cube": "string", "ev_shares": "double"}
 
-# Metadata of a usual year's column that is written for the sake of other readers although no source has the year.
-PLACEHOLDER = {"placeholder": True}
-
 
 def year_cell(year: int) -> str:
     """The name of a year's column."""
@@ -77,12 +74,16 @@ def schema_with_years(table: str, years: Iterable[int]) -> str:
     return SCHEMAS[table].replace(_year_fields(table), _year_fields(table, years))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, *more_columns: str) -> DataFrame:
     """One source table with its declared columns, and a column for every year that any of its files has."""
-    folder = f"{data_dir}/{name}.parquet"
-    path = "/".join([folder, *finished_versions(spark, folder)[-1:]])
-    years = _stored_years(spark, path) if name in USUAL_YEARS else []
-    return spark.read.schema(schema_with_years(name, years)).parquet(path)
+    table = PartedTable.open(spark, f"{data_dir}/{name}.parquet")
+    return table.read(", ".join([_stored_schema(table, name), *more_columns]))
+
+
+def _stored_schema(table: PartedTable, name: str) -> str:
+    if name not in USUAL_YEARS or "years" in table.notes:
+        return schema_with_years(name, table.notes.get("years", []))
+    return schema_with_years(name, _stored_years(table.spark, table.path))
 
 
 def _stored_years(spark: SparkSession, path: str) -> list[int]:
@@ -93,7 +94,7 @@ def _stored_years(spark: SparkSession, path: str) -> list[int]:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return []
         raise
-    return [year for year, cell in year_cells(stored).items() if stored.schema[cell].metadata != PLACEHOLDER]
+    return list(year_cells(stored))
 
 
 def read_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
@@ -103,12 +104,14 @@ def read_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """One source table as a stream that picks up every file added to it, in any version."""
-    path = f"{data_dir}/{name}.parquet"
-    if finished_versions(spark, path):
-        path += "/v*"
-    elif is_file(spark, path):
+    """One source table as a stream of the files that are added to it.
+
+    Of a table that this library writes, a run takes the rows that count when it starts, and never those of a write that
+    is unfinished or superseded. A run from the same checkpoint takes what has been added since.
+    """
+    table = PartedTable.open(spark, f"{data_dir}/{name}.parquet")
+    reader, schema = spark.readStream.option("maxFilesPerTrigger", files_per_batch), _stored_schema(table, name)
+    if is_file(spark, table.folder):
         # A stream refuses the path of a single file but accepts a pattern that matches it.
-        path = f"{data_dir}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        return reader.schema(schema).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return table.read(schema, reader)

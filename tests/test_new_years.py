@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_same_rows, cube_row, tuples, write_tables
-from tonnewise import Horizon, Transport
+from tonnewise import Horizon, Transport, cli
 from tonnewise.plans.indicators.vehicles import rechargeable_share
 from tonnewise.plans.inventory.facts import inventory_facts
+from tonnewise.plans.national.accounts import national_trend_by_cutoff, national_years_left_out
 from tonnewise.plans.outlook.territories import municipal_outlook, territory_outlooks, total_gaps
 from tonnewise.plans.reports.sectors import municipal_sector_report
 from tonnewise.settings import NAMING
+from tonnewise.sources.datasets import read_documents
 from tonnewise.sources.tables import SCHEMAS
 
 CODES = [(number, f"00000100000{number}", name) for number, name in enumerate(["Ale", "Bo", "Ek"])]
@@ -75,3 +77,21 @@ def test_gaps_explain_exactly_the_null_outlooks(spark, tmp_path, horizon, missin
     assert [row.name for row in gaps if not row.has_total] == ["Ek"]
     unfitted = territory_outlooks(spark, data, horizon, NAMING).where("slope IS NULL")
     assert {row.name for row in unfitted.select("name").collect()} == missing.keys()
+
+
+def test_a_later_national_year_is_reported_as_left_out_until_it_is_asked_for(spark, tmp_path, monkeypatch, caplog):
+    def published(*options: str) -> dict:
+        cli.main(["publish", "--data", data, "--output", f"{tmp_path}/site", "--levels", "national", *options])
+        schema = "territorialFossilEmissions map<string, double>"
+        return read_documents(spark, f"{tmp_path}/site/national_report", schema).first()[0]
+
+    sheet = {5: ["Variabel", "2024", "2025"], 6: ["Terr_CO2e_foss", "40", "38"]}
+    cells = [(1, "Alla", row_no, *cell) for row_no, row in sheet.items() for cell in enumerate(row, start=1)]
+    data = write_tables(tmp_path / "data", sheet_cells=cells)
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    assert published("--last-account-year", "2025") == {"2024": 40, "2025": 38} and "outside" not in caplog.text
+    assert published() == {"2024": 40} and "figures of 2025 lie outside" in caplog.text
+    assert tuples(national_years_left_out(spark, data)) == [("fossil", 2025, 1, 1)]
+    assert tuples(national_trend_by_cutoff(spark, data, end_year=2027)) == [
+        (1, None, "fossil", 2024, 2025, 2, -2, -2, -2, 36 + 34)
+    ]

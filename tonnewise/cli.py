@@ -5,30 +5,36 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonnewise.plans.emblems.deliveries import apply_delivery, read_delivery
 from tonnewise.plans.emblems.resolution import BASE_URL
 from tonnewise.plans.emblems.stored import coverage_counts, emblem_refresh
+from tonnewise.plans.originals.layouts import LAYOUTS, layouts_as_json, mended_from_json
+from tonnewise.plans.originals.lineage import trace_documents
 from tonnewise.plans.originals.refresh import import_folder
 from tonnewise.plans.originals.store import SourceStore
+from tonnewise.plans.registry.hierarchy import Registry
 from tonnewise.plans.reports.changes import compare_publications
 from tonnewise.plans.reports.publish import checked_levels, publish_all_datasets, publish_sector_datasets
 from tonnewise.session import build_session
-from tonnewise.settings import LEVELS, NAMING, SWEDISH_NAMING, Horizon, Transport
+from tonnewise.settings import LEVELS, NAMING, SWEDISH_NAMING, Horizon, NationalYears, Transport
 from tonnewise.sources.datasets import expired_paths, write_table
 from tonnewise.sources.folders import subfolders
+from tonnewise.sources.parts import PartedTable
 
 NAMINGS = {"default": NAMING, "swedish": SWEDISH_NAMING}
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return import_folder(SourceStore(spark, args.data), args.files, args.as_of)
+    return import_folder(SourceStore(spark, args.data, args.layouts), args.files, args.as_of)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     choices = (args.levels, args.decimals, args.output_path, args.horizon, NAMINGS[args.naming], args.transport)
-    return publish_all_datasets(spark, args.data, args.output, *choices)
+    return publish_all_datasets(spark, args.data, args.output, *choices, national_years=args.national_years)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -41,7 +47,15 @@ def _publish_sectors(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 
 
 def _refresh_emblems(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return coverage_counts(emblem_refresh(spark, args.data, args.output, NAMINGS[args.naming], args.base_url))
+    if not args.responses:
+        return coverage_counts(emblem_refresh(spark, args.data, args.output, NAMINGS[args.naming], args.base_url))
+    delivery, registry = read_delivery(spark, [args.responses]), Registry.read(spark, args.data, NAMINGS[args.naming])
+    return coverage_counts(apply_delivery(delivery, args.data, args.output, registry, args.base_url))
+
+
+def _trace(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    lineage = trace_documents(SourceStore(spark, args.data), NAMINGS[args.naming], args.transport)
+    return write_table(lineage, args.output).where("file_id IS NOT NULL").groupBy("target").count()
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -51,7 +65,8 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _list_expired(spark: SparkSession, args: argparse.Namespace) -> None:
     for dataset in subfolders(spark, args.output):
-        for path in expired_paths(spark, f"{args.output}/{dataset}", args.keep):
+        folder = f"{args.output}/{dataset}"
+        for path in expired_paths(spark, folder, args.keep) + PartedTable.open(spark, folder).expired_paths(args.keep):
             print(path)
 
 
@@ -60,7 +75,8 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--data", required=True, help="folder of the source tables")
     output.add_argument("--output", required=True, help="folder with one subfolder per dataset")
 
-    originals.add_argument("--files", required=True, help="folder with one subfolder per source")
+    originals.add_argument("--files", help="folder with one subfolder per source; default: retry the quarantined files")
+    originals.add_argument("--layouts", type=Path, help="JSON file with the layouts of the sources that have changed")
     originals.add_argument("--as-of", type=date.fromisoformat, help="date of the files that have none in their path")
 
     datasets.add_argument("--levels", nargs="+", choices=LEVELS, default=LEVELS, help="default: all three")
@@ -77,6 +93,8 @@ def _parser() -> argparse.ArgumentParser:
     years.add_argument("--charger-snapshot", type=date.fromisoformat, help="day of the charging statistics")
     years.add_argument("--registration-year", type=int, help="year of the car registrations")
     years.add_argument("--fractions", dest="as_percent", action="store_false", help="car shares not in percent")
+    for field in fields(NationalYears):
+        years.add_argument(f"--{field.name.replace('_', '-')}", type=int, help="of the national report")
 
     parser = argparse.ArgumentParser(prog="tonnewise", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -93,6 +111,10 @@ def _parser() -> argparse.ArgumentParser:
 
     emblems = command("refresh-emblems", _refresh_emblems, "write the emblem lookup files", data, output, names)
     emblems.add_argument("--base-url", default=BASE_URL, help="address to which file names are appended")
+    emblems.add_argument("--responses", help="JSON Lines to add to the stored responses; also writes the backlog")
+
+    command("lineage", _trace, "trace the municipal documents to the providers' rows", data, output, names, years)
+    commands.add_parser("layouts", help="print the built-in layouts as JSON")
 
     compare = command("compare", _compare, "list the values that differ between two publications")
     compare.add_argument("--old", required=True, help="output folder of the earlier publication")
@@ -114,11 +136,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its summary, which has a row per table, dataset or level."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.command == "layouts":
+        print(layouts_as_json())
+        return
     try:
+        if "layouts" in args:
+            args.layouts = mended_from_json(args.layouts.read_text("utf-8")) if args.layouts else LAYOUTS
         if "levels" in args:
             checked_levels(args.levels, args.output_path)
         args.horizon, args.transport = _chosen(Horizon, args), _chosen(Transport, args)
-    except ValueError as error:
+        args.national_years = _chosen(NationalYears, args)
+    except (OSError, ValueError) as error:
         parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tonnewise").setLevel(logging.INFO)

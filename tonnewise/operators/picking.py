@@ -36,3 +36,8 @@ def first_listed(rows: DataFrame, name: str = "name") -> DataFrame:
 def first_entry(*columns: str) -> Column:
     """Columns of a source sheet as a struct that is greatest for the row with the lowest ``row_id``."""
     return F.struct(F.bitwise_not("row_id").alias("precedence"), *columns)
+
+
+def entry_row_id(entry: Column) -> Column:
+    """The ``row_id`` of the row that a ``first_entry`` was made of."""
+    return F.bitwise_not(entry["precedence"])

@@ -58,16 +58,16 @@ def malformed_records(lines: DataFrame) -> DataFrame:
     return lines.where("NOT well_formed").select("file_id", "line_no", "line")
 
 
-def named_records(lines: DataFrame, levels: Sequence[str] = TIERS) -> DataFrame:
+def named_records(lines: DataFrame, levels: Sequence[str] = TIERS, *keep: str) -> DataFrame:
     """Records with their ``level`` and with the ``name`` in the registry's capitals."""
     records = charger_records(lines.where(F.col("tier").isin(*levels))).where("place IS NOT NULL")
     named = computed_once(records, "name", from_upper_case_name("place", F.col("tier") == REGIONAL))
-    return named.selectExpr("tier AS level", "name", "snapshot_date", *PRECEDENCE)
+    return named.selectExpr("tier AS level", "name", "snapshot_date", *PRECEDENCE, *keep)
 
 
-def snapshot_records(files: DataFrame, levels: Sequence[str], snapshot: date) -> DataFrame:
+def snapshot_records(files: DataFrame, levels: Sequence[str], snapshot: date, *keep: str) -> DataFrame:
     """The named records of one snapshot. No other file is parsed."""
-    return named_records(charger_lines(files.where(F.col("snapshot_date") == snapshot)), levels)
+    return named_records(charger_lines(files.where(F.col("snapshot_date") == snapshot)), levels, *keep)
 
 
 def charger_ratios(files: DataFrame, levels: Sequence[str] = TIERS, snapshot: date = REPORTED_SNAPSHOT) -> DataFrame:

@@ -13,7 +13,7 @@ from tonnewise.functions.names import without_code_prefix
 from tonnewise.functions.numbers import number
 from tonnewise.functions.text import blank_to_null
 from tonnewise.operators.joins import gather, look_up
-from tonnewise.operators.picking import first_entry
+from tonnewise.operators.picking import entry_row_id, first_entry
 from tonnewise.operators.tasks import side_by_side
 from tonnewise.operators.trends import least_squares_slope
 from tonnewise.plans.indicators.chargers import PRECEDENCE, snapshot_records
@@ -44,20 +44,12 @@ def municipal_facts(
     The columns are named, and chosen among repeated rows, as in each indicator's own job. Climate plans and councils
     are only read ``with_politics``.
     """
-    tonnes = all_tonnes(inventory)
-    # Cleaning names takes a small job on the registry, which runs while the other sources are listed and planned.
-    steps = [
-        partial(_cleaned_entries, spark, data_dir, registry, with_politics),
-        partial(_plain_entries, spark, data_dir, inventory, registry, transport),
-        partial(share_entries, spark, data_dir, transport),
-    ]
-    cleaned, plain, (cars, shares) = side_by_side(spark, lambda step: step(), steps)
-    registered = gather([*plain, *cars, *cleaned], "name").where("line IS NOT NULL")
+    registered, shares = _gathered(spark, data_dir, inventory, registry, transport, with_politics)
     facts = registered.selectExpr(
         "name",
         "line.code",
         "line.region",
-        *[f"total.{column}" for column in tonnes],
+        *[f"total.{column}" for column in all_tonnes(inventory)],
         *[f"{shares[year]} AS {column}" for year, column in share_columns(transport).items()],
         "try_divide(chargers.vehicles, chargers.charge_points) AS vehicles_per_point",
         "population.figure AS inhabitants",
@@ -73,6 +65,51 @@ def municipal_facts(
     return facts.withColumn("change_rate", least_squares_slope(share_columns(transport)))
 
 
+def used_rows(
+    spark: SparkSession, data_dir: str, inventory: DataFrame, registry: Registry, transport: Transport
+) -> DataFrame:
+    """Per ``name`` that gets a document, the ``row_id`` of its facts in each table or list that has such ids.
+
+    A row that only completes another source's is not used without that one.
+    """
+    entries = {
+        "territory_codes": "line",
+        "ev_shares": "history",
+        "car_registrations": "nvl2(history, release, NULL)",
+        "bicycle_lanes": "lanes",
+        "population": "nvl2(lanes, population, NULL)",
+        "consumption_municipal": "consumption_municipal",
+        "climate_plans": "plan",
+        EVIDENCE: EVIDENCE,
+        "procurement_survey": f"nvl2({EVIDENCE}, procurement_survey, NULL)",
+        "council_rule": "rule",
+        EMBLEMS: "emblem.entry",
+    }
+    registered, _ = _gathered(spark, data_dir, inventory, registry, transport, with_politics=True)
+    ids = [entry_row_id(F.expr(entry)).alias(target) for target, entry in entries.items()]
+    reported = registered.where("consumption_municipal IS NOT NULL")
+    return reported.select("name", F.expr("total.row_id AS emission_cube"), *ids)
+
+
+def _gathered(
+    spark: SparkSession,
+    data_dir: str,
+    inventory: DataFrame,
+    registry: Registry,
+    transport: Transport,
+    with_politics: bool,
+) -> tuple[DataFrame, dict[int, str]]:
+    """Every source's entry for each registered name, and where each year's share of rechargeable cars is in them."""
+    # Cleaning names takes a small job on the registry, which runs while the other sources are listed and planned.
+    steps = [
+        partial(_cleaned_entries, spark, data_dir, registry, with_politics),
+        partial(_plain_entries, spark, data_dir, inventory, registry, transport),
+        partial(share_entries, spark, data_dir, transport),
+    ]
+    cleaned, plain, (cars, shares) = side_by_side(spark, lambda step: step(), steps)
+    return gather([*plain, *cars, *cleaned], "name").where("line IS NOT NULL"), shares
+
+
 def _plain_entries(
     spark: SparkSession, data_dir: str, inventory: DataFrame, registry: Registry, transport: Transport
 ) -> list[DataFrame]:

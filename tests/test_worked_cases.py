@@ -1,11 +1,14 @@
 """Small cases whose results were worked out by hand. All places, figures and responses are made up."""
 
 import json
+from itertools import accumulate, combinations
 
+import numpy as np
 import pytest
 
 from tests.jobs import started
 from tests.support import assert_same_rows, at, cube_row, write_tables
+from tonnewise.settings import INVENTORY_YEARS
 
 REGION = "Provs län"
 CODES = [(1, "000001", REGION), (2, "000001000001", "Ale"), (3, "000001000002", "Bo"), (4, "000009000001", "Ek")]
@@ -21,6 +24,43 @@ def budget(baseline: float, years: int) -> float:
     return sum(baseline * 0.8828**year for year in range(years))
 
 
+def search(number: int, term: str, *hits: tuple) -> tuple:
+    return response(number, "search", term, {"search": [dict(zip(("id", "label"), hit)) for hit in hits]})
+
+
+def claims(number: int, entity: str, **properties: list) -> tuple:
+    listed = {name: [{"mainsnak": {"datavalue": {"value": v}}} for v in values] for name, values in properties.items()}
+    return response(number, "claims", entity, {"entities": {entity: {"claims": listed}}})
+
+
+def sheet(book: int, name: str, rows: dict[int, list]) -> list[tuple]:
+    return [(book, name, row, *cell) for row, cells in rows.items() for cell in enumerate(cells, start=1) if cell[1]]
+
+
+def slope_per_year(shares: list) -> float:
+    return float(np.polyfit(*zip(*[(x, 100 * y) for x, y in enumerate(shares) if y is not None]), 1)[0])
+
+
+def scenario(slope: float, years: int, rate: float) -> tuple:
+    """The counts and sums of Ale, which emits 30 tonnes from a baseline of 20, and of a line through 56 in 2024."""
+    baseline, factor = 56 + 2 * slope, sum((1 - rate) ** year for year in range(years))
+    trend, allowed = sum(baseline + slope * year for year in range(years)), baseline * factor
+    return 2, 1 + (trend <= allowed), 30 + trend, 20 * factor + allowed, max(trend - allowed, 0.0)
+
+
+def profile(table: str, column: str, rows: int) -> tuple:
+    return (table, column, rows, 0, 0, 0, 0, 0, 0.0, 0.0)
+
+
+# Ale reaches zero in 2028, Bo stays at 100 and Ek has a gap.
+TOTALS = [cube_row(1, "Ale", FALLING), cube_row(2, "Bo", [100] * 6), cube_row(3, "Ek", [1, "..", 1, 1, 1, 1])]
+SHARES = [0.01, 0.02, 0.05, 0.04, 0.11, 0.3, 0.42, 0.55, 0.6, 0.58]
+SOME_SHARES = [None, 0.1, None, None, 0.15, 0.4, None, None, None, 0.3]
+INDICATORS = sorted(
+    """historicalEmissionChangePercent totalConsumptionEmission electricVehiclePerChargePoints electricCarChangePercent
+       bicycleMetrePerCapita procurementScore""".split()
+)
+
 # Each job with its tables and its expected rows.
 CASES = {
     "subtotal_reconciliation": (
@@ -163,6 +203,310 @@ CASES = {
             (REGION, 2025, 1, 60.0, 50.0, None),
         ],
     ),
+    "rank_candidates": (
+        {
+            "entity_responses": [
+                search(1, "Ale", ("Q9", "Ale kommun")),
+                search(
+                    2,
+                    "Ale",
+                    *[("Q1", "Ale river"), ("Q2", "Ale"), (None, "Ale kommun"), ("Q3", "Åle kommun")],
+                    *[("Q4", " Ales KOMMUN"), ("Q5", "Ale Municipality"), ("Q6",), ("Q7", "ale"), ("Q8", "Ale stad")],
+                ),
+            ]
+        },
+        [
+            ("Ale", 1, "Q4", " Ales KOMMUN", 5, 1),
+            ("Ale", 2, "Q5", "Ale Municipality", 6, 1),
+            ("Ale", 3, "Q3", "Åle kommun", 4, 2),
+            ("Ale", 4, "Q2", "Ale", 2, 3),
+            ("Ale", 5, "Q8", "Ale stad", 9, 3),
+            ("Ale", 6, "Q1", "Ale river", 1, 4),
+            ("Ale", 7, "Q6", "", 7, 4),
+            ("Ale", 8, "Q7", "ale", 8, 4),
+        ],
+    ),
+    "pick_claim_image": (
+        {
+            "entity_responses": [
+                claims(1, "arms first", P18=["vapen.png"], P154=["logo.svg"], P94=[None, "", "Ale arms 2.svg", "b"]),
+                claims(2, "logo next", P94=[], P18=["vapen.png"], P154=["logo.svg"]),
+                claims(3, "named like arms", P18=["Church.jpg", "Ale Coat of Arms.png", "vapen.png"]),
+                claims(4, "named in Swedish", P18=["KommunVAPEN.png"]),
+                claims(5, "a mere picture", P18=["Church.jpg"]),
+                claims(6, "no fall-through", P94=[None], P154=["logo.svg"]),
+                claims(7, "no image", P31=[{"id": "Q1"}]),
+                response(8, "claims", "another entity", EMBLEM),
+            ]
+        },
+        [
+            ("arms first", "P94", "Ale_arms_2.svg"),
+            ("logo next", "P154", "logo.svg"),
+            ("named like arms", "P18", "Ale_Coat_of_Arms.png"),
+            ("named in Swedish", "P18", "KommunVAPEN.png"),
+            ("a mere picture", "P18", None),
+            ("no fall-through", "P94", None),
+            ("no image", None, None),
+            ("another entity", None, None),
+        ],
+    ),
+    "resolve_emblem": (
+        {
+            "entity_responses": [
+                search(1, "Ale", ("Q1", "Ale river"), ("Q2", "Ale"), ("Q3", "Ale kommun"), ("Q4", "Ale kommun")),
+                search(2, "Bo", ("Q3", "Bo")),
+                *[claims(3, "Q1", P94=["river.svg"]), claims(4, "Q2", P154=["Å (1).svg"]), claims(5, "Q3", P18=["a"])],
+            ]
+        },
+        [("Ale", "Q2", 3, 3, "Å_(1).svg", "https://media.example/file/%C3%85_%281%29.svg"), ("Bo", *[None] * 5)],
+    ),
+    "shared_emblem_audit": (
+        {
+            "entity_responses": [
+                *[search(1, "Ale", ("Q1", "Åle kommun")), search(2, "Åle", ("Q1", "Åle kommun"))],
+                *[search(3, "Bo", ("Q2", "Bo")), search(4, "Ek", ("Q3", "Ekvik"))],
+                *[claims(5 + number, f"Q{number}", P94=["a.svg"]) for number in (1, 2, 3)],
+            ]
+        },
+        [("Ale", "Q1", 2, True, "Åle"), ("Åle", "Q1", 2, False, "Åle"), ("Ek", "Q3", 1, True, None)],
+    ),
+    "emblem_lookup": (
+        {
+            "territory_codes": CODES,
+            "climate_plans": list(enumerate(["Ales kommun", "Bo stad", "Ale kommun ", "ale"])),
+            "emission_cube": [cube_row(1, "Alla", [1], region="Provs stad"), cube_row(2, "Alla", [1], region="Provs")],
+            "territory_lists": [
+                *[(2, "emblem_municipal", "Ale", "second"), (1, "emblem_municipal", "Ale", "first")],
+                *[(3, "emblem_municipal", "Bo stad", ""), (4, "emblem_municipal", "Bo", "bo")],
+                *[(5, "emblem_regional", "Prov", "short"), (6, "emblem_regional", "Provs", "long")],
+            ],
+        },
+        [
+            ("municipal", "Ale", "exact", "first"),
+            ("municipal", "Ales kommun", "fallback", "first"),
+            ("municipal", "Bo", "exact", "bo"),
+            ("municipal", "Bo stad", "exact", None),
+            *[("municipal", name, "none", None) for name in ("Ek", "Ale kommun ", "ale")],
+            ("regional", "Provs", "exact", "long"),
+            ("regional", "Provs stad", "none", None),
+        ],
+    ),
+    "emblem_refresh": (
+        {
+            "territory_codes": [*CODES, (5, "000001000003", "Ales kommun"), (6, "000002", "Tomt län")],
+            "territory_lists": [(1, "emblem_municipal", "Bo", "stored long ago")],
+            "entity_responses": [search(1, "Ale", ("Q2", "Ale")), response(2, "claims", "Q2", EMBLEM), search(3, "Bo")],
+        },
+        [
+            ("municipal", "Ale", "000001000001", REGION, "https://media.example/file/Ale.svg", 2, 2),
+            ("municipal", "Ales kommun", "000001000003", REGION, "https://media.example/file/Ale.svg", 2, 2),
+            ("municipal", "Bo", "000001000002", REGION, None, 2, 2),
+            ("municipal", "Ek", "000009000001", None, None, 2, 2),
+            ("regional", REGION, None, REGION, None, 0, 1),
+        ],
+    ),
+    "ev_change_rate": (
+        {
+            "ev_shares": [(1, "Ale", *SHARES), (2, "Ale", *SOME_SHARES), (3, "Bo", *SHARES), (4, None, 0.5)],
+            "car_registrations": [(1, " Ale ", "1", "1", "40", "21", "100"), (2, "Ale", "0", "0", "1", "0", "1")],
+        },
+        [
+            (1, "Ale", 11, slope_per_year([*SHARES, 0.61]), slope_per_year([*SHARES, 0.61])),
+            (2, "Ale", 5, None, slope_per_year([*SOME_SHARES, 0.61])),
+            (3, "Bo", 10, None, slope_per_year(SHARES)),
+            (4, None, 1, None, None),
+        ],
+    ),
+    "national_category_totals": (
+        {
+            "sheet_cells": [
+                *sheet(1, "Alla", {5: ["", "2023", "2024"], 6: ["Terr_CO2e_foss", "..", "1 000"], 8: ["Annat", "9"]}),
+                *sheet(1, "Alla", {7: ["Terr_CO2e_bio", None, "20"]}),
+                *sheet(1, "E-handel", {6: ["", "2024", "2025"], 7: ["Norrland", "3", "4"]}),
+            ]
+        },
+        [
+            *[(1, "Norrland", "fossil", 2023, None), (1, "Norrland", "fossil", 2024, 1000.0)],
+            *[(1, "Norrland", "biogenic", 2023, None), (1, "Norrland", "biogenic", 2024, 20.0)],
+            *[(1, "Norrland", "e_commerce", 2024, 3.0), (1, "Norrland", "e_commerce", 2025, 4.0)],
+            *[(1, "Norrland", "total", *total) for total in [(2023, 0.0), (2024, 1023.0), (2025, 4.0)]],
+        ],
+    ),
+    "budget_path": (
+        {"territory_codes": CODES[:2] + CODES[3:], "emission_cube": [*TOTALS, cube_row(4, "Alla", [0] * 6)]},
+        [
+            ("municipal", "Ale", 2026, 20.0, 20.0, 20.0, 20.0),
+            ("municipal", "Ale", 2027, 17.656, 10.0, 37.656, 30.0),
+            ("municipal", "Ale", 2028, 15.5867168, 0.0, 53.2427168, 30.0),
+            *[("municipal", "Ale", 2026 + k, 20 * 0.8828**k, 0.0, budget(20, k + 1), 30.0) for k in range(3, 25)],
+            *[("regional", REGION, year, 0.0, 0.0, 0.0, 0.0) for year in range(2026, 2051)],
+        ],
+    ),
+    "budget_exhaustion_year": (
+        {"territory_codes": CODES, "emission_cube": [*TOTALS, cube_row(4, "Alla", [0] * 6)]},
+        [
+            ("municipal", "Ale", budget(20, 25), 30.0, None, 0.0, 3000 / budget(20, 25)),
+            # A budget of 815 tonnes lasts for eight years of 100.
+            ("municipal", "Bo", budget(100, 25), 2500.0, 2034, 2500 - budget(100, 25), 50_000 / budget(100, 25)),
+            ("regional", REGION, 0.0, 0.0, None, 0.0, None),
+        ],
+    ),
+    "budget_scenarios": (
+        # Bo's best line from 2015 passes through four of its figures, and that from 2020 through 2021 and 2023.
+        {"territory_codes": CODES, "emission_cube": [*TOTALS[::2], cube_row(2, "Bo", [74, 60, 60, 60, 58, 56])]},
+        [
+            (cutoff, end, rate, *scenario(slope, end - 2025, rate / 10_000))
+            for cutoff, slope in [(2015, -2.0), (2020, -1.0)]
+            for end in (2045, 2050)
+            for rate in (500, 700, 1000, 1172, 1500)
+        ],
+    ),
+    "net_zero_timeline": (
+        {
+            "territory_codes": [*CODES, (5, "000001000003", "Sen"), (6, "000001000004", "Tom")],
+            "emission_cube": [*TOTALS, cube_row(4, "Sen", [25, 20, 19, 18, 17, 16])],
+        },
+        [
+            ("2020", 1, 20.0, 1, 100 / 3),
+            ("2040", 1, 14.0, 2, 200 / 3),
+            ("never", 1, 100.0, None, None),
+            ("unknown", 2, None, None, None),
+        ],
+    ),
+    "level_totals": (
+        {
+            "emission_cube": [
+                *[cube_row(9, "Ale", [5, 5], published="2025-06-15"), cube_row(1, "Ale", [1])],
+                *[cube_row(2, "Alla", [7]), cube_row(3, "Alla", [8], region="Alla")],
+                *[cube_row(4, "Ale", [9], region="Alla"), cube_row(5, "Ale", [9], sector="Hus")],
+            ]
+        },
+        [
+            (*territory, year, tonnes if year == 2024 else None)
+            for *territory, tonnes in [
+                ("municipal", REGION, "Ale", "Ale", None, 1.0),
+                ("regional", REGION, "Alla", REGION, None, 7.0),
+                ("national", "Alla", "Alla", "Sverige", "Sweden", 8.0),
+            ]
+            for year in INVENTORY_YEARS
+        ],
+    ),
+    "annual_interpolation": (
+        {"emission_cube": [cube_row(1, "Ale", [10, 0, "..", -4, None, None]), cube_row(2, "Bo", [".."])]},
+        [
+            ("municipal", REGION, "Ale", year, tonnes, year in (2015, 2020, 2022), total)
+            for figures in [[10.0, 8.0, 6.0, 4.0, 2.0, 0.0, -2.0, -4.0]]
+            for year, tonnes, total in zip(range(2015, 2023), figures, accumulate(figures))
+        ],
+    ),
+    "sector_matrix": (
+        {
+            "emission_cube": [
+                cube_row(1, "Ale", [1.005], sector="El. o_värme (a)"),
+                *[cube_row(2, "Alla", [2, None], sector="Hus"), cube_row(3, "Bo", [3], sector="Hus", subsector="Del")],
+            ]
+        },
+        [
+            (level, REGION, name, column, figures.get(column))
+            for level, name, figures in [
+                ("municipal", "Ale", {"2024_El. o_värme (a)": 1.005}),
+                ("regional", "Alla", {"2023_Hus": 2.0}),
+            ]
+            for column in [f"{year}_{sector}" for year in INVENTORY_YEARS for sector in ("El. o_värme (a)", "Hus")]
+        ],
+    ),
+    "dominant_sectors": (
+        {
+            "emission_cube": [
+                cube_row(number, "Ale", [tonnes], sector=sector)
+                for number, (sector, tonnes) in enumerate(zip(["Alla", *"bZcde"], [999, 20, 20, 50, 10, -5]))
+            ]
+        },
+        [
+            ("municipal", REGION, "Ale", 1, "c", 50.0, 50.0, 50.0),
+            ("municipal", REGION, "Ale", 2, "Z", 20.0, 20.0, 70.0),
+            ("municipal", REGION, "Ale", 3, "b", 20.0, 20.0, 90.0),
+        ],
+    ),
+    "sector_change_contribution": (
+        {
+            "emission_cube": [
+                *[cube_row(1, "Ale", FALLING, sector="Hus"), cube_row(2, "Ale", [70, 0, 0, 0, 0, 80], sector="Trafik")],
+                *[cube_row(3, "Ale", [500], sector="Ny"), cube_row(4, "Bo", [0, 0, 0, 0, 0, 5], sector="Hus")],
+            ]
+        },
+        [
+            ("municipal", REGION, "Ale", "Hus", -90.0, -45.0, -40.0),
+            ("municipal", REGION, "Ale", "Trafik", 10.0, 5.0, -40.0),
+            ("municipal", REGION, "Bo", "Hus", 5.0, None, None),
+        ],
+    ),
+    "registry_inventory_mismatch": (
+        {
+            "territory_codes": [*CODES, *[(5 + n, f"00000100001{n}", name) for n, name in enumerate("DDFG")]],
+            "emission_cube": [*TOTALS, cube_row(4, "D", [1]), cube_row(5, "F", [1], "Norr"), cube_row(6, "H", [1])],
+        },
+        [
+            ("D", "ambiguous", 2, 1, REGION, REGION),
+            ("Ek", "no_region", 1, 1, None, REGION),
+            ("F", "region_differs", 1, 1, REGION, "Norr"),
+            ("G", "not_in_inventory", 1, 0, REGION, None),
+            ("H", "not_in_registry", 0, 1, None, REGION),
+        ],
+    ),
+    "source_join_coverage": (
+        {
+            "territory_codes": CODES,
+            "ev_shares": list(enumerate(["Ale", "Ale", "Bo ", None])),
+            "car_registrations": [(1, "Bo "), (2, REGION)],
+            "climate_plans": [(1, "Ales kommun"), (2, "Eks")],
+            "council_rule": [(1, "Ales kommun"), (2, "Eks")],
+            "bicycle_lanes": [(1, 3, "Ale"), (2, 4, "Bo")],
+            "territory_lists": [(1, "population", "000001000001 Ale", "5"), (2, "procurement_evidence", "Bo stad", "")],
+        },
+        [
+            ("ev_shares", 4, 1, 2, 1, 1, 2),
+            ("car_registrations", 2, 0, 1, 1, 0, 2),
+            ("climate_plans", 2, 0, 1, 1, 0, 2),
+            ("council_rule", 2, 0, 2, 0, 0, 1),
+            ("bicycle_lanes", 1, 0, 1, 0, 0, 2),
+            ("population", 1, 0, 1, 0, 0, 2),
+            ("procurement_evidence", 1, 0, 0, 1, 0, 3),
+            *[(name, 0, 0, 0, 0, 0, 3) for name in ("procurement_survey", "consumption_municipal", "charger_files")],
+        ],
+    ),
+    "numeric_cell_profile": (
+        {
+            "bicycle_lanes": [
+                (number, 4, "Ale", cell)
+                for number, cell in enumerate([None, "\t", " 1.5", "2e1", "1 000", "-", "–", "1\xa0000", "1,5", "inf"])
+            ]
+        },
+        [
+            ("bicycle_lanes", "private_m", 1, 1, 2, 1, 2, 3, 21.5, 1021.5),
+            *[profile("bicycle_lanes", column, 10) for column in ("municipal_m", "state_m")],
+            *[profile("car_registrations", name, 0) for name in "petrol diesel electric plug_in total_cars".split()],
+            *[profile("emission_cube", f"y{year}", 0) for year in INVENTORY_YEARS],
+        ],
+    ),
+    "indicator_correlations": (
+        {
+            "territory_codes": CODES,
+            "territory_lists": [
+                (number, list_name, name, cell)
+                for first, list_name, cells in [
+                    (0, "consumption_municipal", ["1000", "2000", "6000"]),
+                    (3, "procurement_evidence", ["", "", "link"]),
+                ]
+                for number, (name, cell) in enumerate(zip(["Ale", "Bo", "Ek"], cells), start=first)
+            ],
+        },
+        [
+            # The scores 0, 0, 2 against 1, 2, 6 tonnes, and their ranks 1.5, 1.5, 3 against 1, 2, 3.
+            ("procurementScore", "totalConsumptionEmission", 3, 6 / (8 / 3 * 14) ** 0.5, 1.5 / (1.5 * 2) ** 0.5),
+            *[(*pair, 0, None, None) for pair in list(combinations(INDICATORS, 2))[:-1]],
+        ],
+    ),
 }
 
 

@@ -3,12 +3,13 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import prose, repeated, tangled_texts, words
+from tests.llm.corpora import ODD_TEXTS, prose, repeated, tangled_texts, words
 from tests.support import executed_plan
 from tonnewise.llm.corpus import read_labels
-from tonnewise.llm.quality_rules import Rules, clean_documents, line_fault
+from tonnewise.llm.quality_rules import BOILERPLATE_PHRASES, NAVIGATION_PHRASES, Rules, clean_documents, line_fault
 from tonnewise.llm.queries import quality_rule_report
 
 # Made up for the test, like the notices among them.
@@ -17,6 +18,13 @@ LINES = {
     "She asked: “Is it done?”": None,
     "Prices rose by 5% & more. Nobody minded": None,
     "会议在星期二举行。": None,
+    "Нажмите клавишу Home, чтобы вернуться к началу длинного документа.": None,
+    "Πατήστε το κουμπί Next για να συνεχίσετε.": None,
+    "请按 Home 键返回文件的开头。": None,
+    "Он сказал «да», а она «нет».": None,
+    "约翰·史密斯和玛丽·琼斯都来了。": None,
+    "Главная · Новости · Контакты": "navigation",
+    "« Previous": "navigation",
     " \t": None,
     "Home | News | About us | Contact.": "navigation",
     "Start > Climate > Plans": "navigation",
@@ -63,6 +71,29 @@ def test_counts_are_those_of_brute_force(documents):
         assert not (row.base_failed and row.kept)
 
 
+def breaks_a_rule(line: str) -> bool:
+    marks = sum(line.count(mark) for mark in "|>»›•") + len(re.findall(r"(?a)(?:^|\s)·", line))
+    is_menu = marks >= 2 and len(line) <= 30 * (marks + 1) and not set(line) & set("«‹")
+    is_link = re.sub(r"^\W+|\W+$", "", line).lower() in NAVIGATION_PHRASES
+    is_notice = len(line) <= 300 and any(phrase in line.lower() for phrase in BOILERPLATE_PHRASES)
+    noise = sum(character in "#*$%&|<>" for character in line) + sum(map(len, re.findall(r"[!?]{2,}", line)))
+    ends_sentence = re.search(r"[.!?…。！？؟।](?![0-9A-Za-z])", line)
+    return bool(words(line)) and (is_menu or is_link or is_notice or not ends_sentence or noise > 0.1 * len(line))
+
+
+def test_cleaned_texts_and_verdicts_are_those_of_plain_python(documents, sample_data):
+    rng = random.Random(3)
+    texts = pq.read_table(f"{sample_data}/sf0.01/documents.parquet")["text"].to_pylist() + ODD_TEXTS
+    texts += ["\n".join(rng.sample(list(LINES), rng.randrange(1, 9))) for _ in range(300)]
+    rows = sorted(clean_documents(documents(texts)).collect())
+    for row, text in zip(rows, texts, strict=True):
+        lines = (text or "").split("\n")
+        left = [line for line in lines if not breaks_a_rule(line)]
+        assert row.clean_text == "\n".join(left)
+        assert row.kept == (not row.base_failed and 2 * sum(map(len, left)) >= sum(map(len, lines)))
+    assert {(row.base_failed, row.kept) for row in rows} == {(False, True), (False, False), (True, False)}
+
+
 def test_no_rows_and_no_id(documents):
     assert clean_documents(documents([])).collect() == []
     assert [(row.doc_id, row.kept) for row in clean_documents(documents([(None, None)])).collect()] == [(None, False)]

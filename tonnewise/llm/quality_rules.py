@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from tonnewise.llm.corpus import WORD, counting_to, once, whole_text, window_at, words_of
 from tonnewise.operators.frames import computed_once
 
-SYMBOL = r"[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 
 # Marks that end a sentence in Latin, Chinese, Japanese, Arabic and Devanagari script.
 SENTENCE_MARK = r"[.!?…。！？؟।]"
 
-# Marks that stand between the entries of a menu or a breadcrumb trail.
-MENU_MARK = r"[|>»›•·]"
+# Marks that stand between the entries of a menu or a breadcrumb trail. Inside a word, a middle dot is spelling.
+MENU_MARK = r"[|>»›•·](?<!\S·)"
+
+# Marks that open a quotation. In a line that has one, its counterpart closes that and divides no menu.
+OPENING_QUOTE = r"[«‹]"
 
 # Whole lines that are only a link or a button.
 NAVIGATION_PHRASES = (
@@ -99,7 +102,7 @@ def clean_documents(docs: DataFrame, rules: Rules = RULES) -> DataFrame:
       ``n_punctuation_lines``) and ``clean_text``, in which blank lines stay.
 
     A null text is empty and fails. Rows are independent, so ids may repeat or be null, and nothing is shuffled.
-    Other columns are ignored. The work per text grows as n log n with its length.
+    Other columns are ignored, and an empty table gives no rows. The work per text grows as n log n with its length.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     rows = computed_once(docs.select("doc_id", whole_text().alias("text")), "words", words_of(text))
@@ -114,7 +117,7 @@ def clean_documents(docs: DataFrame, rules: Rules = RULES) -> DataFrame:
     counts = {
         "n_words": F.size(words),
         "word_chars": _total_length(words),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
         "n_dup_lines": once(worded, lambda found: F.size(found) - F.size(F.array_distinct(found))),
         "n_repeat_words": repeated_words(words, rules.repeat_window),
     }
@@ -139,7 +142,7 @@ def clean_documents(docs: DataFrame, rules: Rules = RULES) -> DataFrame:
 def line_fault(line: Column, rules: Rules = RULES) -> Column:
     """The first rule that a line breaks, or null if it is prose or blank.
 
-    - ``navigation``: short entries between menu marks, or nothing but a navigation phrase.
+    - ``navigation``: short entries between menu marks, or a navigation phrase and no other word in any script.
     - ``boilerplate``: a short line with a boilerplate phrase, in any case.
     - ``punctuation``: no sentence ends in it, or it is littered with symbols.
     """
@@ -148,12 +151,12 @@ def line_fault(line: Column, rules: Rules = RULES) -> Column:
     def is_menu(marks: Column) -> Column:
         return (marks >= rules.min_menu_marks) & (length <= (marks + 1) * rules.max_menu_entry_chars)
 
-    link = rf"(?iu)^\W*+(?:{_any_of(rules.navigation_phrases)})\W*+$"
-    navigation = once(F.regexp_count(line, F.lit(MENU_MARK)), is_menu) | line.rlike(link)
+    link = rf"(?iU)^\W*+(?:{_any_of(rules.navigation_phrases)})\W*+$"
+    navigation = (once(F.regexp_count(line, F.lit(MENU_MARK)), is_menu) & ~line.rlike(OPENING_QUOTE)) | line.rlike(link)
     phrases = F.lit([phrase.lower() for phrase in rules.boilerplate_phrases]).cast("array<string>")
     has_phrase = once(F.lower(line), lambda lowered: F.exists(phrases, lambda phrase: lowered.contains(phrase)))
     sentence = line.rlike(rf"{SENTENCE_MARK}(?![\p{{Alnum}}])")
-    noise = F.regexp_count(line, F.lit(rf"{SYMBOL}|[!?](?=[!?])|(?<=[!?])[!?]"))
+    noise = F.regexp_count(line, F.lit(rf"[{SYMBOLS}]|[!?](?=[!?])|(?<=[!?])[!?]"))
     return (
         F.when(~line.rlike(WORD), F.lit(None))
         .when(navigation, "navigation")

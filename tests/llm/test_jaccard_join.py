@@ -92,5 +92,12 @@ def test_one_row_of_each_group_stays_even_with_repeated_or_missing_ids(documents
     assert sorted([(row.doc_id, row.text) for row in kept.collect()], key=repr) == sorted(expected, key=repr)
 
 
+def test_the_order_of_the_input_does_not_decide_between_rows_with_one_id_and_text(frame):
+    rows = [(1, "the same text", source) for source in ("b", "a", "c")]
+    for ordered in (rows, rows[::-1]):
+        docs = frame("doc_id bigint, text string, source string", ordered).coalesce(1)
+        assert [row.source for row in drop_near_duplicates(docs).collect()] == ["a"]
+
+
 def test_no_rows(documents):
     assert similar_documents(documents([])).collect() == []

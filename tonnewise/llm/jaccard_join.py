@@ -52,7 +52,7 @@ def similar_documents(
     Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id reachable by links),
     ``n_links`` (how many other rows it links with) and ``leader`` (the ``member_key`` of the component's first row).
     Repeated rows link with each other. A row without an id takes part but only leads a component in which no row
-    has one. Other columns are ignored. A task's memory grows with the longest text.
+    has one. Other columns are ignored, and an empty table gives no rows. A task's memory grows with the longest text.
 
     Exact copies cost no comparisons, and a family of near copies that all stay close to one text costs work in
     proportion to its size. Each set that strays further is compared with the whole family to count its links. Without
@@ -87,11 +87,13 @@ def similar_documents(
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep the first row of each component of ``similar_documents``, with all its columns.
 
-    Rows that are equal in id and text count as one, also if they have no words.
+    Rows that are equal in id and text count as one, also if they have no words. Of those, the one whose other columns
+    are least as JSON text stays, so the order of the input has no effect.
     """
     leaders = similar_documents(docs, words, percent, count_links=False).selectExpr("leader AS member").distinct()
     rows = docs.select(member_key().alias("member"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["member"]).join(leaders, "member", "left_semi").select("row.*")
+    firsts = first_per_key(rows.withColumn("others", F.to_json(F.col("row").dropFields("text"))), ["member"], "others")
+    return firsts.join(leaders, "member", "left_semi").select("row.*")
 
 
 @dataclass(frozen=True)

@@ -2,13 +2,62 @@
 
 import math
 import random
+import re
+from collections import Counter
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import prose
-from tonnewise.llm.corpus import read_documents, read_labels
-from tonnewise.llm.importance import Resampling, keep_resampled, resample_documents
+from tests.llm.corpora import ODD_TEXTS, prose
+from tonnewise.llm.corpus import read_documents, read_labels, uniform
+from tonnewise.llm.importance import Resampling, fit_log_ratios, is_drawn, keep_resampled, resample_documents
+
+TOKEN = rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff\s]+"
+
+
+def mixed(left: int, right: int) -> int:
+    value = (left ^ left >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = ((value ^ value >> 27) + right) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+@cache
+def token_hash(token: bytes) -> int:
+    chunks = {at: int.from_bytes(token[at : at + 8], "little") for at in range(0, len(token), 8)}
+    return sum(mixed(chunk, at << 32 or len(token)) for at, chunk in chunks.items()) % 2**64
+
+
+def ngram_buckets(text: str | None) -> list[int]:
+    """The bucket, of 65,536, of every unigram and bigram, one token at a time."""
+    tokens = [token_hash(token) for token in re.findall(TOKEN, (text or "").encode())]
+    earlier = zip(tokens, [None, *tokens], [None, None, *tokens])
+    dittos = [1 if token == last else 2 if token == second_last else token for token, last, second_last in earlier]
+    return [value >> 48 for value in tokens + [mixed(a, 2**64 - 1 - b) for a, b in zip([0, *dittos], dittos)]]
+
+
+def test_models_weights_keys_and_the_draw_are_those_of_plain_python(documents):
+    rng = random.Random(2)
+    texts = [prose(rng, rng.randrange(1, 200)) for _ in range(300)] + ODD_TEXTS
+    docs, grams = documents(texts), list(map(ngram_buckets, texts))
+    raw, target = (Counter(bucket for some in chosen for bucket in some) for chosen in (grams, grams[:100]))
+    scale = target.total() / raw.total()
+    ratios = {b: math.log(0.99 * (target[b] + 10) / (count * scale + 10) + 0.01) for b, count in raw.items()}
+    assert list(fit_log_ratios(docs, docs.where("doc_id < 100"))[list(ratios)]) == pytest.approx(list(ratios.values()))
+
+    weights = [256 * sum(map(ratios.get, some)) / len(some) if some else -math.inf for some in grams]
+    samples = []
+    for seed in (0, 1):
+        ranked = resample_documents(docs, docs.where("doc_id < 100"), 60, Resampling(seed=seed))
+        noise = uniform(F.lit("resampling"), F.lit(seed), F.col("member")).alias("noise")
+        rows = sorted(ranked.select("doc_id", "log_weight", "sample_key", "kept", is_drawn(0.5), noise).collect())
+        keys = [weight - math.log(-math.log(row.noise)) for weight, row in zip(weights, rows, strict=True)]
+        assert [row.log_weight for row in rows] + [row.sample_key for row in rows] == pytest.approx(weights + keys)
+        best_first = sorted(range(len(texts)), key=lambda place: -keys[place])
+        samples.append({row.doc_id for row in rows if row.kept})
+        assert samples[-1] == set(best_first[:60])
+        assert {row.doc_id for row in rows if row[4]} == set(best_first[: len(texts) // 2])
+    assert len(samples[0] - samples[1]) > 10
 
 
 def test_held_out_labels_are_recovered(spark, sample_data):

@@ -1,8 +1,9 @@
 """The jobs, with their production parameters, against brute force on the sample documents."""
 
 import zlib
+from collections import Counter
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -43,7 +44,8 @@ def test_near_duplicate_groups(spark, folder, texts):
     ids = list(texts)
     expected = [(ids[own], size, ids[first], links) for own, size, first, links in all_pairs(texts.values(), 5, 80)]
     assert any(row[3] for row in expected)
-    assert_same_rows(queries.near_duplicate_groups(spark, folder), expected)
+    assert_same_rows(queries.near_duplicate_groups(spark, folder, count_links=True), expected)
+    assert_same_rows(queries.near_duplicate_groups(spark, folder), [row[:3] for row in expected])
 
 
 def test_repeated_byte_report(spark, folder, texts):
@@ -84,6 +86,19 @@ def test_the_mix_and_the_packing_account_for_every_word(spark, folder, texts):
     assert dict(queries.packed_sequences(spark, folder).groupBy("doc_id").sum("n_tokens").collect()) == sizes
 
 
+def test_the_targets_of_the_mix_are_those_of_resharing_step_by_step(spark, folder):
+    sizes = Counter()
+    for source, text in tuples(pq.read_table(f"{folder}/documents.parquet", columns=["source", "text"])):
+        sizes[source] += len(words(text))
+    weights, targets = dict(zip(sorted(sizes), cycle([5, 2, 1]))), {}
+    while weights:
+        level = (sizes.total() - sum(targets.values())) / sum(weights.values())
+        full = {source: 3.0 * sizes[source] for source in weights if level * weights[source] > 3 * sizes[source]}
+        targets |= full or {source: level * weight for source, weight in weights.items()}
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+    assert_same_rows(queries.source_mix_report(spark, folder).select("source", "target").distinct(), targets.items())
+
+
 def test_top_collocations(spark, folder):
     expected = ranked_collocations(tuples(pq.read_table(f"{folder}/documents.parquet", columns=["lang", "text"])))
     assert len(expected) > 100

@@ -58,11 +58,13 @@ def resample_documents(
 
     By default as many are drawn as are plausible target text, since a larger sample would have to be filled up with
     text that is not. Returns a row per input row: ``doc_id``, ``n_tokens``, ``log_weight``, ``sample_key`` (with
-    the noise), ``sample_rank`` (from 1), ``kept`` and ``member`` (its ``member_key``).
+    the noise), ``sample_rank`` (from 1), ``sample_share`` (that rank as a share of all rows), ``kept`` and ``member``
+    (its ``member_key``).
 
     A text without tokens, or null, has weight 0 and is never kept. The noise is a hash of id and text, so reruns
     agree and ids may be null. Repeated rows tie: they share a rank and are kept or dropped together, even beyond
-    ``size``. Without target text all weights are 1. Other columns are ignored, and texts are read whole.
+    ``size``. Without target text all weights are 1. Other columns are ignored, texts are read whole, and an empty
+    table gives no rows.
     """
     rows = docs.select(member_key().alias("member"), "text")
     score = partial(_score, log_ratios=fit_log_ratios(docs, targets, settings))
@@ -82,6 +84,7 @@ def resample_documents(
         "log_weight",
         (-F.col("descent")).alias("sample_key"),
         rank.alias("sample_rank"),
+        (rank / F.col("all_drawn")).alias("sample_share"),
         kept.alias("kept"),
         "member",
         "copies",
@@ -89,11 +92,21 @@ def resample_documents(
     return one_row_per_copy(verdicts).drop("copies", "copy")
 
 
+def is_drawn(share: float) -> Column:
+    """Whether a row of ``resample_documents`` is in the draw of ``share`` of all rows."""
+    return (F.col("sample_share") <= share) & (F.col("n_tokens") > 0)
+
+
 def keep_resampled(
-    docs: DataFrame, targets: DataFrame, size: int | None = None, settings: Resampling = RESAMPLING
+    docs: DataFrame,
+    targets: DataFrame,
+    size: int | None = None,
+    settings: Resampling = RESAMPLING,
+    share: float | None = None,
 ) -> DataFrame:
-    """The rows that ``resample_documents`` draws, with all their columns."""
-    drawn = resample_documents(docs, targets, size, settings).where("kept").select("member").distinct()
+    """The rows that ``resample_documents`` draws, with all their columns; ``share`` of all rows, if that is given."""
+    ranked = resample_documents(docs, targets, size, settings)
+    drawn = ranked.where("kept" if share is None else is_drawn(share)).select("member").distinct()
     rows = docs.select(member_key().alias("member"), F.struct("*").alias("row"))
     return look_up(rows, drawn, ["member"], "left_semi").select("row.*")
 

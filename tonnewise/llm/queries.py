@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tonnewise.llm.collocations import mine_collocations
 from tonnewise.llm.corpus import read_benchmark, read_documents, read_labels, whole_text, words_of
 from tonnewise.llm.decontamination import remove_benchmark_spans
-from tonnewise.llm.importance import resample_documents
+from tonnewise.llm.importance import Resampling, is_drawn, resample_documents
 from tonnewise.llm.jaccard_join import similar_documents
 from tonnewise.llm.mixing import plan_mix
 from tonnewise.llm.packing import pack_documents
@@ -27,9 +27,12 @@ def read_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_labels(spark, data_dir).where("quality = 1").select("doc_id")
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, where a link is a similarity of 0.8 in five-word shingles."""
-    return similar_documents(read_documents(spark, data_dir)).drop("leader")
+def near_duplicate_groups(spark: SparkSession, data_dir: str, count_links: bool = False) -> DataFrame:
+    """Each document's group, where a link is a similarity of 0.8 in five-word shingles.
+
+    With ``count_links`` it also has its number of links, for which a loose family must be compared in pairs.
+    """
+    return similar_documents(read_documents(spark, data_dir), count_links=count_links).drop("leader")
 
 
 def repeated_byte_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +46,14 @@ def repeated_byte_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's importance weight against the well-labelled ones, and whether resampling keeps it."""
-    return resample_documents(read_documents(spark, data_dir), read_good_documents(spark, data_dir)).drop("member")
+def quality_sample(spark: SparkSession, data_dir: str, share: float = 0.25, seed: int = 0) -> DataFrame:
+    """Each document's importance weight against the well-labelled ones, and its fate in two draws by those weights.
+
+    It is ``sampled`` if a draw of ``share`` of the corpus takes it, and ``kept`` if the largest sound draw does.
+    """
+    docs, targets = read_documents(spark, data_dir), read_good_documents(spark, data_dir)
+    ranked = resample_documents(docs, targets, settings=Resampling(seed=seed)).drop("member")
+    return ranked.withColumn("sampled", is_drawn(share))
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,52 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept and the data folder. All but the last
-return the columns of the documents.
+return the columns of the documents, however many and whatever they are called. No rows in give no rows out.
 """
 
 from argparse import ArgumentParser
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.llm.corpus import read_documents
-from tonnewise.llm.importance import keep_resampled
+from tonnewise.llm.importance import Resampling, keep_resampled
 from tonnewise.llm.jaccard_join import drop_near_duplicates
 from tonnewise.llm.mixing import mix_sources
-from tonnewise.llm.packing import pack_documents
 from tonnewise.llm.queries import SOURCE_WEIGHTS, read_good_documents
+from tonnewise.llm.sequences import pack_tokens, training_sequences
 from tonnewise.llm.substring_dedup import remove_repeated_passages
+from tonnewise.llm.tokenizing import tokenizer_file
+from tonnewise.operators.frames import content_label
 from tonnewise.session import build_session
-from tonnewise.sources.datasets import finished_versions, label_of, read_written_table, write_table
+from tonnewise.sources.datasets import current_label, read_written_table, write_table
 from tonnewise.sources.folders import output_folder
 
+# The tokenizer of the sequences, and its id for the end of a text.
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 50256
 
-def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws toward the well-labelled ones. Empty texts go."""
-    return keep_resampled(docs, read_good_documents(spark, sf_dir))
+
+def filter_by_quality(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, share: float | None = None, seed: int = 0
+) -> DataFrame:
+    """Keep the documents that importance resampling draws toward the well-labelled ones.
+
+    It draws ``share`` of them, or by default as many as are plausibly good. Null and empty texts go, a long text is
+    weighed whole, and repeated rows stay or go together.
+    """
+    return keep_resampled(docs, read_good_documents(spark, sf_dir), settings=Resampling(seed=seed), share=share)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies. Repeated rows become one."""
+    """Keep the document with the least id of each group of near copies, comparing whole texts.
+
+    A null id counts as the greatest. Rows with one id and text become one, whatever their order. A null or empty text
+    is a copy of no other.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -37,6 +54,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out the passages that occur more than once, and drop the documents that lose all their words.
 
     A document that loses nothing, as one with a null text, is unchanged. The others get their new ``n_chars``.
+    Texts of any length are searched whole, and repeated rows are copies of each other.
     """
     cut = remove_repeated_passages(docs).where("n_removed = 0 OR n_removed < n_words")
     columns = {name: F.col("document")[name] for name in docs.columns} | {"text": F.col("text")}
@@ -46,13 +64,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source toward its weight. A repeated document keeps its id."""
+    """Repeat or thin each source toward its weight in words. A repeated document keeps its id.
+
+    A null source is a source of its own, a null or empty text weighs nothing, a long one is taken whole or not at all,
+    and repeated rows are taken equally often.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence, never two repeats of a document in the same one."""
-    return pack_documents(docs)
+    """Place every document's tokens and end id in sequences of 2,048, never two repeats of a text in the same one.
+
+    Only a text that is longer than a sequence is cut. A null or empty one is its end id alone, and ids and sources may
+    be null.
+    """
+    return pack_tokens(docs, tokenizer_file(TOKENIZER))
 
 
 STAGES = [
@@ -64,30 +90,53 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    resume: bool = False,
+    settings: Mapping[str, Mapping] | None = None,
+) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``sf_dir`` and return the packing.
 
     Every stage is written as a Parquet table under ``output``, by default a new folder in ``spark.checkpoint.dir``,
-    and read again for the next. The texts that the packing refers to are in ``source_mixing``.
+    and read again for the next. The texts that the packing refers to are in ``source_mixing``. ``settings`` has further
+    arguments of stages, by their name.
 
-    With ``resume``, the latest run in ``output`` goes on after the last stage that it finished. A table is labelled
-    with its run, so one that an earlier run left for a later stage is never taken for finished work.
+    With ``resume``, the latest run in ``output`` goes on after the last stage that it finished, unless the input files
+    or the settings have changed since. A table is labelled with its run, so one that an earlier run left for a later
+    stage is never taken for finished work.
     """
-    folder = output_folder(spark, output, "corpus_pipeline")
-    label = (resume and _written_by(spark, f"{folder}/{STAGES[0][0]}")) or uuid4().hex
+    folder, settings = output_folder(spark, output, "corpus_pipeline"), settings or {}
+    inputs = _inputs_digest(spark, sf_dir, settings)
+    latest = current_label(spark, f"{folder}/{STAGES[0][0]}") or ""
+    label = latest if resume and latest.startswith(inputs) else f"{inputs}-{uuid4().hex}"
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        if _written_by(spark, f"{folder}/{name}") == label:
+        if current_label(spark, f"{folder}/{name}") == label:
             docs = read_written_table(spark, f"{folder}/{name}")
         else:
-            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}", label=label)
+            docs = write_table(stage(spark, docs, sf_dir, **settings.get(name, {})), f"{folder}/{name}", label=label)
     return docs
 
 
-def _written_by(spark: SparkSession, table: str) -> str | None:
-    """The label of the run that last finished a table."""
-    versions = finished_versions(spark, table)
-    return label_of(versions[-1]) if versions else None
+def write_sequences(spark: SparkSession, output: str) -> DataFrame:
+    """Fill the packing of a finished run with ids, as the table ``sequences``, by way of the store ``token_ids``."""
+    tables = [f"{output}/{name}" for name, _ in STAGES]
+    labels = {current_label(spark, table) for table in tables}
+    if len(labels) > 1 or None in labels:
+        raise FileNotFoundError(f"the latest run in {output} is not finished")
+    docs, packing = (read_written_table(spark, table) for table in tables[-2:])
+    sequences = training_sequences(docs, packing, f"{output}/token_ids", tokenizer_file(TOKENIZER), END_ID)
+    return write_table(sequences, f"{output}/sequences", label=labels.pop())
+
+
+def _inputs_digest(spark: SparkSession, sf_dir: str, settings: Mapping[str, Mapping]) -> str:
+    """A digest of the settings and of the input files' paths, sizes and times. No file is read."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")]
+    files = spark.read.load(tables, format="binaryFile", recursiveFileLookup=True).drop("content")
+    chosen = sorted((stage, *setting) for stage, arguments in settings.items() for setting in arguments.items())
+    return sha256(f"{content_label(files)} {chosen}".encode()).hexdigest()[:16]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -96,11 +145,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
     parser.add_argument("--output", required=True, help="folder for the table of every stage")
     parser.add_argument("--resume", action="store_true", help="keep the stages that the latest run finished")
+    parser.add_argument("--share", type=float, help="of the documents to draw by quality; default: all plausible ones")
+    parser.add_argument("--seed", type=int, help="of that draw")
+    parser.add_argument("--sequences", action="store_true", help="also write the sequences of token ids")
     options = parser.parse_args(arguments)
+    draw = {name: value for name in ("share", "seed") if (value := getattr(options, name)) is not None}
     spark = build_session()
-    run(spark, options.data, options.output, options.resume)
+    run(spark, options.data, options.output, options.resume, {"quality_classifier": draw})
     for name, _ in STAGES:
         print(f"{name}: {read_written_table(spark, f'{options.output}/{name}').count()} rows")
+    if options.sequences:
+        print(f"sequences: {write_sequences(spark, options.output).count()} rows")
 
 
 if __name__ == "__main__":

@@ -24,7 +24,8 @@ GREATEST_HASH = 2**63 - 1
 def fingerprint_documents(docs: DataFrame, words: int = 5, k: int = SKETCH_SIZE) -> DataFrame:
     """``doc_id``, ``sketch``, its ``fingerprint`` as text and the estimated ``n_shingles`` of every row.
 
-    Rows are independent of each other, so ids may repeat or be null. Other columns are ignored.
+    Rows are independent of each other, so ids may repeat or be null. Other columns are ignored, and an empty table
+    gives no rows.
     """
     sketched = docs.select("doc_id", sketch(whole_text(), words, k).alias("sketch"))
     column = F.col("sketch")

@@ -30,7 +30,7 @@ def plan_mix(
     Returns a row per input row: ``document`` (a struct of all its columns, so no name can clash), ``size``,
     ``source_size``, ``target``, ``rate`` and ``copies``. A null text or size counts as 0, and a null source is a
     source of its own. Repeated rows each count and draw alike. Ids may be null. Documents are not shuffled
-    unless there are too many sources to broadcast.
+    unless there are too many sources to broadcast. An empty table gives no rows.
     """
     size = F.coalesce((word_count(whole_text()) if size is None else size).cast("long"), F.lit(0))
     rows = docs.select(

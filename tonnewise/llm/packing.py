@@ -56,7 +56,7 @@ def pack_documents(
     ``cluster`` (as a hash), ``start`` and ``n_tokens`` (its range in the document), ``bin_id`` and ``bin_offset``.
     A document without tokens, or with a null text or size, gives one row with no bin. A null source is a source of
     its own, a null cluster falls back to the text, and ids may be null. Other columns are ignored. The result
-    depends on the rows only, not on their order or partitioning.
+    depends on the rows only, not on their order or partitioning. An empty table gives no rows.
     """
     if capacity < 1 or max_sources < 1:
         raise ValueError("capacity and max_sources must be positive")

@@ -35,7 +35,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int
     Returns a row per input row: ``document`` (a struct of its other columns, so no name can clash), ``text``
     (what is left, with its own white space), ``n_words``, ``n_removed`` and ``spans`` (the removed runs as word
     positions from 0, end excluded). A null text stays null and has no words. Repeated rows are copies of each other.
-    Ids are only carried and may be null. A task's memory grows with the longest text, which is never split.
+    Ids are only carried and may be null. An empty table gives no rows. A task's memory grows with the longest text,
+    which is never split.
     """
     if window < 1:
         raise ValueError(f"window must be positive, not {window}")

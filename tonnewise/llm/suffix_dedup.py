@@ -55,7 +55,8 @@ def remove_repeated_bytes(
     Returns a row per input row: ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs as byte positions
     from 0, end excluded) and ``kept`` (the remaining bytes; binary, as a run may end inside a character).
     A null text is empty. Repeated rows are copies of each other. Ids are only carried and may be null; other columns
-    are ignored. A text of any length is sorted in stretches, but is read and returned by one task.
+    are ignored, and an empty table gives no rows. A text of any length is sorted in stretches, but is read and returned
+    by one task.
     """
     if length < 8 or shard_bytes < 8 * length:
         raise ValueError("length must be at least 8, and a shard at least 8 times that")

@@ -27,7 +27,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Returns a row per input row: ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens``, and how many pre-tokens took the
     shortcut (``n_direct``) or were merged (``n_merged``). The string of a special token counts as that one token.
     A null text is empty. Rows are independent, so ids may repeat or be null, and nothing is shuffled. Other columns
-    are ignored. A task's memory grows with the longest text.
+    are ignored, and an empty table gives no rows. A task's memory grows with the longest text.
     """
     tokenizer = load_tokenizer(tokenizer_path)
     proven = whole_tokens(tokenizer)

@@ -36,7 +36,8 @@ def write_token_store(
 
     Files are in ascending ``doc_id`` order, within and across them; missing ids come first. Rows with equal ids are
     all stored, ordered by a hash of their text. A null text is stored as the end id alone, and no text is truncated.
-    Other columns are ignored. The store in ``folder`` is replaced only once all files are written.
+    Other columns are ignored, and an empty table gives an empty store. The store in ``folder`` is replaced only once
+    all files are written.
     """
     tokenizer = load_tokenizer(tokenizer_path)
     memory = PieceMemory(docs.sparkSession, _encode, tokenizer, *plain_words(tokenizer))

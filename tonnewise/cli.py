@@ -1,6 +1,7 @@
 """Command line for the jobs that are run on a schedule."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonnewise.plans.emblems.deliveries import apply_delivery, read_delivery
 from tonnewise.plans.emblems.resolution import BASE_URL
 from tonnewise.plans.emblems.stored import coverage_counts, emblem_refresh
-from tonnewise.plans.originals.layouts import LAYOUTS, layouts_as_json, mended_from_json
+from tonnewise.plans.originals.layouts import layouts_as_json, parse_layouts
 from tonnewise.plans.originals.lineage import trace_documents
 from tonnewise.plans.originals.refresh import import_folder
 from tonnewise.plans.originals.store import SourceStore
@@ -29,7 +30,7 @@ NAMINGS = {"default": NAMING, "swedish": SWEDISH_NAMING}
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return import_folder(SourceStore(spark, args.data, args.layouts), args.files, args.as_of)
+    return import_folder(SourceStore.with_mends(spark, args.data, args.layouts), args.files, args.as_of)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -141,7 +142,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         if "layouts" in args:
-            args.layouts = mended_from_json(args.layouts.read_text("utf-8")) if args.layouts else LAYOUTS
+            args.layouts = parse_layouts(json.loads(args.layouts.read_bytes())) if args.layouts else []
         if "levels" in args:
             checked_levels(args.levels, args.output_path)
         args.horizon, args.transport = _chosen(Horizon, args), _chosen(Transport, args)

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -61,9 +61,9 @@ def subfolders(spark: SparkSession, folder: str, holding: str | None = None) ->
 
 
 def is_file(spark: SparkSession, name: str) -> bool:
-    """Whether a path is that of a file and not of a folder."""
+    """Whether there is a file, and not a folder, at a path."""
     file_system, path = _located(spark, name)
-    return file_system.getFileStatus(path).isFile()
+    return file_system.isFile(path)
 
 
 def qualified(spark: SparkSession, folder: str) -> str:
@@ -108,8 +108,9 @@ def _rename_over(spark: SparkSession, source: JavaObject, target: JavaObject) ->
 def _without_checksums(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
     """On a mounted disk Hadoop keeps checksums in a second file, which could not be replaced in the same step."""
     file_system, path = _located(spark, name)
-    is_mounted = file_system.getUri().getScheme() == "file"
-    return file_system.getRawFileSystem() if is_mounted else file_system, file_system.makeQualified(path)
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        file_system = file_system.getRawFileSystem()
+    return file_system, file_system.makeQualified(path)
 
 
 def _located(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:

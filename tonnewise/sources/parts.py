@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tonnewise.operators.joins import look_up
 from tonnewise.sources.datasets import finished_versions, save_version
-from tonnewise.sources.folders import read_json, subfolders, write_json
+from tonnewise.sources.folders import is_file, read_json, subfolders, write_json
 
 LIST = "_PARTS.json"
 PARTS, WITHDRAWN = "parts", "withdrawn"
@@ -72,8 +72,9 @@ class PartedTable:
         return [f"{self.folder}/{name}" for change in changes for name in change]
 
     def _commit(self, kept: list[str], rows: DataFrame, withdrawn: DataFrame | None, notes: dict) -> None:
-        if any(name.endswith(".parquet") or "=" in name for name in subfolders(self.spark, self.folder)):
-            raise FileExistsError(f"{self.folder} holds files from elsewhere, which a list of parts would hide")
+        entries = subfolders(self.spark, self.folder)
+        if is_file(self.spark, self.folder) or any(name.endswith(".parquet") or "=" in name for name in entries):
+            raise FileExistsError(f"{self.folder} was written by another tool, and a list of parts would hide its rows")
         parts = [*kept, self._save(rows, PARTS)]
         gone = None if withdrawn is None else self._save(withdrawn, WITHDRAWN)
         retired = [*self.retired, [name for name in (*self.parts, self.withdrawn) if name and name not in parts]]

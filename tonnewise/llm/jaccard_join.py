@@ -62,9 +62,11 @@ def similar_documents(
         raise ValueError("words must be positive and percent between 1 and 100")
     sets, search = ordered_sets(docs, words, percent, block_bytes), _Search(percent, cell_sets, count_links)
     listed = sets.where("anchor IS NOT NULL").withColumn("load", F.ceil(F.size("tokens") / LARGE_SET))
-    copies = listed.groupBy(*DIGEST, "anchor", "load").agg(F.count("*").alias("copies"))
+    equal_sets = listed.groupBy(*DIGEST, "anchor", "load")
+    copies = equal_sets.agg(F.count("*").alias("copies"), F.min("member").alias("member"))
     cells = search.in_cells(copies.withColumns({"hub": F.lit(None).cast(MEMBER), "clique": F.lit(None).cast("long")}))
-    celled = settled(first_per_key(listed.drop("anchor", "load"), DIGEST, "member").join(cells, DIGEST))
+    # Tokens are fetched by member, so that the copies of a common set do not all send theirs to one task.
+    celled = settled(first_per_key(listed.select("member", "size", "tokens"), ["member"], "size").join(cells, "member"))
     celled = search.with_families_connected(celled)
     found = search.probe(celled, search.visits(celled))
 

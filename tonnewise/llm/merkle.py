@@ -15,7 +15,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tonnewise.llm.blocks import settled
@@ -23,7 +23,7 @@ from tonnewise.llm.corpus import one_row_per_copy
 from tonnewise.llm.postorder import Shape
 from tonnewise.operators.joins import look_up, measured
 from tonnewise.operators.ordered import Slices
-from tonnewise.operators.tasks import spread_by
+from tonnewise.operators.tasks import partition_count
 from tonnewise.sources.datasets import save_version
 from tonnewise.sources.folders import read_json, write_json
 
@@ -143,7 +143,7 @@ class Manifest:
         upper = self.log.where(f"level >= {self.scheme.block_levels} OR tree = {TOP}").selectExpr(*addressed)
         fetched = look_up(wanted, measured(upper), ["held_in", "position"])
         nodes = fetched.unionByName(stretches.selectExpr(*BLOCK, *addressed))
-        both = spread_by(asking, *BLOCK).groupBy(*BLOCK).cogroup(spread_by(nodes, *BLOCK).groupBy(*BLOCK))
+        both = _by_block(asking).cogroup(_by_block(nodes))
         prove = partial(_prove_block, self.scheme, self.trees)
         return both.applyInArrow(prove, f"{entries.schema.toDDL()}, {PROVEN}")
 
@@ -155,16 +155,17 @@ class Manifest:
         whose id the manifest lacks has nothing else; neither is verified. Where ids repeat or are null, an entry takes
         the row with its own digest if there is one, else that with the least.
         """
-        key = F.struct("doc_id").alias("key")
-        present = settled(docs.select(F.col("doc_id").cast("long"), self.scheme.leaf().alias("leaf")).distinct())
-        by_id = present.groupBy(key).agg(F.min("leaf").alias("least_leaf"), F.count("*").alias("rivals"))
-        contested = look_up(present.select(key, "leaf"), by_id.where("rivals > 1"), ["key"], "left_semi")
+        key = F.expr("struct(bigint(doc_id) AS doc_id) AS key")
+        present = settled(docs.select(key, self.scheme.leaf().alias("leaf")).distinct())
+        by_id = present.groupBy("key").agg(F.min("leaf").alias("least_leaf"), F.count("*").alias("rivals"))
+        contested = look_up(present, by_id.where("rivals > 1"), ["key"], "left_semi")
         entries = self.entries().select("*", key)
         paired = look_up(look_up(entries, by_id, ["key"]), contested.selectExpr("leaf", "true AS intact"), ["leaf"])
         claims = paired.selectExpr(*self.entries().columns, "IF(intact, leaf, least_leaf) AS found_leaf")
-        listed = self.with_proofs(settled(claims)).withColumn("folded_root", folded_root("found_leaf", "proof"))
         unlisted = by_id.join(entries.select("key").distinct(), "key", "left_anti")
-        rows = listed.unionByName(unlisted.selectExpr("key.doc_id", "least_leaf AS found_leaf"), True)
+        claims = settled(claims.unionByName(unlisted.selectExpr("key.doc_id", "least_leaf AS found_leaf"), True))
+        proven = self.with_proofs(claims.where("leaf IS NOT NULL")).unionByName(claims.where("leaf IS NULL"), True)
+        rows = proven.withColumn("folded_root", folded_root("found_leaf", "proof"))
         return rows.selectExpr("*", "coalesce(folded_root = root, false) AS verified")
 
 
@@ -181,9 +182,15 @@ def _numbered_leaves(docs: DataFrame, scheme: Scheme) -> tuple[DataFrame, int, i
     return placed.selectExpr("tree", "size", "end - copies + copy AS index", "digest", "doc_id"), trees, largest
 
 
+def _by_block(rows: DataFrame) -> GroupedData:
+    """Group rows by block, dealing a tree's blocks to the partitions in turn so that all get equally many."""
+    dealt = rows.withColumn("turn", F.pmod(F.hash("tree") + F.col("block"), F.lit(partition_count(rows))).cast("int"))
+    return dealt.repartitionById(partition_count(rows), "turn").groupBy("turn", *BLOCK)
+
+
 def _tier(nodes: DataFrame, level: int, scheme: Scheme) -> DataFrame:
     """What the builders make of all nodes of one level."""
-    builders = spread_by(nodes.withColumn("block", scheme.block()), *BLOCK).groupBy(*BLOCK)
+    builders = _by_block(nodes.withColumn("block", scheme.block()))
     return builders.applyInArrow(lambda block: _append_block(scheme, level, block), f"{LOG}, is_root boolean")
 
 
@@ -246,4 +253,4 @@ def _prove_block(scheme: Scheme, trees: int, entries: pa.Table, nodes: pa.Table)
         "root": pa.repeat(log[TOP, shapes[TOP].root_position], entries.num_rows),
         "proof": pa.array([path(tree, 0, index) for index in entries["index"].to_pylist()], pa.list_(step)),
     }
-    return pa.table({name: entries[name] for name in entries.column_names if name != "block"} | proven)
+    return pa.table({name: entries[name] for name in entries.column_names if name not in ("block", "turn")} | proven)

@@ -16,8 +16,10 @@ from tonnewise.operators.frames import stacked
 from tonnewise.operators.joins import look_up
 from tonnewise.sources.folders import checkpointed
 
-# A word is a run of ASCII letters and digits and of anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are separated by all of ASCII but letters and digits. Java looks listed characters up in one table, where it
+# would try ranges one after the other.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{SEPARATORS}]+"
 
 WINDOW_WORDS = 10
 

@@ -156,7 +156,8 @@ def line_fault(line: Column, rules: Rules = RULES) -> Column:
     phrases = F.lit([phrase.lower() for phrase in rules.boilerplate_phrases]).cast("array<string>")
     has_phrase = once(F.lower(line), lambda lowered: F.exists(phrases, lambda phrase: lowered.contains(phrase)))
     sentence = line.rlike(rf"{SENTENCE_MARK}(?![\p{{Alnum}}])")
-    noise = F.regexp_count(line, F.lit(rf"[{SYMBOLS}]|[!?](?=[!?])|(?<=[!?])[!?]"))
+    # A pattern that starts with one class of characters skips prose faster than alternatives do.
+    noise = F.regexp_count(line, F.lit(rf"[{SYMBOLS}!?](?:(?<![!?])|(?=[!?])|(?<=[!?][!?]))"))
     return (
         F.when(~line.rlike(WORD), F.lit(None))
         .when(navigation, "navigation")

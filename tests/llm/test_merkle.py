@@ -1,6 +1,7 @@
 """The manifest's log and proofs, against trees built level by level. The rows are made up."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -70,6 +71,24 @@ def test_an_audit_tells_changed_lost_and_added_rows(dataset, tmp_path):
     assert tuples(one.select("index", folded_root("leaf", "proof"))) == [(19, manifest.root)]
 
 
+def test_an_audit_tells_a_row_smuggled_in_under_a_known_id_and_counts_copies(dataset, tmp_path):
+    first, second, third = [(doc_id, "web", "en", 4, "Text") for doc_id in (1, 2, None)]
+    manifest = write_manifest(dataset([first, second, third, third]), str(tmp_path))
+    audit = manifest.audit(dataset([first, (1, "web", "en", 6, "Forged"), second, second, third]))
+    outcomes = tuples(audit.selectExpr("nvl(doc_id, 3)", "leaf IS NOT NULL", "found_leaf IS NOT NULL", "verified"))
+    intact = [(doc_id, True, True, True) for doc_id in (1, 2, 3)]
+    assert outcomes == tuples([*intact, (1, False, True, False), (2, False, True, False), (3, True, False, False)])
+
+
+def test_a_log_that_was_rewritten_with_the_rows_does_not_vouch_for_them(spark, dataset, tmp_path):
+    forged, trusted = dataset([(1, "web", "en", 6, "Forged")]), "0" * 64
+    manifest = write_manifest(forged, str(tmp_path))
+    assert [row.verified for row in replace(manifest, root=trusted).audit(forged).collect()] == [False]
+    assert Manifest.read(spark, str(tmp_path), manifest.root).root == manifest.root
+    with pytest.raises(ValueError, match="has the root"):
+        Manifest.read(spark, str(tmp_path), trusted)
+
+
 def test_a_stopped_write_leaves_the_earlier_manifest(spark, dataset, tmp_path, monkeypatch):
     with pytest.raises(FileNotFoundError):
         Manifest.read(spark, str(tmp_path))

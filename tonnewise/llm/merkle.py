@@ -56,8 +56,8 @@ class Scheme:
     block_levels: int = 4
 
     def __post_init__(self) -> None:
-        if self.fan_out < 2 or self.block_levels < 1 or "doc_id" not in self.fields:
-            raise ValueError("fan_out must be at least 2, block_levels positive and doc_id among the fields")
+        if self.fan_out < 2 or self.block_levels < 1 or not {"doc_id", self.group} <= set(self.fields):
+            raise ValueError("fan_out must be at least 2, block_levels positive, and doc_id and the group fields")
 
     def leaf(self) -> Column:
         """The digest of a row's fields, each as its length in UTF-8 bytes, ``:`` and its text, or as ``-`` if null."""
@@ -115,11 +115,13 @@ class Manifest:
     log: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Self:
-        """The manifest that was last finished in ``folder``."""
+    def read(cls, spark: SparkSession, folder: str, root: str | None = None) -> Self:
+        """The manifest that was last finished in ``folder``. If a trusted ``root`` is given, it must have that one."""
         head = read_json(spark, f"{folder}/{HEAD}")
         if head is None:
             raise FileNotFoundError(f"no finished manifest in {folder}")
+        if root not in (None, head["root"]):
+            raise ValueError(f"the manifest in {folder} has the root {head['root']}, not {root}")
         scheme = Scheme(**head["scheme"] | {"fields": tuple(head["scheme"]["fields"])})
         log = spark.read.schema(LOG).parquet(*[f"{folder}/{part}" for part in head["log"]])
         return cls(head["root"], head["trees"], scheme, log)
@@ -148,25 +150,31 @@ class Manifest:
         return both.applyInArrow(prove, f"{entries.schema.toDDL()}, {PROVEN}")
 
     def audit(self, docs: DataFrame) -> DataFrame:
-        """Check a dataset against the manifest, row by row.
+        """Check a dataset against the manifest. All is verified only if it has the same rows, each as often.
 
         Returns each entry with its proof, the ``found_leaf`` of the row that has its id now, the ``folded_root`` that
-        this leads to and whether that is ``verified`` to be the root. A row that is gone has no found leaf, and one
-        whose id the manifest lacks has nothing else; neither is verified. Where ids repeat or are null, an entry takes
-        the row with its own digest if there is one, else that with the least.
+        this leads to and whether that is ``verified`` to be the manifest's ``root``, whatever the log says. A row that
+        is gone has no found leaf, and one that no entry takes has nothing else, once for all its copies; neither is
+        verified. Where ids repeat or are null, entries take the rows with their own digest as far as those last, and
+        then the spare row with the least.
         """
-        key = F.expr("struct(bigint(doc_id) AS doc_id) AS key")
-        present = settled(docs.select(key, self.scheme.leaf().alias("leaf")).distinct())
-        by_id = present.groupBy("key").agg(F.min("leaf").alias("least_leaf"), F.count("*").alias("rivals"))
-        contested = look_up(present, by_id.where("rivals > 1"), ["key"], "left_semi")
-        entries = self.entries().select("*", key)
-        paired = look_up(look_up(entries, by_id, ["key"]), contested.selectExpr("leaf", "true AS intact"), ["leaf"])
-        claims = paired.selectExpr(*self.entries().columns, "IF(intact, leaf, least_leaf) AS found_leaf")
-        unlisted = by_id.join(entries.select("key").distinct(), "key", "left_anti")
-        claims = settled(claims.unionByName(unlisted.selectExpr("key.doc_id", "least_leaf AS found_leaf"), True))
+        key, entries = F.expr("struct(bigint(doc_id) AS doc_id) AS key"), self.entries()
+        found = docs.select(key, self.scheme.leaf().alias("leaf"))
+        counts = map(F.expr, ["count_if(index IS NULL) AS present", "count(index) AS listed", "min(index) AS first"])
+        tally = entries.select(key, "leaf", "index").unionByName(found, True).groupBy("key", "leaf").agg(*counts)
+        uneven = settled(tally.where("present != listed"))
+        spare = uneven.where("present > listed")
+        stand_ins = spare.groupBy("key").agg(F.min("leaf").alias("stand_in"))
+        # Equal leaves are neighbours in one tree, so the index tells which of them are one too many.
+        lacking = look_up(uneven.where("present < listed"), stand_ins, ["key"])
+        lacking = settled(lacking.selectExpr("leaf", "first + present AS gone_from", "stand_in"))
+        taken = "IF(index >= gone_from, stand_in, leaf) AS found_leaf"
+        claims = look_up(entries, lacking, ["leaf"]).selectExpr(*entries.columns, taken)
+        unlisted = spare.join(lacking.selectExpr("stand_in AS leaf").distinct(), "leaf", "left_anti")
+        claims = settled(claims.unionByName(unlisted.selectExpr("key.doc_id", "leaf AS found_leaf"), True))
         proven = self.with_proofs(claims.where("leaf IS NOT NULL")).unionByName(claims.where("leaf IS NULL"), True)
         rows = proven.withColumn("folded_root", folded_root("found_leaf", "proof"))
-        return rows.selectExpr("*", "coalesce(folded_root = root, false) AS verified")
+        return rows.withColumn("verified", F.coalesce(F.col("folded_root") == F.lit(self.root), F.lit(False)))
 
 
 def _numbered_leaves(docs: DataFrame, scheme: Scheme) -> tuple[DataFrame, int, int]:

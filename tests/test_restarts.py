@@ -17,6 +17,7 @@ from tonnewise.plans.outlook.revisions import outlook_incremental_refresh
 from tonnewise.sources.datasets import finished_versions, read_written_table
 from tonnewise.sources.keyed_table import KeyedTable
 from tonnewise.sources.tables import SCHEMAS
+from tonnewise.streaming.runner import without_nearby_copies
 
 STREAM_SOURCES = {
     "stream_inventory_current": "emission_cube",
@@ -125,6 +126,13 @@ def test_seen_ids_are_kept_on_disk_in_any_session(spark, odd_data, tmp_path):
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_the_copies_of_a_hot_id_are_thinned_out_before_they_are_shuffled(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10000"})
+    rows = spark.range(0, 60_000, numPartitions=3).selectExpr("IF(id % 3 = 0, -1, id) AS row_id")
+    thinned = without_nearby_copies(rows, "row_id")
+    assert tuples(thinned.selectExpr("count_if(row_id < 0)", "count(DISTINCT row_id)")) == [(6, 40_001)]
+
+
 def test_history_is_the_same_when_long_series_are_sliced_and_holds_their_values(spark, odd_data, tmp_path, many_slices):
     history = inventory_version_history(spark, odd_data, str(tmp_path), rows_per_task=4)
     assert_same_rows(history, stated(odd_data, "inventory_version_history"))

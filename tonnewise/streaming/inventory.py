@@ -14,7 +14,7 @@ from tonnewise.settings import HORIZON, NAMING, Horizon, Naming
 from tonnewise.sources.folders import output_folder
 from tonnewise.sources.keyed_table import KeyedTable
 from tonnewise.sources.tables import stream_table, year_cells
-from tonnewise.streaming.runner import FILES_PER_BATCH, advancing, run_available, with_state_on_disk
+from tonnewise.streaming.runner import FILES_PER_BATCH, advancing, first_arrivals, run_available, with_state_on_disk
 
 ARRIVAL_COUNTS = ("row_count", "late_rows", "junk_cells", "nonpositive_totals")
 
@@ -101,5 +101,5 @@ def stream_arrival_quality(
         f"{junk} AS junk_cells",
         f"IF({IS_TOTAL} AND least({', '.join(cells.values())}) <= 0, 1, 0) AS nonpositive_totals",
     )
-    run_available(findings.dropDuplicates(["row_id"]), folder, add_to_counts)
+    run_available(first_arrivals(findings, "row_id"), folder, add_to_counts)
     return table.read()

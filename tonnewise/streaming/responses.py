@@ -18,7 +18,7 @@ from tonnewise.plans.emblems.resolution import (
 from tonnewise.sources.folders import checkpointed, output_folder
 from tonnewise.sources.keyed_table import KeyedTable
 from tonnewise.sources.tables import stream_table
-from tonnewise.streaming.runner import FILES_PER_BATCH, advancing, run_available, with_state_on_disk
+from tonnewise.streaming.runner import FILES_PER_BATCH, advancing, first_arrivals, run_available, with_state_on_disk
 
 REQUEST = ("request", "kind")
 
@@ -126,7 +126,7 @@ def stream_fetch_sessions(
     calls = stream_table(spark, data_dir, "entity_responses", files_per_batch).selectExpr(
         "response_id", *REQUEST, "fetched_at", "http_status <=> 200 AS succeeded"
     )
-    run_available(calls.dropDuplicates(["response_id"]), folder, extend)
+    run_available(first_arrivals(calls, "response_id"), folder, extend)
     return table.read().selectExpr(
         "kind", "request", "first_at", "last.fetched_at AS last_at", "attempts", "failures", "last.succeeded"
     )

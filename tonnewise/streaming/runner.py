@@ -5,8 +5,10 @@ same rows and the same label, and a ``KeyedTable`` ignores a label that it has s
 exactly once, even if the tables skip it, because that is what commits the stream's state.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,25 @@ def with_state_on_disk(spark: SparkSession) -> SparkSession:
     return own_session(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKS_DB})
 
 
+def without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per non-null ``key`` of each Arrow batch, in the task that read it."""
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])
+
+    return rows.mapInArrow(thinned, rows.schema)
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each row once, however late it is repeated, where rows with the same ``key`` are copies.
+
+    Spark's own deduplication of a stream shuffles every copy to the task that remembers its key, so a row that a
+    faulty sender repeats millions of times is thinned out first.
+    """
+    return without_nearby_copies(stream, key).dropDuplicates([key])
+
+
 def run_available(
     stream: DataFrame,
     folder: str,

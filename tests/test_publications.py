@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import cube_row, tuples, write_tables
+from tonnewise import cli
 from tonnewise.plans.reports import national
 from tonnewise.plans.reports.formats import FORMATS
 from tonnewise.plans.reports.publish import publish_all_datasets
@@ -18,6 +19,7 @@ from tonnewise.sources.datasets import (
     expired_paths,
     publishing,
     read_documents,
+    roll_back,
     write_documents,
 )
 
@@ -102,6 +104,35 @@ def test_a_version_that_never_went_live_does_not_push_out_the_previous_one(spark
     assert expired_paths(spark, f"{tmp_path}/a") == [f"{tmp_path}/a/v000002"]
 
 
+def test_publications_are_rolled_back_one_by_one_and_each_as_a_whole(spark, publish, tmp_path, monkeypatch, capsys):
+    def editions() -> list[str]:
+        return [documents[0]["edition"] for documents in live(tmp_path).values()]
+
+    for names, edition in [("ab", "first"), ("ab", "second"), ("b", "third")]:
+        publish(names, edition)
+    assert roll_back(spark, str(tmp_path)) == {"b": f"{tmp_path}/b/v000002"} and editions() == ["second"] * 2
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["roll-back", "--output", f"{tmp_path}/"])
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/{name}/v000001" for name in "ab"]
+    assert editions() == ["first"] * 2 and expired_paths(spark, f"{tmp_path}/a", keep=1) == []
+
+    publish("ab", "mended")
+    assert editions() == ["mended"] * 2 and expired_paths(spark, f"{tmp_path}/a") == [f"{tmp_path}/a/v000002"]
+
+
+def test_a_roll_back_changes_nothing_unless_every_dataset_can_go_back(spark, publish, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no publication"):
+        roll_back(spark, str(tmp_path))
+    publish("ab", "first")
+    with pytest.raises(FileNotFoundError, match="a has no earlier version"):
+        roll_back(spark, str(tmp_path))
+    publish("ab", "second")
+    (tmp_path / "b/v000001/_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError, match="b has no earlier version"):
+        roll_back(spark, str(tmp_path))
+    assert live(tmp_path) == dict.fromkeys("ab", [{"edition": "second"}])
+
+
 def test_a_small_file_is_never_seen_half_written(spark, tmp_path):
     def rewrite():
         for number in range(100):

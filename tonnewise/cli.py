@@ -22,7 +22,7 @@ from tonnewise.plans.reports.changes import compare_publications
 from tonnewise.plans.reports.publish import checked_levels, publish_all_datasets, publish_sector_datasets
 from tonnewise.session import build_session
 from tonnewise.settings import LEVELS, NAMING, SWEDISH_NAMING, Horizon, NationalYears, Transport
-from tonnewise.sources.datasets import expired_paths, write_table
+from tonnewise.sources.datasets import expired_paths, roll_back, write_table
 from tonnewise.sources.folders import subfolders
 from tonnewise.sources.parts import PartedTable
 
@@ -64,6 +64,11 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return changes.groupBy("dataset").pivot("change").count().fillna(0)
 
 
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    for path in roll_back(spark, args.output.rstrip("/")).values():
+        print(path)
+
+
 def _list_expired(spark: SparkSession, args: argparse.Namespace) -> None:
     for dataset in subfolders(spark, args.output):
         folder = f"{args.output}/{dataset}"
@@ -122,6 +127,8 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--new", required=True, help="output folder of the later publication")
     compare.add_argument("--output", required=True, help="folder for the table of changes")
 
+    command("roll-back", _roll_back, "make the datasets that the last publication replaced current again", output)
+
     expired = command("expired", _list_expired, "list the superseded versions that may be deleted", output)
     expired.add_argument("--keep", type=int, default=2, help="finished versions to keep of each dataset")
     return parser

@@ -6,7 +6,7 @@ and a job that stops midway can simply run again. For readers without this libra
 beside the versions names that subfolder. Nothing is ever deleted.
 
 Datasets that belong together are *published*: one manifest in the folder above them says which version of each
-counts, and all of them change in the single step that replaces it.
+counts, and all of them change in the single step that replaces it. Such a step can be rolled back.
 """
 
 import posixpath
@@ -49,9 +49,14 @@ def _published_versions(spark: SparkSession, root: str) -> dict[str, list[str]]:
     return (read_json(spark, f"{root}/{MANIFEST}") or {}).get("versions", {})
 
 
-def _publish_versions(spark: SparkSession, root: str, published: dict[str, list[str]]) -> None:
+def _publications(spark: SparkSession, root: str) -> list[list[str]]:
+    """The names of the datasets that each publication in ``root`` replaced, oldest first."""
+    return (read_json(spark, f"{root}/{MANIFEST}") or {}).get("steps", [])
+
+
+def _publish_versions(spark: SparkSession, root: str, published: dict[str, list[str]], steps: list[list[str]]) -> None:
     current = {name: f"{name}/{versions[-1]}" for name, versions in published.items() if versions}
-    write_json(spark, f"{root}/{MANIFEST}", {"current": current, "versions": published})
+    write_json(spark, f"{root}/{MANIFEST}", {"current": current, "versions": published, "steps": steps})
 
 
 def _visible_versions(spark: SparkSession, root: str, names: Collection[str]) -> dict[str, list[str]]:
@@ -99,7 +104,7 @@ def _make_current(spark: SparkSession, paths: Collection[str]) -> None:
     for root, saved in by_root.items():
         published = _published_versions(spark, root)
         if listed := {name: [*published[name], saved[name]] for name in saved if name in published}:
-            _publish_versions(spark, root, published | listed)
+            _publish_versions(spark, root, published | listed, [*_publications(spark, root), sorted(listed)])
         for name, version in saved.items():
             # A pointer from before the dataset was first published must not go stale.
             if name not in listed or POINTER in subfolders(spark, f"{root}/{name}"):
@@ -126,7 +131,7 @@ def publishing(
     names = [name for parent, name in map(_split, folders) if parent == root.rstrip("/")]
     published = _published_versions(spark, root)
     if not published.keys() >= set(names):
-        _publish_versions(spark, root, published | _visible_versions(spark, root, names))
+        _publish_versions(spark, root, published | _visible_versions(spark, root, names), _publications(spark, root))
     saved = {}
 
     def save(writer: DataFrameWriter, folder: str) -> str:
@@ -137,6 +142,26 @@ def publishing(
     _make_current(spark, saved.values())
 
 
+def roll_back(spark: SparkSession, root: str) -> dict[str, str]:
+    """Undo the last publication in ``root`` in one step, and return the path that each of its datasets has again.
+
+    Nothing changes unless all of them still have the version that it replaced. The withdrawn versions stay on disk
+    and expire after the next publication.
+    """
+    published, steps = _published_versions(spark, root), _publications(spark, root)
+    if not steps:
+        raise FileNotFoundError(f"no publication to roll back in {root}")
+    earlier = {name: published[name][:-1] for name in steps[-1]}
+    for name, versions in earlier.items():
+        if not versions or versions[-1] not in finished_versions(spark, f"{root}/{name}"):
+            raise FileNotFoundError(f"{root}/{name} has no earlier version to go back to")
+    _publish_versions(spark, root, published | earlier, steps[:-1])
+    for name, versions in earlier.items():
+        if POINTER in subfolders(spark, f"{root}/{name}"):
+            write_line(spark, f"{root}/{name}/{POINTER}", versions[-1])
+    return current_paths(spark, root, earlier)
+
+
 def expired_paths(spark: SparkSession, folder: str, keep: int = 2) -> list[str]:
     """The versions of a dataset that may be deleted: all before the current one, but for the last ``keep`` in use.
 

@@ -100,7 +100,8 @@ def all_pairs(texts, width, percent):
             links[left] += 1
             links[right] += 1
             kept, merged = sorted((components[left], components[right]))
-            components = [kept if component == merged else component for component in components]
+            if kept != merged:
+                components = [kept if component == merged else component for component in components]
     return list(zip(range(len(sets)), map(len, sets), components, links))
 
 

@@ -56,14 +56,22 @@ def test_links_are_counted_right_where_part_of_a_large_family_is_a_clique(docume
     assert sorted(map(tuple, result.collect())) == all_pairs(texts, 5, 80)
 
 
-@pytest.mark.parametrize("count_links", [False, True])
-def test_the_cells_of_a_large_family_are_not_compared_in_pairs(documents, monkeypatch, count_links):
+@pytest.fixture
+def counts(monkeypatch):
+    """The number of visits in each probing step of the joins that a test runs."""
+
     def counted(search, celled, visits):
-        counts.append(visits.distinct().count())
+        made.append(visits.distinct().count())
         return probe(search, celled, visits)
 
-    rng, counts, probe = random.Random(6), [], jaccard_join._Search.probe
+    made, probe = [], jaccard_join._Search.probe
     monkeypatch.setattr(jaccard_join._Search, "probe", counted)
+    return made
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_the_cells_of_a_large_family_are_not_compared_in_pairs(documents, counts, count_links):
+    rng = random.Random(6)
     original = prose(rng, 200)
     docs = documents([edited(rng, original, 1) for _ in range(3000)])
     rows = similar_documents(docs, count_links=count_links, cell_sets=8).collect()
@@ -73,6 +81,19 @@ def test_the_cells_of_a_large_family_are_not_compared_in_pairs(documents, monkey
     assert sum(counts) < 400
 
 
+def test_the_fringe_of_a_loose_family_stops_at_its_first_link_and_loses_none(documents, counts):
+    rng = random.Random(7)
+    original = prose(rng, 200)
+    texts = [edited(rng, original, rng.randint(1, 4)) for _ in range(1500)]
+    texts += [edited(rng, original, 6) for _ in range(4)]
+    expected = [row[:3] for row in all_pairs(texts, 5, 80)]
+    assert len({component for _, _, component in expected}) > 1
+    result = similar_documents(documents(texts), count_links=False, cell_sets=8).drop("leader")
+    assert sorted(map(tuple, result.collect())) == expected
+    # Taking the whole fringe to every cell would be some 2,500 visits.
+    assert sum(counts) < 1000
+
+
 def test_the_threshold_is_inclusive(documents):
     def counted(name, count):
         return " ".join(f"{name}{number}" for number in range(count + 4))

@@ -8,6 +8,7 @@
 4. The cells of a large family are not compared in pairs. Each first probes just one other, and what that connects
    is never compared again. Where links are counted, this holds for the sets so close to the family's common core
    that all of them must link with each other.
+5. A set on a family's fringe, which links with few of its members, probes ever more of the cells until it finds one.
 """
 
 from dataclasses import dataclass
@@ -35,6 +36,9 @@ LARGE_SET = 1024
 # A family of more cells than this is large. To connect it, as many of its cells probe the same one.
 FEW_CELLS = 16
 
+# A family's fringe first probes this many of its cells, and has seen this many times more after each further try.
+WIDENING = 4
+
 
 def similar_documents(
     docs: DataFrame,
@@ -56,7 +60,8 @@ def similar_documents(
 
     Exact copies cost no comparisons, and a family of near copies that all stay close to one text costs work in
     proportion to its size. Each set that strays further is compared with the whole family to count its links. Without
-    ``count_links`` there is no ``n_links``, and one link into the family is enough.
+    ``count_links`` there is no ``n_links``, and one link into the family is enough: only a set that comes close to a
+    family and links with next to none of it is still compared with all of it.
     """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive and percent between 1 and 100")
@@ -130,7 +135,8 @@ class _Search:
         upward = cells.join(cells.selectExpr("cell AS home"), "home", "left_semi")
         around, roots = self.visits(celled.where(f"parts <= {FEW_CELLS} OR part = 0")), cells.where("cell = home")
         at_roots = [look_up(around, roots.select(end), [end], "left_semi") for end in ("home", "cell")]
-        met = self.probe(celled, stacked([upward, *at_roots]))
+        visits = settled(stacked([upward, *at_roots]).distinct())
+        met = self.probe(celled, visits)
 
         sets = celled.select(*DIGEST, "member", "copies", "size", "tokens")
         led = celled.drop("tokens").join(linked_groups(met, "member", "hub"), "member", "left")
@@ -141,7 +147,39 @@ class _Search:
             cliques = self._cliques(tied.select(*DIGEST, "hub").dropna(subset="hub").join(sets, DIGEST))
             tied = settled(tied.drop("hub", "clique").join(cliques, DIGEST, "left"))
         anchor = "nvl2(hub, xxhash64(hub), anchor) AS anchor"
-        return settled(sets.join(self.in_cells(tied.selectExpr(*DIGEST, anchor, "load", "hub", "clique")), DIGEST))
+        moved = settled(sets.join(self.in_cells(tied.selectExpr(*DIGEST, anchor, "load", "hub", "clique")), DIGEST))
+        if self.count_links:
+            return moved
+        return self._with_fringe_tied(moved, _taking_part(celled, visits).select("anchor").distinct())
+
+    def _with_fringe_tied(self, celled: DataFrame, anchors: DataFrame) -> DataFrame:
+        """Give a ``hub`` to the loose sets of these ``anchors`` that link with a family. They stay in their cells.
+
+        A set stops at its first link, so one that links with a share of the family costs the same however large that
+        is. This only saves visits: the sets left after a try that ties none are compared with all cells afterwards.
+        """
+        families = celled.where("hub IS NOT NULL")
+        most_parts = families.agg(F.max("parts")).first()[0] or 0
+        fringe = settled(look_up(celled.where("hub IS NULL"), anchors, ["anchor"], "left_semi"))
+        ties, first, end = [], 0, WIDENING
+        while end < most_parts and not fringe.isEmpty():
+            some = families.where(f"part >= {first} AND part < {end}")
+            both = settled(fringe.unionByName(some))
+            visits = settled(self.visits(both, across=True).distinct())
+            met = self.probe(both, visits).selectExpr("member", "hub AS link")
+            met = look_up(met, both.select("member", "hub"), ["member"])
+            reached = met.groupBy("link").agg(F.min("hub").alias("reached")).dropna(subset="reached")
+            tied = look_up(met.where("hub IS NULL"), reached, ["link"], "inner")
+            tied = settled(tied.groupBy("member").agg(F.min("reached").alias("reached")))
+            if tied.isEmpty():
+                break
+            ties.append(tied)
+            fringe = settled(_taking_part(fringe, visits).join(tied, "member", "left_anti"))
+            first, end = end, end * WIDENING
+        if not ties:
+            return celled
+        joined = {"hub": F.coalesce("hub", "reached"), "anchor": F.expr("nvl2(reached, xxhash64(reached), anchor)")}
+        return settled(celled.join(stacked(ties), "member", "left").withColumns(joined).drop("reached"))
 
     def _cliques(self, sets: DataFrame) -> DataFrame:
         """The sets of each ``hub`` that are sure to link with each other, and their rows in all as ``clique``.
@@ -159,16 +197,21 @@ class _Search:
         close = settled(look_up(sets, cores, ["hub"], "inner").where(is_close).select(*DIGEST, "hub", "copies"))
         return look_up(close, close.groupBy("hub").agg(F.sum("copies").alias("clique")), ["hub"]).drop("copies")
 
-    def visits(self, celled: DataFrame) -> DataFrame:
-        """Every ``cell`` with each ``home`` in which one of its sets may have a partner that it is not yet tied to."""
+    def visits(self, celled: DataFrame, across: bool = False) -> DataFrame:
+        """Every ``cell`` with each ``home`` in which one of its sets may have a partner that it is not yet tied to.
+
+        With ``across``, only for partners of which one has a hub and the other has none.
+        """
         index = settled(self._prefix_index(celled))
         families = index.groupBy("token", F.col("family").alias("other_family")).agg(
-            F.expr("struct(min(least) AS least, max(reach) AS reach) AS other")
+            F.expr("struct(min(least) AS least, max(reach) AS reach, any(family = place.cell) AS loose) AS other")
         )
         cells = index.selectExpr("token", "family AS other_family", "struct(least, reach, place) AS other")
         in_reach = "least <= other.reach AND other.least <= reach"
         # Going by way of the families keeps the cells of a connected one from being paired at all.
         foreign = look_up(index, families, ["token"], "inner").where(f"family < other_family AND {in_reach}")
+        if across:
+            foreign = foreign.where("(family = place.cell) != other.loose")
         pairs = look_up(foreign.drop("other"), cells, ["token", "other_family"], "inner").where(in_reach)
         # The lighter cell travels.
         abroad = pairs.selectExpr("greatest(place, other.place).cell AS home", "least(place, other.place) AS place")
@@ -210,6 +253,11 @@ class _Search:
         )
 
 
+def _taking_part(celled: DataFrame, visits: DataFrame) -> DataFrame:
+    """The sets of the cells that make or receive any of the visits."""
+    return look_up(celled, visits.selectExpr("explode(array(home, cell)) AS cell").distinct(), ["cell"], "left_semi")
+
+
 def _probe_tree(task: pa.Table, percent: int) -> pa.Table:
     """Run a batch of sets through one cell's tree. Linked sets get their number of links and a common ``hub``."""
     stored, visitors = task.filter(task["stored"]), task.filter(pc.not_equal(task["cell"], task["home"]))

@@ -163,14 +163,14 @@ class Manifest:
         counts = map(F.expr, ["count_if(index IS NULL) AS present", "count(index) AS listed", "min(index) AS first"])
         tally = entries.select(key, "leaf", "index").unionByName(found, True).groupBy("key", "leaf").agg(*counts)
         uneven = settled(tally.where("present != listed"))
-        spare = uneven.where("present > listed")
-        stand_ins = spare.groupBy("key").agg(F.min("leaf").alias("stand_in"))
+        terms = map(F.expr, ["min(leaf) FILTER (WHERE present > listed) AS stand_in", "any(present < listed) AS asked"])
+        stand_ins = measured(uneven.groupBy("key").agg(*terms).where("asked").drop("asked"))
+        paired = look_up(uneven, stand_ins, ["key"])
         # Equal leaves are neighbours in one tree, so the index tells which of them are one too many.
-        lacking = look_up(uneven.where("present < listed"), stand_ins, ["key"])
-        lacking = settled(lacking.selectExpr("leaf", "first + present AS gone_from", "stand_in"))
+        lacking = paired.where("present < listed").selectExpr("leaf", "first + present AS gone_from", "stand_in")
         taken = "IF(index >= gone_from, stand_in, leaf) AS found_leaf"
-        claims = look_up(entries, lacking, ["leaf"]).selectExpr(*entries.columns, taken)
-        unlisted = spare.join(lacking.selectExpr("stand_in AS leaf").distinct(), "leaf", "left_anti")
+        claims = look_up(entries, measured(lacking), ["leaf"]).selectExpr(*entries.columns, taken)
+        unlisted = paired.where("present > listed AND NOT leaf <=> stand_in")
         claims = settled(claims.unionByName(unlisted.selectExpr("key.doc_id", "leaf AS found_leaf"), True))
         proven = self.with_proofs(claims.where("leaf IS NOT NULL")).unionByName(claims.where("leaf IS NULL"), True)
         rows = proven.withColumn("folded_root", folded_root("found_leaf", "proof"))
@@ -255,10 +255,14 @@ def _prove_block(scheme: Scheme, trees: int, entries: pa.Table, nodes: pa.Table)
         digests = run(held_in, level, number)
         return [("".join(digests[:place]), "".join(digests[place + 1 :])), *path(held_in, level + 1, number)]
 
-    step = pa.struct({"before": pa.string(), "after": pa.string()})
+    steps = pa.list_(pa.struct({"before": pa.string(), "after": pa.string()}))
+    proofs = [path(tree, 0, index) for index in entries["index"].to_pylist()]
+    # The recursive cache refers to itself, so it would outlive the call; and Arrow's own pool keeps what is freed.
+    path.cache_clear()
+    pa.default_memory_pool().release_unused()
     proven = {
         "subroot": pa.repeat(log[TOP, shapes[TOP].position(0, tree)], entries.num_rows),
         "root": pa.repeat(log[TOP, shapes[TOP].root_position], entries.num_rows),
-        "proof": pa.array([path(tree, 0, index) for index in entries["index"].to_pylist()], pa.list_(step)),
+        "proof": pa.array(proofs, steps, memory_pool=pa.system_memory_pool()),
     }
     return pa.table({name: entries[name] for name in entries.column_names if name not in ("block", "turn")} | proven)

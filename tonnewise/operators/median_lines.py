@@ -4,7 +4,9 @@ The best line through one point has the median of the slopes to the other points
 It passes through a second point, which is the next *pivot*. The loss is convex, so once no point on the best line
 leads to a better one, that line is optimal. Going on through the points of every line that is as good finds all ties.
 
-A pivot costs one sort, and a few of them settle a series. All series of one length in a batch take each step together.
+A pivot costs one sort, and a few of them settle a series. That also holds where most points lie on one line, as in a
+sector that emits nothing for years: a point around which the line cannot turn without loss needs no sort of its own.
+All series of one length in a batch take each step together.
 """
 
 import numpy as np
@@ -52,14 +54,16 @@ def optimal_slopes(points: Column, allow_gaps: bool = True) -> Column:
 def _descend(years: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The least and greatest optimal slope of each row."""
     count, length = values.shape
+    by_year = np.argsort(years, axis=1, kind="stable")
+    years, values = np.take_along_axis(years, by_year, 1), np.take_along_axis(values, by_year, 1)
     least_loss, low, high = np.full(count, np.inf), np.full(count, np.nan), np.full(count, np.nan)
-    best_through, was_pivot = np.full(values.shape, np.inf), np.zeros(values.shape, bool)
+    best_through, is_settled = np.full(values.shape, np.inf), np.zeros(values.shape, bool)
     rows, pivots = np.arange(count), np.full(count, length // 2)
     while len(rows):
         others, slopes, losses = _lines_through(years[rows], values[rows], pivots)
         # What counts as a tie depends on the least loss, so a better line starts the search for ties anew.
         improved = rows[losses.min(axis=1) < least_loss[rows]]
-        low[improved], high[improved], was_pivot[improved] = np.nan, np.nan, False
+        low[improved], high[improved], is_settled[improved] = np.nan, np.nan, False
         least = least_loss[rows] = np.fmin(least_loss[rows], losses.min(axis=1))
         margin = TIE_TOLERANCE * np.maximum(least, 1)
 
@@ -67,14 +71,38 @@ def _descend(years: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
         low[rows] = np.fmin(low[rows], np.fmin.reduce(tied, axis=1))
         high[rows] = np.fmax(high[rows], np.fmax.reduce(tied, axis=1))
 
-        was_pivot[rows, pivots] = True
+        is_settled[rows, pivots] = True
+        turns = slopes - np.take_along_axis(slopes, losses.argmin(axis=1, keepdims=True), 1)
+        is_settled[rows] |= _holds_line(years[rows], _residuals(years[rows], pivots, others, turns), margin)
         best_through[rows[:, None], others] = np.fmin(best_through[rows[:, None], others], losses)
-        waiting = np.where(was_pivot[rows], np.inf, best_through[rows])
+        waiting = np.where(is_settled[rows], np.inf, best_through[rows])
         goes_on = waiting.min(axis=1) - least <= margin
         rows, pivots = rows[goes_on], waiting[goes_on].argmin(axis=1)
     return low, high
 
 
+def _residuals(years: np.ndarray, pivots: np.ndarray, others: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """How far each point lies above a line through the pivot, from the ``turns`` in slope that lead to the others."""
+    by_point = np.zeros(years.shape)
+    np.put_along_axis(by_point, others, turns, 1)
+    return by_point * (years - np.take_along_axis(years, pivots[:, None], 1))
+
+
+def _holds_line(years: np.ndarray, residuals: np.ndarray, margin: np.ndarray) -> np.ndarray:
+    """Whether a point is on the line, and its line to any point off it is worse by over twice the tie ``margin``.
+
+    Per unit of slope, a turn costs the distances in ascending ``years`` to the other points on the line, and gains at
+    most what those off it pull. No turn to one of those is less than the least residual over the whole span of years.
+    The margin is doubled so that rounding here cannot decide a tie.
+    """
+    sides, on_line = np.sign(residuals), residuals == 0
+    count, total = np.cumsum(on_line, axis=1), np.cumsum(on_line * years, axis=1)
+    cost = years * (2 * count - count[:, -1:]) + total[:, -1:] - 2 * total
+    pull = (sides * years).sum(axis=1, keepdims=True) - sides.sum(axis=1, keepdims=True) * years
+    least_turn = np.where(on_line, np.inf, np.abs(residuals)).min(axis=1) / (years[:, -1] - years[:, 0])
+    return on_line & ((cost - np.abs(pull)) * least_turn[:, None] > 2 * margin[:, None])
+
+
 def _lines_through(years: np.ndarray, values: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per row, the other points in the order of their slopes from the pivot, those slopes and their lines' losses."""
     rows, pivots = np.arange(len(values))[:, None], pivots[:, None]

@@ -74,6 +74,15 @@ def test_stored_ids_come_back_in_order_with_their_offsets(spark, documents, tmp_
     assert manifest == list(zip(range(len(texts)), starts, map(len, expected), checksums))
 
 
+def test_the_number_of_files_follows_the_size_of_the_texts(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    docs = spark.range(600).selectExpr("id AS doc_id", "repeat('word ', 20) AS text")
+    files = write_token_store(docs, str(tmp_path), tokenizer_file(FILES[1]), 1, task_bytes=10_000)
+    ids = [orc.read_table(part)["doc_id"].to_pylist() for part in sorted(Path(files).glob("part-*"))]
+    assert len(ids) == 6 and max(map(len, ids)) < 150
+    assert [doc_id for part in ids for doc_id in part] == list(range(600))
+
+
 def test_repeated_and_missing_ids_are_all_stored_and_a_store_is_replaced(spark, documents, tmp_path):
     folder, path = str(tmp_path), tokenizer_file(FILES[1])
     write_token_store(documents([(5, "a b"), (None, "a"), (5, "a b"), (-3, None)]), folder, path, 1)

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tonnewise.llm.blocks import even_count, text_bytes
 from tonnewise.llm.tokenizing import PieceMemory, load_tokenizer, plain_words
 from tonnewise.operators.ordered import Slices
-from tonnewise.operators.tasks import partition_count
 from tonnewise.sources.datasets import current_path, replace_dataset
 from tonnewise.sources.folders import checkpointed
 
@@ -31,13 +31,14 @@ def write_token_store(
     end_id: int,
     stripe_bytes: int = 32 << 20,
     index_stride: int = 1000,
+    task_bytes: int = 512 << 20,
 ) -> str:
     """Encode every text, append ``end_id`` and write a row ``doc_id, n_tokens, ids`` for it. Returns the files' path.
 
     Files are in ascending ``doc_id`` order, within and across them; missing ids come first. Rows with equal ids are
     all stored, ordered by a hash of their text. A null text is stored as the end id alone, and no text is truncated.
     Other columns are ignored, and an empty table gives an empty store. The store in ``folder`` is replaced only once
-    all files are written.
+    all files are written. A task sorts and encodes about ``task_bytes`` of text at most, and writes one file.
     """
     tokenizer = load_tokenizer(tokenizer_path)
     memory = PieceMemory(docs.sparkSession, _encode, tokenizer, *plain_words(tokenizer))
@@ -52,7 +53,8 @@ def write_token_store(
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    stored = rows.repartitionByRange(partition_count(rows), *order).sortWithinPartitions(*order)
+    tasks = even_count(rows, text_bytes(rows) / task_bytes)
+    stored = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     layout = {
         "compression": "zstd",
         "orc.stripe.size": stripe_bytes,

@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonnewise.plans.emblems.deliveries import apply_delivery, read_delivery
+from tonnewise.plans.emblems.deliveries import PARSED, apply_delivery, read_delivery
 from tonnewise.plans.emblems.resolution import BASE_URL
 from tonnewise.plans.emblems.stored import coverage_counts, emblem_refresh
 from tonnewise.plans.originals.layouts import layouts_as_json, parse_layouts
@@ -72,7 +72,10 @@ def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
 def _list_expired(spark: SparkSession, args: argparse.Namespace) -> None:
     for dataset in subfolders(spark, args.output):
         folder = f"{args.output}/{dataset}"
-        for path in expired_paths(spark, folder, args.keep) + PartedTable.open(spark, folder).expired_paths(args.keep):
+        paths = expired_paths(spark, folder, args.keep)
+        for table in (folder, f"{folder}/{PARSED}"):
+            paths += PartedTable.open(spark, table).expired_paths(args.keep)
+        for path in paths:
             print(path)
 
 

@@ -27,9 +27,12 @@ def is_json_object(text: Column | str) -> Column:
     return F.exists(F.array(F.from_json(listed, "array<struct<_end: string>>", STRICT)), is_whole).eqNullSafe(True)
 
 
-def json_object(text: Column | str, schema: str) -> Column:
-    """The declared fields of a JSON object, or null unless the text is wholly valid."""
-    return F.when(is_json_object(text), F.from_json(text, schema, STRICT))
+def json_object(text: Column | str, schema: str, is_valid: Column | None = None) -> Column:
+    """The declared fields of a JSON object, or null unless the text is wholly valid.
+
+    A caller that already has the result of ``is_json_object`` saves a pass over the text by giving it as ``is_valid``.
+    """
+    return F.when(is_json_object(text) if is_valid is None else is_valid, F.from_json(text, schema, STRICT))
 
 
 def json_string(text: Column, path: str) -> Column:

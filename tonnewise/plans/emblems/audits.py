@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonnewise.functions.json_text import is_json_object
 from tonnewise.operators.components import linked_groups
-from tonnewise.operators.joins import look_up
-from tonnewise.operators.picking import last_per_key
+from tonnewise.operators.joins import keep_known, look_up
 from tonnewise.plans.emblems.resolution import (
     CLAIMS,
     EXACT_MUNICIPAL,
     EXACT_OTHER,
     OTHER_MUNICIPAL,
-    RESPONSE_ORDER,
     SEARCH,
     Answers,
     hit_rows,
@@ -66,34 +63,26 @@ def frequent_search_entities(spark: SparkSession, data_dir: str, min_share: floa
     return counts.withColumn("total_hits", total).where(f"estimated_hits >= {min_share}BD * total_hits")
 
 
-def _request_states(responses: DataFrame) -> DataFrame:
-    """Per request, its ``attempts`` and the ``state`` that its latest response, the only one parsed, leaves."""
-    state = (
-        F.when(F.expr("http_status IS DISTINCT FROM 200"), "failed")
-        .when(~is_json_object("body") | F.array_contains(F.json_object_keys("body"), "error"), "unreadable")
-        .otherwise("done")
-    )
-    request = ["request", "kind"]
-    latest = last_per_key(responses, request, *RESPONSE_ORDER).select(*request, state.alias("state"))
-    return latest.join(responses.groupBy(*request).agg(F.expr("count(DISTINCT response_id) AS attempts")), request)
-
-
 def fetch_backlog(terms: DataFrame, answers: Answers, responses: DataFrame) -> DataFrame:
     """The searches and claims that the ``terms`` of ``search_terms`` still need, each with its ``reason``.
 
     The claims of a hit are needed only while no better-ranked hit of the same search has an image.
     """
-    terms = terms.select("term").distinct()
-    searches = answers.searches.join(terms, "term", "left_semi")
+    is_open = "state IS DISTINCT FROM 'done'"
+    searches = terms.select("term").distinct().join(answers.searches, "term", "left")
     hits = look_up(hit_rows(searches).where("hit_rank IS NOT NULL"), answers.images, ["entity_id"])
     # The hits of a term come from one response, which bounds the window.
-    so_far = hits.selectExpr("entity_id", "count(file_name) OVER (PARTITION BY term ORDER BY hit_rank) AS images")
-    entities = so_far.where("images = 0").selectExpr("entity_id AS request", f"'{CLAIMS}' AS kind").distinct()
-    needed = terms.selectExpr("term AS request", f"'{SEARCH}' AS kind").union(entities)
-    backlog = needed.join(_request_states(responses), ["request", "kind"], "left").selectExpr(
+    so_far = hits.where(f"file_name IS NOT NULL OR {is_open}").selectExpr(
+        "entity_id", "state", "count(file_name) OVER (PARTITION BY term ORDER BY hit_rank) AS images"
+    )
+    entities = so_far.where("images = 0").selectExpr("entity_id AS request", f"'{CLAIMS}' AS kind", "state").distinct()
+    open_searches = searches.where(is_open).selectExpr("term AS request", f"'{SEARCH}' AS kind", "state")
+    needed = checkpointed(open_searches.union(entities))
+    tried = keep_known(responses, needed.where("state IS NOT NULL").select("request", "kind"))
+    attempts = tried.groupBy("request", "kind").agg(F.expr("count(DISTINCT response_id) AS attempts"))
+    return look_up(needed, attempts, ["request", "kind"]).selectExpr(
         "kind", "request", "coalesce(state, 'never') AS reason", "coalesce(attempts, 0) AS attempts"
     )
-    return backlog.where("reason != 'done'")
 
 
 def entity_fetch_backlog(

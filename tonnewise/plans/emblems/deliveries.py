@@ -5,6 +5,7 @@ later. The newest response to a request counts, so a delivery can also take an e
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tonnewise.operators.frames import content_label, stacked
 from tonnewise.operators.picking import first_per_key
-from tonnewise.operators.tasks import side_by_side
+from tonnewise.operators.tasks import side_by_side, spread
 from tonnewise.plans.emblems.audits import fetch_backlog
-from tonnewise.plans.emblems.resolution import BASE_URL, Answers
+from tonnewise.plans.emblems.resolution import BASE_URL, Answers, parse_responses
 from tonnewise.plans.emblems.stored import lookup_files, refreshed_emblems, search_terms
 from tonnewise.plans.registry.hierarchy import Registry
 from tonnewise.settings import NAMING, Naming
@@ -26,6 +27,7 @@ from tonnewise.sources.tables import SCHEMAS, read_table
 DELIVERY_CUTS = (datetime(2026, 3, 9, tzinfo=UTC), datetime(2026, 4, 1, tzinfo=UTC))
 
 TABLE = "entity_responses"
+PARSED = "_parsed"
 BACKLOG = "backlog"
 
 
@@ -42,13 +44,15 @@ def add_responses(delivery: DataFrame, data_dir: str) -> DataFrame:
     """
     spark = delivery.sparkSession
     table = PartedTable.open(spark, f"{data_dir}/{TABLE}.parquet")
-    identity = F.struct("response_id", "kind", "request", "fetched_at").alias("identity")
-    fresh = first_per_key(delivery.select("*", identity), ["identity"], "http_status")
+    fields = F.struct("response_id", "kind", "request", "fetched_at")
+    # A number in front lets sorts tell two responses apart without comparing their fields.
+    identity = {"digest": F.xxhash64(fields), "identity": fields}
+    fresh = first_per_key(delivery.withColumns(identity), list(identity), "http_status")
     if not table.parts:
-        table.extend(fresh.drop("identity"))
+        table.extend(fresh.drop(*identity))
         return read_table(spark, data_dir, TABLE)
     stored = read_table(spark, data_dir, TABLE)
-    fresh = checkpointed(fresh.join(stored.select(identity), "identity", "left_anti").drop("identity"))
+    fresh = checkpointed(fresh.join(stored.withColumns(identity), list(identity), "left_anti").drop(*identity))
     if fresh.isEmpty():
         return stored
     if len(table.parts) < MAX_PARTS:
@@ -58,18 +62,41 @@ def add_responses(delivery: DataFrame, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE)
 
 
+def stored_answers(table: PartedTable) -> Answers:
+    """What the responses in a table of ``add_responses`` say. Only parts that no earlier call has seen are parsed.
+
+    The parsed rows are kept in the table's own folder and note which of its parts they stand for, so they catch up
+    after a stop or an import. They are made anew when the table has been written anew.
+    """
+    spark = table.spark
+    parsed = PartedTable.open(spark, f"{table.folder}/{PARSED}")
+    seen = parsed.notes.get("parts", [])
+    kept = seen if seen == table.parts[: len(seen)] else []
+    if due := table.parts[len(kept) :]:
+        save = parsed.extend if kept else parsed.rewrite
+        save(parse_responses(spread(replace(table, parts=due).read(SCHEMAS[TABLE]))), parts=table.parts)
+    return Answers.of_parsed(spark.read.parquet(PartedTable.open(spark, parsed.folder).path))
+
+
 def apply_delivery(
-    delivery: DataFrame, data_dir: str, output: str, registry: Registry, base_url: str = BASE_URL
+    delivery: DataFrame,
+    data_dir: str,
+    output: str,
+    registry: Registry,
+    base_url: str = BASE_URL,
+    terms: DataFrame | None = None,
 ) -> DataFrame:
     """Add a delivery to the responses in ``data_dir``, and publish what all of them give in ``output``.
 
     That is the lookup files ``municipal`` and ``regional`` and the table ``backlog`` of requests still to fetch. They
     are replaced together, and not at all if they would be the same. Returns every territory's ``level, name, url`` with
-    the numbers of ``stored_responses`` and of requests in the ``backlog``.
+    the numbers of ``stored_responses`` and of requests in the ``backlog``. A caller with several deliveries can compute
+    the registry's ``search_terms`` once and give them as ``terms``.
     """
     spark, responses = delivery.sparkSession, add_responses(delivery, data_dir)
-    terms, *parsed = side_by_side(spark, checkpointed, [search_terms(registry), *Answers.of(responses)])
-    answers = Answers(*parsed)
+    terms = checkpointed(search_terms(registry)) if terms is None else terms
+    table = PartedTable.open(spark, f"{data_dir}/{TABLE}.parquet")
+    answers = Answers(*side_by_side(spark, checkpointed, stored_answers(table)))
     results = [refreshed_emblems(terms, answers, base_url), fetch_backlog(terms, answers, responses)]
     emblems, backlog = side_by_side(spark, checkpointed, results)
 
@@ -97,7 +124,7 @@ def emblem_delivery_refresh(
     the published files and the log are left in ``output``, and a run that stopped goes on with the next delivery.
     """
     folder, registry = output_folder(spark, output, "emblem_deliveries"), Registry.read(spark, data_dir, naming)
-    responses = read_table(spark, data_dir, TABLE)
+    responses, terms = read_table(spark, data_dir, TABLE), checkpointed(search_terms(registry))
     arrives_in = sum(((F.col("fetched_at") >= cut).cast("int") for cut in cuts), F.lit(1))
 
     def logged(number: int) -> DataFrame:
@@ -105,7 +132,7 @@ def emblem_delivery_refresh(
         label = content_label(responses.where(arrives_in <= number).select("response_id"))
         if current_label(spark, log) == label:
             return read_written_table(spark, log)
-        emblems = apply_delivery(responses.where(arrives_in == number), folder, folder, registry, base_url)
+        emblems = apply_delivery(responses.where(arrives_in == number), folder, folder, registry, base_url, terms)
         return write_table(emblems.selectExpr(f"{number} AS delivery", "*"), log, label=label)
 
     history = stacked([logged(number) for number in range(1, len(cuts) + 2)])

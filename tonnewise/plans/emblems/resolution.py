@@ -8,7 +8,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonnewise.functions.json_text import json_object, json_string
+from tonnewise.functions.json_text import is_json_object, json_object, json_string
 from tonnewise.functions.names import search_key
 from tonnewise.functions.text import file_url, null_to_blank
 from tonnewise.operators.joins import look_up
@@ -38,6 +38,24 @@ def latest_responses(responses: DataFrame, kind: str) -> DataFrame:
     return last_per_key(responses.where(f"kind = '{kind}'"), ["request"], *RESPONSE_ORDER)
 
 
+def with_state(responses: DataFrame) -> DataFrame:
+    """Add the ``state`` in which each response leaves its request: ``failed``, ``unreadable`` or ``done``."""
+    # The keys are only listed if the body has the word, or the escape of an ASCII letter that could spell it.
+    may_have_error = F.col("body").contains("error") | F.col("body").rlike(r"\\u00[67]")
+    has_error = may_have_error & F.array_contains(F.json_object_keys("body"), "error")
+    state = (
+        F.when(F.expr("http_status IS DISTINCT FROM 200"), "failed")
+        .when(~F.col("is_object") | has_error, "unreadable")
+        .otherwise("done")
+    )
+    return responses.withColumn("is_object", is_json_object("body")).withColumn("state", state)
+
+
+def _body(responses: DataFrame, schema: str) -> Column:
+    """The declared fields of each valid body. One that ``with_state`` has checked is not checked again."""
+    return json_object("body", schema, F.col("is_object") if "is_object" in responses.columns else None)
+
+
 def parse_searches(searches: DataFrame, *keep: str) -> DataFrame:
     """One row per search: ``term`` and its ``hits``, best first. An unreadable body has null hits."""
 
@@ -53,7 +71,7 @@ def parse_searches(searches: DataFrame, *keep: str) -> DataFrame:
             label.alias("label"),
         )
 
-    listed = json_object("body", "search array<string>")["search"]
+    listed = _body(searches, "search array<string>")["search"]
     classified = F.transform(F.transform(listed, lambda hit: F.from_json(hit, "id string, label string")), classify)
     hits = F.filter(classified, lambda hit: hit["entity_id"].isNotNull())
     return searches.select(F.expr("request AS term"), F.sort_array(hits).alias("hits"), *keep)
@@ -64,7 +82,7 @@ def parse_claims(claims: DataFrame, *keep: str) -> DataFrame:
 
     A property whose statements are all unusable gives no file; the next property is not tried.
     """
-    entity = F.try_element_at(json_object("body", "entities map<string, string>")["entities"], "request")
+    entity = F.try_element_at(_body(claims, "entities map<string, string>")["entities"], "request")
     fields = ", ".join(f"{name}: array<string>" for name in IMAGE_PROPERTIES)
     entities = claims.withColumn("claims", F.from_json(entity, f"claims struct<{fields}>")["claims"])
 
@@ -79,8 +97,17 @@ def parse_claims(claims: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Every search and claims response with what it says, and its ``state``, in place of its body."""
+    searches, claims = (with_state(responses.where(f"kind = '{kind}'")) for kind in (SEARCH, CLAIMS))
+    keep = ("kind", *RESPONSE_ORDER, "state")
+    images = parse_claims(claims, *keep).withColumnRenamed("entity_id", "request")
+    hits = parse_searches(searches, *keep).withColumnRenamed("term", "request")
+    return images.unionByName(hits, allowMissingColumns=True)
+
+
 class Answers(NamedTuple):
-    """What some responses say: the parsed ``searches`` and the ``images`` of the entities."""
+    """What some responses say: the parsed ``searches`` and the entities' ``images``, each with its ``state``."""
 
     searches: DataFrame
     images: DataFrame
@@ -88,8 +115,16 @@ class Answers(NamedTuple):
     @classmethod
     def of(cls, responses: DataFrame) -> Self:
         """Parse the response that counts for each request."""
-        searches, claims = (latest_responses(responses, kind) for kind in (SEARCH, CLAIMS))
-        return cls(parse_searches(searches), parse_claims(claims))
+        searches, claims = (with_state(latest_responses(responses, kind)) for kind in (SEARCH, CLAIMS))
+        return cls(parse_searches(searches, "state"), parse_claims(claims, "state"))
+
+    @classmethod
+    def of_parsed(cls, parsed: DataFrame) -> Self:
+        """Pick the row of ``parse_responses`` that counts for each request."""
+        return cls(
+            latest_responses(parsed, SEARCH).selectExpr("request AS term", "hits", "state"),
+            latest_responses(parsed, CLAIMS).selectExpr("request AS entity_id", "property", "file_name", "state"),
+        )
 
 
 def hit_rows(searches: DataFrame) -> DataFrame:

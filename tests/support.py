@@ -126,3 +126,18 @@ def scanned_rows(result: DataFrame) -> int:
         return sum(below(node.children().apply(place)) for place in range(node.children().size()))
 
     return below(result._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows the last ``collect`` of ``result`` wrote to shuffles."""
+
+    def below(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
